@@ -1,0 +1,122 @@
+"""One growing table for spreadsheets of any layout. No cell is lost or coerced on the way in.
+
+A landed column is a header together with a type of value, so a stray text among numbers opens a
+second column instead of turning the first into text. Columns keep their name and type for good, and
+the files of earlier runs never have to be rewritten.
+"""
+
+import re
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearcast.functions.dates import END_SERIAL
+from wearcast.sources import xlsx
+from wearcast.sources.outputs import AppendTable, VersionedTable
+from wearcast.sources.tables import small_table
+from wearcast.sources.workbooks import UPLOAD_COLUMNS, Sheets, as_boolean, as_instant
+
+# Once the table is this wide, the cells of further columns are kept in the map ``other_cells``.
+MAX_COLUMNS = 500
+
+_FIXED_COLUMNS = (*UPLOAD_COLUMNS, "seq", "other_cells", "batch")
+_CATALOG_SCHEMA = "position int, name string, source string, type string"
+_READERS = {
+    "double": lambda cell: cell["number"],
+    "timestamp": as_instant,
+    "boolean": as_boolean,
+    "string": lambda cell: cell["text"],
+}
+
+
+class LandingTable:
+    """The landed rows, the catalog of their columns, and the list of the uploads seen so far."""
+
+    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS):
+        self.spark = spark
+        self.max_columns = max_columns
+        self.rows = AppendTable(spark, f"{path}/rows")
+        self.uploads = AppendTable(spark, f"{path}/uploads")
+        self.catalog = VersionedTable(spark, f"{path}/columns")
+
+    def read(self) -> DataFrame | None:
+        """All landed rows; a column is null for the uploads that do not have it."""
+        return self.rows.read(merge_schema=True)
+
+    def land(self, uploads: DataFrame) -> None:
+        """Add the rows of the uploads that have not been landed yet."""
+        # Rows are committed before the list of their uploads, so a run may have stopped in between.
+        stopped = set(self.rows.batches()) - set(self.uploads.batches())
+        for seen in (self.uploads.read(), self.rows.read() if stopped else None):
+            if seen is not None:
+                uploads = uploads.join(seen.select("workbook_id").distinct(), "workbook_id", "anti")
+        sheets = Sheets.decode(uploads)
+        rows = sheets.rows().select(*UPLOAD_COLUMNS, "seq", _cells_by_source().alias("cells"))
+        columns = self._grow_catalog(rows)
+
+        cells = F.col("cells")
+        typed = (_READERS[c["type"]](cells[c["source"]]).alias(c["name"]) for c in columns)
+        sources = [entry["source"] for entry in columns]
+        others = F.transform_values(
+            F.map_filter(cells, lambda source, _: ~source.isin(sources)),
+            lambda _, cell: F.coalesce(cell["text"], cell["number"].cast("string")),
+        )
+        batch = max(self.rows.batches(), default=-1) + 1
+        self.rows.append(rows.select(*UPLOAD_COLUMNS, "seq", others.alias("other_cells"), *typed), batch)
+        self.uploads.append(sheets.uploads(), batch)
+
+    def _grow_catalog(self, rows: DataFrame) -> list[dict]:
+        """Give the most used new columns a place in the table, and return all its columns."""
+        columns = []
+        if self.catalog.version() is not None:
+            columns = sorted(self.catalog.read().toArrow().to_pylist(), key=lambda c: c["position"])
+        new = (
+            rows.select(F.explode(F.map_keys("cells")).alias("source"))
+            .where(~F.col("source").isin([entry["source"] for entry in columns]))
+            .groupBy("source")
+            .count()
+            .orderBy(F.desc("count"), "source")
+            .limit(max(self.max_columns - len(columns), 0))
+            .collect()
+        )
+        for source, _ in new:
+            value_type, _, header = source.split(":", 2)
+            taken = {*_FIXED_COLUMNS, *(entry["name"] for entry in columns)}
+            name = _free_name(header, value_type, taken)
+            columns.append(
+                {"position": len(columns), "name": name, "source": source, "type": value_type}
+            )
+        if new:
+            self.catalog.replace(small_table(self.spark, columns, _CATALOG_SCHEMA).coalesce(1))
+        return columns
+
+
+def _cells_by_source() -> Column:
+    """A row's cells, keyed by ``<type>:<occurrence of the header>:<header>``.
+
+    A column without a header goes by its number, as occurrence 0.
+    """
+
+    def entry(cell: Column, place: Column) -> Column:
+        kind, header = cell["kind"], F.get("headers", place)
+        value_type = (
+            F.when(cell["number"].isNull(), "string")
+            .when(kind == xlsx.BOOLEAN, "boolean")
+            .when((kind == xlsx.DATE) & cell["number"].between(0, END_SERIAL - 1), "timestamp")
+            .otherwise("double")
+        )
+        occurrence = F.size(F.filter(F.slice("headers", 1, place + 1), lambda h: h == header))
+        name = F.coalesce(header, F.concat(F.lit("column "), (place + 1).cast("string")))
+        return F.struct(F.concat_ws(":", value_type, occurrence, name), cell.alias("cell"))
+
+    entries = F.filter(F.transform("cells", entry), lambda pair: pair["cell"].isNotNull())
+    return F.map_from_entries(entries)
+
+
+def _free_name(header: str, value_type: str, taken: Collection[str]) -> str:
+    """The header as a plain lower-case name; its type and then a number are added if need be."""
+    plain = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
+    options = [plain, f"{plain}_{value_type}"]
+    options += [f"{plain}_{value_type}_{number}" for number in range(2, len(taken) + 2)]
+    return next(name for name in options if name not in taken)
