@@ -1,14 +1,19 @@
 """Expressions over neighbouring readings. ``series`` is a window ordered along one series.
 
-A rolling window ends at the current row and spans ``size`` rows, missing values or not. It skips
-nulls and is itself null with fewer than ``min_values`` values.
+Rolling statistics are computed from a value and its lags, which costs half as much as a sliding
+frame. They take ``recent``: the last few values, oldest first. A rolling window ends at the current
+row and spans ``size`` rows, missing values or not. It skips nulls, and is itself null with fewer
+than ``min_values`` values.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from wearcast.functions.rowwise import count_present, row_std, row_sum
+
 TREND_ROWS = 4
 SPREAD_ROWS = 3
 MIN_VALUES = 2
@@ -32,38 +37,36 @@ def failure_label(fail: Column, series: WindowSpec) -> Column:
     return F.when(encode_failure(fail) == 1, 1).otherwise(next_failure(fail, series))
 
 
-def first_difference(value: Column, series: WindowSpec) -> Column:
-    """The value minus the previous reading's."""
-    return value - F.lag(value).over(series)
+def recent_values(value: Column, series: WindowSpec, count: int) -> list[Column]:
+    """The value at the last ``count`` readings up to the current one, oldest first."""
+    return [F.lag(value, back).over(series) for back in range(count - 1, 0, -1)] + [value]
+
+
+def differences(recent: Sequence[Column]) -> list[Column]:
+    """Each value minus the one before it."""
+    return [later - earlier for earlier, later in pairwise(recent)]
 
 
 def rolling_sum(
-    value: Column, series: WindowSpec, size: int = TREND_ROWS, min_values: int = MIN_VALUES
+    recent: Sequence[Column], size: int = TREND_ROWS, min_values: int = MIN_VALUES
 ) -> Column:
     """The sum over a rolling window."""
-    return _rolling(F.sum, value, series, size, min_values)
+    window = recent[-size:]
+    return F.when(count_present(window) >= min_values, row_sum(window))
 
 
 def rolling_mean(
-    value: Column, series: WindowSpec, size: int = TREND_ROWS, min_values: int = MIN_VALUES
+    recent: Sequence[Column], size: int = TREND_ROWS, min_values: int = MIN_VALUES
 ) -> Column:
     """The mean over a rolling window."""
-    return _rolling(F.avg, value, series, size, min_values)
+    window = recent[-size:]
+    present = count_present(window)
+    return F.when(present >= min_values, F.try_divide(row_sum(window), present))
 
 
 def rolling_std(
-    value: Column, series: WindowSpec, size: int = SPREAD_ROWS, min_values: int = MIN_VALUES
+    recent: Sequence[Column], size: int = SPREAD_ROWS, min_values: int = MIN_VALUES
 ) -> Column:
     """The sample standard deviation over a rolling window."""
-    return _rolling(F.stddev_samp, value, series, size, min_values)
-
-
-def _rolling(
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    series: WindowSpec,
-    size: int,
-    min_values: int,
-) -> Column:
-    frame = series.rowsBetween(1 - size, 0)
-    return F.when(F.count(value).over(frame) >= min_values, aggregate(value).over(frame))
+    window = recent[-size:]
+    return F.when(count_present(window) >= min_values, row_std(window, sample=True))

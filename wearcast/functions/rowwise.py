@@ -24,17 +24,18 @@ def add_up(terms: Iterable[Column], start: Column) -> Column:
 def row_sum(values: Sequence[Column]) -> Column:
     """The sum of the values that are present; 0 if there are none."""
     zero = F.lit(0.0)
-    return add_up((F.coalesce(value, zero) for value in values), zero)
+    return add_up((F.ifnull(value, zero) for value in values), zero)
 
 
 def row_max(values: Sequence[Column]) -> Column:
     """The greatest value that is present; null if there is none."""
-    nothing = F.lit(None).cast("double")
-    return F.greatest(nothing, *values) if values else nothing
+    if len(values) < 2:
+        return values[0] if values else F.lit(None).cast("double")
+    return F.greatest(*values)
 
 
-def row_std(values: Sequence[Column], pivot: Column | None = None) -> Column:
-    """The population standard deviation of the values that are present; null if there are none.
+def row_std(values: Sequence[Column], pivot: Column | None = None, *, sample: bool = False) -> Column:
+    """The population or sample standard deviation of the values that are present; null if undefined.
 
     Distances are measured from ``pivot``, which must be one of the present values and defaults to
     the greatest. That keeps precision when the values are large, and gives exactly 0 when they
@@ -42,35 +43,44 @@ def row_std(values: Sequence[Column], pivot: Column | None = None) -> Column:
     """
     pivot = row_max(values) if pivot is None else pivot
     distances = [value - pivot for value in values]
-    present = count_true([value.isNotNull() for value in values])
-    return _std_from_sums(present, row_sum(distances), row_sum([d * d for d in distances]))
+    squares = [distance * distance for distance in distances]
+    return _std_from_sums(count_present(values), row_sum(distances), row_sum(squares), sample)
 
 
 def array_sum(values: Column) -> Column:
     """``row_sum`` over the elements of an array."""
     zero = F.lit(0.0)
-    return F.aggregate(values, zero, lambda total, value: total + F.coalesce(value, zero))
+    return F.aggregate(values, zero, lambda total, value: total + F.ifnull(value, zero))
 
 
 def array_std(values: Column, pivot: Column) -> Column:
     """``row_std`` over the elements of an array."""
     distances = F.transform(values, lambda value: value - pivot)
     squares = F.transform(distances, lambda distance: distance * distance)
-    return _std_from_sums(F.size(F.array_compact(values)), array_sum(distances), array_sum(squares))
+    present = F.size(F.array_compact(values))
+    return _std_from_sums(present, array_sum(distances), array_sum(squares), sample=False)
 
 
-def _std_from_sums(count: Column, total: Column, squares: Column) -> Column:
-    return F.try_divide(F.sqrt(count * squares - F.pow(total, 2)), count)
+def _std_from_sums(count: Column, total: Column, squares: Column, sample: bool) -> Column:
+    divisor = count * (count - 1 if sample else count)
+    return F.sqrt(F.try_divide(count * squares - total * total, divisor))
 
 
 def is_high(value: Column, threshold: Column) -> Column:
     """Whether the value is at or above the threshold; false if either is missing."""
-    return F.coalesce(value >= threshold, F.lit(False))
+    return F.ifnull(value >= threshold, F.lit(False))
 
 
 def count_true(flags: Sequence[Column]) -> Column:
     """How many of the flags are true; null counts as not true."""
-    return add_up((flag.eqNullSafe(True).cast("int") for flag in flags), F.lit(0))
+    unset = F.lit(False)
+    return add_up((F.ifnull(flag, unset).cast("int") for flag in flags), F.lit(0))
+
+
+def count_present(values: Sequence[Column]) -> Column:
+    """How many of the values are not null."""
+    one, zero = F.lit(1), F.lit(0)
+    return add_up((F.nvl2(value, one, zero) for value in values), zero)
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BooleanType, IntegralType, NumericType
@@ -92,9 +93,10 @@ class Layout:
         """The names of the high-value flags, one for each sensor."""
         return tuple(f"flag_{sensor}" for sensor in self.sensors)
 
-    def sensor_values(self) -> list[Column]:
+    @cached_property
+    def sensor_values(self) -> tuple[Column, ...]:
         """The sensors as doubles, null where missing."""
-        return [finite(column(sensor)) for sensor in self.sensors]
+        return tuple(finite(column(sensor)) for sensor in self.sensors)
 
     def check(self, readings: DataFrame, *, labelled: bool) -> None:
         """Raise SchemaError unless ``readings`` has this layout; unlabelled ones need no fail."""

@@ -1,6 +1,6 @@
 """What is normal: the median sensor sum, overall and by regime, and each sensor's high limit."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,14 @@ from wearcast.layout import (
     Layout,
 )
 from wearcast.operators.lookups import Constants, KeyedLookup, Lookup
-from wearcast.operators.quantiles import estimated_quantiles, exact_quantiles
-from wearcast.sources.staging import stage
+from wearcast.operators.quantiles import (
+    Pooling,
+    estimated_quantiles,
+    exact_quantiles,
+    sorted_quantile,
+)
+from wearcast.settings import MAX_GROUP_ROWS
+from wearcast.sources.staging import settle, stage
 
 # A sensor is high from this quantile of its values on.
 HIGH_QUANTILE = 0.85
@@ -28,7 +34,6 @@ THRESHOLDS = "_thresholds"
 
 # All statistics come from one table of values, in which sensors go by their place from 0.
 _SUM_OVERALL, _SUM_BY_REGIME = -2, -1
-_FRACTIONS = {"_median": 0.5, "_high": HIGH_QUANTILE}
 
 
 @dataclass(frozen=True)
@@ -50,105 +55,145 @@ class Baselines:
         """
         return self.regimes.attach(self.overall.attach(rows)).withColumns(
             {
-                DEVIATION: F.col(SUM) - F.col(MEDIAN),
-                REGIME_DEVIATION: F.col(SUM) - F.col(REGIME_MEDIAN),
+                DEVIATION: F.expr(f"{SUM} - {MEDIAN}"),
+                REGIME_DEVIATION: F.expr(f"{SUM} - {REGIME_MEDIAN}"),
             }
         )
 
     def measure(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add the deviations, a high-value flag for each sensor and the number of flags set."""
-        values = layout.sensor_values()
+        values = layout.sensor_values
         flags = [is_high(value, F.get(THRESHOLDS, place)) for place, value in enumerate(values)]
         derived = dict(zip(layout.flags, flags)) | {HIGH_COUNT: count_true(flags)}
         return self.deviations(rows).withColumns(derived).drop(THRESHOLDS)
 
 
 def fit_baselines(
-    rows: DataFrame,
-    layout: Layout,
-    scope: Sequence[str] = (),
-    *,
-    exact: bool = True,
-    sensors: Column | None = None,
+    rows: DataFrame, layout: Layout, pooling: Pooling | None = None, high: float = HIGH_QUANTILE
 ) -> Baselines:
-    """Fit the statistics on distinct readings that carry their sensor sum.
+    """Exact statistics over all rows, or over each pool of them.
 
-    Args:
-        rows: read more than once if ``exact``.
-        scope: columns whose every value gets statistics of its own, such as the machine.
-        exact: false estimates the quantiles in a single pass instead.
-        sensors: an array of finite values to use in place of the layout's sensors.
+    ``rows`` are distinct readings with their sensor sum, and are read more than once.
     """
-    values = _baseline_values(rows, layout, scope, sensors)
-    keys = [*scope, "_variable", *layout.regime]
-    if exact:
-        n_values = rows.count() * (len(layout.sensors) + 2)
-        quantiles = exact_quantiles(values, keys, "_value", _FRACTIONS, n_rows=n_values)
-    else:
-        quantiles = estimated_quantiles(values, keys, "_value", _FRACTIONS)
-    return _from_quantiles(quantiles, layout, scope)
+    values = _values(rows, layout, [pooling.part] if pooling else [], _sensor_array(layout))
+    quantiles = _exact(values, layout, [], high, pooling)
+    return _as_baselines(*_gather(quantiles, layout, [pooling.pool] if pooling else []))
 
 
-def count_baseline_values(rows: DataFrame, layout: Layout, part: str) -> DataFrame:
-    """How often each value occurs in each part of the readings, for ``fit_pooled_baselines``."""
-    values = _baseline_values(rows, layout, [part], None)
-    return stage(values.groupBy(*values.columns).agg(F.count("*").alias("_count")))
+def estimate_baselines(rows: DataFrame, layout: Layout, high: float = HIGH_QUANTILE) -> Baselines:
+    """Like ``fit_baselines``, but estimated in a single pass."""
+    values = _values(rows, layout, [], _sensor_array(layout))
+    fractions = {"_median": 0.5, "_high": high}
+    both = estimated_quantiles(values, ["_variable", *layout.regime], "_value", fractions)
+    quantiles = both.withColumn("_quantile", F.expr("if(_variable < 0, _median, _high)"))
+    return _as_baselines(*_gather(quantiles, layout, []))
 
 
-def fit_pooled_baselines(
-    counts: DataFrame, layout: Layout, pool: str, into_pools: Callable[[DataFrame], DataFrame]
+def fit_series_baselines(
+    rows: DataFrame, layout: Layout, sensors: Column | None = None, high: float = HIGH_QUANTILE
 ) -> Baselines:
-    """Exact statistics for overlapping pools of parts, such as all the months before a month.
+    """Exact statistics for each series on its own.
 
-    ``into_pools`` repeats each row for every pool that its part belongs to, and names that pool in
-    the column ``pool``. It is applied to the value counts, so the readings are not read again.
+    Short series, usually nearly all, are sorted in memory after one shuffle; long ones are searched
+    like a whole table. ``sensors`` is an array of values to use in place of the layout's sensors.
     """
-    keys = [pool, "_variable", *layout.regime]
-    quantiles = exact_quantiles(into_pools(counts), keys, "_value", _FRACTIONS, weight="_count")
-    return _from_quantiles(quantiles, layout, [pool])
-
-
-def _baseline_values(
-    rows: DataFrame, layout: Layout, scope: Sequence[str], sensors: Column | None
+    scope = list(layout.series)
+    sensors = _sensor_array(layout) if sensors is None else sensors
+    sizes = rows.groupBy(*scope).count()
+    long, n_long = settle(sizes.where(F.col("count") > MAX_GROUP_ROWS.get(rows.sparkSession)))
+    long_series = KeyedLookup(long, scope, n_long)
+
+    short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors, high))
+    overall, regimes = short.drop("_regimes"), short.select(*scope, F.inline("_regimes"))
+    max_rows = regimes.count()
+    if n_long:
+        values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
+        more_overall, more_regimes, n_more = _gather(_exact(values, layout, scope, high), layout, scope)
+        overall, regimes = overall.unionByName(more_overall), regimes.unionByName(more_regimes)
+        max_rows += n_more
+    return _as_baselines(overall, regimes, max_rows)
+
+
+def _sensor_array(layout: Layout) -> Column:
+    return F.array(*layout.sensor_values).cast("array<double>")
+
+
+def _values(rows: DataFrame, layout: Layout, carry: Sequence[str], sensors: Column) -> DataFrame:
+    """One row for each sensor value, one for the sum, and one for the sum in its regime."""
+    values = F.posexplode(F.concat(F.array(SUM, SUM), sensors)).alias("_place", "_value")
+    variable = f"_place + {_SUM_OVERALL}"
+    regime = (f"if({variable} = {_SUM_BY_REGIME}, `{name}`, NULL) AS `{name}`" for name in layout.regime)
+    spread = rows.select(*carry, *layout.regime, values)
+    return spread.select(*carry, *map(F.expr, (f"{variable} AS _variable", *regime)), "_value")
+
+
+def _exact(
+    values: DataFrame, layout: Layout, scope: list[str], high: float, pooling: Pooling | None = None
 ) -> DataFrame:
-    """One row for each present sensor value, one for the sum, and one for the sum in its regime."""
-    if sensors is None:
-        values = F.array(SUM, SUM, *layout.sensor_values())
-    else:
-        values = F.concat(F.array(SUM, SUM), sensors)
-    variable = F.col("_place") + _SUM_OVERALL
-    regime = (F.when(variable == _SUM_BY_REGIME, F.col(name)).alias(name) for name in layout.regime)
-    return (
-        rows.select(*scope, *layout.regime, F.posexplode(values).alias("_place", "_value"))
-        .where(F.col("_value").isNotNull())
-        .select(*scope, variable.alias("_variable"), *regime, "_value")
-    )
+    fraction = F.when(F.expr("_variable < 0"), 0.5).otherwise(high)
+    keys = [*scope, "_variable", *layout.regime]
+    return exact_quantiles(values, keys, "_value", {"_quantile": fraction}, pooling)
 
 
-def _from_quantiles(quantiles: DataFrame, layout: Layout, scope: Sequence[str]) -> Baselines:
-    quantiles = stage(quantiles)
-    n_rows = quantiles.count()
-    variable = F.col("_variable")
-    limits = F.map_from_entries(F.collect_list(F.struct(variable, "_high")))
-    places = F.sequence(F.lit(0), F.greatest(F.max(variable), F.lit(0)))
+def _gather(
+    quantiles: DataFrame, layout: Layout, scope: list[str]
+) -> tuple[DataFrame, DataFrame, int]:
+    """The overall and the regime statistics of each scope, and a bound on the size of either."""
+    quantiles, n_rows = settle(quantiles)
     overall = (
-        quantiles.where(variable != _SUM_BY_REGIME)
+        quantiles.where(f"_variable != {_SUM_BY_REGIME}")
         .groupBy(*scope)
         .agg(
-            F.max(F.when(variable == _SUM_OVERALL, F.col("_median"))).alias(MEDIAN),
-            limits.alias("_limits"),
-            places.alias(THRESHOLDS),
+            F.expr("map_from_entries(collect_list(struct(_variable, _quantile))) AS _found"),
+            F.expr("sequence(0, greatest(max(_variable), 0)) AS _places"),
+        )
+        .select(
+            *scope,
+            F.expr(f"_found[{_SUM_OVERALL}] AS {MEDIAN}"),
+            F.expr(f"transform(_places, place -> _found[place]) AS {THRESHOLDS}"),
         )
-        .withColumn(THRESHOLDS, F.transform(THRESHOLDS, lambda place: F.col("_limits")[place]))
-        .drop("_limits")
     )
-    regime_keys = [*scope, *layout.regime]
-    regimes = (
-        quantiles.where(variable == _SUM_BY_REGIME)
-        .dropna(subset=list(layout.regime))
-        .select(*regime_keys, F.col("_median").alias(REGIME_MEDIAN))
+    regimes = quantiles.where(f"_variable = {_SUM_BY_REGIME}").select(
+        *scope, *layout.regime, F.expr(f"_quantile AS {REGIME_MEDIAN}")
     )
+    return overall, regimes, n_rows
+
+
+def _sort_in_memory(rows: DataFrame, layout: Layout, sensors: Column, high: float) -> DataFrame:
+    """One row of statistics for each series. The series must be of bounded length."""
+
+    def sorted_values(_: Column, place: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("_sensors", lambda row: row[place])))
+
+    median = sorted_quantile(F.col("_sums"), 0.5)
+    return (
+        rows.select(*layout.series, *layout.regime, SUM, sensors.alias("_sensors"))
+        .repartition(*layout.series)
+        .groupBy(*layout.series, *layout.regime)
+        .agg(
+            F.sort_array(F.collect_list(SUM)).alias("_sums"),
+            F.collect_list("_sensors").alias("_sensors"),
+        )
+        .groupBy(*layout.series)
+        .agg(
+            F.collect_list(F.struct(*layout.regime, median.alias(REGIME_MEDIAN))).alias("_regimes"),
+            F.sort_array(F.flatten(F.collect_list("_sums"))).alias("_sums"),
+            F.flatten(F.collect_list("_sensors")).alias("_sensors"),
+        )
+        .withColumn("_sensors", F.transform(F.col("_sensors")[0], sorted_values))
+        .select(
+            *layout.series,
+            median.alias(MEDIAN),
+            F.transform("_sensors", lambda values: sorted_quantile(values, high)).alias(THRESHOLDS),
+            "_regimes",
+        )
+    )
+
+
+def _as_baselines(overall: DataFrame, regimes: DataFrame, max_rows: int) -> Baselines:
+    scope = [name for name in overall.columns if name not in (MEDIAN, THRESHOLDS)]
+    regime_keys = [name for name in regimes.columns if name != REGIME_MEDIAN]
     return Baselines(
-        KeyedLookup(overall, scope, n_rows) if scope else Constants.of(overall),
-        KeyedLookup(regimes, regime_keys, n_rows),
+        KeyedLookup(overall, scope, max_rows) if scope else Constants.of(overall),
+        KeyedLookup(regimes.dropna(subset=regime_keys), regime_keys, max_rows),
     )

@@ -1,5 +1,7 @@
 """The label and the features of a reading. Training, scoring and the streams all share this code."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from wearcast.layout import (
     SUM_STD,
     Layout,
 )
-from wearcast.operators.baselines import fit_baselines
+from wearcast.operators.baselines import estimate_baselines, fit_baselines
 from wearcast.operators.slicing import SLICE, Slicing
 from wearcast.sources.staging import stage
 
@@ -38,20 +40,28 @@ def slice_series(readings: DataFrame, layout: Layout) -> Slicing:
 
 def with_sensor_summary(readings: DataFrame, layout: Layout) -> DataFrame:
     """Add the sum and the maximum of each reading's sensors."""
-    values = layout.sensor_values()
+    values = layout.sensor_values
     return readings.withColumns({SUM: row_sum(values), SENSOR_MAX: row_max(values)})
 
 
+def trend_statistics(recent: Sequence[Column]) -> tuple[Column, Column, Column, Column]:
+    """The last difference, the rolling sum of differences, the rolling mean and the rolling spread."""
+    changes = rolling.differences(recent)
+    return (
+        changes[-1],
+        rolling.rolling_sum(changes),
+        rolling.rolling_mean(recent),
+        rolling.rolling_std(recent),
+    )
+
+
 def with_trend(rows: DataFrame, series: WindowSpec) -> DataFrame:
     """Add the differences and rolling statistics of the sensor sum."""
-    level = F.col(SUM)
-    return rows.withColumns(
-        {
-            SUM_DIFF: rolling.first_difference(level, series),
-            SUM_MEAN: rolling.rolling_mean(level, series),
-            SUM_STD: rolling.rolling_std(level, series),
-        }
-    ).withColumn(SUM_DIFF_TOTAL, rolling.rolling_sum(F.col(SUM_DIFF), series))
+    recent = rolling.recent_values(F.col(SUM), series, LOOK_BACK + 1)
+    lags = {f"_recent_{index}": value for index, value in enumerate(recent)}
+    trend = trend_statistics([F.col(name) for name in lags])
+    named = dict(zip((SUM_DIFF, SUM_DIFF_TOTAL, SUM_MEAN, SUM_STD), trend))
+    return rows.withColumns(lags).withColumns(named).drop(*lags)
 
 
 def with_history(rows: DataFrame, layout: Layout, slicing: Slicing) -> DataFrame:
@@ -80,8 +90,9 @@ def all_features(readings: DataFrame, layout: Layout, *, exact: bool = True) ->
     """
     layout.check(readings, labelled=False)
     rows = stage(series_features(readings, layout))
-    measured = fit_baselines(rows, layout, exact=exact).measure(rows, layout)
-    return measured.withColumn(SENSOR_STD, row_std(layout.sensor_values(), F.col(SENSOR_MAX)))
+    baselines = fit_baselines(rows, layout) if exact else estimate_baselines(rows, layout)
+    measured = baselines.measure(rows, layout)
+    return measured.withColumn(SENSOR_STD, row_std(layout.sensor_values, F.col(SENSOR_MAX)))
 
 
 def fill_model_inputs(features: DataFrame) -> DataFrame:
@@ -114,7 +125,7 @@ def input_sources(features: DataFrame, layout: Layout, *carry: Column | str) ->
 
 def by_sensor(rows: DataFrame, layout: Layout, *carry: Column | str) -> DataFrame:
     """One row for each row and sensor, with the ``sensor``'s name and its ``value`` or null."""
-    values = F.array(*layout.sensor_values()).cast("array<double>")
+    values = F.array(*layout.sensor_values).cast("array<double>")
     names = F.lit(list(layout.sensors)).cast("array<string>")
     spread = rows.select(*carry, F.posexplode(values).alias("_place", "value"))
     return spread.withColumn("sensor", names[F.col("_place")]).drop("_place")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from wearcast.operators import block_tasks, newton
 from wearcast.operators.lookups import KeyedLookup
-from wearcast.settings import MAX_TASK_FIT_ROWS, SHUFFLE_PARTITIONS
+from wearcast.settings import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS
 from wearcast.sources.staging import stage
 from wearcast.sources.tables import small_table
 
@@ -202,7 +202,7 @@ def fit_by_group(
         .agg(F.count("*").alias("_size"), F.sum(label).alias("_positives"))
         .where("_positives BETWEEN 1 AND _size - 1")
     )
-    limit = MAX_TASK_FIT_ROWS.get(spark)
+    limit = MAX_GROUP_ROWS.get(spark)
     small, large = sizes.where(F.col("_size") <= limit), sizes.where(F.col("_size") > limit)
     fitted = [small_table(spark, [], schema)]
 

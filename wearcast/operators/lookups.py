@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wearcast.functions.columns import literal
 from wearcast.settings import MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import settle, stage
 
 
 class Lookup(Protocol):
@@ -39,17 +39,19 @@ class Constants:
 
 @dataclass(frozen=True)
 class KeyedLookup:
-    """A table with one row for each key. A null key matches nothing.
+    """A table with one row, or a fixed few, for each key.
 
     Attributes:
         table: should be cheap to compute, such as a scan.
         keys: the columns to match on.
         max_rows: a proven upper bound of the table's row count.
+        null_matches: whether a null key equals a null key, instead of matching nothing.
     """
 
     table: DataFrame
     keys: Sequence[str]
     max_rows: int
+    null_matches: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
@@ -61,20 +63,33 @@ class KeyedLookup:
         Otherwise only the entries of hot keys are broadcast, and the other rows are shuffled.
         """
         keys = list(self.keys)
+
+        def join(some_rows: DataFrame, entries: DataFrame) -> DataFrame:
+            if self.null_matches:
+                return join_null_safe(some_rows, entries, keys, how)
+            return some_rows.join(entries, keys, how)
+
         if self.max_rows <= MAX_BROADCAST_ROWS.get(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), keys, how)
+            return join(rows, F.broadcast(self.table))
         hot = F.broadcast(_hot_keys(rows, keys))
-        hot_entries = F.broadcast(self.table.join(hot, keys, "left_semi"))
-        hot_rows = join_null_safe(rows, hot, keys, "left_semi").join(hot_entries, keys, how)
-        other_rows = join_null_safe(rows, hot, keys, "left_anti").join(self.table, keys, how)
-        return hot_rows.unionByName(other_rows)
+        hot_entries = F.broadcast(join_null_safe(self.table, hot, keys, "left_semi"))
+        hot_rows = join(join_null_safe(rows, hot, keys, "left_semi"), hot_entries)
+        return hot_rows.unionByName(join(join_null_safe(rows, hot, keys, "left_anti"), self.table))
 
 
-def compute_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:
+def stage_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:
     """Compute an aggregate grouped by ``keys`` once, ready to be attached to rows."""
     return KeyedLookup.of(stage(statistics), keys) if keys else Constants.of(statistics)
 
 
+def settle_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:
+    """Like ``stage_lookup``, but quicker if there are few keys and slower if there are many."""
+    if not keys:
+        return Constants.of(statistics)
+    table, n_rows = settle(statistics)
+    return KeyedLookup(table, keys, n_rows)
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null being equal to null, and keep the key columns of ``rows``."""
     renamed = {key: f"_other_{index}" for index, key in enumerate(keys)}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.layout import Layout
-from wearcast.operators.lookups import KeyedLookup, compute_lookup
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 
 # The first and the last changed position of a series.
 SPAN_START, SPAN_END = "_span_start", "_span_end"
@@ -23,7 +23,7 @@ def changed_spans(changes: DataFrame, layout: Layout) -> KeyedLookup:
     spans = changes.groupBy(*layout.series).agg(
         F.min(layout.order).alias(SPAN_START), F.max(layout.order).alias(SPAN_END)
     )
-    return compute_lookup(spans, layout.series)
+    return stage_lookup(spans, layout.series)
 
 
 def around_spans(history: DataFrame, spans: KeyedLookup, layout: Layout, reach: int) -> DataFrame:

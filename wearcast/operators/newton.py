@@ -140,9 +140,9 @@ def _pointwise(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _products(rows: np.ndarray) -> np.ndarray:
-    left, right = np.triu_indices(rows.shape[1])
+    """The products of every two columns, in the order of a matrix's upper triangle."""
     columns = np.ascontiguousarray(rows.T)
-    return (columns[left] * columns[right]).T
+    return np.concatenate([column * columns[place:] for place, column in enumerate(columns)]).T
 
 
 def _chunks(rows: np.ndarray, n_models: int) -> list[np.ndarray]:

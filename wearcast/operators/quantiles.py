@@ -1,99 +1,106 @@
 """Exact ranks and quantiles of groups of any size, and their cheaper estimates.
 
-Spark's own ``percentile`` keeps all distinct values of a group in the memory of one task. Here a
-long group is cut into slices by value, the slices are counted, and only those that hold a wanted
-rank are shuffled and sorted.
+Spark's own ``percentile`` keeps all distinct values of a group in the memory of one task, and sorting
+shuffles every value. Here the values are only counted, in narrow ranges. The counts show which
+range holds each wanted rank; a second scan looks at those ranges alone, about a thousandth of the
+rows. A range that is still too full to sort is divided again, so even a trillion values take only
+three or four scans, and none of them shuffles more than counts.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.operators.lookups import join_null_safe
-from wearcast.operators.slicing import SLICE, Slicing
+from wearcast.operators.lookups import Constants, KeyedLookup
+from wearcast.settings import MAX_GROUP_ROWS
+from wearcast.sources.staging import settle
 
 # An estimated quantile is off by at most one part in this many, measured in rank.
 SKETCH_ACCURACY = 10_000
 
-Ranks = Callable[[Column], Sequence[Column]]
+# The first scan counts the values that agree in this many leading binary digits together. Later
+# scans divide a range into this many equal parts.
+LEADING_BITS = 11
+PARTS_PER_RANGE = 4096
+
+
+@dataclass(frozen=True)
+class Pooling:
+    """Overlapping pools of rows, such as all the months before each month.
+
+    Attributes:
+        part: the column that decides which pools a row belongs to.
+        pool: the name of the column that tells the pools apart.
+        pools: an array of all pools.
+        includes: a condition on ``part`` and ``pool``.
+    """
+
+    part: str
+    pool: str
+    pools: Column
+    includes: Column
+
+    def copies(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every pool that it belongs to."""
+        return rows.withColumn(self.pool, F.explode(self.pools)).where(self.includes)
 
 
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
-    ranks: Ranks,
-    *,
-    weight: str | None = None,
-    n_rows: int | None = None,
+    order: Sequence[Column],
+    ranks: Sequence[Column],
+    pooling: Pooling | None = None,
 ) -> DataFrame:
-    """The values that stand at given ranks when each group is sorted by ``order``.
+    """The rows that stand at given ranks when each group is sorted.
 
     Args:
-        rows: read more than once. Rows whose ``order`` is null are skipped.
-        ranks: maps the size of a group to the wanted ranks, counted from 0.
-        weight: a column that says how many rows each row stands for.
-        n_rows: a rough row count, if one is at hand.
+        rows: read more than once. Rows whose first ``order`` value is null are skipped.
+        keys: the columns that tell groups apart. With ``pooling``, so does the pool.
+        order: the doubles or long integers to sort by.
+        ranks: counted from 0, as expressions over the keys and the group's size ``n``.
 
     Returns:
-        The keys, the group's size ``n``, and ``found``: an array with the value at each rank, null
-        for a rank outside the group.
+        The keys, ``n``, and ``found``: for each rank a struct of the ``order`` values, or null if
+        the rank lies outside the group.
     """
-    row_weight = (F.col(weight) if weight else F.lit(1)).alias("_weight")
-    values = rows.where(F.col(order).isNotNull()).select(*keys, order, row_weight)
-    slicing = Slicing.plan(values, keys, order, n_rows=n_rows)
-    counts = slicing.tally(
-        _in_wanted_slices(slicing, slicing.assign(values), ranks),
-        F.sum("_weight").alias("_weight"),
-        F.first("_skipped").alias("_skipped"),
-        F.first("n").alias("n"),
-    )
-    so_far = slicing.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = slicing.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {
-            "_through": F.coalesce("_skipped", F.lit(0)) + F.sum("_weight").over(so_far),
-            "n": F.coalesce("n", F.sum("_weight").over(whole)),
-        }
-    )
-    hits = _covered_ranks(ranks)
-    return (
-        ranked.where(F.array_contains(F.array(*hits), True))
-        .groupBy(*keys, "n")
-        .agg(F.array(*(F.max(F.when(hit, F.col(order))) for hit in hits)).alias("found"))
-    )
+    search = _RankSearch(rows, list(keys), order, ranks, pooling)
+    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
+    ranges, n_ranges = settle(search.first_ranges())
+    while not ranges.where(f"_low != _high AND _size > {limit}").isEmpty():
+        ranges, n_ranges = settle(search.narrowed(ranges, n_ranges, limit))
+    found = (F.max(F.when(covered, F.col("_low"))) for covered in search.covered)
+    points = search.narrowed(ranges, n_ranges, limit)
+    return points.groupBy(*search.group, "n").agg(F.array(*found).alias("found"))
 
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    fractions: Mapping[str, float],
-    *,
-    weight: str | None = None,
-    n_rows: int | None = None,
+    fractions: Mapping[str, float | Column],
+    pooling: Pooling | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles for each group that has a value.
 
-    Returns the keys, the number ``n`` of values, and a column for each entry of ``fractions``.
+    Returns the keys, the number ``n`` of values, and a column for each entry of ``fractions``. A
+    fraction may depend on the keys.
     """
+    places = {name: F.expr("n - 1") * fraction for name, fraction in fractions.items()}
+    ranks = [nearest(place) for place in places.values() for nearest in (F.floor, F.ceil)]
+    neighbours = order_statistics(rows, keys, [F.col(value)], ranks, pooling)
+    found = [F.expr(f"found[{index}].col1") for index in range(len(ranks))]
+    quantiles = map(_interpolate, places.values(), found[0::2], found[1::2])
+    return neighbours.withColumns(dict(zip(places, quantiles))).drop("found")
 
-    def neighbours(size: Column) -> list[Column]:
-        places = [(size - 1) * fraction for fraction in fractions.values()]
-        return [nearest(place) for place in places for nearest in (F.floor, F.ceil)]
-
-    def interpolated(index: int, fraction: float) -> Column:
-        low, high = F.col("found")[2 * index], F.col("found")[2 * index + 1]
-        place = (F.col("n") - 1) * fraction
-        return low + (place - F.floor(place)) * (high - low)
 
-    found = order_statistics(rows, keys, value, neighbours, weight=weight, n_rows=n_rows)
-    quantiles = (
-        interpolated(index, fraction).alias(name)
-        for index, (name, fraction) in enumerate(fractions.items())
-    )
-    return found.select(*keys, "n", *quantiles)
+def sorted_quantile(values: Column, fraction: float) -> Column:
+    """The linearly interpolated quantile of a sorted array without nulls; null if it is empty."""
+    place = (F.size(values) - 1) * fraction
+    low, high = (F.get(values, nearest(place).cast("int")) for nearest in (F.floor, F.ceil))
+    return _interpolate(place, low, high)
 
 
 def estimated_quantiles(
@@ -102,37 +109,94 @@ def estimated_quantiles(
     """Like ``exact_quantiles``, but from a mergeable sketch built in a single pass."""
     sketch = F.percentile_approx(value, list(fractions.values()), SKETCH_ACCURACY)
     quantiles = (sketch[index].alias(name) for index, name in enumerate(fractions))
-    present = rows.where(F.col(value).isNotNull())
-    return present.groupBy(*keys).agg(F.count("*").alias("n"), *quantiles).where("n > 0")
+    return rows.groupBy(*keys).agg(F.count(value).alias("n"), *quantiles).where("n > 0")
 
 
-def _covered_ranks(ranks: Ranks) -> list[Column]:
-    """For each wanted rank, whether it is among the ``_weight`` ranks that end at ``_through``."""
-    end = F.col("_through")
-    start = end - F.col("_weight")
-    return [(start <= rank) & (rank < end) for rank in ranks(F.col("n"))]
+def _interpolate(place: Column, low: Column, high: Column) -> Column:
+    return low + (place % 1) * (high - low)
 
 
-def _in_wanted_slices(slicing: Slicing, values: DataFrame, ranks: Ranks) -> DataFrame:
-    """The rows of whole groups, and of those slices of cut groups that hold a wanted rank.
+class _RankSearch:
+    """The steps of ``order_statistics``.
 
-    The latter learn their group's size ``n`` and the number of rows ``_skipped`` before their slice.
+    A range stands for ``_size`` consecutive rows of a sorted group, after ``_skipped`` others. The
+    structs ``_low`` and ``_high`` hold the least and the greatest value of each sort column in it.
     """
-    if slicing.cuts is None:
-        return values.withColumns(dict.fromkeys(("_skipped", "n"), F.lit(None).cast("bigint")))
-    group = slicing.across_slices
-    wanted = (
-        values.where(F.col(SLICE) > 0)
-        .groupBy(*slicing.keys, SLICE)
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumns(
-            {
-                "_through": F.sum("_weight").over(group.orderBy(SLICE)),
-                "n": F.sum("_weight").over(group),
-            }
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        order: Sequence[Column],
+        ranks: Sequence[Column],
+        pooling: Pooling | None,
+    ):
+        self.keys, self.pooling = keys, pooling
+        self.group = [pooling.pool, *keys] if pooling else keys
+        self.source = [pooling.part, *keys] if pooling else keys
+        self.columns = [f"col{number}" for number in range(1, len(order) + 1)]
+        sort_values = (value.alias(name) for name, value in zip(self.columns, order))
+        self.values = rows.select(*self.source, *sort_values).where("col1 IS NOT NULL")
+        first, last = F.col("_skipped"), F.expr("_skipped + _size - 1")
+        self.covered = [rank.between(first, last) for rank in ranks]
+
+    def first_ranges(self) -> DataFrame:
+        ranges = self._count(self.values, self.source, _leading_digits("col1"))
+        if self.pooling:
+            ranges = self.pooling.copies(ranges).groupBy(*self.group, "_part").agg(
+                F.expr("sum(_size) AS _size"),
+                F.expr(f"struct({self._each('min(_low.{0})')}) AS _low"),
+                F.expr(f"struct({self._each('max(_high.{0})')}) AS _high"),
+            )
+        group = Window.partitionBy(*self.group, F.isnull("_part"))
+        before = F.sum("_size").over(group.orderBy("_low")) - F.col("_size")
+        return self._wanted(ranges.withColumns({"n": F.sum("_size").over(group), "_skipped": before}))
+
+    def narrowed(self, ranges: DataFrame, n_ranges: int, limit: int) -> DataFrame:
+        """Divide each range into its single values or, if it has too many rows, into equal parts."""
+        # The least value always gets a part of its own, so that every range shrinks.
+        share = (
+            "WHEN _low.{0} != _high.{0} THEN if({0} = _low.{0}, NULL, coalesce("
+            "try_subtract({0}, _low.{0}) / try_subtract(_high.{0}, _low.{0}), {0} / 1e19))"
+        )
+        part = F.expr(f"rint({PARTS_PER_RANGE} * CASE {self._each(share, ' ')} END)")
+        singles = [F.expr(f"if(_size <= {limit}, {name}, NULL)") for name in self.columns]
+        whole = [*self.group, "n", "_skipped"]
+        inside = self._inside(ranges.where("_low != _high"), n_ranges)
+        parts = self._count(inside, [*whole, *singles], part)
+        before = F.sum("_size").over(Window.partitionBy(*whole).orderBy("_low"))
+        parts = parts.withColumn("_skipped", before + F.expr("_skipped - _size"))
+        return self._wanted(parts).unionByName(ranges.where("_low = _high"))
+
+    def _inside(self, ranges: DataFrame, n_ranges: int) -> DataFrame:
+        """The values that lie in one of their group's few ranges, with that range."""
+        if self.keys:
+            paired = KeyedLookup(ranges, self.keys, n_ranges, null_matches=True).attach(
+                self.values, "inner"
+            )
+        else:
+            listed = Constants.of(ranges.agg(F.collect_list(F.struct("*")).alias("_ranges")))
+            paired = listed.attach(self.values).select(*self.values.columns, F.inline("_ranges"))
+        inside = paired.where(self._each("{0} >= _low.{0} AND {0} <= _high.{0}", " AND "))
+        return inside.where(self.pooling.includes) if self.pooling else inside
+
+    def _count(self, values: DataFrame, by: Sequence[Column | str], part: Column) -> DataFrame:
+        return values.groupBy(*by, part.alias("_part")).agg(
+            F.expr("count(*) AS _size"),
+            F.expr(f"struct({self._each('min({0})')}) AS _low"),
+            F.expr(f"struct({self._each('max({0})')}) AS _high"),
         )
-        .where(F.array_contains(F.array(*_covered_ranks(ranks)), True))
-        .select(*slicing.keys, SLICE, "n", (F.col("_through") - F.col("_weight")).alias("_skipped"))
-    )
-    joined = join_null_safe(values, F.broadcast(wanted), [*slicing.keys, SLICE], "left")
-    return joined.where((F.col(SLICE) == 0) | F.col("n").isNotNull())
+
+    def _wanted(self, ranges: DataFrame) -> DataFrame:
+        wanted = ranges.where(F.array_contains(F.array(*self.covered), True))
+        return wanted.select(*self.group, "n", "_skipped", "_size", "_low", "_high")
+
+    def _each(self, template: str, separator: str = ", ") -> str:
+        return separator.join(map(template.format, self.columns))
+
+
+def _leading_digits(name: str) -> Column:
+    """A number rounded to its leading binary digits (Veltkamp's splitting), at any magnitude."""
+    value = F.expr(f"greatest(-1e290D, least(1e290D, double({name})))")
+    scaled = value * (2.0 ** (53 - LEADING_BITS) + 1)
+    return scaled - (scaled - value)

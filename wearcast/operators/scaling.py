@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.layout import MODEL_INPUTS
-from wearcast.operators.lookups import Constants, KeyedLookup, Lookup, compute_lookup
+from wearcast.operators.lookups import Constants, KeyedLookup, Lookup, stage_lookup
 
 # What a scaler puts on a row: two arrays in input order, and the number of rows it was fitted on.
 MEANS, SCALES, FITTED_ROWS = "_means", "_scales", "_fitted_rows"
@@ -34,7 +34,7 @@ def learn_scaler(
     rows: DataFrame, scope: Sequence[str] = (), inputs: Sequence[str] = MODEL_INPUTS
 ) -> Constants | KeyedLookup:
     """Compute ``scaling_statistics`` once, ready for ``standardise``."""
-    return compute_lookup(scaling_statistics(rows, scope, inputs), scope)
+    return stage_lookup(scaling_statistics(rows, scope, inputs), scope)
 
 
 def scaled_inputs(inputs: Sequence[str] = MODEL_INPUTS) -> list[Column]:

@@ -2,7 +2,7 @@
 
 A split never ranks all rows. It finds the rows at its boundaries, and every other row then learns
 its side from one comparison, without a shuffle. The examples are read more than once, and ``key``
-must identify them.
+must identify them. Key columns that are not numbers are ordered by their hash.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType
 
 from wearcast.functions.rowwise import count_true
-from wearcast.operators.lookups import compute_lookup
-from wearcast.operators.quantiles import Ranks, order_statistics
+from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.quantiles import order_statistics
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -26,14 +27,14 @@ def split_at_random(
     examples: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, holding out a uniform draw that depends only on the keys and the seed."""
-    return _hold_out_last(examples, [F.xxhash64(F.lit(seed), *key), *key], test_share)
+    return _hold_out_last(examples, F.xxhash64(F.lit(seed), *key), key, test_share)
 
 
 def split_by_time(
     examples: DataFrame, time: str, key: Sequence[str], test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Add ``split``, holding out the latest examples. The key orders those of equal time."""
-    return _hold_out_last(examples, [F.unix_micros(time), *key], test_share)
+    return _hold_out_last(examples, F.unix_micros(time), key, test_share)
 
 
 def with_folds(examples: DataFrame, label: str, key: Sequence[str], halvings: int = 1) -> DataFrame:
@@ -42,41 +43,44 @@ def with_folds(examples: DataFrame, label: str, key: Sequence[str], halvings: in
     The first half takes the odd row. With two halvings, folds 0 and 1 are the halves of the first
     half and folds 2 and 3 those of the second, as nested validation needs them.
     """
+    size = F.col("n")
+    edges = [F.lit(0), size]
+    for _ in range(halvings):
+        middles = [F.shiftright(low + high + 1, 1) for low, high in zip(edges, edges[1:])]
+        edges = [edge for pair in zip(edges, middles) for edge in pair] + [size]
+    return _number_parts(examples, [label], _as_numbers(examples, key), edges[1:-1], FOLD)
 
-    def boundaries(size: Column) -> list[Column]:
-        edges = [F.lit(0), size]
-        for _ in range(halvings):
-            middles = [F.shiftright(low + high + 1, 1) for low, high in zip(edges, edges[1:])]
-            edges = [edge for pair in zip(edges, middles) for edge in pair] + [size]
-        return edges[1:-1]
 
-    return _number_parts(examples, [label], key, boundaries, FOLD)
-
-
-def _hold_out_last(examples: DataFrame, order: Sequence[Column | str], share: float) -> DataFrame:
+def _hold_out_last(examples: DataFrame, order: Column, key: Sequence[str], share: float) -> DataFrame:
     """The test set is the given share of the examples, rounded up."""
     if not 0 <= share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {share}")
     kept = 1 - Fraction(share).limit_denominator(100_000)
-
-    def training_size(size: Column) -> list[Column]:
-        return [F.call_function("div", size * kept.numerator, F.lit(kept.denominator))]
-
-    parts = _number_parts(examples, [], order, training_size, SPLIT)
+    n_training = F.expr(f"n * {kept.numerator} DIV {kept.denominator}")
+    parts = _number_parts(examples, [], [order, *_as_numbers(examples, key)], [n_training], SPLIT)
     return parts.withColumn(SPLIT, F.when(F.col(SPLIT) == 0, TRAIN).otherwise(TEST))
 
 
 def _number_parts(
     examples: DataFrame,
     strata: Sequence[str],
-    order: Sequence[Column | str],
-    boundaries: Ranks,
+    order: Sequence[Column],
+    boundaries: Sequence[Column],
     name: str,
 ) -> DataFrame:
     """Number the parts that start at the given ranks of each stratum."""
-    positioned = examples.withColumn("_position", F.struct(*order))
-    starts = order_statistics(positioned, strata, "_position", boundaries)
-    starts = compute_lookup(starts.select(*strata, F.col("found").alias("_starts")), strata)
-    n_boundaries = len(boundaries(F.lit(0)))
-    passed = [F.col("_position") >= F.col("_starts")[index] for index in range(n_boundaries)]
-    return starts.attach(positioned).withColumn(name, count_true(passed)).drop("_position", "_starts")
+    found = order_statistics(examples, strata, order, boundaries)
+    starts = settle_lookup(found.select(*strata, F.col("found").alias("_starts")), strata)
+    position = F.struct(*order)
+    passed = [position >= F.get("_starts", index) for index in range(len(boundaries))]
+    return starts.attach(examples).withColumn(name, count_true(passed)).drop("_starts")
+
+
+def _as_numbers(examples: DataFrame, key: Sequence[str]) -> list[Column]:
+    def as_number(name: str) -> Column:
+        data_type = examples.schema[name].dataType
+        if isinstance(data_type, IntegralType):
+            return F.col(name).cast("bigint")
+        return F.col(name).cast("double") if isinstance(data_type, FractionalType) else F.xxhash64(name)
+
+    return [as_number(name) for name in key]

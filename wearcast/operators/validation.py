@@ -10,11 +10,12 @@ from pyspark.sql.types import ArrayType
 
 from wearcast.functions.metrics import logistic_loss, rates
 from wearcast.layout import LABEL, MODEL_INPUTS, Layout
-from wearcast.operators.baselines import count_baseline_values, fit_pooled_baselines
+from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.evaluation import TARGET, summarise_scores
 from wearcast.operators.features import fill_model_inputs
 from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Objective, fit_by_group
-from wearcast.operators.lookups import compute_lookup
+from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.quantiles import Pooling
 from wearcast.operators.scaling import FITTED_ROWS, learn_scaler, standardise
 from wearcast.operators.scoring import PROBABILITY, log_odds, with_prediction
 from wearcast.sources.staging import stage
@@ -44,20 +45,16 @@ def validate_by_part(
         ``part``, ``n_train``, ``n_test``, ``f1``, ``auc`` and ``log_loss``, for the parts whose
         training rows hold both labels.
     """
-    value_counts = count_baseline_values(examples, layout, part)
     in_training = trains(F.col(part), F.col(_TRIAL))
 
     def run_trials(tested: tuple) -> DataFrame:
         trials = F.lit(list(tested)).cast(ArrayType(examples.schema[part].dataType))
-
-        def training_copies(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(_TRIAL, F.explode(trials)).where(in_training)
-
-        baselines = fit_pooled_baselines(value_counts, layout, _TRIAL, training_copies)
-        training = fill_model_inputs(baselines.measure(training_copies(examples), layout))
+        pooling = Pooling(part, _TRIAL, trials, in_training)
+        baselines = fit_baselines(examples, layout, pooling)
+        training = fill_model_inputs(baselines.measure(pooling.copies(examples), layout))
         scaler = learn_scaler(training, [_TRIAL])
         fitted = fit_by_group(standardise(training, scaler), [_TRIAL], MODEL_INPUTS, LABEL, objective)
-        models = compute_lookup(scaler.attach(fitted), [_TRIAL])
+        models = settle_lookup(scaler.attach(fitted), [_TRIAL])
 
         test = models.attach(examples.withColumn(_TRIAL, F.col(part)), "inner")
         scored = with_prediction(fill_model_inputs(baselines.measure(test, layout)))

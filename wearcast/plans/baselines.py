@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.dates import utc_month
 from wearcast.layout import DEVIATION, FLEET, HIGH_COUNT, MEDIAN, REGIME_DEVIATION, SUM
-from wearcast.operators.baselines import (
-    HIGH_QUANTILE,
-    count_baseline_values,
-    fit_baselines,
-    fit_pooled_baselines,
-)
+from wearcast.operators.baselines import HIGH_QUANTILE, fit_baselines, fit_series_baselines
 from wearcast.operators.features import by_sensor
 from wearcast.operators.lookups import Constants, KeyedLookup
-from wearcast.operators.quantiles import exact_quantiles
+from wearcast.operators.quantiles import Pooling, exact_quantiles
 from wearcast.plans.inputs import distinct_readings, for_every_sensor, sensor_levels
 from wearcast.sources.staging import stage
 
@@ -21,18 +16,17 @@ from wearcast.sources.staging import stage
 def regime_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median sensor sum of each operating regime, beside that of the whole fleet."""
     sums = stage(distinct_readings(spark, data_dir).select(*FLEET.regime, SUM))
-    n_rows = sums.count()
-    overall = exact_quantiles(sums, [], SUM, {"global_median": 0.5}, n_rows=n_rows)
+    overall = exact_quantiles(sums, [], SUM, {"global_median": 0.5})
     in_regime = sums.dropna(subset=list(FLEET.regime))
-    medians = exact_quantiles(in_regime, FLEET.regime, SUM, {"regime_median": 0.5}, n_rows=n_rows)
+    medians = exact_quantiles(in_regime, FLEET.regime, SUM, {"regime_median": 0.5})
     return Constants.of(overall.drop("n")).attach(medians)
 
 
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's 85th percentile, from which on it counts as high, and how often it is reached."""
     readings = stage(distinct_readings(spark, data_dir).select(*FLEET.sensors))
-    values, n_values = by_sensor(readings, FLEET), readings.count() * len(FLEET.sensors)
-    limits = exact_quantiles(values, ["sensor"], "value", {"threshold": HIGH_QUANTILE}, n_rows=n_values)
+    values = by_sensor(readings, FLEET)
+    limits = exact_quantiles(values, ["sensor"], "value", {"threshold": HIGH_QUANTILE})
     flagged = (
         KeyedLookup(limits, ["sensor"], len(FLEET.sensors))
         .attach(values, "inner")
@@ -46,7 +40,7 @@ def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading measured against its own machine's medians and high limits, not the fleet's."""
     readings = sensor_levels(spark, data_dir)
-    measured = fit_baselines(readings, FLEET, FLEET.series).measure(readings, FLEET)
+    measured = fit_series_baselines(readings, FLEET).measure(readings, FLEET)
     return measured.select(*FLEET.key, DEVIATION, REGIME_DEVIATION, HIGH_COUNT)
 
 
@@ -55,16 +49,12 @@ def point_in_time_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings of the first month have no history, so their features are null.
     """
-    readings = sensor_levels(spark, data_dir, utc_month("received_at").alias("month"))
-    counts = count_baseline_values(readings, FLEET, "month").withColumnRenamed("month", "received")
-    calendar = [month for (month,) in counts.select("received").distinct().collect()]
+    readings = sensor_levels(spark, data_dir, utc_month("received_at").alias("received"))
+    calendar = [month for (month,) in readings.select("received").distinct().collect()]
     months = F.lit(calendar).cast("array<date>")
-
-    def into_later_months(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.explode(months)).where("received < month")
-
-    baselines = fit_pooled_baselines(counts, FLEET, "month", into_later_months)
-    return baselines.measure(readings, FLEET).select(
+    histories = Pooling("received", "month", months, F.expr("received < month"))
+    baselines = fit_baselines(readings, FLEET, histories)
+    return baselines.measure(readings.withColumnRenamed("received", "month"), FLEET).select(
         *FLEET.key,
         "month",
         DEVIATION,

@@ -11,7 +11,7 @@ from wearcast.functions.metrics import logistic_loss, logit, rates
 from wearcast.operators import evaluation
 from wearcast.operators.evaluation import TARGET
 from wearcast.operators.logistic import TERMS, Objective, fit_by_group
-from wearcast.operators.lookups import compute_lookup
+from wearcast.operators.lookups import settle_lookup
 from wearcast.operators.scoring import PROBABILITY
 from wearcast.plans.inputs import is_valid_case, valid_cases, with_asset_attribute
 from wearcast.sources.staging import stage
@@ -96,7 +96,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = fitted.select(*BY, F.col(TERMS)[1].alias("slope"), F.col(TERMS)[0].alias("intercept"))
     target, corrected = F.col(TARGET), F.expr("slope * claimed + intercept")
     return (
-        compute_lookup(curves, BY)
+        settle_lookup(curves, BY)
         .attach(cases, "inner")
         .groupBy(*BY)
         .agg(

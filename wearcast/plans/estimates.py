@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.dates import utc_date
 from wearcast.layout import DEVIATION, FLEET, HIGH_COUNT, REGIME_DEVIATION, SUM
-from wearcast.operators.baselines import fit_baselines
+from wearcast.operators.baselines import estimate_baselines
 from wearcast.operators.estimates import estimate_auc, estimate_roc, resampling_intervals
 from wearcast.operators.evaluation import count_outcomes
 from wearcast.operators.features import by_sensor
@@ -45,7 +45,7 @@ def approx_regime_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline features of each reading, on medians and high limits within 0.001 in rank."""
     readings = sensor_levels(spark, data_dir)
-    measured = fit_baselines(readings, FLEET, exact=False).measure(readings, FLEET)
+    measured = estimate_baselines(readings, FLEET).measure(readings, FLEET)
     return measured.select(*FLEET.key, SUM, DEVIATION, REGIME_DEVIATION, HIGH_COUNT)
 
 

@@ -14,7 +14,7 @@ from wearcast.layout import (
 )
 from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
-from wearcast.operators.lookups import Constants, KeyedLookup, compute_lookup
+from wearcast.operators.lookups import Constants, KeyedLookup, settle_lookup
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.runs import summarise_runs, with_distance_to_failure
 from wearcast.operators.slicing import Slicing
@@ -185,4 +185,4 @@ def exceedance_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _regime_medians(rows: DataFrame) -> KeyedLookup:
     in_regime = rows.dropna(subset=list(FLEET.regime))
     medians = exact_quantiles(in_regime, FLEET.regime, SUM, {"regime_median": 0.5})
-    return compute_lookup(medians.drop("n"), FLEET.regime)
+    return settle_lookup(medians.drop("n"), FLEET.regime)

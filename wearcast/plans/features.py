@@ -7,7 +7,7 @@ from wearcast.functions import rolling
 from wearcast.functions.columns import column, matching_columns
 from wearcast.functions.rowwise import count_true, names_where
 from wearcast.layout import FEATURES, FLEET, LABEL, Layout
-from wearcast.operators.features import all_features, slice_series
+from wearcast.operators.features import LOOK_BACK, all_features, slice_series, trend_statistics
 from wearcast.operators.runs import with_distance_to_failure
 from wearcast.operators.slicing import Slicing
 from wearcast.plans.inputs import fleet_examples
@@ -53,25 +53,22 @@ def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference and the rolling statistics of every single sensor: six rows per reading."""
     readings = read_table(spark, data_dir, "readings")
-    values = readings.withColumns(dict(zip(FLEET.sensors, FLEET.sensor_values())))
+    values = readings.withColumns(dict(zip(FLEET.sensors, FLEET.sensor_values)))
+    span = LOOK_BACK + 1
 
     def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        changes = {f"_{name}": rolling.first_difference(F.col(name), series) for name in FLEET.sensors}
-        statistics = (
-            F.struct(
-                F.lit(name).alias("sensor"),
-                F.col(name).alias("value"),
-                F.col(change).alias("diff"),
-                rolling.rolling_sum(F.col(change), series).alias("rolling_sum"),
-                rolling.rolling_mean(F.col(name), series).alias("rolling_mean"),
-                rolling.rolling_std(F.col(name), series).alias("rolling_std"),
-            )
-            for name, change in zip(FLEET.sensors, changes)
-        )
-        return rows.withColumns(changes).withColumn("statistics", F.array(*statistics))
-
-    rolled = slice_series(readings, FLEET).windowed(values, derive)
-    return rolled.select(*FLEET.key, F.inline("statistics"))
+        lagged = (rolling.recent_values(F.col(name), series, span) for name in FLEET.sensors)
+        records = (F.struct(F.lit(name), F.array(*recent)) for name, recent in zip(FLEET.sensors, lagged))
+        return rows.withColumn("sensors", F.array(*records))
+
+    rows = slice_series(readings, FLEET).windowed(values, derive)
+    recent = [F.get("recent", index) for index in range(span)]
+    names = ("value", "diff", "rolling_sum", "rolling_mean", "rolling_std")
+    return (
+        rows.select(*FLEET.key, F.inline("sensors").alias("sensor", "recent"))
+        .withColumns(dict(zip(names, (recent[-1], *trend_statistics(recent)))))
+        .drop("recent")
+    )
 
 
 def count_matching_flags(spark: SparkSession, data_dir: str, pattern: str = "flag") -> DataFrame:

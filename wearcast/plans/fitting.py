@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
-from wearcast.operators.baselines import THRESHOLDS, fit_baselines
+from wearcast.operators.baselines import THRESHOLDS, fit_baselines, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
 from wearcast.operators.logistic import (
     DEFAULT_OBJECTIVE,
@@ -102,7 +102,7 @@ def fit_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     scope = list(FLEET.series)
     rows = stage(input_sources(labelled_readings(spark, data_dir), FLEET))
-    baselines = fit_baselines(rows, FLEET, scope)
+    baselines = fit_series_baselines(rows, FLEET)
     inputs = fill_model_inputs(baselines.measure(rows.where(is_usable()), FLEET))
     inputs = stage(inputs.select(*scope, LABEL, *MODEL_INPUTS))
     scaler = learn_scaler(inputs, scope)

@@ -10,7 +10,7 @@ from wearcast.functions.rowwise import array_sum, count_true
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, SUM, Layout
 from wearcast.operators.baselines import HIGH_QUANTILE
 from wearcast.operators.features import by_sensor
-from wearcast.operators.lookups import KeyedLookup, compute_lookup
+from wearcast.operators.lookups import KeyedLookup, settle_lookup
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.scaling import learn_scaler, standardise
 from wearcast.plans.inputs import (
@@ -34,7 +34,7 @@ def profile_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "rig_readings")
     layout, n_rows = Layout.infer(log), log.count()
     values = by_sensor(log, layout)
-    described = _describe(values, ["sensor"], {"median": 0.5}, n_rows * len(layout.sensors))
+    described = _describe(values, ["sensor"], {"median": 0.5})
     return for_every_sensor(described, layout.sensors).select(
         "sensor",
         F.col("n").alias("n_present"),
@@ -57,8 +57,7 @@ def sensor_profile_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = stage(labelled_readings(spark, data_dir).select(*FLEET.sensors, state.alias("state")))
     keys, fractions = ["sensor", "state"], {"median": 0.5, "p85": HIGH_QUANTILE}
-    n_values = rows.count() * len(FLEET.sensors)
-    described = _describe(by_sensor(rows, FLEET, "state"), keys, fractions, n_values)
+    described = _describe(by_sensor(rows, FLEET, "state"), keys, fractions)
     return described.select(*keys, "n", "mean", "std", *fractions)
 
 
@@ -87,16 +86,22 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = utc_month("received_at").alias("month")
     readings = stage(distinct_readings(spark, data_dir).select(*FLEET.sensors, month))
-    counts = stage(by_sensor(readings, FLEET, "month").dropna().groupBy("sensor", "month", "value").count())
-    first_months = counts.groupBy("sensor").agg(F.min("month").alias("month"))
-    base = compute_lookup(first_months, ["sensor", "month"]).attach(counts, "left_semi")
+    values = by_sensor(readings, FLEET, "month").where("value IS NOT NULL")
+    first_months = values.groupBy("sensor").agg(F.min("month").alias("month"))
+    base = settle_lookup(first_months, ["sensor", "month"]).attach(values, "left_semi")
     deciles = {f"cut_{number}": number / DRIFT_BINS for number in range(1, DRIFT_BINS)}
-    cuts = exact_quantiles(base, ["sensor"], "value", deciles, weight="count").drop("n")
+    cuts = exact_quantiles(base, ["sensor"], "value", deciles).drop("n")
 
-    binned = KeyedLookup(cuts, ["sensor"], len(FLEET.sensors)).attach(counts)
-    binned = binned.withColumn("bin", count_true([F.col(cut) <= F.col("value") for cut in deciles]))
+    cuts_passed = count_true([F.expr(f"{cut} <= value") for cut in deciles])
     sizes = F.array(*(F.expr(f"sum(if(bin = {number}, count, 0))") for number in range(DRIFT_BINS)))
-    months = binned.groupBy("sensor", "month").agg(F.sum("count").alias("n"), sizes.alias("sizes"))
+    months = (
+        KeyedLookup(cuts, ["sensor"], len(FLEET.sensors))
+        .attach(values)
+        .groupBy("sensor", "month", cuts_passed.alias("bin"))
+        .count()
+        .groupBy("sensor", "month")
+        .agg(F.sum("count").alias("n"), sizes.alias("sizes"))
+    )
     smoothed_total = F.col("n") + DRIFT_BINS * BIN_SMOOTHING
     shares = F.transform("sizes", lambda size: (size + BIN_SMOOTHING) / smoothed_total)
     base_shares = F.first("shares").over(Window.partitionBy("sensor").orderBy("month"))
@@ -126,7 +131,7 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _describe(values: DataFrame, keys: list[str], fractions: dict, n_values: int) -> DataFrame:
+def _describe(values: DataFrame, keys: list[str], fractions: dict) -> DataFrame:
     """The size, range, moments and quantiles of each group that has a ``value``."""
     moments = values.groupBy(*keys).agg(
         F.min("value").alias("min_value"),
@@ -134,4 +139,4 @@ def _describe(values: DataFrame, keys: list[str], fractions: dict, n_values: int
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
     )
-    return exact_quantiles(values, keys, "value", fractions, n_rows=n_values).join(moments, keys)
+    return exact_quantiles(values, keys, "value", fractions).join(moments, keys)

@@ -29,7 +29,7 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Raises SchemaError if the table's column names or types are not the declared ones.
     """
     readings = read_checked(spark, data_dir, "readings")
-    missing = count_true([value.isNull() for value in FLEET.sensor_values()])
+    missing = count_true([value.isNull() for value in FLEET.sensor_values])
     no_preset = F.greatest(*map(F.isnull, FLEET.regime))
     marked = readings.withColumns({"missing": missing, "no_preset": no_preset})
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import array_std, array_sum, finite
 from wearcast.layout import FEATURES, HIGH_COUNT, LABEL, SENSOR_MAX, SENSOR_STD, SUM, WORKBOOKS
-from wearcast.operators.baselines import THRESHOLDS, fit_baselines
+from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import slice_series, with_history
-from wearcast.operators.lookups import compute_lookup
+from wearcast.operators.lookups import stage_lookup
 from wearcast.plans.inputs import output_folder
 from wearcast.sources.landing import LandingTable
 from wearcast.sources.outputs import VersionedTable
@@ -57,7 +57,7 @@ def workbook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = list(WORKBOOKS.series)
     places = F.sort_array(F.collect_list(F.when(F.col("is_sensor"), F.col("position") - 1)))
     sensor_places = sheets.column_types().groupBy(*scope).agg(places.alias("places"))
-    rows = compute_lookup(sensor_places, scope).attach(sheets.readings("cells"))
+    rows = stage_lookup(sensor_places, scope).attach(sheets.readings("cells"))
     values = F.transform("places", lambda place: finite(as_number(F.get("cells", place))))
 
     sensors = F.col("sensors")
@@ -65,7 +65,7 @@ def workbook_features(spark: SparkSession, data_dir: str) -> DataFrame:
         *WORKBOOKS.key, *WORKBOOKS.regime, WORKBOOKS.fail, values.alias("sensors")
     ).withColumn(SUM, array_sum(sensors))
     history = stage(with_history(readings, WORKBOOKS, slice_series(sheets.rows(), WORKBOOKS)))
-    baselines = fit_baselines(history, WORKBOOKS, scope, sensors=sensors)
+    baselines = fit_series_baselines(history, WORKBOOKS, sensors)
     high = F.filter(sensors, lambda value, place: value >= F.get(THRESHOLDS, place))
     across_sensors = {
         "n_sensors": F.size(sensors),

@@ -22,5 +22,5 @@ MIN_SLICE_ROWS = Setting("spark.wearcast.minSliceRows", 1024)
 # A lookup table with more rows than this is shuffled instead of broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.wearcast.maxBroadcastRows", 500_000)
 
-# A group with more examples than this has its model fitted by many tasks instead of one.
-MAX_TASK_FIT_ROWS = Setting("spark.wearcast.maxTaskFitRows", 20_000)
+# A group with more rows than this is never sorted or fitted in the memory of one task.
+MAX_GROUP_ROWS = Setting("spark.wearcast.maxGroupRows", 50_000)

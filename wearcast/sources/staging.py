@@ -13,9 +13,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.errors import WearcastError
+from wearcast.settings import MAX_BROADCAST_ROWS
 from wearcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_CONSTANT_ROWS = 10_000
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
@@ -36,10 +38,25 @@ def stage(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(Folder(spark, path))
-    table.write.parquet(path)
+    # Trying a dictionary for measurements doubles the cost of writing them.
+    table.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def settle(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table that is expected to be tiny, and return it with its row count.
+
+    If it is tiny, it becomes a constant of the plans that use it. Otherwise it is staged.
+    """
+    spark = table.sparkSession
+    limit = min(MAX_CONSTANT_ROWS, MAX_BROADCAST_ROWS.get(spark))
+    head = table.limit(limit + 1).toArrow()
+    if head.num_rows <= limit:
+        return spark.createDataFrame(head, table.schema), head.num_rows
+    staged = stage(table)
+    return staged, staged.count()
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables staged inside the block as it ends, so that long runs do not pile up."""
