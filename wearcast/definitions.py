@@ -8,11 +8,16 @@ A file whose first line is ``-- builds on: a, b`` uses the results of those file
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 _BUILDS_ON = "-- builds on:"
 
 
+def is_defined(name: str) -> bool:
+    return name in _sources()
+
+
 def definition(name: str) -> str:
     """One self-contained statement for a result, over views named like the input tables."""
     return _statement(_steps(name), name)
@@ -37,8 +42,9 @@ def _steps(name: str) -> dict[str, str]:
 
 
 def _read(name: str) -> str:
-    for folder in _FOLDERS:
-        source = files("wearcast") / folder / f"{name}.sql"
-        if source.is_file():
-            return source.read_text(encoding="utf-8").strip()
-    raise KeyError(f"No SQL defines {name}")
+    return _sources()[name].read_text(encoding="utf-8").strip()
+
+
+def _sources() -> dict[str, Traversable]:
+    folders = (files("wearcast") / folder for folder in _FOLDERS)
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}

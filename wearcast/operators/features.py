@@ -44,6 +44,11 @@ def with_sensor_summary(readings: DataFrame, layout: Layout) -> DataFrame:
     return readings.withColumns({SUM: row_sum(values), SENSOR_MAX: row_max(values)})
 
 
+def with_sensor_spread(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add the standard deviation across each reading's sensors, which no model input depends on."""
+    return rows.withColumn(SENSOR_STD, row_std(layout.sensor_values, F.col(SENSOR_MAX)))
+
+
 def trend_statistics(recent: Sequence[Column]) -> tuple[Column, Column, Column, Column]:
     """The last difference, the rolling sum of differences, the rolling mean and the rolling spread."""
     changes = rolling.differences(recent)
@@ -91,8 +96,7 @@ def all_features(readings: DataFrame, layout: Layout, *, exact: bool = True) ->
     layout.check(readings, labelled=False)
     rows = stage(series_features(readings, layout))
     baselines = fit_baselines(rows, layout) if exact else estimate_baselines(rows, layout)
-    measured = baselines.measure(rows, layout)
-    return measured.withColumn(SENSOR_STD, row_std(layout.sensor_values, F.col(SENSOR_MAX)))
+    return with_sensor_spread(baselines.measure(rows, layout), layout)
 
 
 def fill_model_inputs(features: DataFrame) -> DataFrame:

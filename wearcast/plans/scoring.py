@@ -7,8 +7,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import column
 from wearcast.functions.dates import utc_date
 from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, SUM, WORKBOOKS
+from wearcast.operators.features import with_sensor_spread
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer, model_in_force
 from wearcast.plans.inputs import newest_scorer, output_folder
 from wearcast.plans.workbooks import decode_and_quarantine
@@ -28,7 +30,9 @@ _BACKFILL_SCHEMA = (
 def write_predictions(readings: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
     """Score readings and replace the table ``predictions`` with all input and derived columns."""
     table = VersionedTable(readings.sparkSession, f"{output_dir}/predictions")
-    return table.replace(scorer.score(readings))
+    scored = with_sensor_spread(scorer.score(readings), scorer.layout)
+    inputs_first = dict.fromkeys([*readings.columns, *scored.columns])
+    return table.replace(scored.select(*map(column, inputs_first)))
 
 
 def score_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

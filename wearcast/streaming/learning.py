@@ -28,7 +28,8 @@ class OnlineLearning(ArrivalOrderJob):
     The model keeps its baselines and scaling. Earlier examples are remembered only by the curvature
     of their loss around the current coefficients; each batch minimises its own loss plus that
     quadratic (a Laplace approximation). The result stays close to a refit on all examples, with a
-    state of fixed size and no learning rate.
+    state of fixed size and no learning rate. At first the quadratic is a unit pull towards the stored
+    coefficients, so that a few early examples cannot throw them off.
 
     After each batch the model is added to the table ``models``, which ``load_model`` can read.
     """

@@ -16,13 +16,13 @@ from wearcast.streaming.job import StreamJob, table_stream
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
-MAX_DELAY = "24 hours"
+MAX_DELAY_SECONDS = 24 * 3600
 
 
 class RegimeWindows(StreamJob):
     """Sensor level and failures per regime in sliding windows over the machines' own clocks.
 
-    A reading counts if it arrives within ``MAX_DELAY`` after it was taken, and readings must come in
+    A reading counts if it arrives within a day after it was taken, and readings must come in
     order of arrival. The watermark then trails every reading still to come, so it frees the state of
     old windows and old readings without ever dropping one that counts.
     """
@@ -38,11 +38,13 @@ class RegimeWindows(StreamJob):
         self.windows = KeyedTable(spark, f"{folder}/windows", ["window_start", *FLEET.regime])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timely = F.expr(f"received_at - read_at BETWEEN INTERVAL 0 hours AND INTERVAL {MAX_DELAY}")
+        # Subtracting the timestamps themselves would follow the session's daylight saving time.
+        delay = F.unix_micros("received_at") - F.unix_micros("read_at")
+        timely = delay.between(0, MAX_DELAY_SECONDS * 1_000_000)
         return (
             with_sensor_summary(stream.dropna(subset=list(FLEET.regime)).where(timely), FLEET)
             .select(*FLEET.key, *FLEET.regime, "read_at", FLEET.fail, SUM)
-            .withWatermark("read_at", f"{MAX_DELAY} 1 second")
+            .withWatermark("read_at", f"{MAX_DELAY_SECONDS + 1} seconds")
             .dropDuplicates([*FLEET.key, "read_at"])
             .groupBy(F.window("read_at", WINDOW_LENGTH, WINDOW_SLIDE), *FLEET.regime)
             .agg(
