@@ -1,9 +1,9 @@
-"""Choosing columns, and turning small Python values into columns."""
+"""General helpers: choosing columns, building constants, and searching in them."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
@@ -32,6 +32,15 @@ def literal(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def summary_window(keys: Sequence[str], always_true: Column) -> WindowSpec:
+    """A window over the few summary rows of each group, such as one row for each of its slices.
+
+    Without keys Spark would warn that all data moves to one partition, which is misleading for a
+    summary of bounded size. Partitioning by a condition that all its rows meet keeps the log quiet.
+    """
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(always_true)
+
+
 def count_leading(holds: Callable[[Column], Column], limit: int) -> Column:
     """For how many of 1, 2, ..., ``limit`` a condition holds, found by binary search.
 

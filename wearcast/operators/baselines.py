@@ -23,7 +23,7 @@ from wearcast.operators.quantiles import (
     exact_quantiles,
     sorted_quantile,
 )
-from wearcast.settings import MAX_GROUP_ROWS
+from wearcast.settings import in_memory_limit
 from wearcast.sources.staging import settle, stage
 
 # A sensor is high from this quantile of its values on.
@@ -75,14 +75,14 @@ def fit_baselines(
 
     ``rows`` are distinct readings with their sensor sum, and are read more than once.
     """
-    values = _values(rows, layout, [pooling.part] if pooling else [], _sensor_array(layout))
+    values = _values(rows, layout, [pooling.part] if pooling else [])
     quantiles = _exact(values, layout, [], high, pooling)
     return _as_baselines(*_gather(quantiles, layout, [pooling.pool] if pooling else []))
 
 
 def estimate_baselines(rows: DataFrame, layout: Layout, high: float = HIGH_QUANTILE) -> Baselines:
     """Like ``fit_baselines``, but estimated in a single pass."""
-    values = _values(rows, layout, [], _sensor_array(layout))
+    values = _values(rows, layout, [])
     fractions = {"_median": 0.5, "_high": high}
     both = estimated_quantiles(values, ["_variable", *layout.regime], "_value", fractions)
     quantiles = both.withColumn("_quantile", F.expr("if(_variable < 0, _median, _high)"))
@@ -98,9 +98,8 @@ def fit_series_baselines(
     like a whole table. ``sensors`` is an array of values to use in place of the layout's sensors.
     """
     scope = list(layout.series)
-    sensors = _sensor_array(layout) if sensors is None else sensors
-    sizes = rows.groupBy(*scope).count()
-    long, n_long = settle(sizes.where(F.col("count") > MAX_GROUP_ROWS.get(rows.sparkSession)))
+    limit = in_memory_limit(rows.sparkSession, rows.count())
+    long, n_long = settle(rows.groupBy(*scope).count().where(F.col("count") > limit))
     long_series = KeyedLookup(long, scope, n_long)
 
     short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors, high))
@@ -108,23 +107,26 @@ def fit_series_baselines(
     max_rows = regimes.count()
     if n_long:
         values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
-        more_overall, more_regimes, n_more = _gather(_exact(values, layout, scope, high), layout, scope)
+        quantiles = _exact(values, layout, scope, high)
+        more_overall, more_regimes, n_more = _gather(quantiles, layout, scope)
         overall, regimes = overall.unionByName(more_overall), regimes.unionByName(more_regimes)
         max_rows += n_more
     return _as_baselines(overall, regimes, max_rows)
 
 
-def _sensor_array(layout: Layout) -> Column:
-    return F.array(*layout.sensor_values).cast("array<double>")
-
-
-def _values(rows: DataFrame, layout: Layout, carry: Sequence[str], sensors: Column) -> DataFrame:
+def _values(
+    rows: DataFrame, layout: Layout, carry: Sequence[str], sensors: Column | None = None
+) -> DataFrame:
     """One row for each sensor value, one for the sum, and one for the sum in its regime."""
-    values = F.posexplode(F.concat(F.array(SUM, SUM), sensors)).alias("_place", "_value")
-    variable = f"_place + {_SUM_OVERALL}"
-    regime = (f"if({variable} = {_SUM_BY_REGIME}, `{name}`, NULL) AS `{name}`" for name in layout.regime)
-    spread = rows.select(*carry, *layout.regime, values)
-    return spread.select(*carry, *map(F.expr, (f"{variable} AS _variable", *regime)), "_value")
+    if sensors is None:
+        values = F.array(SUM, SUM, *layout.sensor_values)
+    else:
+        values = F.concat(F.array(SUM, SUM), sensors)
+    spread = rows.select(*carry, *layout.regime, F.posexplode(values).alias("_place", "_value"))
+    variable = F.col("_place") + _SUM_OVERALL
+    by_regime = variable == _SUM_BY_REGIME
+    regime = (F.when(by_regime, F.col(name)).alias(name) for name in layout.regime)
+    return spread.select(*carry, variable.alias("_variable"), *regime, "_value")
 
 
 def _exact(
@@ -159,8 +161,12 @@ def _gather(
     return overall, regimes, n_rows
 
 
-def _sort_in_memory(rows: DataFrame, layout: Layout, sensors: Column, high: float) -> DataFrame:
+def _sort_in_memory(
+    rows: DataFrame, layout: Layout, sensors: Column | None, high: float
+) -> DataFrame:
     """One row of statistics for each series. The series must be of bounded length."""
+    if sensors is None:
+        sensors = F.array(*layout.sensor_values).cast("array<double>")
 
     def sorted_values(_: Column, place: Column) -> Column:
         return F.sort_array(F.array_compact(F.transform("_sensors", lambda row: row[place])))

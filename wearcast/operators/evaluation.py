@@ -41,10 +41,7 @@ def label_outcomes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarise_scores(
-    scored: DataFrame,
-    by: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    n_rows: int | None = None,
+    scored: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """For each group: ``n``, the class sizes, the confusion counts, ``auc``, and the given sums.
 
@@ -53,7 +50,7 @@ def summarise_scores(
     counted there, and those between slices follow from the slices' class sizes.
     """
     sums = sums or {}
-    slicing = Slicing.plan(scored, by, PROBABILITY, n_rows=n_rows)
+    slicing = Slicing.plan(scored, by, PROBABILITY)
     rows = scored.select(*by, PROBABILITY, TARGET, *(v.alias(name) for name, v in sums.items()))
     added = [F.sum(name).alias(name) for name in sums]
     scores = slicing.tally(slicing.assign(rows), *_class_counts(), *added)

@@ -12,20 +12,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
+from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wearcast.operators import block_tasks, newton
-from wearcast.operators.lookups import KeyedLookup
-from wearcast.settings import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS
-from wearcast.sources.staging import stage
-from wearcast.sources.tables import small_table
 
 # A fitted model on a row: an array of the intercept and then the coefficients in input order.
 TERMS = "_terms"
@@ -33,9 +27,6 @@ TERMS = "_terms"
 # With one class only, a free intercept grows without end. At these log-odds the probability is 1.
 CERTAIN_LOG_ODDS = 40.0
 
-# How many large groups share their scans.
-_GROUPS_PER_BATCH = 2048
-
 
 @dataclass(frozen=True)
 class Objective:
@@ -179,57 +170,6 @@ class TrainingSet:
         return sums
 
 
-def fit_by_group(
-    examples: DataFrame,
-    keys: Sequence[str],
-    inputs: Sequence[str],
-    label: str,
-    objective: Objective = DEFAULT_OBJECTIVE,
-) -> DataFrame:
-    """Fit one model for each group that holds both labels; returns the keys and ``TERMS``.
-
-    Small groups are fitted inside single tasks, many at a time. Large ones stay spread over the
-    cluster and share their scans. ``examples`` is read more than once, and keys are never null.
-    """
-    if not all(objective.weights):
-        raise ValueError("Fitting by group needs a positive weight for both labels")
-    spark, keys = examples.sparkSession, list(keys)
-    examples = examples.select(*keys, label, *inputs)
-    key_schema = StructType([examples.schema[key] for key in keys]).toNullable().toDDL()
-    schema = f"{key_schema}, {TERMS} array<double>"
-    sizes = stage(
-        examples.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.sum(label).alias("_positives"))
-        .where("_positives BETWEEN 1 AND _size - 1")
-    )
-    limit = MAX_GROUP_ROWS.get(spark)
-    small, large = sizes.where(F.col("_size") <= limit), sizes.where(F.col("_size") > limit)
-    fitted = [small_table(spark, [], schema)]
-
-    n_small, small_rows = small.agg(F.count("*"), F.sum("_size")).first()
-    if n_small:
-        rows = KeyedLookup(small.select(*keys), keys, n_small).attach(examples, "left_semi")
-        penalty = ridge_penalties([objective], len(inputs) + 1)
-        fit_bucket = partial(block_tasks.fit_groups, keys, objective.weights, penalty)
-        partitions = SHUFFLE_PARTITIONS.get(spark)
-        n_buckets = max(math.ceil(small_rows / limit), 8 * partitions)
-        fitted.append(
-            rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-            .repartition(partitions, "_bucket")
-            .groupBy("_bucket")
-            .applyInArrow(lambda bucket: fit_bucket(bucket.drop_columns("_bucket")), schema)
-        )
-
-    for groups in batched(large.select(*keys).toLocalIterator(), _GROUPS_PER_BATCH):
-        numbered = [{**group.asDict(), "_group": index} for index, group in enumerate(groups)]
-        numbers = F.broadcast(small_table(spark, numbered, f"{key_schema}, _group int"))
-        with TrainingSet(examples.join(numbers, keys), inputs, label, "_group") as training:
-            terms = training.fit([Fit(objective, (index,)) for index in range(len(groups))])
-        records = [{**group.asDict(), TERMS: found} for group, found in zip(groups, terms.tolist())]
-        fitted.append(small_table(spark, records, schema))
-    return reduce(DataFrame.unionByName, fitted)
-
-
 def _users(parts: Sequence[tuple[int, ...]]) -> dict[int, np.ndarray]:
     """For each part, the indexes of the entries that name it."""
     users = defaultdict(list)

@@ -39,19 +39,17 @@ class Constants:
 
 @dataclass(frozen=True)
 class KeyedLookup:
-    """A table with one row, or a fixed few, for each key.
+    """A table with one row, or a fixed few, for each key. A null key matches nothing.
 
     Attributes:
         table: should be cheap to compute, such as a scan.
         keys: the columns to match on.
         max_rows: a proven upper bound of the table's row count.
-        null_matches: whether a null key equals a null key, instead of matching nothing.
     """
 
     table: DataFrame
     keys: Sequence[str]
     max_rows: int
-    null_matches: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
@@ -63,18 +61,13 @@ class KeyedLookup:
         Otherwise only the entries of hot keys are broadcast, and the other rows are shuffled.
         """
         keys = list(self.keys)
-
-        def join(some_rows: DataFrame, entries: DataFrame) -> DataFrame:
-            if self.null_matches:
-                return join_null_safe(some_rows, entries, keys, how)
-            return some_rows.join(entries, keys, how)
-
         if self.max_rows <= MAX_BROADCAST_ROWS.get(rows.sparkSession):
-            return join(rows, F.broadcast(self.table))
+            return rows.join(F.broadcast(self.table), keys, how)
         hot = F.broadcast(_hot_keys(rows, keys))
-        hot_entries = F.broadcast(join_null_safe(self.table, hot, keys, "left_semi"))
-        hot_rows = join(join_null_safe(rows, hot, keys, "left_semi"), hot_entries)
-        return hot_rows.unionByName(join(join_null_safe(rows, hot, keys, "left_anti"), self.table))
+        hot_entries = F.broadcast(self.table.join(hot, keys, "left_semi"))
+        hot_rows = join_null_safe(rows, hot, keys, "left_semi").join(hot_entries, keys, how)
+        other_rows = join_null_safe(rows, hot, keys, "left_anti").join(self.table, keys, how)
+        return hot_rows.unionByName(other_rows)
 
 
 def stage_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:

@@ -109,7 +109,9 @@ def minimise(
         taken = moving[~overshot]
         anchor[taken], step[taken] = guesses[~overshot], newton_step[~overshot]
         anchor_objective[taken] = objective[~overshot]
-        moving = moving[overshot | ~(np.abs(step[moving]).max(axis=1) <= tolerance)]
+        if not np.isfinite(step).all():
+            raise ArithmeticError("A logistic fit met an input that is not finite")
+        moving = moving[overshot | (np.abs(step[moving]).max(axis=1) > tolerance)]
     raise ArithmeticError(f"{len(moving)} logistic fits did not converge in {MAX_PASSES} passes")
 
 

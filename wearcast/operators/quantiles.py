@@ -1,19 +1,20 @@
 """Exact ranks and quantiles of groups of any size, and their cheaper estimates.
 
-Spark's own ``percentile`` keeps all distinct values of a group in the memory of one task, and sorting
-shuffles every value. Here the values are only counted, in narrow ranges. The counts show which
-range holds each wanted rank; a second scan looks at those ranges alone, about a thousandth of the
-rows. A range that is still too full to sort is divided again, so even a trillion values take only
-three or four scans, and none of them shuffles more than counts.
+Spark's own ``percentile`` keeps all distinct values of a group in the memory of one task, and a
+sort shuffles every value. Here the values are only counted, in narrow ranges. The counts show
+which range holds each wanted rank, and a second scan sorts those ranges alone: a few thousandths
+of the rows. A range that is too full to sort is first divided again, so even a trillion values
+take only three or four scans, none of which shuffles more than counts.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wearcast.operators.lookups import Constants, KeyedLookup
+from wearcast.functions.columns import summary_window
+from wearcast.operators.lookups import KeyedLookup
 from wearcast.settings import MAX_GROUP_ROWS
 from wearcast.sources.staging import settle
 
@@ -22,7 +23,7 @@ SKETCH_ACCURACY = 10_000
 
 # The first scan counts the values that agree in this many leading binary digits together. Later
 # scans divide a range into this many equal parts.
-LEADING_BITS = 11
+LEADING_BITS = 10
 PARTS_PER_RANGE = 4096
 
 
@@ -67,13 +68,12 @@ def order_statistics(
         the rank lies outside the group.
     """
     search = _RankSearch(rows, list(keys), order, ranks, pooling)
-    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
+    too_full = F.expr(f"_low != _high AND _size > {MAX_GROUP_ROWS.get(rows.sparkSession)}")
     ranges, n_ranges = settle(search.first_ranges())
-    while not ranges.where(f"_low != _high AND _size > {limit}").isEmpty():
-        ranges, n_ranges = settle(search.narrowed(ranges, n_ranges, limit))
-    found = (F.max(F.when(covered, F.col("_low"))) for covered in search.covered)
-    points = search.narrowed(ranges, n_ranges, limit)
-    return points.groupBy(*search.group, "n").agg(F.array(*found).alias("found"))
+    while not ranges.where(too_full).isEmpty():
+        divided = search.divide(ranges.where(too_full), n_ranges)
+        ranges, n_ranges = settle(divided.unionByName(ranges.where(~too_full)))
+    return search.pick(ranges, n_ranges)
 
 
 def exact_quantiles(
@@ -119,8 +119,9 @@ def _interpolate(place: Column, low: Column, high: Column) -> Column:
 class _RankSearch:
     """The steps of ``order_statistics``.
 
-    A range stands for ``_size`` consecutive rows of a sorted group, after ``_skipped`` others. The
-    structs ``_low`` and ``_high`` hold the least and the greatest value of each sort column in it.
+    The sort columns are called ``col1``, ``col2`` and so on. A range stands for ``_size``
+    consecutive rows of a sorted group, which follow ``_skipped`` others. Its structs ``_low`` and
+    ``_high`` hold the least and the greatest value of each sort column among those rows.
     """
 
     def __init__(
@@ -138,65 +139,90 @@ class _RankSearch:
         sort_values = (value.alias(name) for name, value in zip(self.columns, order))
         self.values = rows.select(*self.source, *sort_values).where("col1 IS NOT NULL")
         first, last = F.col("_skipped"), F.expr("_skipped + _size - 1")
-        self.covered = [rank.between(first, last) for rank in ranks]
+        # For each wanted rank, its place within a range; null if the range does not hold it.
+        self.places = [F.when(rank.between(first, last), rank - first) for rank in ranks]
 
     def first_ranges(self) -> DataFrame:
+        """Count all values by their leading digits, and keep the ranges with a wanted rank."""
         ranges = self._count(self.values, self.source, _leading_digits("col1"))
         if self.pooling:
-            ranges = self.pooling.copies(ranges).groupBy(*self.group, "_part").agg(
-                F.expr("sum(_size) AS _size"),
-                F.expr(f"struct({self._each('min(_low.{0})')}) AS _low"),
-                F.expr(f"struct({self._each('max(_high.{0})')}) AS _high"),
-            )
-        group = Window.partitionBy(*self.group, F.isnull("_part"))
-        before = F.sum("_size").over(group.orderBy("_low")) - F.col("_size")
-        return self._wanted(ranges.withColumns({"n": F.sum("_size").over(group), "_skipped": before}))
-
-    def narrowed(self, ranges: DataFrame, n_ranges: int, limit: int) -> DataFrame:
-        """Divide each range into its single values or, if it has too many rows, into equal parts."""
-        # The least value always gets a part of its own, so that every range shrinks.
+            pooled = self.pooling.copies(ranges).groupBy(*self.group, "_part")
+            ranges = pooled.agg(*self._extent("sum(_size)", "min(_low.{0})", "max(_high.{0})"))
+        ranges = ranges.withColumn("_skipped", F.lit(0))
+        sized = ranges.withColumn("n", F.sum("_size").over(_ranges_of(self.group)))
+        return self._keep_wanted(sized, self.group)
+
+    def divide(self, ranges: DataFrame, n_ranges: int) -> DataFrame:
+        """Cut each range into equal parts along the first sort column that still varies in it."""
+        # The least value gets a part of its own, so every range shrinks whatever the rounding. A
+        # range too wide for a long integer is measured against all long integers.
         share = (
             "WHEN _low.{0} != _high.{0} THEN if({0} = _low.{0}, NULL, coalesce("
             "try_subtract({0}, _low.{0}) / try_subtract(_high.{0}, _low.{0}), {0} / 1e19))"
         )
         part = F.expr(f"rint({PARTS_PER_RANGE} * CASE {self._each(share, ' ')} END)")
-        singles = [F.expr(f"if(_size <= {limit}, {name}, NULL)") for name in self.columns]
         whole = [*self.group, "n", "_skipped"]
-        inside = self._inside(ranges.where("_low != _high"), n_ranges)
-        parts = self._count(inside, [*whole, *singles], part)
-        before = F.sum("_size").over(Window.partitionBy(*whole).orderBy("_low"))
-        parts = parts.withColumn("_skipped", before + F.expr("_skipped - _size"))
-        return self._wanted(parts).unionByName(ranges.where("_low = _high"))
+        return self._keep_wanted(self._count(self._inside(ranges, n_ranges), whole, part), whole)
+
+    def pick(self, ranges: DataFrame, n_ranges: int) -> DataFrame:
+        """Sort the rows of each range, which are few or all equal, and read off the ranks."""
+        in_order = F.expr(f"sort_array(collect_list(struct({self._each('{0}')}))) AS _sorted")
+        varied = self._inside(ranges.where("_low != _high"), n_ranges)
+        varied = varied.groupBy(*ranges.columns).agg(in_order)
+        everything = varied.unionByName(ranges.where("_low = _high"), allowMissingColumns=True)
+
+        def at(place: Column) -> Column:
+            value = F.coalesce(F.get("_sorted", place.try_cast("int")), "_low")
+            return F.max(F.when(F.isnotnull(place), value))
+
+        found = F.array(*map(at, self.places)).alias("found")
+        return everything.groupBy(*self.group, "n").agg(found)
+
+    def _count(self, values: DataFrame, by: Sequence[str], part: Column) -> DataFrame:
+        parts = values.groupBy(*by, part.alias("_part"))
+        return parts.agg(*self._extent("count(*)", "min({0})", "max({0})"))
+
+    def _extent(self, size: str, low: str, high: str) -> list[Column]:
+        bounds = f"struct({self._each(low)}) AS _low", f"struct({self._each(high)}) AS _high"
+        return [F.expr(text) for text in (f"{size} AS _size", *bounds)]
+
+    def _keep_wanted(self, parts: DataFrame, whole: Sequence[str]) -> DataFrame:
+        """Line up the parts of each whole, and keep those that hold a wanted rank."""
+        through = F.sum("_size").over(_ranges_of(whole).orderBy("_part"))
+        return (
+            parts.withColumn("_skipped", through + F.expr("_skipped - _size"))
+            .where(F.isnotnull(F.coalesce(*self.places)))
+            .select(*self.group, "n", "_skipped", "_size", "_low", "_high")
+        )
 
     def _inside(self, ranges: DataFrame, n_ranges: int) -> DataFrame:
-        """The values that lie in one of their group's few ranges, with that range."""
-        if self.keys:
-            paired = KeyedLookup(ranges, self.keys, n_ranges, null_matches=True).attach(
-                self.values, "inner"
-            )
-        else:
-            listed = Constants.of(ranges.agg(F.collect_list(F.struct("*")).alias("_ranges")))
-            paired = listed.attach(self.values).select(*self.values.columns, F.inline("_ranges"))
-        inside = paired.where(self._each("{0} >= _low.{0} AND {0} <= _high.{0}", " AND "))
-        return inside.where(self.pooling.includes) if self.pooling else inside
-
-    def _count(self, values: DataFrame, by: Sequence[Column | str], part: Column) -> DataFrame:
-        return values.groupBy(*by, part.alias("_part")).agg(
-            F.expr("count(*) AS _size"),
-            F.expr(f"struct({self._each('min({0})')}) AS _low"),
-            F.expr(f"struct({self._each('max({0})')}) AS _high"),
+        """The values that lie in one of the ranges, each with its range.
+
+        Nearly all values miss, so the join is on one cheap number and the full test comes after.
+        """
+        own_keys = {key: f"_value_key_{index}" for index, key in enumerate(self.keys)}
+        probes = self.values.withColumn("_probe", F.xxhash64(*self.keys, _leading_digits("col1")))
+        targets = ranges.withColumn("_probe", F.xxhash64(*self.keys, _leading_digits("_low.col1")))
+        near = KeyedLookup(targets, ["_probe"], n_ranges).attach(
+            probes.withColumnsRenamed(own_keys), "inner"
         )
-
-    def _wanted(self, ranges: DataFrame) -> DataFrame:
-        wanted = ranges.where(F.array_contains(F.array(*self.covered), True))
-        return wanted.select(*self.group, "n", "_skipped", "_size", "_low", "_high")
+        tests = [F.expr(self._each("{0} >= _low.{0} AND {0} <= _high.{0}", " AND "))]
+        tests += [F.equal_null(key, own_key) for key, own_key in own_keys.items()]
+        tests += [self.pooling.includes] if self.pooling else []
+        # As a plain conjunction, the tests on the keys would be made part of the join key.
+        return near.where(F.least(F.lit(True), *tests))
 
     def _each(self, template: str, separator: str = ", ") -> str:
+        """A piece of SQL once for each sort column."""
         return separator.join(map(template.format, self.columns))
 
 
+def _ranges_of(whole: Sequence[str]) -> WindowSpec:
+    return summary_window(whole, F.expr("_size > 0"))
+
+
 def _leading_digits(name: str) -> Column:
     """A number rounded to its leading binary digits (Veltkamp's splitting), at any magnitude."""
-    value = F.expr(f"greatest(-1e290D, least(1e290D, double({name})))")
-    scaled = value * (2.0 ** (53 - LEADING_BITS) + 1)
-    return scaled - (scaled - value)
+    value = f"greatest(-1e290D, least(1e290D, double({name})))"
+    scaled = f"{value} * {2 ** (53 - LEADING_BITS) + 1}D"
+    return F.expr(f"{scaled} - ({scaled} - {value})")

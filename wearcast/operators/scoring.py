@@ -88,6 +88,10 @@ class Scorer:
         weighted = self.weights.attach(fill_model_inputs(features))
         return with_prediction(weighted).drop(TERMS, MEANS, SCALES)
 
+    def score_features(self, rows: DataFrame) -> DataFrame:
+        """Score rows that already carry their ``series_features``; this needs no shuffle."""
+        return self.predict(self.measure(rows))
+
     def score_sliced(self, readings: DataFrame) -> tuple[DataFrame, Slicing]:
         """Like ``score``, but the rows stay sliced, so more ordered work needs no further shuffle."""
         self.layout.check(readings, labelled=False)

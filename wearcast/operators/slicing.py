@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wearcast.functions.columns import count_leading, literal
+from wearcast.functions.columns import count_leading, literal, summary_window
 from wearcast.operators.lookups import join_null_safe
 from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
@@ -97,22 +97,14 @@ class Slicing:
 
     @classmethod
     def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: str,
-        *,
-        before: int = 0,
-        after: int = 0,
-        n_rows: int | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: str, *, before: int = 0, after: int = 0
     ) -> Slicing:
         """Choose cut points for ``rows``, reading only its key and order columns.
 
         ``before`` and ``after`` are how many rows the windows of ``windowed`` may look back and
-        ahead. ``n_rows`` is a rough row count, if one is at hand.
+        ahead.
         """
-        spark, keys = rows.sparkSession, tuple(keys)
-        n_rows = rows.count() if n_rows is None else n_rows
+        spark, keys, n_rows = rows.sparkSession, tuple(keys), rows.count()
         n_slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_SLICES)
         slice_rows = max(n_rows // n_slices, MIN_SLICE_ROWS.get(spark), before + after, 1)
         if n_rows <= slice_rows:
@@ -131,7 +123,7 @@ class Slicing:
     @property
     def across_slices(self) -> WindowSpec:
         """The slices of one group, for a table that has a single row for each slice."""
-        return Window.partitionBy(*self.keys, F.col(SLICE) > 0)
+        return summary_window(self.keys, F.col(SLICE) >= 0)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice column."""

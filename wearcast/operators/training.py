@@ -44,7 +44,7 @@ class Training:
     def scored_examples(self) -> DataFrame:
         """The examples as the finished model scores them."""
         scorer = Scorer.of(self.examples.sparkSession, self.model, self.layout)
-        return scorer.predict(scorer.measure(self.examples))
+        return scorer.score_features(self.examples)
 
     def report(self) -> DataFrame:
         """One row: the sizes of the split, the winning settings and the holdout metrics."""
@@ -122,5 +122,5 @@ def _bundle(
         median_sum=baselines.overall.values[MEDIAN],
         regime_medians=regimes.toArrow().to_pylist(),
         sensors=list(layout.sensors),
-        regime_schema=", ".join(f"{name} {types[name]}" for name in layout.regime),
+        regime_schema=", ".join(f"`{name}` {types[name]}" for name in layout.regime),
     )

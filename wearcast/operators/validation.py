@@ -13,7 +13,8 @@ from wearcast.layout import LABEL, MODEL_INPUTS, Layout
 from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.evaluation import TARGET, summarise_scores
 from wearcast.operators.features import fill_model_inputs
-from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Objective, fit_by_group
+from wearcast.operators.group_models import fit_by_group
+from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Objective
 from wearcast.operators.lookups import settle_lookup
 from wearcast.operators.quantiles import Pooling
 from wearcast.operators.scaling import FITTED_ROWS, learn_scaler, standardise

@@ -10,7 +10,8 @@ from wearcast.functions.dates import utc_month
 from wearcast.functions.metrics import logistic_loss, logit, rates
 from wearcast.operators import evaluation
 from wearcast.operators.evaluation import TARGET
-from wearcast.operators.logistic import TERMS, Objective, fit_by_group
+from wearcast.operators.group_models import fit_by_group
+from wearcast.operators.logistic import TERMS, Objective
 from wearcast.operators.lookups import settle_lookup
 from wearcast.operators.scoring import PROBABILITY
 from wearcast.plans.inputs import is_valid_case, valid_cases, with_asset_attribute

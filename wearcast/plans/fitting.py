@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
 from wearcast.operators.baselines import THRESHOLDS, fit_baselines, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
-from wearcast.operators.logistic import (
-    DEFAULT_OBJECTIVE,
-    TERMS,
-    Fit,
-    Objective,
-    TrainingSet,
-    fit_by_group,
-)
+from wearcast.operators.group_models import fit_by_group
+from wearcast.operators.logistic import DEFAULT_OBJECTIVE, TERMS, Fit, Objective, TrainingSet
 from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
 from wearcast.operators.scoring import PROBABILITY, with_prediction
 from wearcast.operators.splits import FOLD, SPLIT, TRAIN, split_by_time, with_folds
@@ -30,10 +24,11 @@ from wearcast.operators.tuning import (
 )
 from wearcast.plans.inputs import fleet_examples, labelled_readings, output_folder
 from wearcast.sources.outputs import VersionedTable
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import small_table
 
 
+@staging_scope()
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class-weighted model on all usable readings, with a penalised and with a free intercept.
 
@@ -48,6 +43,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, "penalize_intercept boolean, term string, coefficient double")
 
 
+@staging_scope()
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the coefficients of the unweighted model move over the default grid of ten penalties."""
     objectives = _unweighted_path()
@@ -59,6 +55,7 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, "step int, term string, c double, coefficient double")
 
 
+@staging_scope()
 def fit_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-fold accuracy of each of ten penalties, and the loss of the best one once refitted."""
     objectives, folds, records = _unweighted_path(), (0, 1), []
@@ -77,6 +74,7 @@ def fit_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, schema)
 
 
+@staging_scope()
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 candidate settings ranked by nested two-fold F1; each label must occur four times."""
     records = []
@@ -95,6 +93,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, schema)
 
 
+@staging_scope()
 def fit_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A model for every machine with both labels, on that machine's own baselines and scaling.
 

@@ -29,7 +29,7 @@ from wearcast.plans.inputs import labelled_readings, newest_model, output_folder
 from wearcast.plans.preparation import apply_scaler
 from wearcast.sources.models import FailureModel, load_models
 from wearcast.sources.outputs import VersionedTable
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import settle, stage, staging_scope
 from wearcast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ logger = logging.getLogger(__name__)
 HEADLINE_METRICS = ("precision", "recall", "f1", "auc")
 
 
+@staging_scope()
 def write_evaluation(
     readings: DataFrame, model: FailureModel, layout: Layout, output_dir: str
 ) -> DataFrame:
@@ -50,10 +51,7 @@ def write_evaluation(
     def write(name: str, rows: DataFrame) -> DataFrame:
         return VersionedTable(spark, f"{output_dir}/evaluation/{name}").replace(rows)
 
-    scorer = Scorer.of(spark, model, layout)
-    scorer.layout.check(readings, labelled=True)
-    usable = scorer.score(readings).where(is_usable())
-    scored = stage(usable.select(PROBABILITY, F.col(LABEL).alias(TARGET)))
+    scored = stage(_labelled_scores(readings, model, layout).select(PROBABILITY, TARGET))
     write("score_density", score_densities(scored, []))
     write("roc", roc_points(scored, []))
 
@@ -79,25 +77,36 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_evaluation(readings, model, FLEET, output_folder(spark, output_dir))
 
 
+def scores_with_labels(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
+    """The newest stored model's score of each usable reading beside its true class.
+
+    These are the rows behind the evaluation's charts. ``target`` keeps one true class only.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    scores = _labelled_scores(readings, newest_model(spark, data_dir), FLEET)
+    return scores if target is None else scores.where(F.col(TARGET) == target)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model on the same readings: its counts, F1, AUC and disagreement with the newest.
 
     Labels and rolling features are computed once; only the model's own part is repeated.
     """
     models = load_models(spark, table_path(data_dir, "stored_models"))
-    ids = literal([model.model_id for model in models], "array<bigint>")
-    scorer = Scorer.by_id(spark, models, FLEET)
-    readings = read_table(spark, data_dir, "readings")
-    by_newest = scorer.score(readings.withColumn(MODEL_ID, F.try_element_at(ids, F.lit(-1))))
-    examples = stage(input_sources(by_newest.where(is_usable()), FLEET, F.col(PRED).alias("newest")))
+    usable = labelled_readings(spark, data_dir).where(is_usable())
+    examples = stage(input_sources(usable, FLEET)).withColumn("newest", F.lit(0))
+    if models:
+        by_newest = Scorer.of(spark, models[-1], FLEET).score_features(examples)
+        examples = input_sources(by_newest, FLEET, F.col(PRED).alias("newest"))
 
-    scored = scorer.predict(scorer.measure(examples.withColumn(MODEL_ID, F.explode(ids))))
+    ids = F.explode(literal([model.model_id for model in models], "array<bigint>"))
+    scored = Scorer.by_id(spark, models, FLEET).score_features(examples.withColumn(MODEL_ID, ids))
     disagrees = (F.col(PRED) != F.col("newest")).alias("disagrees")
     scores = stage(scored.select(MODEL_ID, PROBABILITY, F.col(LABEL).alias(TARGET), disagrees))
     summary = summarise_scores(scores, [MODEL_ID], {"n_disagree": F.col("disagrees").cast("int")})
-    results = stage(
+    results, _ = settle(
         spark.range(1, numPartitions=1)
-        .select(F.explode(ids).alias(MODEL_ID))
+        .select(ids.alias(MODEL_ID))
         .join(summary, MODEL_ID, "left")
         .fillna(0, [*CONFUSION_CELLS, "n_disagree"])
         .select(MODEL_ID, *CONFUSION_CELLS, *rates("f1"), "auc", "n_disagree")
@@ -138,6 +147,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model carries over to a new site: each site is tested on a model of the others."""
     usable = labelled_readings(spark, data_dir).where(is_usable())
-    rows = stage(input_sources(usable, FLEET))
-    examples = with_asset_attribute(rows, data_dir, "site", F.col("site"))
+    examples = with_asset_attribute(input_sources(usable, FLEET), data_dir, "site", F.col("site"))
     return validate_by_part(stage(examples), FLEET, "site", trains=operator.ne)
+
+
+def _labelled_scores(readings: DataFrame, model: FailureModel, layout: Layout) -> DataFrame:
+    scorer = Scorer.of(readings.sparkSession, model, layout)
+    scorer.layout.check(readings, labelled=True)
+    usable = scorer.score(readings).where(is_usable())
+    return usable.select(*layout.key, F.col(LABEL).alias(TARGET), PROBABILITY, PRED)

@@ -16,7 +16,7 @@ from wearcast.plans.inputs import newest_scorer, output_folder
 from wearcast.plans.workbooks import decode_and_quarantine
 from wearcast.sources.models import load_models
 from wearcast.sources.outputs import PartitionedTable, VersionedTable
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import read_table, table_path
 
 # A backfill commits this many dates together, so a stop loses no more writing than that.
@@ -43,6 +43,7 @@ def score_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions.select(*FLEET.key, MODEL_ID, *MODEL_INPUTS, PROBABILITY, PRED)
 
 
+@staging_scope()
 def score_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict failure for every row of the current spreadsheets with the newest stored model."""
     scorer = newest_scorer(spark, data_dir, WORKBOOKS)
@@ -53,6 +54,7 @@ def score_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@staging_scope()
 def backfill_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Collection[date] = ()
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from wearcast.plans.model_checks import write_evaluation
 from wearcast.plans.scoring import write_predictions
 from wearcast.plans.training import model_path, train_and_save
 from wearcast.sources.models import load_model
+from wearcast.sources.staging import staging_scope
 from wearcast.sources.tables import read_table
 
 
@@ -39,6 +40,7 @@ TASKS: dict[str, Callable[[DataFrame, Layout, str], DataFrame]] = {
 }
 
 
+@staging_scope()
 def run_task(name: str, readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     """Run a task by name and return the table it wrote. A task can be retried at any point."""
     if name not in TASKS:
@@ -46,10 +48,26 @@ def run_task(name: str, readings: DataFrame, layout: Layout, output_dir: str) ->
     return TASKS[name](readings, layout, output_dir)
 
 
-def train_then_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_then_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train on the fleet's readings, then score all of them with the model as it was saved."""
     readings = read_table(spark, data_dir, "readings")
-    output_dir = output_folder(spark, output_dir)
-    run_task("train", readings, FLEET, output_dir)
-    predictions = run_task("predict", readings, FLEET, output_dir)
-    return predictions.select(*FLEET.key, F.col(LABEL).alias("label"), PROBABILITY, PRED)
+    return _train_and_predict(readings, FLEET, output_folder(spark, output_dir))
+
+
+def single_series_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train and score on the test rig's log: one long series whose sensors are found by type.
+
+    The rig's model has sensors of its own, so it is kept apart from the fleet's, under ``rig``.
+    """
+    log = read_table(spark, data_dir, "rig_readings")
+    return _train_and_predict(log, Layout.infer(log), f"{output_folder(spark, output_dir)}/rig")
+
+
+def _train_and_predict(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
+    run_task("train", readings, layout, output_dir)
+    predictions = run_task("predict", readings, layout, output_dir)
+    return predictions.select(*layout.key, F.col(LABEL).alias("label"), PROBABILITY, PRED)

@@ -13,6 +13,7 @@ from wearcast.plans.inputs import output_folder
 from wearcast.plans.workbooks import decode_and_quarantine
 from wearcast.sources.models import next_model_id, save_model
 from wearcast.sources.outputs import VersionedTable
+from wearcast.sources.staging import staging_scope
 from wearcast.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ def train_failure_model(
     return training.scored_examples().select(*FLEET.key, label, SPLIT, PROBABILITY, PRED)
 
 
+@staging_scope()
 def train_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

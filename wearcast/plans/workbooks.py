@@ -13,7 +13,7 @@ from wearcast.operators.lookups import stage_lookup
 from wearcast.plans.inputs import output_folder
 from wearcast.sources.landing import LandingTable
 from wearcast.sources.outputs import VersionedTable
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import read_table
 from wearcast.sources.workbooks import Sheets, as_number
 
@@ -29,6 +29,7 @@ def decode_and_quarantine(uploads: DataFrame, output_dir: str) -> Sheets:
     return sheets
 
 
+@staging_scope()
 def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of all accepted spreadsheets as typed readings, written as ``workbook_readings``."""
     output_dir = output_folder(spark, output_dir)
@@ -77,7 +78,10 @@ def workbook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*WORKBOOKS.key, "n_sensors", WORKBOOKS.fail, LABEL, *FEATURES)
 
 
-def land_any_workbook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@staging_scope()
+def land_any_workbook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every readable spreadsheet, whatever its layout, in the one growing table ``landed``.
 
     A later run with the same output folder adds only new uploads and their new columns. Cells for

@@ -24,3 +24,12 @@ MAX_BROADCAST_ROWS = Setting("spark.wearcast.maxBroadcastRows", 500_000)
 
 # A group with more rows than this is never sorted or fitted in the memory of one task.
 MAX_GROUP_ROWS = Setting("spark.wearcast.maxGroupRows", 50_000)
+
+
+def in_memory_limit(spark: SparkSession, n_rows: int) -> int:
+    """The size up to which a group in a table of ``n_rows`` rows is left to a single task.
+
+    Unless it is very short, such a group is also no larger than an average shuffle partition.
+    """
+    most = MAX_GROUP_ROWS.get(spark)
+    return min(most, max(n_rows // SHUFFLE_PARTITIONS.get(spark), most // 10, 1))

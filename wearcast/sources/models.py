@@ -19,7 +19,7 @@ from wearcast.sources.tables import schema_mismatches, small_table
 # A table of models is configuration, loaded as a whole. One larger than this is taken for a mistake.
 MAX_LOADED_REGIMES = 1_000_000
 
-PRESET_PAIR = "preset_1 int, preset_2 int"
+PRESET_PAIR = "`preset_1` int, `preset_2` int"
 
 _NUMBERS_SCHEMA = (
     "model_id bigint, trained_at timestamp, intercept double, coefficients array<double>, "
@@ -132,9 +132,8 @@ def load_models(spark: SparkSession, path: str) -> list[FailureModel]:
 def from_table(stored: DataFrame) -> list[FailureModel]:
     """The models in a few rows of the shape that ``FailureModel.to_table`` gives."""
     entry = stored.schema["regime_medians"].dataType.elementType
-    regime = ", ".join(
-        f"{part.name} {part.dataType.simpleString()}" for part in entry if part.name != "median_sum"
-    )
+    columns = (part for part in entry if part.name != "median_sum")
+    regime = ", ".join(f"`{part.name}` {part.dataType.simpleString()}" for part in columns)
     known = [name for name in stored.columns if name in FailureModel.__dataclass_fields__]
     records = stored.select(*known).toArrow().to_pylist()
     return [FailureModel(**record, regime_schema=regime) for record in records]

@@ -108,7 +108,7 @@ class AppendTable(_Table):
         return self._numbers("batch")
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if batch not in self.batches():
+        if not (self.folder / f"batch={batch}").exists():
             self._commit(rows, "batch", batch)
 
     def read(self, before: int | None = None, *, merge_schema: bool = False) -> DataFrame | None:
@@ -150,6 +150,7 @@ class KeyedTable(_Table):
             self._commit(rows.withColumn("_change", F.lit(number).cast("bigint")), "change", number)
         else:
             untouched = self.read().join(rows.select(*self.key).distinct(), self.key, "left_anti")
+            self._retire_before(max(self._numbers("snapshot")))
             self._commit(kept.unionByName(untouched), "snapshot", number)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -165,6 +166,12 @@ class KeyedTable(_Table):
         current = changes.where(~F.col(DELETED)).join(newest, [*self.key, "_change"], "left_semi")
         return current.select(*rows.columns).unionByName(rows.join(newest, self.key, "left_anti"))
 
+    def _retire_before(self, snapshot: int) -> None:
+        """Set aside what no reader needs any more, not even a change that is being repeated."""
+        for kind in ("snapshot", "change"):
+            for number in self._numbers(kind, below=snapshot):
+                self._set_aside(f"{kind}={number}")
+
     def _since_snapshot(self, before: int | None) -> tuple[int | None, list[int]]:
         snapshot = max(self._numbers("snapshot", before), default=None)
         if snapshot is None:

@@ -59,7 +59,10 @@ def settle(table: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block as it ends, so that long runs do not pile up."""
+    """Remove the tables staged inside a block or function as it ends.
+
+    Whatever is used afterwards must not read them any more.
+    """
     staged: list[Folder] = []
     token = _staged_in_scope.set(staged)
     try:

@@ -81,7 +81,7 @@ def _read_sheet(content: bytes) -> tuple[list[str | None], list[tuple[pa.Array,
         for number, cells in _FirstTab(content).rows():
             if number == 1:
                 headers[:] = [cell[2] if cell and cell[0] == TEXT else None for cell in cells]
-            elif number > 1 and cells:
+            elif cells:
                 yield number - 1, cells
 
     chunks = [_chunk(rows) for rows in batched(records(), _ROWS_PER_BATCH)]
@@ -113,7 +113,9 @@ class _FirstTab:
         for _, row in ElementTree.iterparse(self.archive.open(self.part)):
             if not row.tag.endswith("}row"):
                 continue
-            number = int(row.get("r", number + 1))
+            previous, number = number, int(row.get("r", number + 1))
+            if number <= previous:
+                raise ValueError(f"row {number} is out of order")
             namespace = row.tag.removesuffix("row")
             found, place = {}, -1
             for element in row.findall(namespace + "c"):
