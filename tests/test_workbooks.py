@@ -11,7 +11,7 @@ from tests.support.spreadsheets import BLANK, ERROR, Raw, formula, inline, style
 from tests.support.tables import upload
 from wearcast.layout import FEATURES, LABEL, SUM
 from wearcast.plans import scoring, workbooks
-from wearcast.sources.landing import LandingTable
+from wearcast.plans.landing import LandingTable
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.tables import read_table
 from wearcast.sources.workbooks import Sheets, read_workbook_files

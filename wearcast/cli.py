@@ -11,7 +11,7 @@ from wearcast.catalog import jobs
 from wearcast.errors import WearcastError
 from wearcast.layout import WORKBOOKS, Layout
 from wearcast.plans.tasks import TASKS, run_task
-from wearcast.plans.workbooks import decode_and_quarantine
+from wearcast.plans.workbooks import current_readings
 from wearcast.session import build_session
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.workbooks import read_workbook_files
@@ -36,11 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.workbooks:
         uploads = read_workbook_files(spark, options.workbooks)
-        readings = decode_and_quarantine(uploads, options.output).current().readings()
+        readings = current_readings(uploads, options.output)
         return run_task(options.name, readings, WORKBOOKS, options.output)
     readings = spark.read.parquet(options.readings)
     roles = {"order": options.order, "regime": tuple(options.regime), "fail": options.fail}
-    return run_task(options.name, readings, Layout.infer(readings, options.series, **roles), options.output)
+    layout = Layout.infer(readings, options.series, **roles)
+    return run_task(options.name, readings, layout, options.output)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

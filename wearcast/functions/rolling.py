@@ -7,12 +7,12 @@ than ``min_values`` values.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from wearcast.functions.rowwise import count_present, row_std, row_sum
+from wearcast.functions.rowwise import count_present, row_sum
 
 TREND_ROWS = 4
 SPREAD_ROWS = 3
@@ -67,6 +67,11 @@ def rolling_mean(
 def rolling_std(
     recent: Sequence[Column], size: int = SPREAD_ROWS, min_values: int = MIN_VALUES
 ) -> Column:
-    """The sample standard deviation over a rolling window."""
+    """The sample standard deviation over a rolling window.
+
+    It is computed from the gaps between every two values, so equal values give exactly 0.
+    """
     window = recent[-size:]
-    return F.when(count_present(window) >= min_values, row_std(window, sample=True))
+    present = count_present(window)
+    squares = row_sum([F.pow(later - earlier, 2) for earlier, later in combinations(window, 2)])
+    return F.when(present >= min_values, F.sqrt(F.try_divide(squares, present * (present - 1))))

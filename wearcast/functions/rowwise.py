@@ -34,8 +34,8 @@ def row_max(values: Sequence[Column]) -> Column:
     return F.greatest(*values)
 
 
-def row_std(values: Sequence[Column], pivot: Column | None = None, *, sample: bool = False) -> Column:
-    """The population or sample standard deviation of the values that are present; null if undefined.
+def row_std(values: Sequence[Column], pivot: Column | None = None) -> Column:
+    """The population standard deviation of the values that are present; null if there are none.
 
     Distances are measured from ``pivot``, which must be one of the present values and defaults to
     the greatest. That keeps precision when the values are large, and gives exactly 0 when they
@@ -44,7 +44,7 @@ def row_std(values: Sequence[Column], pivot: Column | None = None, *, sample: bo
     pivot = row_max(values) if pivot is None else pivot
     distances = [value - pivot for value in values]
     squares = [distance * distance for distance in distances]
-    return _std_from_sums(count_present(values), row_sum(distances), row_sum(squares), sample)
+    return _std_from_sums(count_present(values), row_sum(distances), row_sum(squares))
 
 
 def array_sum(values: Column) -> Column:
@@ -58,12 +58,11 @@ def array_std(values: Column, pivot: Column) -> Column:
     distances = F.transform(values, lambda value: value - pivot)
     squares = F.transform(distances, lambda distance: distance * distance)
     present = F.size(F.array_compact(values))
-    return _std_from_sums(present, array_sum(distances), array_sum(squares), sample=False)
+    return _std_from_sums(present, array_sum(distances), array_sum(squares))
 
 
-def _std_from_sums(count: Column, total: Column, squares: Column, sample: bool) -> Column:
-    divisor = count * (count - 1 if sample else count)
-    return F.sqrt(F.try_divide(count * squares - total * total, divisor))
+def _std_from_sums(count: Column, total: Column, squares: Column) -> Column:
+    return F.try_divide(F.sqrt(count * squares - F.pow(total, 2)), count)
 
 
 def is_high(value: Column, threshold: Column) -> Column:
@@ -78,8 +77,8 @@ def count_true(flags: Sequence[Column]) -> Column:
 
 
 def count_present(values: Sequence[Column]) -> Column:
-    """How many of the values are not null."""
-    one, zero = F.lit(1), F.lit(0)
+    """How many of the values are not null, as a double."""
+    one, zero = F.lit(1.0), F.lit(0.0)
     return add_up((F.nvl2(value, one, zero) for value in values), zero)
 
 

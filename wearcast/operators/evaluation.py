@@ -17,6 +17,7 @@ from wearcast.operators.scoring import PROBABILITY
 from wearcast.operators.slicing import SLICE, Slicing, total
 
 TARGET = "target"
+CLASS_SIZES = ("n_positive", "n_negative")
 HISTOGRAM_BINS = 25
 
 
@@ -51,38 +52,35 @@ def summarise_scores(
     """
     sums = sums or {}
     slicing = Slicing.plan(scored, by, PROBABILITY)
-    rows = scored.select(*by, PROBABILITY, TARGET, *(v.alias(name) for name, v in sums.items()))
-    added = [F.sum(name).alias(name) for name in sums]
-    scores = slicing.tally(slicing.assign(rows), *_class_counts(), *added)
+    rows = slicing.assign(_with_class_sizes(scored).withColumns(sums))
+    if slicing.crowded:
+        rows = slicing.tally(rows, *_sums(*CLASS_SIZES, *sums))
 
-    def negatives_below(ordered: WindowSpec) -> Column:
-        below = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("n_negative").over(below), F.lit(0)).cast("double")
+    # A pair gives +1 if the positive scores higher, -1 if the negative does, and 0 if they tie.
+    def balance(rising: WindowSpec) -> Column:
+        return positives * F.sum(negatives).over(rising) - negatives * F.sum(positives).over(rising)
 
-    positives, negatives = F.col("n_positive"), F.col("n_negative")
+    positives, negatives = (F.col(name).cast("double") for name in CLASS_SIZES)
     flagged = decide(F.col(PROBABILITY))
-    added += [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "tp", "fp", "_won")]
-    slices = (
-        scores.withColumns(
-            {
-                "_won": positives * (negatives_below(slicing.window) + negatives / 2),
-                "tp": positives * flagged,
-                "fp": negatives * flagged,
-            }
-        )
+    outcomes = {"tp": F.col("n_positive") * flagged, "fp": F.col("n_negative") * flagged}
+    totals = _sums(*CLASS_SIZES, *outcomes, "_balance", *sums)
+    between_slices = balance(slicing.across_slices.orderBy(SLICE))
+    groups = (
+        rows.withColumns(outcomes | {"_balance": balance(slicing.window)})
         .groupBy(*by, SLICE)
-        .agg(*added)
+        .agg(*totals)
+        .withColumn("_balance", F.col("_balance") + between_slices)
+        .groupBy(*by)
+        .agg(*totals)
     )
-    won_across = positives * negatives_below(slicing.across_slices.orderBy(SLICE))
-    groups = slices.withColumn("_won", F.col("_won") + won_across).groupBy(*by).agg(*added)
     return groups.withColumns(
         {
-            "n": positives + negatives,
-            "tn": negatives - F.col("fp"),
-            "fn": positives - F.col("tp"),
-            "auc": F.try_divide("_won", positives.cast("double") * negatives),
+            "n": F.expr("n_positive + n_negative"),
+            "tn": F.expr("n_negative - fp"),
+            "fn": F.expr("n_positive - tp"),
+            "auc": (1 + F.try_divide("_balance", positives * negatives)) / 2,
         }
-    ).drop("_won")
+    ).drop("_balance")
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -90,14 +88,14 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     An inner point is left out if the curve takes the same step before and after it.
     """
-    slicing = Slicing.plan(scored, by, PROBABILITY, before=1)
 
     def mark_corners(scores: DataFrame, ascending: WindowSpec) -> DataFrame:
-        step = F.struct("n_positive", "n_negative")
+        step = F.struct(*CLASS_SIZES)
         return scores.withColumn("_corner", ~F.lag(step).over(ascending).eqNullSafe(step))
 
-    scores = scored.groupBy(*by, PROBABILITY).agg(*_class_counts())
-    points = _cumulate(slicing.windowed(scores, mark_corners), slicing)
+    rows, slicing = _with_class_sizes(scored), Slicing.plan(scored, by, PROBABILITY, before=1)
+    scores = slicing.windowed(rows, mark_corners, merge=_sums(*CLASS_SIZES))
+    points = _cumulate(scores, slicing, rows)
     is_top = F.expr("tp = n_positive AND fp = n_negative")
     point = F.struct("fp", "tp", F.col(PROBABILITY).alias("threshold"))
     origin = F.expr("named_struct('fp', 0L, 'tp', 0L, 'threshold', CAST(NULL AS double))")
@@ -114,10 +112,10 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall at each score of a positive, beside the group's average precision."""
-    slicing = Slicing.plan(scored, by, PROBABILITY)
-    scores = slicing.tally(slicing.assign(scored), *_class_counts())
+    rows, slicing = _with_class_sizes(scored), Slicing.plan(scored, by, PROBABILITY)
+    scores = slicing.tally(slicing.assign(rows), *_sums(*CLASS_SIZES))
     points = (
-        _cumulate(scores, slicing)
+        _cumulate(scores, slicing, rows)
         .where("n_positive > 0")
         .select("*", *rates("precision"), (F.col("tp") / F.col("_positives")).alias("recall"))
     )
@@ -198,33 +196,35 @@ def calibration_bands(scored: DataFrame, by: Sequence[str], bands: int = 10) ->
     )
 
 
-def _class_counts() -> list[Column]:
-    target = F.col(TARGET)
-    return [F.count_if(target == 1).alias("n_positive"), F.count_if(target == 0).alias("n_negative")]
+def _with_class_sizes(scored: DataFrame) -> DataFrame:
+    """Make each row a group of one, so that it can be added up with others."""
+    target = F.col(TARGET).cast("bigint")
+    return scored.withColumns(dict(zip(CLASS_SIZES, (target, 1 - target))))
+
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-def _cumulate(scores: DataFrame, slicing: Slicing) -> DataFrame:
+
+def _cumulate(scores: DataFrame, slicing: Slicing, source: DataFrame) -> DataFrame:
     """Add the class counts at or above each distinct score, and those of the whole group."""
     positives, negatives = total(F.col("n_positive")), total(F.col("n_negative"))
     return slicing.running(
         scores,
         onward={"tp": positives, "fp": negatives},
         overall={"_positives": positives, "_negatives": negatives},
+        source=source,
     )
 
 
 def _count_in_bins(scored: DataFrame, by: Sequence[str], number: Column, bins: int) -> DataFrame:
     """The class counts of every bin of every group, empty bins included."""
-    filled = scored.groupBy(*by, number.alias("bin")).agg(F.struct(*_class_counts()).alias("_n"))
-    by_bin = F.map_from_entries(F.collect_list(F.struct("bin", "_n")))
+    filled = _with_class_sizes(scored).groupBy(*by, number.alias("bin")).agg(*_sums(*CLASS_SIZES))
+    by_bin = F.map_from_entries(F.collect_list(F.struct("bin", F.struct(*CLASS_SIZES))))
     found = F.col("_by_bin")[F.col("bin")]
     return (
         filled.groupBy(*by)
         .agg(by_bin.alias("_by_bin"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(
-            *by,
-            "bin",
-            *(F.coalesce(found[n], F.lit(0)).alias(n) for n in ("n_positive", "n_negative")),
-        )
+        .select(*by, "bin", *(F.ifnull(found[name], F.lit(0)).alias(name) for name in CLASS_SIZES))
     )

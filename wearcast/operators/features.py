@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions import rolling
-from wearcast.functions.columns import column
+from wearcast.functions.columns import column, literal
 from wearcast.functions.rowwise import row_max, row_std, row_sum
 from wearcast.layout import (
     DEVIATION,
@@ -128,8 +128,8 @@ def input_sources(features: DataFrame, layout: Layout, *carry: Column | str) ->
 
 
 def by_sensor(rows: DataFrame, layout: Layout, *carry: Column | str) -> DataFrame:
-    """One row for each row and sensor, with the ``sensor``'s name and its ``value`` or null."""
+    """One row for each row and sensor: its name ``sensor``, its ``place``, its ``value`` or null."""
     values = F.array(*layout.sensor_values).cast("array<double>")
-    names = F.lit(list(layout.sensors)).cast("array<string>")
-    spread = rows.select(*carry, F.posexplode(values).alias("_place", "value"))
-    return spread.withColumn("sensor", names[F.col("_place")]).drop("_place")
+    names = literal(list(layout.sensors), "array<string>")
+    spread = rows.select(*carry, F.posexplode(values).alias("place", "value"))
+    return spread.withColumn("sensor", F.get(names, "place"))

@@ -138,9 +138,12 @@ class _RankSearch:
         self.columns = [f"col{number}" for number in range(1, len(order) + 1)]
         sort_values = (value.alias(name) for name, value in zip(self.columns, order))
         self.values = rows.select(*self.source, *sort_values).where("col1 IS NOT NULL")
+        self.n_ranks = len(ranks)
         first, last = F.col("_skipped"), F.expr("_skipped + _size - 1")
         # For each wanted rank, its place within a range; null if the range does not hold it.
-        self.places = [F.when(rank.between(first, last), rank - first) for rank in ranks]
+        self.places = F.transform(
+            F.array(*ranks), lambda rank: F.when(rank.between(first, last), rank - first)
+        )
 
     def first_ranges(self) -> DataFrame:
         """Count all values by their leading digits, and keep the ranges with a wanted rank."""
@@ -172,11 +175,11 @@ class _RankSearch:
         everything = varied.unionByName(ranges.where("_low = _high"), allowMissingColumns=True)
 
         def at(place: Column) -> Column:
-            value = F.coalesce(F.get("_sorted", place.try_cast("int")), "_low")
-            return F.max(F.when(F.isnotnull(place), value))
+            return F.when(place >= 0, F.coalesce(F.get("_sorted", place.try_cast("int")), "_low"))
 
-        found = F.array(*map(at, self.places)).alias("found")
-        return everything.groupBy(*self.group, "n").agg(found)
+        found = ", ".join(f"max(_found[{index}])" for index in range(self.n_ranks))
+        picked = everything.withColumn("_found", F.transform(self.places, at))
+        return picked.groupBy(*self.group, "n").agg(F.expr(f"array({found}) AS found"))
 
     def _count(self, values: DataFrame, by: Sequence[str], part: Column) -> DataFrame:
         parts = values.groupBy(*by, part.alias("_part"))
@@ -191,7 +194,7 @@ class _RankSearch:
         through = F.sum("_size").over(_ranges_of(whole).orderBy("_part"))
         return (
             parts.withColumn("_skipped", through + F.expr("_skipped - _size"))
-            .where(F.isnotnull(F.coalesce(*self.places)))
+            .where(F.exists(self.places, F.isnotnull))
             .select(*self.group, "n", "_skipped", "_size", "_low", "_high")
         )
 

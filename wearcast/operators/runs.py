@@ -1,7 +1,8 @@
 """Unbroken runs of readings, and distances along a series.
 
 All functions take sliced, distinct readings. A run may be as long as its series: its rows find
-their run through a running minimum, so no run is ever gathered in one place.
+their run through a running minimum, so no run is ever gathered in one place. Where a condition
+needs only raw columns, pass the raw readings as ``source``; see ``Slicing.running``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,20 @@ from pyspark.sql import functions as F
 from wearcast.operators.slicing import Slicing, highest, lowest, total
 
 
-def mark_stretches(rows: DataFrame, slicing: Slicing, ends: Column) -> DataFrame:
+def mark_stretches(
+    rows: DataFrame, slicing: Slicing, ends: Column, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``ended_by``: the position of the first row from this one on for which ``ends`` holds."""
-    return slicing.running(rows, {"ended_by": lowest(F.when(ends, F.col(slicing.order)))})
+    first_end = lowest(F.when(ends, F.col(slicing.order)))
+    return slicing.running(rows, {"ended_by": first_end}, source=source)
 
 
 def summarise_runs(
-    rows: DataFrame, slicing: Slicing, member: Column, *aggregates: Column
+    rows: DataFrame,
+    slicing: Slicing,
+    member: Column,
+    *aggregates: Column,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each maximal run of consecutive rows for which ``member`` is true.
 
@@ -25,7 +33,7 @@ def summarise_runs(
     """
     inside = member.eqNullSafe(True)
     return (
-        mark_stretches(rows, slicing, ~inside)
+        mark_stretches(rows, slicing, ~inside, source)
         .where(inside)
         .groupBy(*slicing.keys, "ended_by")
         .agg(
@@ -58,7 +66,7 @@ def with_distance_to_failure(rows: DataFrame, slicing: Slicing, failing: Column)
     ).drop("_left", "_left_at_failure")
 
 
-def with_lateness(rows: DataFrame, slicing: Slicing, arrival: str = "received_at") -> DataFrame:
-    """Add ``late``: whether a later reading of the same series arrived strictly earlier."""
-    earliest = slicing.running(rows, {"_earliest": lowest(F.col(arrival))})
-    return earliest.withColumn("late", F.col("_earliest") < F.col(arrival)).drop("_earliest")
+def with_lateness(rows: DataFrame, slicing: Slicing, source: DataFrame | None = None) -> DataFrame:
+    """Add ``late``: whether a later reading of the same series was received strictly earlier."""
+    earliest = slicing.running(rows, {"_earliest": lowest(F.col("received_at"))}, source=source)
+    return earliest.withColumn("late", F.expr("_earliest < received_at")).drop("_earliest")

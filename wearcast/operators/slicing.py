@@ -136,66 +136,77 @@ class Slicing:
         return rows.groupBy(*self.keys, SLICE, self.order).agg(*aggregates)
 
     def windowed(
-        self, rows: DataFrame, derive: Callable[[DataFrame, WindowSpec], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        derive: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
+        merge: Sequence[Column] = (),
     ) -> DataFrame:
-        """Slice the rows, keep one for each position, and let ``derive`` add window columns.
+        """Slice the rows, leave one for each position, and let ``derive`` add window columns.
 
-        ``rows`` must hold all the positions that the plan was made from.
+        ``rows`` must hold all the positions that the plan was made from. Rows at the same position
+        are merged by the aggregates ``merge``; without any they are copies, and one is kept.
         """
-        if self.crowded:
-            rows = rows.dropDuplicates([*self.keys, self.order])
-        rows = self._lend(self._locate(rows))
-        if not self.crowded:
+        if merge:
+            rows = self.tally(self._overlap(rows), F.first(_HOME).alias(_HOME), *merge)
+        elif self.crowded:
+            rows = self._overlap(rows.dropDuplicates([*self.keys, self.order]))
+        else:
             is_copy = F.lag(self.order).over(self.window).eqNullSafe(F.col(self.order))
-            rows = rows.withColumn("_copy", is_copy).where(~F.col("_copy"))
+            rows = self._overlap(rows).withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
         if derive is not None:
             rows = derive(rows, self.window)
-        return rows.where(F.col(SLICE) == F.col(_HOME)).drop(_FIRST_CUT, _CUT_COUNT, _HOME, "_copy")
+        return rows.where(f"{SLICE} = {_HOME}").drop(_HOME)
 
     def running(
         self,
         rows: DataFrame,
         onward: Mapping[str, Fold] | None = None,
         overall: Mapping[str, Fold] | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Add aggregates over each row's group to sliced rows with distinct positions.
 
-        ``onward`` aggregates cover the row and all later ones, ``overall`` ones the whole group.
+        Args:
+            onward: aggregates over the row and all later ones.
+            overall: aggregates over the whole group.
+            source: the rows as they were before slicing, if the folds give the same totals there.
+                The totals of the slices then take a scan instead of a second shuffle.
         """
         onward, overall = onward or {}, overall or {}
-        folds = {**onward, **overall}
         backwards = Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(self.order))
         from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         within = rows.withColumns(
-            {
-                name: fold.aggregate(fold.value).over(from_here if name in onward else whole)
-                for name, fold in folds.items()
-            }
+            {name: fold.aggregate(fold.value).over(from_here) for name, fold in onward.items()}
+            | {name: fold.aggregate(fold.value).over(whole) for name, fold in overall.items()}
         )
         if self.cuts is None:
             return within
 
+        carried = self._carry(rows if source is None else self.assign(source), onward, overall)
+        beyond = F.col("_carried")
+        merged = {name: fold.merge(F.col(name), beyond[name]) for name, fold in onward.items()}
+        merged |= {name: F.coalesce(beyond[name], name) for name in overall}
+        joined = join_null_safe(within, F.broadcast(carried), [*self.keys, SLICE], "left")
+        return joined.withColumns(merged).drop("_carried")
+
+    def _carry(
+        self, rows: DataFrame, onward: Mapping[str, Fold], overall: Mapping[str, Fold]
+    ) -> DataFrame:
+        """One row for each slice of a cut group, with the folds over its later or all its slices."""
+        folds = {**onward, **overall}
         every = self.across_slices
         later = every.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: f"_carried_{name}" for name in folds}
-        summaries = (
-            rows.where(F.col(SLICE) > 0)
+        carried = (
+            fold.aggregate(F.col(name)).over(later if name in onward else every).alias(name)
+            for name, fold in folds.items()
+        )
+        return (
+            rows.where(f"{SLICE} > 0")
             .groupBy(*self.keys, SLICE)
-            .agg(*(fold.aggregate(fold.value).alias(carried[name]) for name, fold in folds.items()))
-            .withColumns(
-                {
-                    carried[name]: fold.aggregate(F.col(carried[name])).over(
-                        later if name in onward else every
-                    )
-                    for name, fold in folds.items()
-                }
-            )
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+            .select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
         )
-        merged = {name: fold.merge(F.col(name), F.col(carried[name])) for name, fold in onward.items()}
-        merged |= {name: F.coalesce(carried[name], name) for name in overall}
-        joined = join_null_safe(within, F.broadcast(summaries), [*self.keys, SLICE], "left")
-        return joined.withColumns(merged).drop(*carried.values())
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         cuts = self.cuts
@@ -212,9 +223,9 @@ class Slicing:
         )
         return rows.withColumn(SLICE, F.when(count > 0, passed + 1).otherwise(0))
 
-    def _lend(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows near a cut in the slice on its other side."""
-        rows = rows.withColumnRenamed(SLICE, _HOME)
+    def _overlap(self, rows: DataFrame) -> DataFrame:
+        """Give each row its home slice, and repeat those near a cut in the slice beyond it."""
+        rows = self._locate(rows).withColumnRenamed(SLICE, _HOME)
         home, position = F.col(_HOME), F.col(self.order)
         if self.cuts is None:
             return rows.withColumn(SLICE, home)
@@ -226,7 +237,7 @@ class Slicing:
             .when(to_previous, F.array(home, home - 1))
             .otherwise(F.array(home))
         )
-        return rows.withColumn(SLICE, F.explode(slices))
+        return rows.withColumn(SLICE, F.explode(slices)).drop(_FIRST_CUT, _CUT_COUNT)
 
 
 def _outline_groups(

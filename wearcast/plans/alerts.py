@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import add_up, names_where
-from wearcast.layout import FLEET, LABEL, MODEL_INPUTS
+from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, SENSOR_MAX
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
 from wearcast.operators.logistic import TERMS
 from wearcast.operators.runs import mark_stretches, summarise_runs
@@ -63,11 +63,8 @@ def early_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def assets_at_risk(spark: SparkSession, data_dir: str, per_site: int = 10) -> DataFrame:
     """Each site's machines most likely to fail now, going by their latest scored reading."""
     scored = newest_scorer(spark, data_dir).score(read_table(spark, data_dir, "readings"))
-    latest = (
-        scored.where(F.col(PROBABILITY).isNotNull())
-        .groupBy("asset_id")
-        .agg(*(F.max_by(name, FLEET.order).alias(name) for name in (FLEET.order, PROBABILITY, PRED)))
-    )
+    last = (F.max_by(name, FLEET.order).alias(name) for name in (FLEET.order, PROBABILITY, PRED))
+    latest = scored.where(F.isnotnull(SENSOR_MAX)).groupBy("asset_id").agg(*last)
     riskiest_first = Window.partitionBy("site").orderBy(F.desc(PROBABILITY), "asset_id")
     return (
         with_asset_attribute(latest, data_dir, "site", F.col("site"))

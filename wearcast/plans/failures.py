@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import names_where
-from wearcast.layout import (
-    FLEET,
-    HIGH_COUNT,
-    LABEL,
-    SUM,
-    SUM_MEAN,
-    SUM_STD,
-)
+from wearcast.layout import FLEET, HIGH_COUNT, LABEL, SUM, SUM_MEAN, SUM_STD
 from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
 from wearcast.operators.lookups import Constants, KeyedLookup, settle_lookup
@@ -37,6 +30,7 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("read_at", FLEET.order).alias("started_at"),
         *(F.min_by(preset, FLEET.order).alias(preset) for preset in FLEET.regime),
         F.max(SUM).alias("peak_sum"),
+        source=readings,
     )
     return episodes.withColumn("ongoing", F.isnull("ended_by")).drop("ended_by")
 

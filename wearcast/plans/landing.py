@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.dates import END_SERIAL
+from wearcast.operators.lookups import stage_lookup
 from wearcast.sources import xlsx
 from wearcast.sources.outputs import AppendTable, VersionedTable
+from wearcast.sources.staging import stage
 from wearcast.sources.tables import small_table
 from wearcast.sources.workbooks import UPLOAD_COLUMNS, Sheets, as_boolean, as_instant
 
@@ -52,18 +54,11 @@ class LandingTable:
             if seen is not None:
                 uploads = uploads.join(seen.select("workbook_id").distinct(), "workbook_id", "anti")
         sheets = Sheets.decode(uploads)
-        rows = sheets.rows().select(*UPLOAD_COLUMNS, "seq", _cells_by_source().alias("cells"))
-        columns = self._grow_catalog(rows)
-
-        cells = F.col("cells")
-        typed = (_READERS[c["type"]](cells[c["source"]]).alias(c["name"]) for c in columns)
-        sources = [entry["source"] for entry in columns]
-        others = F.transform_values(
-            F.map_filter(cells, lambda source, _: ~source.isin(sources)),
-            lambda _, cell: F.coalesce(cell["text"], cell["number"].cast("string")),
-        )
+        labels = sheets.uploads().select("workbook_id", _column_labels().alias("labels"))
+        labelled = stage_lookup(labels, ["workbook_id"]).attach(sheets.rows())
+        rows = stage(labelled.select(*UPLOAD_COLUMNS, "seq", _cells_by_source().alias("cells")))
         batch = max(self.rows.batches(), default=-1) + 1
-        self.rows.append(rows.select(*UPLOAD_COLUMNS, "seq", others.alias("other_cells"), *typed), batch)
+        self.rows.append(_spread(rows, self._grow_catalog(rows)), batch)
         self.uploads.append(sheets.uploads(), batch)
 
     def _grow_catalog(self, rows: DataFrame) -> list[dict]:
@@ -92,26 +87,44 @@ class LandingTable:
         return columns
 
 
-def _cells_by_source() -> Column:
-    """A row's cells, keyed by ``<type>:<occurrence of the header>:<header>``.
+def _column_labels() -> Column:
+    """Each header as ``<occurrence>:<header>``, which tells equal headers apart."""
+
+    def label(header: Column, place: Column) -> Column:
+        so_far = F.slice("headers", 1, place + 1)
+        occurrence = F.size(so_far) - F.size(F.array_remove(so_far, header))
+        return F.concat(occurrence.cast("string"), F.lit(":"), header)
+
+    return F.transform("headers", label)
 
-    A column without a header goes by its number, as occurrence 0.
-    """
+
+def _cells_by_source() -> Column:
+    """A row's cells, keyed by ``<type>:<label>``. A column without a header goes by its number."""
 
     def entry(cell: Column, place: Column) -> Column:
-        kind, header = cell["kind"], F.get("headers", place)
+        kind, number = cell["kind"], cell["number"]
         value_type = (
-            F.when(cell["number"].isNull(), "string")
+            F.when(number.isNull(), "string")
             .when(kind == xlsx.BOOLEAN, "boolean")
-            .when((kind == xlsx.DATE) & cell["number"].between(0, END_SERIAL - 1), "timestamp")
+            .when((kind == xlsx.DATE) & number.between(0, END_SERIAL - 1), "timestamp")
             .otherwise("double")
         )
-        occurrence = F.size(F.filter(F.slice("headers", 1, place + 1), lambda h: h == header))
-        name = F.coalesce(header, F.concat(F.lit("column "), (place + 1).cast("string")))
-        return F.struct(F.concat_ws(":", value_type, occurrence, name), cell.alias("cell"))
-
-    entries = F.filter(F.transform("cells", entry), lambda pair: pair["cell"].isNotNull())
-    return F.map_from_entries(entries)
+        label = F.coalesce(F.get("labels", place), F.format_string("0:column %d", place + 1))
+        return F.when(cell.isNotNull(), F.struct(F.concat_ws(":", value_type, label), cell))
+
+    return F.map_from_entries(F.array_compact(F.transform("cells", entry)))
+
+
+def _spread(rows: DataFrame, columns: list[dict]) -> DataFrame:
+    """Move each cell into its column, or into ``other_cells`` if it has none."""
+    cells, sources = F.col("cells"), [entry["source"] for entry in columns]
+    typed = {entry["name"]: _READERS[entry["type"]](cells[entry["source"]]) for entry in columns}
+    others = F.transform_values(
+        F.map_filter(cells, lambda source, _: ~source.isin(sources)),
+        lambda _, cell: F.coalesce(cell["text"], cell["number"].cast("string")),
+    )
+    landed = (value.alias(name) for name, value in ({"other_cells": others} | typed).items())
+    return rows.select(*UPLOAD_COLUMNS, "seq", *landed)
 
 
 def _free_name(header: str, value_type: str, taken: Collection[str]) -> str:

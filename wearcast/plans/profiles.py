@@ -10,7 +10,7 @@ from wearcast.functions.rowwise import array_sum, count_true
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, SUM, Layout
 from wearcast.operators.baselines import HIGH_QUANTILE
 from wearcast.operators.features import by_sensor
-from wearcast.operators.lookups import KeyedLookup, settle_lookup
+from wearcast.operators.lookups import Constants, KeyedLookup
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.scaling import learn_scaler, standardise
 from wearcast.plans.inputs import (
@@ -87,15 +87,16 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     month = utc_month("received_at").alias("month")
     readings = stage(distinct_readings(spark, data_dir).select(*FLEET.sensors, month))
     values = by_sensor(readings, FLEET, "month").where("value IS NOT NULL")
-    first_months = values.groupBy("sensor").agg(F.min("month").alias("month"))
-    base = settle_lookup(first_months, ["sensor", "month"]).attach(values, "left_semi")
+    starts = (F.min(F.when(F.isnotnull(value), F.col("month"))) for value in FLEET.sensor_values)
+    first_months = Constants.of(readings.agg(F.array(*starts).alias("first_months")))
+    base = first_months.attach(values).where("month = first_months[place]")
     deciles = {f"cut_{number}": number / DRIFT_BINS for number in range(1, DRIFT_BINS)}
-    cuts = exact_quantiles(base, ["sensor"], "value", deciles).drop("n")
+    cuts = exact_quantiles(base, ["place"], "value", deciles).drop("n")
 
     cuts_passed = count_true([F.expr(f"{cut} <= value") for cut in deciles])
     sizes = F.array(*(F.expr(f"sum(if(bin = {number}, count, 0))") for number in range(DRIFT_BINS)))
     months = (
-        KeyedLookup(cuts, ["sensor"], len(FLEET.sensors))
+        KeyedLookup(cuts, ["place"], len(FLEET.sensors))
         .attach(values)
         .groupBy("sensor", "month", cuts_passed.alias("bin"))
         .count()

@@ -13,7 +13,7 @@ from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, SUM, WORKBOOKS
 from wearcast.operators.features import with_sensor_spread
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer, model_in_force
 from wearcast.plans.inputs import newest_scorer, output_folder
-from wearcast.plans.workbooks import decode_and_quarantine
+from wearcast.plans.workbooks import current_readings
 from wearcast.sources.models import load_models
 from wearcast.sources.outputs import PartitionedTable, VersionedTable
 from wearcast.sources.staging import stage, staging_scope
@@ -48,8 +48,8 @@ def score_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Predict failure for every row of the current spreadsheets with the newest stored model."""
     scorer = newest_scorer(spark, data_dir, WORKBOOKS)
     output_dir = output_folder(spark, output_dir)
-    sheets = decode_and_quarantine(read_table(spark, data_dir, "workbooks"), output_dir)
-    return write_predictions(sheets.current().readings(), scorer, output_dir).select(
+    readings = current_readings(read_table(spark, data_dir, "workbooks"), output_dir)
+    return write_predictions(readings, scorer, output_dir).select(
         *WORKBOOKS.key, "file_path", MODEL_ID, WORKBOOKS.fail, LABEL, SUM, PROBABILITY, PRED
     )
 

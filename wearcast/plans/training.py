@@ -10,7 +10,7 @@ from wearcast.operators.scoring import PRED, PROBABILITY
 from wearcast.operators.splits import SPLIT
 from wearcast.operators.training import Training, train
 from wearcast.plans.inputs import output_folder
-from wearcast.plans.workbooks import decode_and_quarantine
+from wearcast.plans.workbooks import current_readings
 from wearcast.sources.models import next_model_id, save_model
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.staging import staging_scope
@@ -51,6 +51,6 @@ def train_from_workbooks(
 ) -> DataFrame:
     """Train and save one tuned model on the current spreadsheets; returns its holdout report."""
     output_dir = output_folder(spark, output_dir)
-    sheets = decode_and_quarantine(read_table(spark, data_dir, "workbooks"), output_dir)
-    _, report = train_and_save(sheets.current().readings(), WORKBOOKS, output_dir)
+    readings = current_readings(read_table(spark, data_dir, "workbooks"), output_dir)
+    _, report = train_and_save(readings, WORKBOOKS, output_dir)
     return report

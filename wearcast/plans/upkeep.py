@@ -38,7 +38,7 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     slicing = Slicing.plan(readings, FLEET.series, FLEET.order, before=1)
     findings = (
-        with_lateness(slicing.windowed(marked, mark_gaps), slicing)
+        with_lateness(slicing.windowed(marked, mark_gaps), slicing, readings)
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("n_readings"),

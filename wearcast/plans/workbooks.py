@@ -11,7 +11,7 @@ from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import slice_series, with_history
 from wearcast.operators.lookups import stage_lookup
 from wearcast.plans.inputs import output_folder
-from wearcast.sources.landing import LandingTable
+from wearcast.plans.landing import LandingTable
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import read_table
@@ -29,6 +29,11 @@ def decode_and_quarantine(uploads: DataFrame, output_dir: str) -> Sheets:
     return sheets
 
 
+def current_readings(uploads: DataFrame, output_dir: str) -> DataFrame:
+    """The typed rows of each path's newest accepted upload; rejected uploads are quarantined."""
+    return stage(decode_and_quarantine(uploads, output_dir).current().readings())
+
+
 @staging_scope()
 def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of all accepted spreadsheets as typed readings, written as ``workbook_readings``."""

@@ -69,7 +69,7 @@ class ArrivalOrderJob(StreamJob):
             ahead = placed.where("_end IS NULL OR seq > _end").drop("_end")
             behind = placed.where("seq <= _end").drop("_end")
         slicing = Slicing.plan(ahead, FLEET.series, FLEET.order)
-        fresh = stage(with_lateness(slicing.windowed(ahead), slicing).drop(SLICE))
+        fresh = stage(with_lateness(slicing.windowed(ahead), slicing, ahead).drop(SLICE))
         on_time = fresh.where("NOT late").drop("late").withColumn(AGE, F.lit(0))
         late = fresh.where("late").drop("late")
         return Arrivals(on_time.unionByName(carried), late.unionByName(behind))
