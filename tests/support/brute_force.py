@@ -55,7 +55,8 @@ def fit(x, y, c=1.0, weights=(0.25, 0.75), penalize_intercept=False, centre=0.0)
     for _ in range(2000):
         chance = probability(design @ terms)
         gradient = design.T @ (weight * (chance - y)) + ridge @ (terms - centre)
-        step = np.linalg.solve(design.T * (weight * chance * (1 - chance)) @ design + ridge, gradient)
+        curvature = design.T * (weight * chance * (1 - chance)) @ design + ridge
+        step = np.linalg.solve(curvature, gradient)
         terms -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             return terms

@@ -24,6 +24,7 @@ _VALUES = [
     ("fail", pa.bool_()),
     ("note", pa.string()),
 ]
+_MODEL_LISTS = ("coefficients", "means", "scales", "thresholds")
 _RIG_SWITCHES = ("flag_manual", "door_flag", "was_flagged")
 _RIG_SENSORS = ("casing_heat", "inlet_pressure", "shaft_sway", "torque")
 
@@ -55,7 +56,7 @@ SCHEMAS = {
         ("model_id", pa.int64()),
         ("trained_at", _INSTANT),
         *((name, pa.float64()) for name in ("intercept", "median_sum")),
-        *((name, pa.list_(pa.float64())) for name in ("coefficients", "means", "scales", "thresholds")),
+        *((name, pa.list_(pa.float64())) for name in _MODEL_LISTS),
         ("regime_medians", pa.list_(pa.struct([*_PRESETS, ("median_sum", pa.float64())]))),
     ],
     "scored_cases": [
@@ -91,11 +92,12 @@ def awkward(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def reading(asset_id: int, seq: int, level: float = 10.0, hour: float | None = None, **values) -> dict:
+def reading(asset_id: int, seq: int, level: float = 10, hour: int | None = None, **values) -> dict:
     """A clean reading, by default received ``seq`` hours after the start."""
     instant = START + timedelta(hours=seq if hour is None else hour)
     row = {"asset_id": asset_id, "seq": seq, "read_at": instant, "received_at": instant}
-    return row | {"preset_1": 1, "preset_2": 1, "fail": False} | dict.fromkeys(SENSORS, level) | values
+    row |= {"preset_1": 1, "preset_2": 1, "fail": False}
+    return row | dict.fromkeys(SENSORS, level) | values
 
 
 def readings(chance: random.Random) -> list[dict]:
@@ -111,7 +113,7 @@ def readings(chance: random.Random) -> list[dict]:
             hour = 6 * (400 * step // length) + chance.choice([0] * 12 + [24, 200])
             row = reading(asset_id, seq, hour=hour, **_measurements(chance, failing, fails_next))
             delay = chance.choice([0, 0, 0, 1, 1, 86_400, 86_401, -1, 10**9, None])
-            row["read_at"] = None if delay is None else row["received_at"] - timedelta(seconds=delay)
+            row["read_at"] = None if delay is None else row["read_at"] - timedelta(seconds=delay)
             rows.append(row | ({"flow_rate": None} if asset_id == 4 else {}))
             seq, failing = seq + chance.choice([1] * 8 + [2, 10**12]), fails_next
     rows += chance.sample(rows, 30) + [rows[120]] * 250
@@ -146,7 +148,8 @@ def workbooks(chance: random.Random) -> list[dict]:
             cells = [spreadsheets.ERROR if _not_finite(value) else value for value in values]
             sheet.append([spreadsheets.styled(45700 + step / 4), *cells])
             failing = fails_next
-        rows.append(upload(workbook_id, f"log {workbook_id % 5}.xlsx", spreadsheets.workbook(sheet)))
+        content = spreadsheets.workbook(sheet)
+        rows.append(upload(workbook_id, f"log {workbook_id % 5}.xlsx", content))
     return [*rows, rows[0], upload(50, "log 3.xlsx", None, day=9)]
 
 
@@ -186,7 +189,8 @@ def stored_model(model_id: int, day: int = 0, **values) -> dict:
 
 
 def stored_models() -> list[dict]:
-    return [stored_model(5, day=10, regime_medians=[]), stored_model(2, day=50), stored_model(3, day=50)]
+    oldest = stored_model(5, day=10, regime_medians=[])
+    return [oldest, stored_model(2, day=50), stored_model(3, day=50)]
 
 
 def scored_cases(chance: random.Random) -> list[dict]:

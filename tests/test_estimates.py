@@ -77,7 +77,8 @@ def test_trailing_thresholds(spark, data_dir):
 def test_new_days_need_only_the_sketches_of_earlier_ones(spark, tmp_path):
     rows = [tables.reading(1, hour, hour % 37, flow_rate=None) for hour in range(0, 1100, 5)]
     output = str(tmp_path / "output")
-    estimates.approx_trailing_thresholds(spark, tables.write(tmp_path / "a", readings=rows[:200]), output)
+    first_days = tables.write(tmp_path / "a", readings=rows[:200])
+    estimates.approx_trailing_thresholds(spark, first_days, output)
     without_old_days = tables.write(tmp_path / "b", readings=rows[190:])
     refreshed = estimates.approx_trailing_thresholds(spark, without_old_days, output)
 
@@ -104,7 +105,7 @@ def test_roc_curve(spark, data_dir):
         rates = (exact["fp"] / exact["n_negative"]).to_numpy()
         caught = (exact["tp"] / exact["n_positive"]).to_numpy()
         lower, upper = (
-            np.array([caught[rates <= x + shift].max(initial=0) + shift for x in np.arange(101) / 100])
+            [caught[rates <= x / 100 + shift].max(initial=0) + shift for x in range(101)]
             for shift in (-0.005, 0.005)
         )
         assert ((lower <= tpr) & (tpr <= upper)).all()
@@ -118,7 +119,8 @@ def test_intervals_match_real_resampling(spark, cells):
 
     shares = np.array(cells) / sum(cells)
     _, fp, fn, tp = np.random.default_rng(0).multinomial(sum(cells), shares, 100_000).T
-    drawn = {"precision": tp / (tp + fp), "recall": tp / (tp + fn), "f1": 2 * tp / (2 * tp + fp + fn)}
+    drawn = {"precision": tp / (tp + fp), "recall": tp / (tp + fn)}
+    drawn["f1"] = 2 * tp / (2 * tp + fp + fn)
     for metric, values in drawn.items():
         low, high = np.quantile(values, [0.025, 0.975])
         assert found[metric] == pytest.approx((low, high), abs=(high - low) / 20)

@@ -52,7 +52,7 @@ def test_features_of_a_short_log(spark, log):
 
 
 def test_sensors_are_the_floating_point_columns_without_another_role(log):
-    wider = log.withColumns({"rpm": F.lit(3), "preset_2": F.lit(1.0), "heat": F.lit(2).cast("float")})
+    wider = log.withColumns({"rpm": F.lit(3), "preset_2": F.lit(1.0), "heat": F.expr("2F")})
 
     assert Layout.infer(wider).sensors == ("s1", "s2", "s3", "heat")
 
@@ -60,7 +60,8 @@ def test_sensors_are_the_floating_point_columns_without_another_role(log):
 def test_columns_may_have_any_names_and_other_flags_are_not_counted(log):
     renamed = log.toDF("Cycle", "Mode A", "Mode B", "bar.abs", "°C", "x`y", "Fail")
     renamed = renamed.withColumns({"plant": F.lit("north"), "flag_manual": F.lit(True)})
-    layout = Layout.infer(renamed, ["plant"], order="Cycle", regime=("Mode A", "Mode B"), fail="Fail")
+    roles = {"order": "Cycle", "regime": ("Mode A", "Mode B"), "fail": "Fail"}
+    layout = Layout.infer(renamed, ["plant"], **roles)
     rows = all_features(renamed, layout).orderBy("Cycle").collect()
 
     assert [row[HIGH_COUNT] for row in rows] == [0, 0, 1, 2, 0, 0, 1, 0]

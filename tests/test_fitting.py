@@ -32,8 +32,9 @@ def test_agreement_with_mllib(spark):
 
     weighted = rows.withColumn("weight", 0.25 + 0.5 * F.col("label"))
     penalty = 1 / (0.1 * (0.25 + 0.5 * y).sum())
-    learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-12)
-    model = learner.fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(weighted))
+    settings = {"regParam": penalty, "standardization": False, "weightCol": "weight", "tol": 1e-12}
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(weighted)
+    model = LogisticRegression(**settings).fit(assembled)
     assert_allclose(terms, [model.intercept, *model.coefficients], atol=1e-6)
 
 
@@ -92,7 +93,7 @@ def test_the_nested_search(spark, awkward_dir):
     assert tuple(found.loc[11, ["cs", "weight_0", "penalize_intercept"]]) == (10, 0.25, False)
 
 
-def test_each_machine_gets_the_model_of_its_own_readings(spark, awkward_dir, tight_limits, tmp_path):
+def test_each_machine_gets_a_model_of_its_own(spark, awkward_dir, tight_limits, tmp_path):
     found = frame(fitting.fit_per_asset(spark, awkward_dir, str(tmp_path)))
     saved = frame(VersionedTable(spark, f"{tmp_path}/asset_models").read()).set_index("asset_id")
 
@@ -138,7 +139,8 @@ def test_the_onset_model_ranks_held_out_onsets_well(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [fitting.fit_logistic, fitting.fit_logistic_cv, fitting.grid_search, fitting.fit_per_asset]
+    "job",
+    [fitting.fit_logistic, fitting.fit_logistic_cv, fitting.grid_search, fitting.fit_per_asset],
 )
 def test_nothing_is_fitted_without_failures(spark, tmp_path, job):
     data_dir = tables.write(tmp_path, readings=[tables.reading(1, seq, seq) for seq in range(12)])

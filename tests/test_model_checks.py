@@ -30,7 +30,8 @@ def validate_plainly(rows: pd.DataFrame, part: str, trains) -> pd.DataFrame:
 
 
 def test_the_backtest_trains_on_earlier_months_only(spark, awkward_dir):
-    expected = validate_plainly(brute_force.history(awkward_dir).query("usable"), "month", operator.lt)
+    rows = brute_force.history(awkward_dir).query("usable")
+    expected = validate_plainly(rows, "month", operator.lt)
 
     assert len(expected) >= 3
     assert_same_rows(model_checks.walk_forward_backtest(spark, awkward_dir), expected, 1e-7)

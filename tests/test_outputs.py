@@ -39,22 +39,26 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch in (0, 1, 1):
         table.append(spark.range(2), batch)
 
-    assert (table.read().count(), table.read(before=1).count(), table.read(before=0)) == (4, 2, None)
+    assert table.read().count() == 4
+    assert table.read(before=1).count() == 2
+    assert table.read(before=0) is None
 
 
-def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "CHANGES_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"])
     changes = [{"a": 1, "b": 1}, {"a": None}, {"c": 2, "b": 2}, {"a": 3, "c": None}, {"b": None}]
-    states = [{"a": 1, "b": 1}, {"b": 1}, {"b": 2, "c": 2}, {"a": 3, "b": 2}, {"a": 3}]
-    for change in changes:
+    state = {}
+    for number, change in enumerate([*changes, {"d": 5}, {"a": 6}]):
         rows = spark.createDataFrame(list(change.items()), "key string, value int")
         table.upsert(rows.withColumn(DELETED, F.isnull("value")))
-    table.upsert(spark.createDataFrame([("replayed", 0)], "key string, value int"), number=2)
+        table.upsert(rows.withColumn("value", F.lit(-1)), number)
+        if state:
+            assert sorted(table.read(before=number).collect()) == sorted(state.items())
+        state = {key: value for key, value in (state | change).items() if value is not None}
+        assert sorted(table.read().collect()) == sorted(state.items())
 
-    assert (tmp_path / "snapshot=3").exists()
-    for number, state in enumerate(states):
-        assert sorted(table.read(before=number + 1).collect()) == sorted(state.items())
+    assert {folder.name for folder in tmp_path.glob("snapshot=*")} == {"snapshot=3", "snapshot=6"}
 
 
 def test_a_scope_removes_its_own_staged_tables_only(spark):

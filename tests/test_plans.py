@@ -27,7 +27,8 @@ def plan_of(capsys):
 
 
 def test_scoring_shuffles_once_and_stays_in_the_jvm(spark, medium_dir, plan_of):
-    plan = plan_of(newest_scorer(spark, medium_dir).score(read_table(spark, medium_dir, "readings")))
+    readings = read_table(spark, medium_dir, "readings")
+    plan = plan_of(newest_scorer(spark, medium_dir).score(readings))
 
     (shuffle,) = re.findall(r"- Exchange .*", plan)
     assert "asset_id" in shuffle and "_slice" in shuffle
@@ -49,7 +50,9 @@ def test_labels_read_no_sensor_columns(spark, medium_dir, plan_of):
 
 
 def test_the_top_machines_are_picked_before_the_shuffle(spark, medium_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(jobs()["assets_at_risk"](spark, medium_dir)))
+    plan = plan_of(jobs()["assets_at_risk"](spark, medium_dir))
+
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

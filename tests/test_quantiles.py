@@ -19,7 +19,7 @@ def shapes() -> dict[str, np.ndarray]:
         "smooth": chance.normal(70, 12, 3000),
         "around zero": np.append(chance.normal(0, 1e-3, 500), [0.0, -0.0] * 40),
         "crowded": 1e6 + chance.normal(0, 1e-7, 2000),
-        "crowded with outliers": np.append(5 + chance.normal(0, 1e-13, 900), [5.001, -1e300, 1e300]),
+        "with outliers": np.append(5 + chance.normal(0, 1e-13, 900), [5.001, -1e300, 1e300]),
         "frozen": np.append(np.full(900, 61.25), chance.normal(61.25, 1e-4, 100)),
         "all magnitudes": 10.0 ** chance.uniform(-320, 307, 800),
         "single": np.array([4.0]),
@@ -30,7 +30,7 @@ def shapes() -> dict[str, np.ndarray]:
 def test_quantiles_of_difficult_distributions(spark, limits, broadcast_rows):
     limits({MAX_GROUP_ROWS: 20, MAX_BROADCAST_ROWS: broadcast_rows})
     groups = shapes()
-    rows = pd.concat(pd.DataFrame({"shape": name, "value": values}) for name, values in groups.items())
+    rows = pd.concat(pd.DataFrame({"shape": name, "value": groups[name]}) for name in groups)
     found = exact_quantiles(spark.createDataFrame(rows), ["shape"], "value", FRACTIONS).collect()
 
     assert len(found) == len(groups)

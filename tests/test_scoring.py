@@ -48,7 +48,8 @@ def test_a_malformed_model_is_refused(spark, tmp_path, defect, message):
 
 
 def test_an_absent_or_half_written_model_is_refused(spark, awkward_dir, tmp_path):
-    newest_model(spark, awkward_dir).to_table(spark).write.parquet(f"{tmp_path}/half/_pending/write")
+    model = newest_model(spark, awkward_dir)
+    model.to_table(spark).write.parquet(f"{tmp_path}/half/_pending/write")
     (tmp_path / "cut").mkdir()
     # Made up for the test: the first bytes of a Parquet file.
     (tmp_path / "cut" / "part-0.parquet").write_bytes(b"PAR1")
@@ -105,9 +106,9 @@ def test_a_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path
 def test_corrections_merge_in_any_order_and_more_than_once(spark, tmp_path):
     given = tables.awkward()
     edits = given["reading_corrections"]
-    for number, batch in enumerate((edits[60:], edits[:40], edits[30:65], edits[:20])):
-        readings = given["readings"] if number == 0 else []
-        data_dir = tables.write(tmp_path / str(number), readings=readings, reading_corrections=batch)
+    for run, batch in enumerate((edits[60:], edits[:40], edits[30:65], edits[:20])):
+        readings = given["readings"] if run == 0 else []
+        data_dir = tables.write(tmp_path / f"{run}", readings=readings, reading_corrections=batch)
         merged = upkeep.merge_corrections(spark, data_dir, str(tmp_path))
 
     assert_same_rows(merged, by_sql("merge_corrections", tables.write(tmp_path / "all", **given)))

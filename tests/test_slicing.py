@@ -19,7 +19,11 @@ SPACINGS = {
 def series(spark, spacing, copies=0):
     chance = random.Random(1)
     lengths = {"busy": 600, "short": 3, None: 90}
-    rows = [(name, spacing(i), chance.randrange(50)) for name, n in lengths.items() for i in range(n)]
+    rows = [
+        (machine, spacing(step), chance.randrange(50))
+        for machine, length in lengths.items()
+        for step in range(length)
+    ]
     rows += chance.sample(rows, 5) + [rows[300]] * copies
     chance.shuffle(rows)
     return spark.createDataFrame(rows, "machine string, seq bigint, value bigint")
@@ -76,7 +80,8 @@ def test_running_aggregates_carry_over_cuts(spark, tight_limits):
 
 
 def test_a_machine_with_a_third_of_the_rows_is_spread_evenly(spark):
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 999) AS machine", "id * id AS seq")
+    machine = "if(id % 3 = 0, -1, id % 999) AS machine"
+    rows = spark.range(300_000).selectExpr(machine, "id * id AS seq")
     slicing = Slicing.plan(rows, ["machine"], "seq")
     sizes = slicing.assign(rows).groupBy("machine", SLICE).count()
 

@@ -35,11 +35,13 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_layout(spark):
     ("size", "share", "held_out"), [(1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)]
 )
 def test_the_test_share_is_rounded_up_exactly(spark, size, share, held_out):
-    assert split_at_random(spark.range(size), ["id"], share).where("split = 'test'").count() == held_out
+    drawn = split_at_random(spark.range(size), ["id"], share)
+
+    assert drawn.where("split = 'test'").count() == held_out
 
 
 def test_folds_halve_each_label_twice_even_with_text_keys(spark):
-    rows = spark.range(30).selectExpr("concat('m', id % 4) AS machine", "id", "int(id < 7) AS label")
+    rows = spark.range(30).selectExpr("'m' || id % 4 AS machine", "id", "int(id < 7) AS label")
     folds = with_folds(rows, "label", ["machine", "id"], halvings=2)
     sizes = folds.groupBy("label", "fold").count().orderBy("label", "fold").collect()
 

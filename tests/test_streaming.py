@@ -135,9 +135,11 @@ def test_a_second_run_scores_only_what_was_received_since(spark, tmp_path):
 
 def test_workbook_sync(run_stream):
     def log(workbook_id: int, path: str, day: int, length: int) -> dict:
-        return upload(workbook_id, path, workbook([["Preset_1", "Preset_2"], *[[1, 1]] * length]), day)
+        content = workbook([["Preset_1", "Preset_2"], *[[1, 1]] * length])
+        return upload(workbook_id, path, content, day)
 
-    first = [log(1, "shrinks", 1, 3), log(2, "empties", 1, 2), log(3, "stays", 5, 1), log(9, "tie", 1, 1)]
+    first = [log(1, "shrinks", 1, 3), log(2, "empties", 1, 2)]
+    first += [log(3, "stays", 5, 1), log(9, "tie", 1, 1)]
     second = [log(4, "shrinks", 2, 1), log(5, "empties", 2, 0), upload(6, "stays", b"", day=9)]
     third = [log(7, "stays", 4, 2), log(8, "tie", 1, 2), log(10, "Stays", 0, 1), *first, *second]
     job = run_stream(WorkbookSync, "workbooks", [first, second, third])

@@ -8,12 +8,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.support import brute_force, tables
-from tests.support.compare import assert_same_rows, frame
+from tests.support.compare import assert_same_rows, by_sql, frame
 from wearcast.errors import ModelError, SchemaError, TrainingError, WearcastError
 from wearcast.layout import FLEET, SENSORS
 from wearcast.operators.training import train
 from wearcast.operators.tuning import CANDIDATES, Candidate, c_grid
-from wearcast.plans.tasks import run_task, train_then_score
+from wearcast.plans.tasks import run_task, single_series_predictions, train_then_score
 from wearcast.plans.training import model_path, train_failure_model, train_from_workbooks
 from wearcast.sources.models import load_model
 from wearcast.sources.outputs import VersionedTable
@@ -52,7 +52,7 @@ def test_the_model_comes_from_the_training_rows_alone(spark, awkward_dir, output
     assert_allclose(saved.thresholds, known[list(SENSORS)].quantile(0.85))
 
 
-def test_a_rerun_on_shuffled_rows_scores_the_same_through_storage(spark, trained, output_dir, tmp_path):
+def test_a_rerun_on_shuffled_rows_saves_the_same_model(spark, trained, output_dir, tmp_path):
     rows = tables.awkward()["readings"]
     tables.write(tmp_path, readings=rows[::-1])
     data_dir = tables.write(tmp_path, readings=rows[:100])
@@ -77,6 +77,30 @@ def test_training_on_spreadsheets_finds_the_failures(spark, medium_dir, tmp_path
     assert not VersionedTable(spark, f"{tmp_path}/quarantine").read().isEmpty()
 
 
+def test_a_single_series_is_scored_by_a_model_of_its_own_sensors(spark, awkward_dir, tmp_path):
+    found = frame(single_series_predictions(spark, awkward_dir, str(tmp_path)), "seq")
+    model = load_model(spark, model_path(f"{tmp_path}/rig"))
+    features = frame(by_sql("single_series_features", awkward_dir), "seq")
+    raw = frame(read_table(spark, awkward_dir, "rig_readings"), "seq").replace(math.inf, math.nan)
+
+    level = features["sum_of_variables"]
+    medians = {(m["preset_1"], m["preset_2"]): m["median_sum"] for m in model.regime_medians}
+    inputs = [
+        level,
+        features["sum_of_variables_ma"].fillna(-1),
+        (raw[model.sensors] >= model.thresholds).sum(axis=1),
+        features["max_value_among_feat"],
+        features["sum_of_variables_std"].fillna(-1),
+        level - [medians.get(pair, model.median_sum) for pair in zip(raw.preset_1, raw.preset_2)],
+        level - model.median_sum,
+    ]
+    scaled = (np.column_stack(inputs) - model.means) / model.scales
+    z = brute_force.log_odds(np.array(model.terms), scaled)
+    assert model.sensors == ["casing_heat", "inlet_pressure", "shaft_sway", "torque"]
+    assert_allclose(found["probability"], 1 / (1 + np.exp(-z)))
+    assert_allclose(found["label"], features["verge_of_failing"])
+
+
 def test_the_holdout_can_be_the_latest_readings_and_a_sensor_may_be_silent(spark, tmp_path):
     rows = [tables.reading(1, seq, seq % 5, fail=seq % 5 == 4, pressure=None) for seq in range(20)]
     readings = read_table(spark, tables.write(tmp_path, readings=rows), "readings")

@@ -18,9 +18,10 @@ from wearcast.sources.workbooks import Sheets, read_workbook_files
 
 PRESETS = ["Preset_1", "Preset_2"]
 LONG_NOTE = " två\nrader & <mer> " * 2000
+RICH_HEADER = inline("Pre", "set_2")
 
 DIRTY = [
-    ["note", "Fail", "pressure", inline("Pre", "set_2"), "Preset_1", "read_at", "pressure", 7, "FLAG"],
+    ["note", "Fail", "pressure", RICH_HEADER, "Preset_1", "read_at", "pressure", 7, "FLAG"],
     [LONG_NOTE, True, 1.5, 2, 1, styled(45658.5), 99, 1, 0.5],
     [inline("a", " b"), 0, formula(2.25), 2.0, 1.5, 45658.000011, 98, 1, 1.5],
     [BLANK, None, BLANK],
@@ -46,8 +47,9 @@ def uploads_dir(tmp_path_factory) -> str:
         upload(9, "e.xlsx", b"Preset_1,Preset_2"),
         upload(10, "e.xlsx", workbook([PRESETS, [1, 1]], tail="<broken")),
     ]
+    rows += rows[:1] * 20
     folder = tmp_path_factory.mktemp("uploads")
-    return tables.write(folder, workbooks=rows + rows[:1] * 20, stored_models=tables.stored_models())
+    return tables.write(folder, workbooks=rows, stored_models=tables.stored_models())
 
 
 def test_cells_are_read_by_their_kind(spark, uploads_dir, tmp_path):
@@ -76,7 +78,7 @@ def test_the_audit_and_its_quarantine(spark, uploads_dir, tmp_path):
         (2, "accepted", 1, 0, 0, False),
         (4, "accepted", 1, 0, 0, False),
         (5, "accepted", 0, 1, 0, True),
-        *((workbook_id, status, None, None, None, False) for workbook_id, status in rejected.items()),
+        *((*upload_status, None, None, None, False) for upload_status in rejected.items()),
     }
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read()
     assert sorted(quarantine.select("workbook_id", "status").collect()) == sorted(rejected.items())
@@ -126,7 +128,8 @@ def test_a_long_sheet_comes_back_whole(spark, tmp_path):
     chance = random.Random(2)
     values = [chance.uniform(-1e3, 1e3) for _ in range(9000)]
     content = workbook([[*PRESETS, "flow_rate"], *([1, 1, value] for value in values)])
-    rows = workbooks.read_workbooks(spark, tables.write(tmp_path, workbooks=[upload(1, "a", content)]))
+    data_dir = tables.write(tmp_path, workbooks=[upload(1, "a", content)])
+    rows = workbooks.read_workbooks(spark, data_dir)
 
     assert rows.select("seq", "flow_rate").orderBy("seq").collect() == list(enumerate(values, 1))
 
@@ -140,7 +143,7 @@ def as_fleet(spark, data_dir: str) -> dict[int, list[dict]]:
     return logs
 
 
-def test_each_workbook_has_the_features_it_would_have_alone(spark, awkward_dir, tight_limits, tmp_path):
+def test_each_workbook_is_treated_alone(spark, awkward_dir, tight_limits, tmp_path):
     found = workbooks.workbook_features(spark, awkward_dir).toArrow().to_pandas()
     columns = ["seq", "fail", LABEL, *FEATURES]
 
@@ -148,7 +151,8 @@ def test_each_workbook_has_the_features_it_would_have_alone(spark, awkward_dir,
         own = found[found["workbook_id"] == workbook_id]
         assert len(own) == len(rows)
         if len(rows) > 1:
-            alone = by_sql("feature_table", tables.write(tmp_path / str(workbook_id), readings=rows))
+            own_dir = tables.write(tmp_path / str(workbook_id), readings=rows)
+            alone = by_sql("feature_table", own_dir)
             assert set(own["n_sensors"]) == {6}
             assert_same_rows(own[columns], alone.select(columns))
 
@@ -189,7 +193,8 @@ def test_the_landing_table_grows_with_new_layouts(spark, tmp_path):
     drifted = [["ok", "Heat (°C)", "heat c", "ok"], [True, "n/a", 3.5, False, styled(45658)]]
     landed = land(first, upload(3, "c", workbook(drifted)))
 
-    rows = landed.drop("file_path", "uploaded_at").orderBy("workbook_id", "seq").toArrow().to_pylist()
+    in_order = landed.drop("file_path", "uploaded_at").orderBy("workbook_id", "seq")
+    rows = in_order.toArrow().to_pylist()
     assert [{name: value for name, value in row.items() if value is not None} for row in rows] == [
         {"workbook_id": 1, "seq": 1, "heat_c": 1.5, "seq_double": 7.0},
         {"workbook_id": 1, "seq": 2, "heat_c": 2.5, "seq_double": 8.0},
@@ -207,7 +212,8 @@ def test_the_landing_table_grows_with_new_layouts(spark, tmp_path):
 
 def test_cells_beyond_the_widest_table_are_kept(spark, tmp_path):
     content = workbook([["a", "b"], [1, "x"], [2]])
-    uploads = read_table(spark, tables.write(tmp_path, workbooks=[upload(1, "a", content)]), "workbooks")
+    data_dir = tables.write(tmp_path, workbooks=[upload(1, "a", content)])
+    uploads = read_table(spark, data_dir, "workbooks")
     table = LandingTable(spark, f"{tmp_path}/landed", max_columns=1)
     table.land(uploads)
 

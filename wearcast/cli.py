@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     task.set_defaults(action=_run_task)
     task.add_argument("name", choices=TASKS)
     source = task.add_mutually_exclusive_group(required=True)
-    source.add_argument("--readings", help="a Parquet table; its floating-point columns are sensors")
+    source.add_argument("--readings", help="a Parquet table; floating-point columns are sensors")
     source.add_argument("--workbooks", help="a folder of .xlsx files, each the log of one machine")
     task.add_argument("--series", nargs="*", default=["asset_id"], help="none for a single log")
     task.add_argument("--order", default=Layout.order)

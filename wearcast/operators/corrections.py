@@ -47,9 +47,10 @@ def unapplied_corrections(corrections: DataFrame, trusted: DataFrame, layout: La
 def rescore(predictions: DataFrame, corrections: DataFrame, scorer: Scorer) -> DataFrame:
     """The stored predictions that corrections change, as structs ``old`` and ``new``.
 
-    ``old`` is null for an added reading and ``new`` for a removed one. Only the corrected stretch of
-    each series and the readings whose windows reach into it are scored again, and the raw readings
+    ``old`` is null for an added reading and ``new`` for a removed one. Only the corrected stretch
+    of each series and the readings whose windows reach into it are scored again. The raw readings
     are not needed: a stored prediction holds all the inputs that depend on its reading alone.
+    ``corrections`` must hold every edit so far of the readings that it touches.
     """
     layout, key = scorer.layout, list(scorer.layout.key)
     winners = stage(winning_corrections(corrections, layout))

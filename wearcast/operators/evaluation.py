@@ -164,7 +164,7 @@ def score_densities(scored: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
 
 
 def sweep_cuts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The confusion counts and F1 at every whole-percent cut; ``best`` marks the first highest F1."""
+    """The confusion counts and F1 at every whole-percent cut; ``best`` marks the first top F1."""
     score = F.col(PROBABILITY)
     nearest = F.rint(score * 100)
     cuts_exceeded = nearest.cast("int") + (score > nearest / 100).cast("int")

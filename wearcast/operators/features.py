@@ -1,4 +1,4 @@
-"""The label and the features of a reading. Training, scoring and the streams all share this code."""
+"""The label and the features of a reading. Training, scoring and the streams share this code."""
 
 from collections.abc import Sequence
 
@@ -50,7 +50,7 @@ def with_sensor_spread(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def trend_statistics(recent: Sequence[Column]) -> tuple[Column, Column, Column, Column]:
-    """The last difference, the rolling sum of differences, the rolling mean and the rolling spread."""
+    """The last difference, and the rolling sum of differences, mean and standard deviation."""
     changes = rolling.differences(recent)
     return (
         changes[-1],
@@ -103,7 +103,7 @@ def fill_model_inputs(features: DataFrame) -> DataFrame:
     """Make the model's inputs complete doubles.
 
     Rolling inputs that are still warming up become -1, and a reading without a regime median is
-    measured from the overall one. Only the maximum stays null, on readings without any sensor value.
+    measured from the overall one. Only the maximum stays null, if no sensor has a value.
     """
     return features.withColumns(
         {
@@ -128,7 +128,7 @@ def input_sources(features: DataFrame, layout: Layout, *carry: Column | str) ->
 
 
 def by_sensor(rows: DataFrame, layout: Layout, *carry: Column | str) -> DataFrame:
-    """One row for each row and sensor: its name ``sensor``, its ``place``, its ``value`` or null."""
+    """One row for each row and sensor, with the ``sensor``, its ``place`` and its ``value``."""
     values = F.array(*layout.sensor_values).cast("array<double>")
     names = literal(list(layout.sensors), "array<string>")
     spread = rows.select(*carry, F.posexplode(values).alias("place", "value"))

@@ -55,13 +55,18 @@ class KeyedLookup:
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
         return cls(table, keys, table.count())
 
+    @property
+    def is_small(self) -> bool:
+        return self.max_rows <= MAX_BROADCAST_ROWS.get(self.table.sparkSession)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join by broadcast if the table is small enough.
 
-        Otherwise only the entries of hot keys are broadcast, and the other rows are shuffled.
+        Otherwise only the entries of hot keys are broadcast and the other rows are shuffled, for
+        which ``rows`` is read more than once.
         """
         keys = list(self.keys)
-        if self.max_rows <= MAX_BROADCAST_ROWS.get(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
         hot = F.broadcast(_hot_keys(rows, keys))
         hot_entries = F.broadcast(self.table.join(hot, keys, "left_semi"))
@@ -91,7 +96,7 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than a shuffle partition, so fewer than there are partitions."""
+    """The keys that would overfill a shuffle partition; they are fewer than the partitions."""
     sizes = stage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     n_rows = sizes.agg(F.sum("_rows")).first()[0] or 0
     partition_rows = n_rows / SHUFFLE_PARTITIONS.get(rows.sparkSession)

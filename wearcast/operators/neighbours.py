@@ -40,6 +40,6 @@ def around_spans(history: DataFrame, spans: KeyedLookup, layout: Layout, reach:
 
 
 def _leading(rows: DataFrame, series: tuple[str, ...], order: Column, count: int) -> DataFrame:
-    """Spark applies a limit on a row number before the shuffle too, so a long series is no burden."""
+    """Spark applies such a limit before the shuffle too, so a long series is no burden."""
     place = F.row_number().over(Window.partitionBy(*series).orderBy(order))
     return rows.withColumn(AGE, place).where(F.col(AGE) <= count)

@@ -87,7 +87,7 @@ def minimise(
 ) -> np.ndarray:
     """The coefficients that minimise each model's loss plus penalty.
 
-    ``evaluate(models, guesses)`` returns the loss terms of the numbered models at the given guesses,
+    ``evaluate(models, guesses)`` returns the loss terms of the numbered models at their guesses,
     and is called once per pass for all models that are still moving. Guesses lie on a lattice finer
     than the tolerance, so models with nearly the same optimum ask for the very same sums.
     """

@@ -26,7 +26,9 @@ def scaling_statistics(
         means.append(F.when(constant, lowest).otherwise(F.avg(name)))
         scales.append(F.when(constant, 1.0).otherwise(F.stddev_pop(name)))
     return rows.groupBy(*scope).agg(
-        F.count("*").alias(FITTED_ROWS), F.array(*means).alias(MEANS), F.array(*scales).alias(SCALES)
+        F.count("*").alias(FITTED_ROWS),
+        F.array(*means).alias(MEANS),
+        F.array(*scales).alias(SCALES),
     )
 
 

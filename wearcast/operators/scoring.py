@@ -93,7 +93,7 @@ class Scorer:
         return self.predict(self.measure(rows))
 
     def score_sliced(self, readings: DataFrame) -> tuple[DataFrame, Slicing]:
-        """Like ``score``, but the rows stay sliced, so more ordered work needs no further shuffle."""
+        """Like ``score``, but the rows stay sliced for ordered work without a new shuffle."""
         self.layout.check(readings, labelled=False)
         slicing = slice_series(readings, self.layout)
         # Measuring first means that sensors which the caller drops are never shuffled.

@@ -193,7 +193,7 @@ class Slicing:
     def _carry(
         self, rows: DataFrame, onward: Mapping[str, Fold], overall: Mapping[str, Fold]
     ) -> DataFrame:
-        """One row for each slice of a cut group, with the folds over its later or all its slices."""
+        """One row for each slice of a cut group, with the folds over the later or all slices."""
         folds = {**onward, **overall}
         every = self.across_slices
         later = every.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)

@@ -51,7 +51,9 @@ def with_folds(examples: DataFrame, label: str, key: Sequence[str], halvings: in
     return _number_parts(examples, [label], _as_numbers(examples, key), edges[1:-1], FOLD)
 
 
-def _hold_out_last(examples: DataFrame, order: Column, key: Sequence[str], share: float) -> DataFrame:
+def _hold_out_last(
+    examples: DataFrame, order: Column, key: Sequence[str], share: float
+) -> DataFrame:
     """The test set is the given share of the examples, rounded up."""
     if not 0 <= share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {share}")
@@ -81,6 +83,8 @@ def _as_numbers(examples: DataFrame, key: Sequence[str]) -> list[Column]:
         data_type = examples.schema[name].dataType
         if isinstance(data_type, IntegralType):
             return F.col(name).cast("bigint")
-        return F.col(name).cast("double") if isinstance(data_type, FractionalType) else F.xxhash64(name)
+        if isinstance(data_type, FractionalType):
+            return F.col(name).cast("double")
+        return F.xxhash64(name)
 
     return [as_number(name) for name in key]

@@ -86,13 +86,15 @@ class Search:
             for fit in distinct
             for fitted_on, tested_on in (halves(fit.parts), halves(fit.parts)[::-1])
         ]
-        shares = [Fraction(tn + tp, max(tn + fp + fn + tp, 1)) for tn, fp, fn, tp in self._test(trials)]
+        counts = self._test(trials)
+        shares = [Fraction(tn + tp, max(tn + fp + fn + tp, 1)) for tn, fp, fn, tp in counts]
         means = dict(zip(distinct, _pair_means(shares)))
         return [means[fit] for fit in fits]
 
     def mean_f1(self, candidates: Sequence[Candidate]) -> list[float]:
         """Each candidate's F1 on one half, averaged, with C chosen and fitted on the other half."""
         first, second = halves(self._parts)
+        # A coarse grid is cheap to fit from scratch, and gives the fine grids close starts.
         coarse = (replace(candidate, cs=DEFAULT_GRID_SIZE) for candidate in candidates)
         self._fit(Fit(objective, first) for grid in coarse for objective in grid.objectives())
         chosen = self.choose([(each, half) for each in candidates for half in (first, second)])

@@ -54,7 +54,8 @@ def validate_by_part(
         baselines = fit_baselines(examples, layout, pooling)
         training = fill_model_inputs(baselines.measure(pooling.copies(examples), layout))
         scaler = learn_scaler(training, [_TRIAL])
-        fitted = fit_by_group(standardise(training, scaler), [_TRIAL], MODEL_INPUTS, LABEL, objective)
+        scaled = standardise(training, scaler)
+        fitted = fit_by_group(scaled, [_TRIAL], MODEL_INPUTS, LABEL, objective)
         models = settle_lookup(scaler.attach(fitted), [_TRIAL])
 
         test = models.attach(examples.withColumn(_TRIAL, F.col(part)), "inner")
@@ -68,8 +69,8 @@ def validate_by_part(
         )
 
     parts = (row[0] for row in examples.select(part).distinct().toLocalIterator())
-    batches = [run_trials(tested) for tested in batched(parts, TRIALS_PER_BATCH)] or [run_trials(())]
-    scored = stage(reduce(DataFrame.unionByName, batches))
+    batches = [run_trials(tested) for tested in batched(parts, TRIALS_PER_BATCH)]
+    scored = stage(reduce(DataFrame.unionByName, batches or [run_trials(())]))
     return summarise_scores(scored, [part, "n_train"], {"loss": F.col("loss")}).select(
         part,
         "n_train",

@@ -41,8 +41,8 @@ def early_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = scorer.measure(with_sensor_summary(readings, FLEET))
     scored = scorer.predict(slicing.windowed(measured, derive))
 
-    # A stretch ends with an episode or with a quiet reading. One that holds an episode thus consists
-    # of that episode and the unbroken warning before it.
+    # A stretch ends with an episode or with a quiet reading. One that holds an episode thus
+    # consists of that episode and the unbroken warning before it.
     ends = F.when(failing, ~F.col("fails_next")).otherwise(~alarmed)
     lead = F.count_if(~failing)
     outcome = F.when(lead > 0, "warned").when(F.bool_or(alarmed), "detected").otherwise("missed")
@@ -75,7 +75,7 @@ def assets_at_risk(spark: SparkSession, data_dir: str, per_site: int = 10) -> Da
 
 
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each positive prediction, the input that pushed it up most and the sensors running high."""
+    """For each positive prediction, the input that pushed it up most and the high sensors."""
     scorer = newest_scorer(spark, data_dir)
     alerts = scorer.score(read_table(spark, data_dir, "readings")).where(F.col(PRED) == 1)
     parts = F.col("parts")

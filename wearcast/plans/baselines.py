@@ -23,7 +23,7 @@ def regime_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's 85th percentile, from which on it counts as high, and how often it is reached."""
+    """Each sensor's high limit, its exact 85th percentile, and how often that is reached."""
     readings = stage(distinct_readings(spark, data_dir).select(*FLEET.sensors))
     values = by_sensor(readings, FLEET)
     limits = exact_quantiles(values, ["sensor"], "value", {"threshold": HIGH_QUANTILE})

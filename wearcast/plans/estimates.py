@@ -64,7 +64,7 @@ def approx_trailing_thresholds(
     known = sketches.read()
     last_day = None if known is None else known.agg(F.max("day")).first()[0]
     if last_day is not None:
-        readings = readings.where(F.col("received_at") >= F.to_timestamp(F.lit(f"{last_day}T00:00:00Z")))
+        readings = readings.where(f"received_at >= TIMESTAMP '{last_day}T00:00:00Z'")
     distinct = readings.dropDuplicates(list(FLEET.key))
     sketches.upsert(sketch_days(by_sensor(distinct, FLEET, utc_date("received_at").alias("day"))))
     return trailing_thresholds(sketches.read())

@@ -20,7 +20,7 @@ TREND_STEPS = 10
 
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of failing readings, with its start, regime, length and highest sensor sum."""
+    """Each unbroken run of failing readings, with its start, regime, length and peak sensor sum."""
     readings = read_table(spark, data_dir, "readings")
     slicing = Slicing.plan(readings, FLEET.series, FLEET.order)
     episodes = summarise_runs(
@@ -114,7 +114,7 @@ def preset_change_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pre_failure_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last reading before each failure, and how far its sensor sum is from its regime's median."""
+    """The last reading before each failure, and how far its sum is from its regime's median."""
     readings = read_table(spark, data_dir, "readings")
     failing = F.col(FLEET.fail)
 
@@ -131,7 +131,7 @@ def pre_failure_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pre_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the sensor sum and its spread climb before failures: their means by readings to go."""
+    """Whether the sensor sum and its spread climb before failures: means by readings to go."""
     readings = read_table(spark, data_dir, "readings")
     failing = F.col(FLEET.fail)
 

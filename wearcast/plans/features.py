@@ -21,7 +21,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_table(spark, data_dir, "readings")
     needed = readings.select(*FLEET.key, *FLEET.regime, *FLEET.sensors, FLEET.fail)
-    return all_features(needed, FLEET).select(*FLEET.key, FLEET.fail, LABEL, *FEATURES, *FLEET.flags)
+    features = all_features(needed, FLEET)
+    return features.select(*FLEET.key, FLEET.fail, LABEL, *FEATURES, *FLEET.flags)
 
 
 def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,10 @@ def sensor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     span = LOOK_BACK + 1
 
     def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        lagged = (rolling.recent_values(F.col(name), series, span) for name in FLEET.sensors)
-        records = (F.struct(F.lit(name), F.array(*recent)) for name, recent in zip(FLEET.sensors, lagged))
+        records = (
+            F.struct(F.lit(name), F.array(*rolling.recent_values(F.col(name), series, span)))
+            for name in FLEET.sensors
+        )
         return rows.withColumn("sensors", F.array(*records))
 
     rows = slice_series(readings, FLEET).windowed(values, derive)

@@ -40,7 +40,8 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
         for objective, terms in zip(objectives, _fit_all(spark, data_dir, objectives))
         for term, value in zip(TERM_NAMES, terms)
     ]
-    return small_table(spark, records, "penalize_intercept boolean, term string, coefficient double")
+    schema = "penalize_intercept boolean, term string, coefficient double"
+    return small_table(spark, records, schema)
 
 
 @staging_scope()
@@ -57,7 +58,7 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @staging_scope()
 def fit_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-fold accuracy of each of ten penalties, and the loss of the best one once refitted."""
+    """The two-fold accuracy of each of ten penalties, and the loss of the best one, refitted."""
     objectives, folds, records = _unweighted_path(), (0, 1), []
     with _training_set(spark, data_dir, halvings=1) as training:
         if all(training.has_both_labels([fold]) for fold in folds):
@@ -142,7 +143,8 @@ def fit_onset_model(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = fit_baselines(running.where(in_training), FLEET)
     inputs = fill_model_inputs(baselines.measure(running, FLEET))
     scaler = learn_scaler(inputs.where(in_training))
-    with TrainingSet(standardise(inputs.where(in_training), scaler), MODEL_INPUTS, LABEL) as training:
+    scaled = standardise(inputs.where(in_training), scaler)
+    with TrainingSet(scaled, MODEL_INPUTS, LABEL) as training:
         (terms,) = training.fit([Fit(Objective(penalize_intercept=True))]).tolist()
     scored = with_prediction(scaler.attach(inputs).withColumn(TERMS, F.lit(terms)))
     # Without a single training row there is nothing to go by.
@@ -164,7 +166,9 @@ def _training_set(spark: SparkSession, data_dir: str, halvings: int = 0) -> Trai
     return TrainingSet(scaled, MODEL_INPUTS, "label", FOLD if halvings else None)
 
 
-def _fit_all(spark: SparkSession, data_dir: str, objectives: Sequence[Objective]) -> list[list[float]]:
+def _fit_all(
+    spark: SparkSession, data_dir: str, objectives: Sequence[Objective]
+) -> list[list[float]]:
     with _training_set(spark, data_dir) as training:
         if not training.has_both_labels():
             return []

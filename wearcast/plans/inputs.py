@@ -71,7 +71,8 @@ def newest_scorer(spark: SparkSession, data_dir: str, layout: Layout = FLEET) ->
 def with_asset_attribute(rows: DataFrame, data_dir: str, name: str, value: Column) -> DataFrame:
     """Add a text from the machine register; 'unknown' where the register has none."""
     assets = read_table(rows.sparkSession, data_dir, "assets").select("asset_id", value.alias(name))
-    return KeyedLookup.of(assets, ["asset_id"]).attach(rows).fillna({name: UNKNOWN})
+    register = KeyedLookup.of(assets, ["asset_id"])
+    return register.attach(rows if register.is_small else stage(rows)).fillna({name: UNKNOWN})
 
 
 def is_valid_case() -> Column:

@@ -25,7 +25,12 @@ from wearcast.operators.lookups import Constants
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer
 from wearcast.operators.splits import SPLIT, TEST, TRAIN
 from wearcast.operators.validation import validate_by_part
-from wearcast.plans.inputs import labelled_readings, newest_model, output_folder, with_asset_attribute
+from wearcast.plans.inputs import (
+    labelled_readings,
+    newest_model,
+    output_folder,
+    with_asset_attribute,
+)
 from wearcast.plans.preparation import apply_scaler
 from wearcast.sources.models import FailureModel, load_models
 from wearcast.sources.outputs import VersionedTable
@@ -43,8 +48,9 @@ def write_evaluation(
 ) -> DataFrame:
     """Measure a model on labelled readings, and return the one-row summary.
 
-    The folder ``evaluation`` receives that ``summary``, its ``headline`` figures to two decimals, and
-    the tables behind the usual charts: ``confusion``, ``score_density``, ``roc``, ``decision_point``.
+    The folder ``evaluation`` receives that ``summary``, its ``headline`` figures to two decimals,
+    and the tables behind the usual charts: ``confusion``, ``score_density``, ``roc`` and
+    ``decision_point``.
     """
     spark = readings.sparkSession
 
@@ -70,7 +76,9 @@ def write_evaluation(
     return summary
 
 
-def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest stored model measured on the fleet's labelled readings, with its chart tables."""
     model = newest_model(spark, data_dir)
     readings = read_table(spark, data_dir, "readings")
@@ -88,7 +96,7 @@ def scores_with_labels(spark: SparkSession, data_dir: str, target: int | None =
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored model on the same readings: its counts, F1, AUC and disagreement with the newest.
+    """Every stored model on the same readings: counts, F1, AUC and disagreement with the newest.
 
     Labels and rolling features are computed once; only the model's own part is repeated.
     """
@@ -126,7 +134,8 @@ def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     models = literal(dict(zip(left_out, fitted)), "map<string, array<double>>")
     terms = F.col("terms")
-    log_odds = add_up((terms[1 + place] * F.col(n) for place, n in enumerate(MODEL_INPUTS)), terms[0])
+    products = (terms[place] * F.col(name) for place, name in enumerate(MODEL_INPUTS, start=1))
+    log_odds = add_up(products, terms[0])
     scored = stage(
         examples.where(F.col(SPLIT) == TEST)
         .select("*", F.explode(models).alias("dropped", "terms"))
@@ -138,14 +147,14 @@ def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retraining replayed: each month is tested on a model of all that arrived before it."""
+    """Monthly retraining replayed: each month tests a model of all that arrived before it."""
     usable = labelled_readings(spark, data_dir).where(is_usable())
     examples = stage(input_sources(usable, FLEET, utc_month("received_at").alias("month")))
     return validate_by_part(examples, FLEET, "month", trains=operator.lt)
 
 
 def unseen_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the model carries over to a new site: each site is tested on a model of the others."""
+    """Whether the model carries over to a new site: each site tests a model of the others."""
     usable = labelled_readings(spark, data_dir).where(is_usable())
     examples = with_asset_attribute(input_sources(usable, FLEET), data_dir, "site", F.col("site"))
     return validate_by_part(stage(examples), FLEET, "site", trains=operator.ne)

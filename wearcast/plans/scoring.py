@@ -36,7 +36,7 @@ def write_predictions(readings: DataFrame, scorer: Scorer, output_dir: str) -> D
 
 
 def score_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict failure for every fleet reading with the newest stored model and its own statistics."""
+    """Predict failure for every fleet reading with the newest stored model and its statistics."""
     scorer = newest_scorer(spark, data_dir)
     readings = read_table(spark, data_dir, "readings")
     predictions = write_predictions(readings, scorer, output_folder(spark, output_dir))
@@ -66,8 +66,9 @@ def backfill_predictions(
     models = load_models(spark, table_path(data_dir, "stored_models"))
     path = f"{output_folder(spark, output_dir)}/daily_predictions"
     table = PartitionedTable(spark, path, "run_date")
+    received = F.col("received_at")
     readings = read_table(spark, data_dir, "readings").withColumns(
-        {"run_date": utc_date("received_at"), MODEL_ID: model_in_force(models, F.col("received_at"))}
+        {"run_date": utc_date(received), MODEL_ID: model_in_force(models, received)}
     )
     finished = set(table.partitions()) - set(map(str, redo))
     calendar = readings.select(F.col("run_date").cast("string")).distinct().collect()

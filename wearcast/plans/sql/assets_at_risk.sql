@@ -6,7 +6,8 @@ WITH latest AS (
   QUALIFY seq = max(seq) OVER (PARTITION BY asset_id)
 )
 SELECT site,
-       (row_number() OVER (PARTITION BY site ORDER BY probability DESC, asset_id))::INT AS risk_rank,
+       (row_number() OVER (PARTITION BY site ORDER BY probability DESC, asset_id))::INT
+         AS risk_rank,
        asset_id, seq, probability, pred
 FROM latest
 QUALIFY risk_rank <= 10

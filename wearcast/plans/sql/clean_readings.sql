@@ -1,6 +1,7 @@
 -- One row per reading, with missing sensor values as null and the statistics of its own sensors.
 SELECT *,
-       [temperature, pressure, vibration_axial, vibration_radial, flow_rate, motor_current] AS sensors,
+       [temperature, pressure, vibration_axial, vibration_radial, flow_rate, motor_current]
+         AS sensors,
        coalesce(temperature, 0) + coalesce(pressure, 0) + coalesce(vibration_axial, 0)
          + coalesce(vibration_radial, 0) + coalesce(flow_rate, 0) + coalesce(motor_current, 0)
          AS sum_of_variables,

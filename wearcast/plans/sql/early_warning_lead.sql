@@ -8,7 +8,7 @@ WITH breaks AS (
   )
 )
 SELECT asset_id, min(seq) AS start_seq, min(step) - 1 - min(last_break) AS lead_readings,
-       CASE WHEN lead_readings > 0 THEN 'warned' WHEN max(pred) = 1 THEN 'detected' ELSE 'missed' END
-         AS outcome
+       CASE WHEN lead_readings > 0 THEN 'warned' WHEN max(pred) = 1 THEN 'detected'
+            ELSE 'missed' END AS outcome
 FROM failure_runs JOIN breaks USING (asset_id, seq)
 GROUP BY asset_id, run

@@ -12,6 +12,7 @@ SELECT classifier_id, kind, month, count(*) AS n,
        sum(target * pred) / nullif(sum(pred), 0) AS "precision",
        sum(target * pred) / nullif(sum(target), 0) AS recall,
        2 * nullif(sum(target * pred), 0) / sum(target + pred) AS f1,
-       (avg(mid_rank) FILTER (target = 1) - (sum(target) + 1) / 2) / nullif(n - sum(target), 0) AS auc
+       (avg(mid_rank) FILTER (target = 1) - (sum(target) + 1) / 2)
+         / nullif(n - sum(target), 0) AS auc
 FROM ranked
 GROUP BY classifier_id, kind, month

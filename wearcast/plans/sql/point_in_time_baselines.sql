@@ -14,7 +14,8 @@ SELECT asset_id, seq, month,
        sum_of_variables - coalesce(in_regime, overall) AS diff_median_sum_of_variables_preset,
        CASE WHEN overall IS NOT NULL THEN n_high END AS n_equip_feats_abv_85_pct
 FROM clean_readings
-LEFT JOIN (SELECT month, median(sum_of_variables) AS overall FROM history GROUP BY ALL) USING (month)
+LEFT JOIN (SELECT month, median(sum_of_variables) AS overall FROM history GROUP BY ALL)
+  USING (month)
 LEFT JOIN (
   SELECT month, preset_1, preset_2, median(sum_of_variables) AS in_regime FROM history GROUP BY ALL
 ) USING (month, preset_1, preset_2)

@@ -7,7 +7,8 @@ LEFT JOIN (
   SELECT *
   FROM (
     UNPIVOT (
-      SELECT casing_heat::DOUBLE AS casing_heat, inlet_pressure, shaft_sway, torque FROM rig_readings
+      SELECT casing_heat::DOUBLE AS casing_heat, inlet_pressure, shaft_sway, torque
+      FROM rig_readings
     ) ON COLUMNS(*) INTO NAME sensor VALUE value
   )
   WHERE isfinite(value)

@@ -9,7 +9,8 @@ WITH present AS (
   WHERE month = base
   GROUP BY sensor
 ), shares AS (
-  SELECT sensor, month, bin, count(*) AS n, (count(*) FILTER (own_bin = bin) + 0.5) / (n + 5) AS share
+  SELECT sensor, month, bin, count(*) AS n,
+         (count(*) FILTER (own_bin = bin) + 0.5) / (n + 5) AS share
   FROM (
     SELECT sensor, month, own_bin, unnest(range(10)) AS bin
     FROM (

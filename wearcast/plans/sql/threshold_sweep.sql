@@ -1,8 +1,8 @@
 -- builds on: valid_cases
 SELECT *,
-       f1 IS NOT NULL
-         AND row_number() OVER (PARTITION BY classifier_id ORDER BY f1 DESC NULLS LAST, cut_percent) = 1
-         AS best
+       f1 IS NOT NULL AND row_number() OVER (
+         PARTITION BY classifier_id ORDER BY f1 DESC NULLS LAST, cut_percent
+       ) = 1 AS best
 FROM (
   SELECT classifier_id, cut_percent,
          count(*) FILTER (target = 0 AND prob_pos <= cut_percent / 100) AS tn,

@@ -23,7 +23,9 @@ def model_path(output_dir: str) -> str:
     return f"{output_dir}/model"
 
 
-def train_and_save(readings: DataFrame, layout: Layout, output_dir: str) -> tuple[Training, DataFrame]:
+def train_and_save(
+    readings: DataFrame, layout: Layout, output_dir: str
+) -> tuple[Training, DataFrame]:
     """Train on any readings and replace the saved model; returns the training and its report."""
     spark, path = readings.sparkSession, model_path(output_dir)
     training = train(readings, layout, model_id=next_model_id(spark, path))
@@ -38,7 +40,7 @@ def train_and_save(readings: DataFrame, layout: Layout, output_dir: str) -> tupl
 def train_failure_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a tuned model on the fleet's readings; returns its examples, split and scored."""
+    """Train and save a tuned model on the fleet's readings; returns its scored examples."""
     readings = read_table(spark, data_dir, "readings")
     training, _ = train_and_save(readings, FLEET, output_folder(spark, output_dir))
     label = F.col(LABEL).alias("label")

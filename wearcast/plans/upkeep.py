@@ -53,7 +53,9 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.groupBy("asset_id").agg(F.count("*").alias("n_rows")).join(findings, "asset_id")
 
 
-def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The readings with all edits, additions and withdrawals applied.
 
     The first run loads the table ``trusted_readings``; later runs write only the corrections that
@@ -80,9 +82,9 @@ def rescore_corrections(
 ) -> DataFrame:
     """Bring the table ``corrected_predictions`` in line with the corrections; returns what changed.
 
-    Each model has a table of its own, which its first run fills by scoring the uncorrected readings.
-    After a run the table equals a full rescoring, although only the readings within reach of the
-    corrections were scored again.
+    Each model has a table of its own, which its first run fills by scoring the uncorrected
+    readings. After a run the table equals a full rescoring, although only the readings within reach
+    of the corrections were scored again.
     """
     model = newest_model(spark, data_dir)
     scorer = Scorer.of(spark, model, FLEET)
@@ -100,4 +102,5 @@ def rescore_corrections(
         for side in ("old", "new")
         for name in (PROBABILITY, PRED)
     )
-    return changes.select(*FLEET.key, describe_change().alias("change"), *sides).dropna(subset="change")
+    described = changes.select(*FLEET.key, describe_change().alias("change"), *sides)
+    return described.where("change IS NOT NULL")

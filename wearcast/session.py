@@ -14,7 +14,9 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``, which sets its own."""
     builder = SparkSession.builder.appName("wearcast").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

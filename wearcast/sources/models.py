@@ -16,7 +16,7 @@ from wearcast.sources.folders import Folder
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.tables import schema_mismatches, small_table
 
-# A table of models is configuration, loaded as a whole. One larger than this is taken for a mistake.
+# A table of models is configuration, loaded as a whole. A larger one is taken for a mistake.
 MAX_LOADED_REGIMES = 1_000_000
 
 PRESET_PAIR = "`preset_1` int, `preset_2` int"
@@ -36,7 +36,7 @@ class FailureModel:
         means, scales: an input standardises to ``(input - mean) / scale``.
         thresholds: the high limit of each of the ``sensors``.
         median_sum: the baseline of the sensor sum.
-        regime_medians: that baseline by regime, as records of the regime columns and ``median_sum``.
+        regime_medians: that baseline by regime: records of the regime columns and ``median_sum``.
         regime_schema: the names and types of the regime columns.
     """
 

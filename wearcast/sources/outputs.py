@@ -53,7 +53,7 @@ class _Table:
 
 
 class VersionedTable(_Table):
-    """A table that each run replaces as a whole. A failed run leaves the earlier version in place."""
+    """A table that each run replaces as a whole. A failed run leaves the earlier version."""
 
     def version(self) -> int | None:
         """The number of the current version; None before the first complete write."""
@@ -91,7 +91,7 @@ class PartitionedTable(_Table):
         return self.spark.read.schema(schema).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. Large ones are split over several files."""
+        """Replace the partitions that occur in ``rows``. Large ones get several files."""
         pending = self._write_hidden(rows.hint("rebalance", self.column), self.column)
         existing = set(self.folder.names())
         for name in pending.names():
@@ -154,7 +154,7 @@ class KeyedTable(_Table):
             self._commit(kept.unionByName(untouched), "snapshot", number)
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those before change number ``before``; None if nothing came before."""
+        """The current rows, or those before change number ``before``; None before any change."""
         snapshot, numbers = self._since_snapshot(before)
         if snapshot is None:
             return None

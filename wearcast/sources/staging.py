@@ -24,7 +24,7 @@ _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's scratch space, which is removed when the application ends."""
+    """A new path in this application's scratch space, which is removed as the application ends."""
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 

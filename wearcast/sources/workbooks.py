@@ -101,7 +101,8 @@ class Sheets:
             .when(has_presets, ACCEPTED)
             .otherwise(BAD_HEADER)
         )
-        return cls(stage(spread.mapInArrow(xlsx.decode_uploads, schema).withColumn("status", status)))
+        decoded = spread.mapInArrow(xlsx.decode_uploads, schema)
+        return cls(stage(decoded.withColumn("status", status)))
 
     def uploads(self) -> DataFrame:
         """One row for each upload, with its ``status``, any ``problem`` and its ``headers``."""

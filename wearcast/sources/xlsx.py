@@ -56,17 +56,22 @@ Cell = tuple[int, float | None, str | None]
 def decode_uploads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the ``content`` of each upload by the rows of its first tab, keeping other columns.
 
-    Every upload gives a record with ``seq`` 0. A damaged file gives only that, with its ``problem``.
+    Every upload gives a record with ``seq`` 0. A damaged file gives only that, with a ``problem``.
     """
     for batch in batches:
         uploads = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
+            problem = None
             try:
-                problem, (headers, chunks) = None, _read_sheet(content.as_py() or b"")
+                headers, chunks = _read_sheet(content.as_py() or b"")
             except _DAMAGE as error:
-                problem, headers, chunks = f"{type(error).__name__}: {error}", [], [_chunk([(0, [])])]
-            upload = uploads.slice(index, 1).append_column("problem", pa.array([problem], pa.string()))
-            upload = upload.append_column("headers", pa.array([headers], pa.list_(pa.string())))
+                problem = f"{type(error).__name__}: {error}"
+                headers, chunks = [], [_chunk([(0, [])])]
+            upload = (
+                uploads.slice(index, 1)
+                .append_column("problem", pa.array([problem], pa.string()))
+                .append_column("headers", pa.array([headers], pa.list_(pa.string())))
+            )
             for seqs, cells in chunks:
                 repeated = upload.take([0] * len(seqs))
                 yield repeated.append_column("seq", seqs).append_column("cells", cells)

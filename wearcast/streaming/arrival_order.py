@@ -18,7 +18,8 @@ from wearcast.sources.staging import stage
 from wearcast.sources.tables import SCHEMAS
 from wearcast.streaming.job import StreamJob, escape_glob
 
-# A backlog is fed to a job in steps of about this many rows, and in at least this many steps.
+# A backlog is fed to a job in steps of about this many rows. There are always several steps, so
+# that a stop never loses all of the work.
 ROWS_PER_STEP = 10_000_000_000
 MIN_STEPS = 2
 
@@ -40,8 +41,8 @@ class Arrivals:
 class ArrivalOrderJob(StreamJob):
     """A job that follows each machine's series and sets late readings aside.
 
-    A reading is late if its machine has one with a higher ``seq`` that arrived strictly earlier. The
-    only state this needs is the last few readings of each machine. It lives in a table, not in
+    A reading is late if its machine has one with a higher ``seq`` that arrived strictly earlier.
+    The only state this needs is the last few readings of each machine. It lives in a table, not in
     per-key operator state, so that a busy machine's share of a batch is spread over many tasks.
     """
 
@@ -63,7 +64,8 @@ class ArrivalOrderJob(StreamJob):
         if tails is None:
             ahead, behind, carried = batch, batch.limit(0), batch.withColumn(AGE, F.lit(1)).limit(0)
         else:
-            carried = stage(tails.join(batch.select("asset_id").distinct(), "asset_id", "left_semi"))
+            touched = batch.select("asset_id").distinct()
+            carried = stage(tails.join(touched, "asset_id", "left_semi"))
             ends = carried.where(F.col(AGE) == 1).select("asset_id", F.col("seq").alias("_end"))
             placed = KeyedLookup.of(ends, FLEET.series).attach(batch)
             ahead = placed.where("_end IS NULL OR seq > _end").drop("_end")
@@ -78,8 +80,8 @@ class ArrivalOrderJob(StreamJob):
 def feed_backlog(job: StreamJob, readings: DataFrame, steps: int | None = None) -> None:
     """Let a job that needs the order of arrival work off a table whose files are in no order.
 
-    The readings received since the last call are copied to the job's ``inbox`` period by period, and
-    the job catches up after each period.
+    The readings received after the last one of the previous call are copied to the job's ``inbox``
+    period by period, and the job catches up after each period.
     """
     inbox = AppendTable(job.spark, f"{job.folder}/inbox")
     received = F.col("received_at")

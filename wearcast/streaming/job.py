@@ -32,9 +32,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder.
 
-    Spark hands a batch over again if the job stopped before it was acknowledged. ``apply`` therefore
-    reads its tables as they were before that batch, and writes under the batch's number; the tables
-    ignore a number they already have. Each batch so takes effect exactly once.
+    Spark hands a batch over again if the job stopped before it was acknowledged. So ``apply`` reads
+    its tables as they were before that batch, and writes under the batch's number. The tables
+    ignore a number that they already have, and each batch takes effect exactly once.
     """
 
     result_schema: str

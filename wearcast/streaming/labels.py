@@ -16,9 +16,9 @@ from wearcast.streaming.job import StreamJob, table_stream
 class LiveLabels(StreamJob):
     """Upserts each known label into ``labels``. Readings may come in any order.
 
-    A reading that slips in between two others decides its predecessor's label anew, which can change
-    that label or make it unknown again. As this may happen at any time, the job remembers the
-    position and failure of every reading; a batch shuffles only the stretches that it touches.
+    A reading that slips in between two others decides its predecessor's label anew, which can
+    change that label or make it unknown again. As this may happen at any time, the job remembers
+    the position and failure of every reading; a batch shuffles only the stretches that it touches.
     """
 
     result_schema = "asset_id bigint, seq bigint, label int, decided_by_seq bigint"

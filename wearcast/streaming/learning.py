@@ -28,8 +28,8 @@ class OnlineLearning(ArrivalOrderJob):
     The model keeps its baselines and scaling. Earlier examples are remembered only by the curvature
     of their loss around the current coefficients; each batch minimises its own loss plus that
     quadratic (a Laplace approximation). The result stays close to a refit on all examples, with a
-    state of fixed size and no learning rate. At first the quadratic is a unit pull towards the stored
-    coefficients, so that a few early examples cannot throw them off.
+    state of fixed size and no learning rate. At first the quadratic is a unit pull towards the
+    stored coefficients, so that a few early examples cannot throw them off.
 
     After each batch the model is added to the table ``models``, which ``load_model`` can read.
     """
@@ -56,9 +56,8 @@ class OnlineLearning(ArrivalOrderJob):
                 terms, memory = _update(batch, terms, memory)
 
         intercept, *coefficients = terms.tolist()
-        model = replace(
-            self._model, intercept=intercept, coefficients=coefficients, trained_at=datetime.now(UTC)
-        )
+        now = datetime.now(UTC)
+        model = replace(self._model, intercept=intercept, coefficients=coefficients, trained_at=now)
         state = {
             "memory": literal(memory.tolist(), "array<array<double>>"),
             "n_examples": F.lit(n_examples + n_new).cast("bigint"),
@@ -79,7 +78,8 @@ class OnlineLearning(ArrivalOrderJob):
         if saved is None:
             return np.array(self._model.terms), np.eye(len(TERM_NAMES)), 0
         last = saved.orderBy(F.desc("after_batch")).drop("trained_at", "regime_medians").first()
-        return np.array([last.intercept, *last.coefficients]), np.array(last.memory), last.n_examples
+        terms = np.array([last.intercept, *last.coefficients])
+        return terms, np.array(last.memory), last.n_examples
 
 
 def _update(

@@ -22,9 +22,9 @@ MAX_DELAY_SECONDS = 24 * 3600
 class RegimeWindows(StreamJob):
     """Sensor level and failures per regime in sliding windows over the machines' own clocks.
 
-    A reading counts if it arrives within a day after it was taken, and readings must come in
-    order of arrival. The watermark then trails every reading still to come, so it frees the state of
-    old windows and old readings without ever dropping one that counts.
+    A reading counts if it arrives within a day after it was taken, and readings must come in order
+    of arrival. The watermark then trails every reading still to come, so it frees the state of old
+    windows and old readings without ever dropping one that counts.
     """
 
     output_mode = "update"
@@ -96,7 +96,7 @@ class DailyMetrics(StreamJob):
 def stream_regime_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Readings, failures and sensor level per regime in 24-hour windows that start every 6 hours."""
+    """Readings, failures and sensor level per regime in 24-hour windows, one every 6 hours."""
     job = RegimeWindows(spark, f"{output_folder(spark, output_dir)}/regime_windows")
     feed_backlog(job, read_table(spark, data_dir, "readings"))
     return job.result()

@@ -104,7 +104,9 @@ class AssetStatus(StreamJob):
         return self.status.read()
 
 
-def score_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the readings in order of arrival with the newest stored model, setting late ones aside.
 
     A later run with the same output folder scores only what has been received since.
@@ -118,7 +120,7 @@ def score_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_asset_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every machine's latest reading and failure probability, updated from the newly arrived files."""
+    """Every machine's latest reading and failure probability, updated from newly arrived files."""
     folder = f"{output_folder(spark, output_dir)}/asset_status"
     job = AssetStatus(spark, folder, newest_model(spark, data_dir))
     job.catch_up(table_stream(spark, data_dir, "readings"))
