@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import tables
+from tests.support.spreadsheets import workbook
 from wearcast.catalog import jobs
 from wearcast.cli import main
+from wearcast.sources.models import load_model
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -15,15 +16,22 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(len(line.split()) > 5 for line in lines)
 
 
-def test_train_and_predict_on_a_folder_of_spreadsheets(spark, tmp_path):
-    uploads = tables.awkward()["workbooks"]
-    (tmp_path / "logs").mkdir()
-    for row in (uploads[0], uploads[3]):
-        (tmp_path / "logs" / row["file_path"]).write_bytes(row["content"])
-    for task in ("train", "predict"):
-        main(["task", task, "--workbooks", f"{tmp_path}/logs", "--output", str(tmp_path)])
-
-    assert spark.read.parquet(f"{tmp_path}/predictions").count() == 70 + 45
+def test_train_and_predict_on_spreadsheets_with_their_own_sensors(spark, tmp_path):
+    headers = ["Cycle", "Preset_1", "Preset_2", "Oil °C", "Shake X", "Crew", "Fail"]
+    failing = [cycle % 10 >= 8 for cycle in range(60)]
+    log = [[c, 1, c % 2, 50.5 + 30 * f + c % 3, c % 7 / 4, "day", f] for c, f in enumerate(failing)]
+    # The later file has no failures recorded, and happens to hold only whole temperatures.
+    later = [headers[:-1], [1, 1, 0, 51, 0.5, "night"], [2, 1, 1, 95, 0.5, "night"]]
+    for task, rows in (("train", [headers, *log]), ("predict", later)):
+        (tmp_path / task).mkdir()
+        (tmp_path / task / "log.xlsx").write_bytes(workbook(rows))
+        main(["task", task, "--workbooks", f"{tmp_path}/{task}", "--output", str(tmp_path)])
+
+    assert load_model(spark, f"{tmp_path}/model").sensors == ["oil_c", "shake_x"]
+    predictions = spark.read.parquet(f"{tmp_path}/predictions").orderBy("seq")
+    assert predictions.select("cycle", "crew").collect() == [(1, "night"), (2, "night")]
+    cool, hot = predictions.select("probability").collect()
+    assert cool < hot
 
 
 def test_train_and_evaluate_on_a_single_log_with_its_own_sensors(spark, awkward_dir, tmp_path):

@@ -47,8 +47,9 @@ def test_windows_see_across_cuts(spark, tight_limits, spacing, copies):
     assert_same_rows(slicing.windowed(rows, neighbours).drop(SLICE), plain)
 
 
-def test_sampled_cuts_overlap_enough_in_a_table_without_keys(spark):
-    rows = spark.range(30_000).selectExpr("id * id AS seq", "hash(id) % 100 AS value")
+@pytest.mark.parametrize("order", ["id * id", "sqrt(id)", "timestamp_micros(id * id * 999983)"])
+def test_sampled_cuts_overlap_enough_in_a_table_without_keys(spark, order):
+    rows = spark.range(30_000).selectExpr(f"{order} AS seq", "hash(id) % 100 AS value")
     slicing = Slicing.plan(rows, [], "seq", before=4, after=2)
 
     assert slicing.cuts.most > 20

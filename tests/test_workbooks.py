@@ -106,6 +106,18 @@ def test_column_types(spark, tmp_path):
     ]
 
 
+def test_a_common_schema_follows_most_of_the_values(spark, tmp_path):
+    headers = [*PRESETS, "Heat", "heat", "Count"]
+    clean = workbook([headers, [1, 1, 1.5, True, 1], [1, 1, 2.5, False, 2]])
+    dirty = workbook([[*headers, "Unused"], [1, 1, "n/a", None, 3.5]])
+    data_dir = tables.write(tmp_path, workbooks=[upload(1, "a", clean), upload(2, "b", dirty)])
+    uploads = read_table(spark, data_dir, "workbooks")
+    rows = workbooks.current_readings(uploads, str(tmp_path), infer=True)
+
+    assert rows.dtypes[6:] == [("count", "double"), ("heat", "double"), ("heat_boolean", "boolean")]
+    assert rows.where("workbook_id = 2").first()[6:] == (3.5, None, None)
+
+
 def test_less_common_ways_to_store_a_sheet(spark, tmp_path):
     rows = [
         [*PRESETS, "read_at", "note"],

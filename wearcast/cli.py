@@ -36,11 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.workbooks:
         uploads = read_workbook_files(spark, options.workbooks)
-        readings = current_readings(uploads, options.output)
-        return run_task(options.name, readings, WORKBOOKS, options.output)
-    readings = spark.read.parquet(options.readings)
-    roles = {"order": options.order, "regime": tuple(options.regime), "fail": options.fail}
-    layout = Layout.infer(readings, options.series, **roles)
+        readings = current_readings(uploads, options.output, infer=True)
+        layout = Layout.infer(readings, WORKBOOKS.series)
+    else:
+        readings = spark.read.parquet(options.readings)
+        roles = {"order": options.order, "regime": tuple(options.regime), "fail": options.fail}
+        layout = Layout.infer(readings, options.series, **roles)
     return run_task(options.name, readings, layout, options.output)
 
 
@@ -60,13 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     task.set_defaults(action=_run_task)
     task.add_argument("name", choices=TASKS)
     source = task.add_mutually_exclusive_group(required=True)
-    source.add_argument("--readings", help="a Parquet table; floating-point columns are sensors")
+    source.add_argument("--readings", help="a Parquet table")
     source.add_argument("--workbooks", help="a folder of .xlsx files, each the log of one machine")
-    task.add_argument("--series", nargs="*", default=["asset_id"], help="none for a single log")
-    task.add_argument("--order", default=Layout.order)
-    task.add_argument("--regime", nargs="+", default=Layout.regime)
-    task.add_argument("--fail", default=Layout.fail)
     task.add_argument("--output", required=True, help="the folder for the model and all results")
+    roles = task.add_argument_group("columns of --readings; other floating-point ones are sensors")
+    roles.add_argument("--series", nargs="*", default=["asset_id"], help="none for a single log")
+    roles.add_argument("--order", default=Layout.order, help="a number or timestamp that rises")
+    roles.add_argument("--regime", nargs="+", default=Layout.regime, help="the operator settings")
+    roles.add_argument("--fail", default=Layout.fail, help="whether the machine was failing")
 
     job = commands.add_parser("run", help="run a ready-made job and store its result")
     job.set_defaults(action=_run_job)

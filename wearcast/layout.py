@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import BooleanType, IntegralType, NumericType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, TimestampType
 
 from wearcast.errors import SchemaError
 from wearcast.functions.columns import column, continuous_columns
@@ -64,8 +64,8 @@ class Layout:
     Attributes:
         sensors: the measurements. Null, NaN and infinite values count as missing.
         series: tell one machine's log from another's; empty if the table is a single log.
-        order: a number that rises along a series. It is never null and may have gaps. Rows that
-            agree in ``series`` and ``order`` are copies of one reading.
+        order: a number or timestamp that rises along a series. It is never null and may have gaps.
+            Rows that agree in ``series`` and ``order`` are copies of one reading.
         regime: the operator settings that make up an operating regime.
         fail: whether the machine was failing; a boolean, or 0 and 1.
     """
@@ -103,7 +103,8 @@ class Layout:
         types = {field.name: field.dataType for field in readings.schema}
         needed = [*self.key, *self.regime, *self.sensors] + ([self.fail] if labelled else [])
         problems = [f"{name} is missing" for name in needed if name not in types]
-        allowed = dict.fromkeys((self.order, *self.sensors), NumericType)
+        allowed = dict.fromkeys(self.sensors, NumericType)
+        allowed[self.order] = (NumericType, TimestampType)
         allowed[self.fail] = (BooleanType, IntegralType)
         problems += [
             f"{name} cannot be {types[name].simpleString()}"

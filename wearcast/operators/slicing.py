@@ -7,6 +7,11 @@ first cut into slices of about equal size, and windows are partitioned by group
   frames see what they would see in the uncut group;
 * ``running`` adds the totals of a group's other slices to the running aggregates within a slice.
 
+    series    a b c d e f g h i j k l        (windows look two rows back and one ahead)
+    slice 1   a b c d(e)
+    slice 2      (c d)e f g h(i)             rows in brackets are lent, and dropped afterwards
+    slice 3              (g h)i j k l
+
 Either way the rows are shuffled once. The cut points come from a sample of bounded size. They only
 decide where the work is done; every row is processed, and no result depends on them.
 """
@@ -21,7 +26,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from wearcast.functions.columns import count_leading, literal, summary_window
 from wearcast.operators.lookups import join_null_safe
@@ -30,7 +35,10 @@ from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 # A row's slice within its group, from 1. Groups that stay whole have slice 0.
 SLICE = "_slice"
 
+# Slices are hashed to partitions, which even out only if each gets several.
 SLICES_PER_PARTITION = 8
+
+# Together these bound the sample, at about two million positions for any size of table.
 MAX_SLICES = 32_768
 LANDMARKS_PER_SLICE = 64
 
@@ -51,10 +59,12 @@ def total(value: Column) -> Fold:
 
 
 def lowest(value: Column) -> Fold:
+    """The least value, skipping nulls."""
     return Fold(value, F.min, F.least)
 
 
 def highest(value: Column) -> Fold:
+    """The greatest value, skipping nulls."""
     return Fold(value, F.max, F.greatest)
 
 
@@ -83,8 +93,7 @@ class Slicing:
 
     Attributes:
         keys: the columns that tell groups apart; none if the table is one group.
-        order: the column that gives a row's position in its group: a number, or a struct of
-            numbers and strings, never null.
+        order: the number or timestamp that gives a row's position in its group; never null.
         cuts: None if no group is long.
         crowded: whether so many rows share a position that they must be merged before they are
             shuffled to their slices.
@@ -209,6 +218,7 @@ class Slicing:
         )
 
     def _locate(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by binary search among the cuts of its group."""
         cuts = self.cuts
         if cuts is None:
             return rows.withColumn(SLICE, F.lit(0))
@@ -294,7 +304,7 @@ def _gather_cuts(outline: DataFrame, found: pa.Table, keys: tuple[str, ...]) ->
     groups = outline.sparkSession.createDataFrame(pa.table(index), schema)
 
     def end_to_end(name: str) -> Column:
-        positions = [position for cuts in found[name].to_pylist() for position in cuts]
-        return literal(positions, ArrayType(outline.schema[name].dataType.elementType))
+        positions = [str(position) for cuts in found[name].to_pylist() for position in cuts]
+        return literal(positions, "array<string>").cast(dict(outline.dtypes)[name])
 
     return Cuts(groups, max(counts), *map(end_to_end, ("_at", "_lend_from", "_lend_until")))

@@ -2,7 +2,7 @@
 
 A split never ranks all rows. It finds the rows at its boundaries, and every other row then learns
 its side from one comparison, without a shuffle. The examples are read more than once, and ``key``
-must identify them. Key columns that are not numbers are ordered by their hash.
+must identify them. Key columns other than numbers and timestamps are ordered by their hash.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType, TimestampType
 
 from wearcast.functions.rowwise import count_true
 from wearcast.operators.lookups import settle_lookup
@@ -85,6 +85,6 @@ def _as_numbers(examples: DataFrame, key: Sequence[str]) -> list[Column]:
             return F.col(name).cast("bigint")
         if isinstance(data_type, FractionalType):
             return F.col(name).cast("double")
-        return F.xxhash64(name)
+        return F.unix_micros(name) if isinstance(data_type, TimestampType) else F.xxhash64(name)
 
     return [as_number(name) for name in key]

@@ -5,9 +5,6 @@ second column instead of turning the first into text. Columns keep their name an
 the files of earlier runs never have to be rewritten.
 """
 
-import re
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from wearcast.functions.dates import END_SERIAL
 from wearcast.operators.lookups import stage_lookup
 from wearcast.sources import xlsx
 from wearcast.sources.outputs import AppendTable, VersionedTable
+from wearcast.sources.sheet_types import free_name
 from wearcast.sources.staging import stage
 from wearcast.sources.tables import small_table
 from wearcast.sources.workbooks import UPLOAD_COLUMNS, Sheets, as_boolean, as_instant
@@ -78,7 +76,7 @@ class LandingTable:
         for source, _ in new:
             value_type, _, header = source.split(":", 2)
             taken = {*_FIXED_COLUMNS, *(entry["name"] for entry in columns)}
-            name = _free_name(header, value_type, taken)
+            name = free_name(header, value_type, taken)
             columns.append(
                 {"position": len(columns), "name": name, "source": source, "type": value_type}
             )
@@ -125,11 +123,3 @@ def _spread(rows: DataFrame, columns: list[dict]) -> DataFrame:
     )
     landed = (value.alias(name) for name, value in ({"other_cells": others} | typed).items())
     return rows.select(*UPLOAD_COLUMNS, "seq", *landed)
-
-
-def _free_name(header: str, value_type: str, taken: Collection[str]) -> str:
-    """The header as a plain lower-case name; its type and then a number are added if need be."""
-    plain = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
-    options = [plain, f"{plain}_{value_type}"]
-    options += [f"{plain}_{value_type}_{number}" for number in range(2, len(taken) + 2)]
-    return next(name for name in options if name not in taken)

@@ -13,9 +13,10 @@ from wearcast.operators.lookups import stage_lookup
 from wearcast.plans.inputs import output_folder
 from wearcast.plans.landing import LandingTable
 from wearcast.sources.outputs import VersionedTable
+from wearcast.sources.sheet_types import column_types, infer_columns
 from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import read_table
-from wearcast.sources.workbooks import Sheets, as_number
+from wearcast.sources.workbooks import LOG_COLUMNS, Sheets, as_number
 
 logger = logging.getLogger(__name__)
 
@@ -29,9 +30,13 @@ def decode_and_quarantine(uploads: DataFrame, output_dir: str) -> Sheets:
     return sheets
 
 
-def current_readings(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """The typed rows of each path's newest accepted upload; rejected uploads are quarantined."""
-    return stage(decode_and_quarantine(uploads, output_dir).current().readings())
+def current_readings(uploads: DataFrame, output_dir: str, *, infer: bool = False) -> DataFrame:
+    """The typed rows of each path's newest accepted upload; rejected uploads are quarantined.
+
+    The columns are the declared ones of a fleet machine, or with ``infer`` whatever the files hold.
+    """
+    sheets = decode_and_quarantine(uploads, output_dir).current()
+    return stage(sheets.readings(columns=infer_columns(sheets) if infer else LOG_COLUMNS))
 
 
 @staging_scope()
@@ -51,7 +56,7 @@ def workbook_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def workbook_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of each column of each accepted spreadsheet, and whether it is a sensor."""
-    return Sheets.decode(read_table(spark, data_dir, "workbooks")).accepted().column_types()
+    return column_types(Sheets.decode(read_table(spark, data_dir, "workbooks")).accepted())
 
 
 def workbook_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def workbook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = Sheets.decode(read_table(spark, data_dir, "workbooks")).accepted()
     scope = list(WORKBOOKS.series)
     places = F.sort_array(F.collect_list(F.when(F.col("is_sensor"), F.col("position") - 1)))
-    sensor_places = sheets.column_types().groupBy(*scope).agg(places.alias("places"))
+    sensor_places = column_types(sheets).groupBy(*scope).agg(places.alias("places"))
     rows = stage_lookup(sensor_places, scope).attach(sheets.readings("cells"))
     values = F.transform("places", lambda place: finite(as_number(F.get("cells", place))))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from wearcast.sources import xlsx
 from wearcast.sources.staging import stage
 
 UPLOAD_COLUMNS = ("workbook_id", "file_path", "uploaded_at")
+ROW_COLUMNS = ("workbook_id", "seq", "file_path")
 
 ACCEPTED, BAD_HEADER, UNREADABLE = "accepted", "bad_header", "unreadable"
 
@@ -56,8 +58,11 @@ def as_text(cell: Column) -> Column:
     return F.when(cell["kind"] == xlsx.TEXT, cell["text"])
 
 
-# The declared schema of a machine log: each header's column name and how its cells are read.
-LOG_COLUMNS = {
+# For each header to be read, the name of its column and how its cells become values.
+SheetColumns = Mapping[str, tuple[str, Callable[[Column], Column]]]
+
+# The declared schema of a fleet machine's log.
+LOG_COLUMNS: SheetColumns = {
     "read_at": ("read_at", as_instant),
     **{header: (name, as_whole_number) for header, name in PRESET_HEADERS.items()},
     **{sensor: (sensor, as_number) for sensor in SENSORS},
@@ -128,13 +133,12 @@ class Sheets:
         """The sheet rows with their raw ``cells``."""
         return self.records.where("seq > 0")
 
-    def readings(self, *carry: str) -> DataFrame:
-        """The sheet rows under the declared schema. A cell of the wrong kind is read as null."""
-        cells = self.rows().withColumns(
-            {name: cell_under(header) for header, (name, _) in LOG_COLUMNS.items()}
-        )
-        typed = (read(F.col(name)).alias(name) for name, read in LOG_COLUMNS.values())
-        return cells.select("workbook_id", "seq", "file_path", *typed, *carry)
+    def readings(self, *carry: str, columns: SheetColumns = LOG_COLUMNS) -> DataFrame:
+        """The sheet rows as typed columns. An absent cell, or one of the wrong kind, is null."""
+        cells = {f"_cell_{index}": cell_under(header) for index, header in enumerate(columns)}
+        readers = zip(cells, columns.values())
+        typed = (read(F.col(cell)).alias(name) for cell, (name, read) in readers)
+        return self.rows().withColumns(cells).select(*ROW_COLUMNS, *typed, *carry)
 
     def audit(self) -> DataFrame:
         """For each upload its status, and for an accepted one its size and its bad sensor cells."""
@@ -152,41 +156,3 @@ class Sheets:
         current = newest_per_path(self.accepted().uploads())
         marks = current.select("workbook_id", F.lit(True).alias("is_current"))
         return audited.join(marks, "workbook_id", "left").fillna({"is_current": False})
-
-    def column_types(self) -> DataFrame:
-        """The type of each column that has a text header, inferred from all of its cells."""
-        kind, number = F.col("cell.kind"), F.col("cell.number")
-        numeric = kind.isin(xlsx.NUMBER, xlsx.DATE)
-        counts = (
-            self.records.select("*", F.posexplode("headers").alias("_place", "header"))
-            .where("header IS NOT NULL")
-            .withColumn("cell", F.get("cells", "_place"))
-            .groupBy("workbook_id", (F.col("_place") + 1).alias("position"), "header")
-            .agg(
-                F.count_if(kind != xlsx.ERROR).alias("n_values"),
-                F.count_if(F.col("seq") > 0).alias("_rows"),
-                F.count_if(kind == xlsx.BOOLEAN).alias("_booleans"),
-                F.count_if(kind == xlsx.DATE).alias("_dates"),
-                F.count_if(numeric & (number == F.rint(number))).alias("_wholes"),
-                F.count_if(numeric).alias("_numbers"),
-            )
-        )
-        values = F.col("n_values")
-        inferred = (
-            F.when(values == 0, "empty")
-            .when(values == F.col("_booleans"), "boolean")
-            .when(values == F.col("_dates"), "timestamp")
-            .when(F.col("_rows") == F.col("_wholes"), "bigint")
-            .when(values == F.col("_numbers"), "double")
-            .otherwise("string")
-        )
-        has_role = F.col("header").isin(*PRESET_HEADERS, FAIL_HEADER)
-        return counts.select(
-            "workbook_id",
-            "position",
-            "header",
-            "n_values",
-            (F.col("_rows") - values).alias("n_missing"),
-            inferred.alias("inferred_type"),
-            ((inferred == "double") & ~has_role).alias("is_sensor"),
-        )

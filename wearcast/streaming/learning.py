@@ -18,6 +18,7 @@ from wearcast.operators.scoring import Scorer
 from wearcast.plans.inputs import newest_model, output_folder
 from wearcast.sources.models import FailureModel
 from wearcast.sources.outputs import AppendTable
+from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table, small_table
 from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals, feed_backlog
 
@@ -50,8 +51,9 @@ class OnlineLearning(ArrivalOrderJob):
         was_waiting = (F.col(AGE) == 1) & ~F.col(FLEET.fail).eqNullSafe(1)
         scored = self._scorer.score(arrivals.in_order)
         examples = scored.where(is_usable() & ((F.col(AGE) == 0) | was_waiting))
+        scaled = stage(standardise(examples, self._scorer.weights).select(LABEL, *MODEL_INPUTS))
         terms, memory, n_examples = self._state(before=number)
-        with TrainingSet(standardise(examples, self._scorer.weights), MODEL_INPUTS, LABEL) as batch:
+        with TrainingSet(scaled, MODEL_INPUTS, LABEL) as batch:
             if n_new := int(batch.class_sizes().sum()):
                 terms, memory = _update(batch, terms, memory)
 
