@@ -77,7 +77,7 @@ def fit_baselines(
     """
     values = _values(rows, layout, [pooling.part] if pooling else [])
     quantiles = _exact(values, layout, [], high, pooling)
-    return _as_baselines(*_gather(quantiles, layout, [pooling.pool] if pooling else []))
+    return _gather(quantiles, layout, [pooling.pool] if pooling else [])
 
 
 def estimate_baselines(rows: DataFrame, layout: Layout, high: float = HIGH_QUANTILE) -> Baselines:
@@ -86,7 +86,7 @@ def estimate_baselines(rows: DataFrame, layout: Layout, high: float = HIGH_QUANT
     fractions = {"_median": 0.5, "_high": high}
     both = estimated_quantiles(values, ["_variable", *layout.regime], "_value", fractions)
     quantiles = both.withColumn("_quantile", F.expr("if(_variable < 0, _median, _high)"))
-    return _as_baselines(*_gather(quantiles, layout, []))
+    return _gather(quantiles, layout, [])
 
 
 def fit_series_baselines(
@@ -103,15 +103,13 @@ def fit_series_baselines(
     long_series = KeyedLookup(long, scope, n_long)
 
     short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors, high))
-    overall, regimes = short.drop("_regimes"), short.select(*scope, F.inline("_regimes"))
-    max_rows = regimes.count()
-    if n_long:
-        values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
-        quantiles = _exact(values, layout, scope, high)
-        more_overall, more_regimes, n_more = _gather(quantiles, layout, scope)
-        overall, regimes = overall.unionByName(more_overall), regimes.unionByName(more_regimes)
-        max_rows += n_more
-    return _as_baselines(overall, regimes, max_rows)
+    overall = KeyedLookup.of(short.drop("_regimes"), scope)
+    regimes = KeyedLookup.of(short.select(*scope, F.inline("_regimes")), [*scope, *layout.regime])
+    if not n_long:
+        return Baselines(overall, regimes)
+    values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
+    searched = _gather(_exact(values, layout, scope, high), layout, scope)
+    return Baselines(overall.union(searched.overall), regimes.union(searched.regimes))
 
 
 def _values(
@@ -137,10 +135,8 @@ def _exact(
     return exact_quantiles(values, keys, "_value", {"_quantile": fraction}, pooling)
 
 
-def _gather(
-    quantiles: DataFrame, layout: Layout, scope: list[str]
-) -> tuple[DataFrame, DataFrame, int]:
-    """The overall and the regime statistics of each scope, and a bound on the size of either."""
+def _gather(quantiles: DataFrame, layout: Layout, scope: list[str]) -> Baselines:
+    """Sort the quantiles of all variables into the overall and the regime statistics."""
     quantiles, n_rows = settle(quantiles)
     overall = (
         quantiles.where(f"_variable != {_SUM_BY_REGIME}")
@@ -158,7 +154,10 @@ def _gather(
     regimes = quantiles.where(f"_variable = {_SUM_BY_REGIME}").select(
         *scope, *layout.regime, F.expr(f"_quantile AS {REGIME_MEDIAN}")
     )
-    return overall, regimes, n_rows
+    return Baselines(
+        KeyedLookup(overall, scope, n_rows) if scope else Constants.of(overall),
+        KeyedLookup(regimes.dropna(subset=list(layout.regime)), [*scope, *layout.regime], n_rows),
+    )
 
 
 def _sort_in_memory(
@@ -194,12 +193,3 @@ def _sort_in_memory(
             "_regimes",
         )
     )
-
-
-def _as_baselines(overall: DataFrame, regimes: DataFrame, max_rows: int) -> Baselines:
-    scope = [name for name in overall.columns if name not in (MEDIAN, THRESHOLDS)]
-    regime_keys = [name for name in regimes.columns if name != REGIME_MEDIAN]
-    return Baselines(
-        KeyedLookup(overall, scope, max_rows) if scope else Constants.of(overall),
-        KeyedLookup(regimes.dropna(subset=regime_keys), regime_keys, max_rows),
-    )

@@ -3,14 +3,15 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.rolling import TREND_ROWS
 from wearcast.layout import MODEL_INPUTS, Layout
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
-from wearcast.operators.neighbours import SPAN_START, around_spans, changed_spans
+from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer
+from wearcast.operators.slicing import SLICE, Slicing
 from wearcast.sources.staging import stage
 
 # The columns of a stored prediction, beside its key.
@@ -47,29 +48,44 @@ def unapplied_corrections(corrections: DataFrame, trusted: DataFrame, layout: La
 def rescore(predictions: DataFrame, corrections: DataFrame, scorer: Scorer) -> DataFrame:
     """The stored predictions that corrections change, as structs ``old`` and ``new``.
 
-    ``old`` is null for an added reading and ``new`` for a removed one. Only the corrected stretch
-    of each series and the readings whose windows reach into it are scored again. The raw readings
-    are not needed: a stored prediction holds all the inputs that depend on its reading alone.
-    ``corrections`` must hold every edit so far of the readings that it touches.
+    ``old`` is null for an added reading and ``new`` for a removed one. Only the corrected readings
+    and those whose windows reach them are scored again. The raw readings are not needed: a stored
+    prediction holds all the inputs that depend on its reading alone. ``corrections`` must hold
+    every edit so far of the readings that it touches.
     """
-    layout, key = scorer.layout, list(scorer.layout.key)
-    winners = stage(winning_corrections(corrections, layout))
-    spans = changed_spans(winners, layout)
-    stored = around_spans(predictions, spans, layout, reach=TREND_ROWS - 1)
-    stored = stage(stored.select(*key, *PREDICTION_COLUMNS))
-
-    corrected = scorer.measure(with_sensor_summary(winners.where("NOT withdrawn"), layout))
-    own_inputs = [*key, *(name for name in MODEL_INPUTS if name in corrected.columns)]
-    kept = stored.join(winners, key, "left_anti")
-    merged = stage(kept.select(own_inputs).unionByName(corrected.select(own_inputs)))
-    rescored = scorer.predict(slice_series(merged, layout).windowed(merged, with_trend))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*PREDICTION_COLUMNS).alias(name))
-
-    both = spans.attach(side(stored, "old").join(side(rescored, "new"), key, "full"))
-    reached = F.col(layout.order) >= F.col(SPAN_START)
-    return both.where(reached & ~F.col("old").eqNullSafe(F.col("new"))).select(*key, "old", "new")
+    layout, key = scorer.layout, scorer.layout.key
+    winners = scorer.measure(with_sensor_summary(winning_corrections(corrections, layout), layout))
+    own_inputs = [name for name in MODEL_INPUTS if name in winners.columns]
+    edits = stage(winners.select(*key, F.struct("withdrawn", *own_inputs).alias("edit")))
+    stored = predictions.select(*key, F.struct(*PREDICTION_COLUMNS).alias("old"))
+    nearby = stage(_near_edits(stored, edits, layout))
+
+    withdrawn = F.expr("edit.withdrawn <=> true")
+    inputs = {name: F.expr(f"if(edit IS NULL, old.{name}, edit.{name})") for name in own_inputs}
+    remaining = nearby.where(~withdrawn).withColumns(inputs)
+    rescored = scorer.predict(slice_series(remaining, layout).windowed(remaining, with_trend))
+    new = F.struct(*PREDICTION_COLUMNS).alias("new")
+    compared = stage(rescored.where("reached").select(*key, "old", new))
+    removed = nearby.where(withdrawn).select(*key, "old")
+    return compared.unionByName(removed, allowMissingColumns=True).where("NOT old <=> new")
+
+
+def _near_edits(stored: DataFrame, edits: DataFrame, layout: Layout) -> DataFrame:
+    """The readings that an edit has ``reached``, and the earlier ones that their windows need."""
+    reach = TREND_ROWS - 1
+
+    def mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        edited = F.isnotnull("edit")
+        behind = (F.lag(edited, step).over(series) for step in range(1, reach + 1))
+        ahead = (F.lead(edited, step).over(series) for step in range(1, reach + 1))
+        marks = {"reached": F.greatest(edited, *behind), "needed": F.greatest(*ahead)}
+        return rows.withColumns(marks)
+
+    touched = stage_lookup(edits.select(*layout.series).distinct(), layout.series)
+    rows = touched.attach(stored, "left_semi").unionByName(edits, allowMissingColumns=True)
+    slicing = Slicing.plan(rows, layout.series, layout.order, before=reach, after=reach)
+    both_sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "edit")]
+    return slicing.windowed(rows, mark, merge=both_sides).where("reached OR needed").drop(SLICE)
 
 
 def describe_change() -> Column:

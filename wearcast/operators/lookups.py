@@ -55,6 +55,11 @@ class KeyedLookup:
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
         return cls(table, keys, table.count())
 
+    def union(self, other: "KeyedLookup") -> "KeyedLookup":
+        """Both lookups in one; they must have no key in common."""
+        table = self.table.unionByName(other.table)
+        return KeyedLookup(table, self.keys, self.max_rows + other.max_rows)
+
     @property
     def is_small(self) -> bool:
         return self.max_rows <= MAX_BROADCAST_ROWS.get(self.table.sparkSession)

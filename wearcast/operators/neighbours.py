@@ -1,13 +1,10 @@
-"""Picking the few readings of a series that a change can reach."""
+"""Picking the few readings of a series that a new batch needs from earlier ones."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.layout import Layout
-from wearcast.operators.lookups import KeyedLookup, stage_lookup
-
-# The first and the last changed position of a series.
-SPAN_START, SPAN_END = "_span_start", "_span_end"
+from wearcast.operators.lookups import stage_lookup
 
 # How far a reading is from the end of its series; 1 for the last.
 AGE = "_age"
@@ -18,25 +15,22 @@ def last_readings(rows: DataFrame, layout: Layout, count: int) -> DataFrame:
     return _leading(rows, layout.series, F.desc(layout.order), count)
 
 
-def changed_spans(changes: DataFrame, layout: Layout) -> KeyedLookup:
-    """For each series with a change, the stretch from its first change to its last."""
-    spans = changes.groupBy(*layout.series).agg(
-        F.min(layout.order).alias(SPAN_START), F.max(layout.order).alias(SPAN_END)
-    )
-    return stage_lookup(spans, layout.series)
-
+def surroundings(history: DataFrame, arrivals: DataFrame, layout: Layout) -> DataFrame:
+    """Of distinct earlier readings, those that may be next to a new one.
 
-def around_spans(history: DataFrame, spans: KeyedLookup, layout: Layout, reach: int) -> DataFrame:
-    """Of distinct readings, those within a span and the ``reach`` nearest on either side of it."""
+    For each series these are the readings from its first arrival to its last, and one on either
+    side.
+    """
     position = F.col(layout.order)
-    touched = spans.attach(history, "inner")
-    within = touched.where(position.between(F.col(SPAN_START), F.col(SPAN_END)))
-    earlier = touched.where(position < F.col(SPAN_START))
-    later = touched.where(position > F.col(SPAN_END))
-    nearest = _leading(earlier, layout.series, position.desc(), reach).unionByName(
-        _leading(later, layout.series, position.asc(), reach)
+    spans = arrivals.groupBy(*layout.series).agg(
+        F.min(position).alias("_first"), F.max(position).alias("_last")
     )
-    return within.unionByName(nearest.drop(AGE)).drop(SPAN_START, SPAN_END)
+    touched = stage_lookup(spans, layout.series).attach(history, "inner")
+    earlier, later = position < F.col("_first"), position > F.col("_last")
+    before = _leading(touched.where(earlier), layout.series, position.desc(), 1)
+    after = _leading(touched.where(later), layout.series, position.asc(), 1)
+    within = touched.where(~earlier & ~later)
+    return within.unionByName(before.unionByName(after).drop(AGE)).drop("_first", "_last")
 
 
 def _leading(rows: DataFrame, series: tuple[str, ...], order: Column, count: int) -> DataFrame:

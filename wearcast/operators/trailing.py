@@ -1,8 +1,9 @@
 """High limits over a trailing window of days, merged from one small sketch per sensor and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.layout import Layout
 from wearcast.operators.baselines import HIGH_QUANTILE
 
 WINDOW_DAYS = 30
@@ -12,11 +13,18 @@ WINDOW_DAYS = 30
 SKETCH_SIZE = 2048
 
 
-def sketch_days(values: DataFrame) -> DataFrame:
-    """For each ``sensor`` and ``day``, the count ``n`` of its ``value``s and their ``sketch``."""
-    return values.groupBy("sensor", "day").agg(
-        F.count("value").alias("n"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
+def sketch_days(readings: DataFrame, layout: Layout, day: Column) -> DataFrame:
+    """For each ``day`` and ``sensor`` of distinct readings, ``n`` values and their ``sketch``."""
+    summaries = (
+        F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.count(value).alias("n"),
+            F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
+        )
+        for sensor, value in zip(layout.sensors, layout.sensor_values)
     )
+    days = readings.groupBy(day.alias("day")).agg(F.array(*summaries).alias("sensors"))
+    return days.select("day", F.inline("sensors"))
 
 
 def trailing_thresholds(

@@ -66,7 +66,7 @@ def approx_trailing_thresholds(
     if last_day is not None:
         readings = readings.where(f"received_at >= TIMESTAMP '{last_day}T00:00:00Z'")
     distinct = readings.dropDuplicates(list(FLEET.key))
-    sketches.upsert(sketch_days(by_sensor(distinct, FLEET, utc_date("received_at").alias("day"))))
+    sketches.upsert(sketch_days(distinct, FLEET, utc_date("received_at")))
     return trailing_thresholds(sketches.read())
 
 

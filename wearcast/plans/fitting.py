@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
-from wearcast.operators.baselines import THRESHOLDS, fit_baselines, fit_series_baselines
+from wearcast.operators.baselines import THRESHOLDS, Baselines, fit_baselines, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import DEFAULT_OBJECTIVE, TERMS, Fit, Objective, TrainingSet
@@ -108,24 +108,8 @@ def fit_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     scaler = learn_scaler(inputs, scope)
     fitted = fit_by_group(standardise(inputs, scaler), scope, MODEL_INPUTS, LABEL)
 
-    regime = F.struct(*FLEET.regime, F.col(REGIME_MEDIAN).alias("median_sum"))
-    regimes = baselines.regimes.table.groupBy(*scope).agg(
-        F.sort_array(F.collect_list(regime)).alias("regime_medians")
-    )
-    bundles = baselines.overall.attach(scaler.attach(fitted)).join(regimes, scope, "left")
-    saved = VersionedTable(spark, f"{output_folder(spark, output_dir)}/asset_models").replace(
-        bundles.select(
-            *scope,
-            F.col(FITTED_ROWS).alias("n"),
-            F.col(TERMS)[0].alias("intercept"),
-            F.slice(TERMS, 2, len(MODEL_INPUTS)).alias("coefficients"),
-            F.col(MEANS).alias("means"),
-            F.col(SCALES).alias("scales"),
-            F.col(THRESHOLDS).alias("thresholds"),
-            F.col(MEDIAN).alias("median_sum"),
-            "regime_medians",
-        )
-    )
+    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/asset_models")
+    saved = table.replace(_asset_models(fitted.join(scaler.table, scope), baselines))
     return saved.select(*scope, _named_terms(F.concat(F.array("intercept"), "coefficients")), "n")
 
 
@@ -175,5 +159,25 @@ def _fit_all(
         return training.fit([Fit(objective) for objective in objectives]).tolist()
 
 
+def _asset_models(fitted: DataFrame, baselines: Baselines) -> DataFrame:
+    """Each machine's terms, scaling and baselines in one row, shaped like a stored model."""
+    scope = list(FLEET.series)
+    regime = F.struct(*FLEET.regime, F.col(REGIME_MEDIAN).alias("median_sum"))
+    medians = F.sort_array(F.collect_list(regime)).alias("regime_medians")
+    regimes = baselines.regimes.table.dropna().groupBy(*scope).agg(medians)
+    complete = fitted.join(baselines.overall.table, scope).join(regimes, scope, "left")
+    return complete.select(
+        *scope,
+        F.col(FITTED_ROWS).alias("n"),
+        F.col(TERMS)[0].alias("intercept"),
+        F.slice(TERMS, 2, len(MODEL_INPUTS)).alias("coefficients"),
+        F.col(MEANS).alias("means"),
+        F.col(SCALES).alias("scales"),
+        F.col(THRESHOLDS).alias("thresholds"),
+        F.col(MEDIAN).alias("median_sum"),
+        "regime_medians",
+    )
+
+
 def _named_terms(terms: Column) -> Column:
     return F.explode(F.map_from_arrays(F.lit(list(TERM_NAMES)), terms)).alias("term", "coefficient")

@@ -16,7 +16,6 @@ from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.operators.slicing import Slicing
 from wearcast.plans.inputs import newest_model, output_folder
 from wearcast.sources.outputs import DELETED, KeyedTable
-from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_checked, read_table
 
 # What a correction replaces.
@@ -94,7 +93,7 @@ def rescore_corrections(
         scored = scorer.score(read_table(spark, data_dir, "readings"))
         table.upsert(scored.select(*FLEET.key, *PREDICTION_COLUMNS))
     corrections = read_table(spark, data_dir, "reading_corrections").drop("note")
-    changes = stage(rescore(table.read(), corrections, scorer))
+    changes = rescore(table.read(), corrections, scorer)
     if not changes.isEmpty():
         table.upsert(changes.select(*FLEET.key, "new.*", F.isnull("new").alias(DELETED)))
     sides = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.rolling import failure_label
 from wearcast.layout import FLEET
-from wearcast.operators.neighbours import around_spans, changed_spans
+from wearcast.operators.neighbours import surroundings
 from wearcast.operators.slicing import Slicing
 from wearcast.plans.inputs import output_folder
 from wearcast.sources.outputs import DELETED, AppendTable, KeyedTable
@@ -35,7 +35,7 @@ class LiveLabels(StreamJob):
         rows = batch.withColumn("new", F.lit(True))
         seen = self._seen.read(before=number)
         if seen is not None:
-            neighbours = around_spans(seen, changed_spans(batch, FLEET), FLEET, reach=1)
+            neighbours = surroundings(seen, batch, FLEET)
             rows = rows.unionByName(neighbours.withColumn("new", F.lit(False)))
         rows = stage(rows.groupBy(*FLEET.key, FLEET.fail).agg(F.bool_and("new").alias("new")))
 
