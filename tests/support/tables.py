@@ -101,7 +101,7 @@ def reading(asset_id: int, seq: int, level: float = 10, hour: int | None = None,
 
 
 def readings(chance: random.Random) -> list[dict]:
-    """One busy machine with a long failure, extreme counters, and one reading copied many times."""
+    """A busy machine with a long failure and a stuck sensor, extreme counters, and many copies."""
     lengths = {BUSY_ASSET: 330, 2: 1, 3: 2, 4: 60, 5: 45, 6: 38, 7: 30, -8: 25, 2**62: 35}
     starts = {4: -30, 5: 2**63 - 10**15, 6: -(2**63)}
     rows = []
@@ -114,7 +114,11 @@ def readings(chance: random.Random) -> list[dict]:
             row = reading(asset_id, seq, hour=hour, **_measurements(chance, failing, fails_next))
             delay = chance.choice([0, 0, 0, 1, 1, 86_400, 86_401, -1, 10**9, None])
             row["read_at"] = None if delay is None else row["read_at"] - timedelta(seconds=delay)
-            rows.append(row | ({"flow_rate": None} if asset_id == 4 else {}))
+            if asset_id == 4:
+                row["flow_rate"] = None
+            if asset_id == BUSY_ASSET and step >= 280:
+                row["pressure"] = None if step == 290 else 10.25
+            rows.append(row)
             seq, failing = seq + chance.choice([1] * 8 + [2, 10**12]), fails_next
     rows += chance.sample(rows, 30) + [rows[120]] * 250
     chance.shuffle(rows)

@@ -14,6 +14,7 @@ from wearcast.layout import TERM_NAMES
 from wearcast.operators.logistic import Fit, Objective, TrainingSet
 from wearcast.operators.tuning import c_grid
 from wearcast.plans import classifiers, fitting
+from wearcast.plans.machine_models import fit_per_asset, score_per_asset
 from wearcast.settings import MAX_GROUP_ROWS
 from wearcast.sources.outputs import VersionedTable
 
@@ -51,6 +52,17 @@ def test_separable_classes_and_an_outlier_do_not_derail_a_fit(spark):
         assert_allclose(terms, expected, atol=1e-5)
 
 
+def test_blocks_lost_with_an_executor_are_recomputed(spark):
+    rows = spark.range(2000).selectExpr("sin(id) AS x", "int(sin(id) + cos(3 * id) > 1) AS label")
+    with TrainingSet(rows, ["x"], "label") as training:
+        before = training.fit([Fit(Objective())])
+        context = spark.sparkContext._jsc
+        (cached,) = context.getPersistentRDDs().keySet()
+        context.sc().env().blockManager().master().removeRdd(cached, True)
+
+        assert_allclose(training.fit([Fit(Objective())]), before)
+
+
 def test_both_kinds_of_intercept(spark, awkward_dir):
     x, y = brute_force.examples(awkward_dir)
     fits = dict(iter(frame(fitting.fit_logistic(spark, awkward_dir)).groupby("penalize_intercept")))
@@ -94,8 +106,9 @@ def test_the_nested_search(spark, awkward_dir):
 
 
 def test_each_machine_gets_a_model_of_its_own(spark, awkward_dir, tight_limits, tmp_path):
-    found = frame(fitting.fit_per_asset(spark, awkward_dir, str(tmp_path)))
+    found = frame(fit_per_asset(spark, awkward_dir, str(tmp_path)))
     saved = frame(VersionedTable(spark, f"{tmp_path}/asset_models").read()).set_index("asset_id")
+    scored = frame(score_per_asset(spark, awkward_dir, str(tmp_path)), "asset_id", "seq")
 
     fitted = set()
     for asset_id, rows in brute_force.history(awkward_dir).groupby("asset_id"):
@@ -107,9 +120,15 @@ def test_each_machine_gets_a_model_of_its_own(spark, awkward_dir, tight_limits,
             assert set(own["n"]) == {len(usable)}
             assert_allclose(saved.loc[asset_id, "means"], x.mean(axis=0), atol=1e-9)
             assert saved.loc[asset_id, "median_sum"] == rows["sum_of_variables"].median()
+            z = brute_force.log_odds(expected, brute_force.standardised(x, x))
+            assert_allclose(scored["probability"][usable.index], brute_force.probability(z), 1e-5)
             fitted.add(asset_id)
-    assert set(found["asset_id"]) == fitted
+    assert set(found["asset_id"]) == set(scored.query("own_model")["asset_id"]) == fitted
     assert len(fitted) >= 5
+    others = scored.index[~scored["asset_id"].isin(fitted)]
+    by_fleet = frame(by_sql("score_readings", awkward_dir), "asset_id", "seq")
+    assert len(others) > 0
+    assert_allclose(scored["probability"][others], by_fleet["probability"][others])
 
 
 def test_recalibration(spark, awkward_dir, limits):
@@ -140,7 +159,7 @@ def test_the_onset_model_ranks_held_out_onsets_well(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [fitting.fit_logistic, fitting.fit_logistic_cv, fitting.grid_search, fitting.fit_per_asset],
+    [fitting.fit_logistic, fitting.fit_logistic_cv, fitting.grid_search, fit_per_asset],
 )
 def test_nothing_is_fitted_without_failures(spark, tmp_path, job):
     data_dir = tables.write(tmp_path, readings=[tables.reading(1, seq, seq) for seq in range(12)])

@@ -10,7 +10,7 @@ from tests.support import brute_force, tables
 from tests.support.compare import assert_same_rows, by_sql, frame
 from wearcast.layout import MODEL_INPUTS
 from wearcast.operators import validation
-from wearcast.plans import model_checks
+from wearcast.plans import evaluation, model_checks
 from wearcast.sources.outputs import VersionedTable
 
 
@@ -68,7 +68,7 @@ def test_no_readings_give_no_trials(spark, empty_dir, job):
 
 
 def test_the_evaluation_writes_the_tables_behind_its_charts(spark, awkward_dir, tmp_path):
-    summary = model_checks.evaluation_report(spark, awkward_dir, str(tmp_path)).first()
+    summary = evaluation.evaluation_report(spark, awkward_dir, str(tmp_path)).first()
     scores = frame(by_sql("newest_scores", awkward_dir)).query("usable")
 
     def written(name: str, *order: str) -> pd.DataFrame:

@@ -12,7 +12,7 @@ from wearcast.errors import ModelError, SchemaError
 from wearcast.layout import FEATURES, FLEET, LABEL
 from wearcast.plans import scoring, upkeep
 from wearcast.plans.inputs import newest_model, newest_scorer
-from wearcast.sources.models import load_model, save_model
+from wearcast.sources.models import load_model, save_model, to_table
 from wearcast.sources.outputs import KeyedTable, PartitionedTable, VersionedTable
 from wearcast.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def test_a_malformed_model_is_refused(spark, tmp_path, defect, message):
 
 def test_an_absent_or_half_written_model_is_refused(spark, awkward_dir, tmp_path):
     model = newest_model(spark, awkward_dir)
-    model.to_table(spark).write.parquet(f"{tmp_path}/half/_pending/write")
+    to_table(spark, [model]).write.parquet(f"{tmp_path}/half/_pending/write")
     (tmp_path / "cut").mkdir()
     # Made up for the test: the first bytes of a Parquet file.
     (tmp_path / "cut" / "part-0.parquet").write_bytes(b"PAR1")

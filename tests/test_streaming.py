@@ -122,6 +122,21 @@ def test_a_late_reading_revises_or_removes_a_label(spark, tmp_path):
     assert labels.where("seq = 1").collect() == [(1, 1, 0, 2)]
 
 
+def test_a_job_can_run_continuously(spark, tmp_path, model):
+    data_dir = tables.write(tmp_path, readings=[reading(1, 1)])
+    job = AssetStatus(spark, f"{tmp_path}/job", model)
+    query = job.start(table_stream(spark, data_dir, "readings"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        tables.write(tmp_path / "next", readings=[reading(1, 2)])
+        (tmp_path / "next/readings.parquet/part-0.parquet").rename(f"{data_dir}/readings.parquet/b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert job.result().select("asset_id", "last_seq").collect() == [(1, 2)]
+
+
 def test_a_second_run_scores_only_what_was_received_since(spark, tmp_path):
     rows = [reading(1, seq, seq) for seq in range(10)]
     data_dir = tables.write(tmp_path, readings=rows[:8], stored_models=tables.stored_models())

@@ -13,6 +13,7 @@ from wearcast.errors import ModelError, SchemaError, TrainingError, WearcastErro
 from wearcast.layout import FLEET, SENSORS
 from wearcast.operators.training import train
 from wearcast.operators.tuning import CANDIDATES, Candidate, c_grid
+from wearcast.plans.evaluation import holdout_evaluation
 from wearcast.plans.tasks import run_task, single_series_predictions, train_then_score
 from wearcast.plans.training import model_path, train_failure_model, train_from_workbooks
 from wearcast.sources.models import load_model
@@ -66,6 +67,16 @@ def test_a_rerun_on_shuffled_rows_saves_the_same_model(spark, trained, output_di
     assert spark.read.parquet(f"{output_dir}/predictions").count() == len(history)
 
 
+def test_the_holdout_evaluation_covers_the_test_rows_only(spark, awkward_dir, trained, tmp_path):
+    summary = holdout_evaluation(spark, awkward_dir, str(tmp_path)).first()
+    test = trained.query("split == 'test'")
+
+    assert summary.n == len(test)
+    expected = brute_force.auc(test["probability"].to_numpy(), test["label"].to_numpy())
+    assert summary.auc == pytest.approx(expected)
+    assert spark.read.parquet(f"{tmp_path}/holdout_evaluation/score_density").count() == 50
+
+
 def test_training_on_spreadsheets_finds_the_failures(spark, medium_dir, tmp_path):
     report = train_from_workbooks(spark, medium_dir, str(tmp_path)).first()
 

@@ -16,6 +16,8 @@ _MODULES = (
     "plans.training",
     "plans.scoring",
     "plans.tasks",
+    "plans.machine_models",
+    "plans.evaluation",
     "plans.model_checks",
     "plans.classifiers",
     "plans.failures",

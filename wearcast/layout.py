@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, TimestampType
@@ -93,7 +92,7 @@ class Layout:
         """The names of the high-value flags, one for each sensor."""
         return tuple(f"flag_{sensor}" for sensor in self.sensors)
 
-    @cached_property
+    @property
     def sensor_values(self) -> tuple[Column, ...]:
         """The sensors as doubles, null where missing."""
         return tuple(finite(column(sensor)) for sensor in self.sensors)

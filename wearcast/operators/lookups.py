@@ -15,6 +15,8 @@ from wearcast.sources.staging import settle, stage
 
 
 class Lookup(Protocol):
+    """Values that can be put onto rows."""
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the lookup's columns to the rows; they are null where it has no entry."""
 
@@ -24,17 +26,18 @@ class Constants:
     """Values that are the same for every row. They enter the plan as literals, with no join."""
 
     values: Mapping[str, object]
-    schema: StructType
+    schema: StructType | str
 
     @classmethod
     def of(cls, one_row: DataFrame) -> "Constants":
         """The values of a table that has one row at most; all null if it has none."""
         found = one_row.select(F.to_json(F.struct("*"))).collect()
-        return cls(json.loads(found[0][0]) if found else {}, one_row.schema)
+        known = json.loads(found[0][0]) if found else {}
+        return cls(dict.fromkeys(one_row.columns) | known, one_row.schema)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         record = literal(dict(self.values), self.schema)
-        return rows.withColumns({name: record[name] for name in self.schema.names})
+        return rows.withColumns({name: record[name] for name in self.values})
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,7 @@ class KeyedLookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
+        """A lookup whose size is found by counting."""
         return cls(table, keys, table.count())
 
     def union(self, other: "KeyedLookup") -> "KeyedLookup":

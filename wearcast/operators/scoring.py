@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from wearcast.functions.columns import count_leading, literal
 from wearcast.functions.metrics import decide, sigmoid
@@ -22,13 +22,15 @@ from wearcast.operators.logistic import TERMS
 from wearcast.operators.lookups import Constants, KeyedLookup, Lookup
 from wearcast.operators.scaling import MEANS, SCALES, scaled_inputs
 from wearcast.operators.slicing import SLICE, Slicing
-from wearcast.sources.models import PRESET_PAIR, FailureModel
+from wearcast.sources.models import FailureModel, to_table
 from wearcast.sources.tables import small_table
 
 MODEL_ID, PROBABILITY, PRED = "model_id", "probability", "pred"
 
-_BASELINE_SCHEMA = f"{MEDIAN} double, {THRESHOLDS} array<double>"
-_WEIGHT_SCHEMA = f"{TERMS} array<double>, {MEANS} array<double>, {SCALES} array<double>"
+_BASELINES = f"{MEDIAN} double, {THRESHOLDS} array<double>"
+_WEIGHTS = (
+    f"{MODEL_ID} bigint, {TERMS} array<double>, {MEANS} array<double>, {SCALES} array<double>"
+)
 
 
 def contributions(inputs: Sequence[str] = MODEL_INPUTS) -> list[Column]:
@@ -49,7 +51,7 @@ def with_prediction(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Da
 
 
 class Scorer:
-    """Scores readings with one model, or each with the model that its ``model_id`` names."""
+    """Scores readings with one model, or each with the model that its key names."""
 
     def __init__(self, layout: Layout, baselines: Baselines, weights: Lookup):
         self.layout = layout
@@ -60,24 +62,33 @@ class Scorer:
     def of(cls, spark: SparkSession, model: FailureModel, layout: Layout) -> "Scorer":
         """A scorer for one model, which also decides the sensor and regime columns."""
         layout = replace(layout, sensors=tuple(model.sensors), regime=tuple(model.regime))
-        values = _values(model)
-        overall = Constants(values, StructType.fromDDL(_BASELINE_SCHEMA))
-        weights = Constants(values, StructType.fromDDL(f"{MODEL_ID} bigint, {_WEIGHT_SCHEMA}"))
-        medians = _regime_medians(spark, [model]).drop(MODEL_ID)
-        regimes = KeyedLookup(medians, layout.regime, len(model.regime_medians))
-        return cls(layout, Baselines(overall, regimes), weights)
+        overall = Constants({MEDIAN: model.median_sum, THRESHOLDS: model.thresholds}, _BASELINES)
+        weights = {TERMS: model.terms, MEANS: model.means, SCALES: model.scales}
+        records, schema = model.regime_medians, f"{model.regime_schema}, median_sum double"
+        medians = small_table(spark, records, schema).withColumnRenamed("median_sum", REGIME_MEDIAN)
+        baselines = Baselines(overall, KeyedLookup(medians, layout.regime, len(records)))
+        return cls(layout, baselines, Constants({MODEL_ID: model.model_id, **weights}, _WEIGHTS))
 
     @classmethod
-    def by_id(cls, spark: SparkSession, models: Sequence[FailureModel], layout: Layout) -> "Scorer":
-        """A scorer for models that all share the layout's sensors and regime."""
+    def by_key(cls, models: DataFrame, key: Sequence[str], layout: Layout) -> "Scorer":
+        """A scorer for a table of models that share the layout. Rows without a model get nulls."""
+        overall = models.selectExpr(*key, f"median_sum AS {MEDIAN}", f"thresholds AS {THRESHOLDS}")
+        medians = models.select(*key, F.inline("regime_medians"))
+        medians = medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
+        weights = models.selectExpr(
+            *key,
+            f"concat(array(intercept), coefficients) AS {TERMS}",
+            f"means AS {MEANS}",
+            f"scales AS {SCALES}",
+        )
+        n_models, regimes = models.count(), KeyedLookup.of(medians, [*key, *layout.regime])
+        baselines = Baselines(KeyedLookup(overall, key, n_models), regimes)
+        return cls(layout, baselines, KeyedLookup(weights, key, n_models))
 
-        def lookup(schema: str) -> KeyedLookup:
-            table = small_table(spark, list(map(_values, models)), f"{MODEL_ID} bigint, {schema}")
-            return KeyedLookup(table, [MODEL_ID], len(models))
-
-        n_regimes = sum(len(model.regime_medians) for model in models)
-        regimes = KeyedLookup(_regime_medians(spark, models), [MODEL_ID, *layout.regime], n_regimes)
-        return cls(layout, Baselines(lookup(_BASELINE_SCHEMA), regimes), lookup(_WEIGHT_SCHEMA))
+    @classmethod
+    def by_id(cls, spark: SparkSession, models: Sequence[FailureModel], layout: Layout) -> "Scorer":
+        """A scorer that gives each row the model which its ``model_id`` names."""
+        return cls.by_key(to_table(spark, models), [MODEL_ID], layout)
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """Add the baseline features to rows that carry their sensor sum."""
@@ -114,24 +125,3 @@ def model_in_force(models: Sequence[FailureModel], instant: Column) -> Column:
     trained = literal(micros, "array<bigint>")
     known = count_leading(lambda n: F.get(trained, n - 1) <= F.unix_micros(instant), len(models))
     return F.get(literal([model.model_id for model in models], "array<bigint>"), known - 1)
-
-
-def _values(model: FailureModel) -> dict:
-    return {
-        MODEL_ID: model.model_id,
-        MEDIAN: model.median_sum,
-        THRESHOLDS: model.thresholds,
-        TERMS: model.terms,
-        MEANS: model.means,
-        SCALES: model.scales,
-    }
-
-
-def _regime_medians(spark: SparkSession, models: Sequence[FailureModel]) -> DataFrame:
-    records = [
-        {**entry, MODEL_ID: model.model_id, REGIME_MEDIAN: entry["median_sum"]}
-        for model in models
-        for entry in model.regime_medians
-    ]
-    regime = models[0].regime_schema if models else PRESET_PAIR
-    return small_table(spark, records, f"{MODEL_ID} bigint, {regime}, {REGIME_MEDIAN} double")

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
-from wearcast.operators.baselines import THRESHOLDS, Baselines, fit_baselines, fit_series_baselines
+from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, TERM_NAMES
+from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
-from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import DEFAULT_OBJECTIVE, TERMS, Fit, Objective, TrainingSet
-from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
+from wearcast.operators.scaling import learn_scaler, standardise
 from wearcast.operators.scoring import PROBABILITY, with_prediction
 from wearcast.operators.splits import FOLD, SPLIT, TRAIN, split_by_time, with_folds
 from wearcast.operators.tuning import (
@@ -22,8 +21,7 @@ from wearcast.operators.tuning import (
     first_best,
     nested_search,
 )
-from wearcast.plans.inputs import fleet_examples, labelled_readings, output_folder
-from wearcast.sources.outputs import VersionedTable
+from wearcast.plans.inputs import fleet_examples, labelled_readings
 from wearcast.sources.staging import stage, staging_scope
 from wearcast.sources.tables import small_table
 
@@ -94,25 +92,6 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, schema)
 
 
-@staging_scope()
-def fit_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A model for every machine with both labels, on that machine's own baselines and scaling.
-
-    The models are saved with their statistics as the table ``asset_models``, one row each.
-    """
-    scope = list(FLEET.series)
-    rows = stage(input_sources(labelled_readings(spark, data_dir), FLEET))
-    baselines = fit_series_baselines(rows, FLEET)
-    inputs = fill_model_inputs(baselines.measure(rows.where(is_usable()), FLEET))
-    inputs = stage(inputs.select(*scope, LABEL, *MODEL_INPUTS))
-    scaler = learn_scaler(inputs, scope)
-    fitted = fit_by_group(standardise(inputs, scaler), scope, MODEL_INPUTS, LABEL)
-
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/asset_models")
-    saved = table.replace(_asset_models(fitted.join(scaler.table, scope), baselines))
-    return saved.select(*scope, _named_terms(F.concat(F.array("intercept"), "coefficients")), "n")
-
-
 def fit_onset_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a machine which is running well fails at its next reading.
 
@@ -157,27 +136,3 @@ def _fit_all(
         if not training.has_both_labels():
             return []
         return training.fit([Fit(objective) for objective in objectives]).tolist()
-
-
-def _asset_models(fitted: DataFrame, baselines: Baselines) -> DataFrame:
-    """Each machine's terms, scaling and baselines in one row, shaped like a stored model."""
-    scope = list(FLEET.series)
-    regime = F.struct(*FLEET.regime, F.col(REGIME_MEDIAN).alias("median_sum"))
-    medians = F.sort_array(F.collect_list(regime)).alias("regime_medians")
-    regimes = baselines.regimes.table.dropna().groupBy(*scope).agg(medians)
-    complete = fitted.join(baselines.overall.table, scope).join(regimes, scope, "left")
-    return complete.select(
-        *scope,
-        F.col(FITTED_ROWS).alias("n"),
-        F.col(TERMS)[0].alias("intercept"),
-        F.slice(TERMS, 2, len(MODEL_INPUTS)).alias("coefficients"),
-        F.col(MEANS).alias("means"),
-        F.col(SCALES).alias("scales"),
-        F.col(THRESHOLDS).alias("thresholds"),
-        F.col(MEDIAN).alias("median_sum"),
-        "regime_medians",
-    )
-
-
-def _named_terms(terms: Column) -> Column:
-    return F.explode(F.map_from_arrays(F.lit(list(TERM_NAMES)), terms)).alias("term", "coefficient")

@@ -1,6 +1,5 @@
-"""How good the failure model is: on labelled readings, against older models, and on unseen data."""
+"""How the failure model holds up: against older models, without an input, and on unseen data."""
 
-import logging
 import operator
 from dataclasses import replace
 
@@ -9,90 +8,21 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import literal
 from wearcast.functions.dates import utc_month
-from wearcast.functions.metrics import CONFUSION_CELLS, DECISION_CUT, logistic_loss, rates, sigmoid
+from wearcast.functions.metrics import CONFUSION_CELLS, logistic_loss, rates, sigmoid
 from wearcast.functions.rowwise import add_up
-from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, Layout
-from wearcast.operators.evaluation import (
-    TARGET,
-    label_outcomes,
-    roc_points,
-    score_densities,
-    summarise_scores,
-)
+from wearcast.layout import FLEET, LABEL, MODEL_INPUTS
+from wearcast.operators.evaluation import TARGET, summarise_scores
 from wearcast.operators.features import input_sources, is_usable
 from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Fit, TrainingSet
 from wearcast.operators.lookups import Constants
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer
 from wearcast.operators.splits import SPLIT, TEST, TRAIN
 from wearcast.operators.validation import validate_by_part
-from wearcast.plans.inputs import (
-    labelled_readings,
-    newest_model,
-    output_folder,
-    with_asset_attribute,
-)
+from wearcast.plans.inputs import labelled_readings, with_asset_attribute
 from wearcast.plans.preparation import apply_scaler
-from wearcast.sources.models import FailureModel, load_models
-from wearcast.sources.outputs import VersionedTable
-from wearcast.sources.staging import settle, stage, staging_scope
-from wearcast.sources.tables import read_table, table_path
-
-logger = logging.getLogger(__name__)
-
-HEADLINE_METRICS = ("precision", "recall", "f1", "auc")
-
-
-@staging_scope()
-def write_evaluation(
-    readings: DataFrame, model: FailureModel, layout: Layout, output_dir: str
-) -> DataFrame:
-    """Measure a model on labelled readings, and return the one-row summary.
-
-    The folder ``evaluation`` receives that ``summary``, its ``headline`` figures to two decimals,
-    and the tables behind the usual charts: ``confusion``, ``score_density``, ``roc`` and
-    ``decision_point``.
-    """
-    spark = readings.sparkSession
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        return VersionedTable(spark, f"{output_dir}/evaluation/{name}").replace(rows)
-
-    scored = stage(_labelled_scores(readings, model, layout).select(PROBABILITY, TARGET))
-    write("score_density", score_densities(scored, []))
-    write("roc", roc_points(scored, []))
-
-    counts = ["n", *CONFUSION_CELLS]
-    model_id = F.lit(model.model_id).cast("bigint").alias(MODEL_ID)
-    measures = rates("precision", "recall", "fpr", "f1")
-    totals = summarise_scores(scored, []).fillna(0, counts)
-    summary = write("summary", totals.select(model_id, *counts, *measures, "auc"))
-    write("confusion", label_outcomes(summary, []))
-    cut = F.lit(DECISION_CUT).alias("threshold")
-    write("decision_point", summary.select(cut, "fpr", F.col("recall").alias("tpr")))
-    rounded = (F.round(name, 2).alias(name) for name in HEADLINE_METRICS)
-    headline = write("headline", summary.select(*rounded))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Precision %s, recall %s, F1 %s, AUC %s", *headline.first())
-    return summary
-
-
-def evaluation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The newest stored model measured on the fleet's labelled readings, with its chart tables."""
-    model = newest_model(spark, data_dir)
-    readings = read_table(spark, data_dir, "readings")
-    return write_evaluation(readings, model, FLEET, output_folder(spark, output_dir))
-
-
-def scores_with_labels(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
-    """The newest stored model's score of each usable reading beside its true class.
-
-    These are the rows behind the evaluation's charts. ``target`` keeps one true class only.
-    """
-    readings = read_table(spark, data_dir, "readings")
-    scores = _labelled_scores(readings, newest_model(spark, data_dir), FLEET)
-    return scores if target is None else scores.where(F.col(TARGET) == target)
+from wearcast.sources.models import load_models
+from wearcast.sources.staging import settle, stage
+from wearcast.sources.tables import table_path
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +88,3 @@ def unseen_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = labelled_readings(spark, data_dir).where(is_usable())
     examples = with_asset_attribute(input_sources(usable, FLEET), data_dir, "site", F.col("site"))
     return validate_by_part(stage(examples), FLEET, "site", trains=operator.ne)
-
-
-def _labelled_scores(readings: DataFrame, model: FailureModel, layout: Layout) -> DataFrame:
-    scorer = Scorer.of(readings.sparkSession, model, layout)
-    scorer.layout.check(readings, labelled=True)
-    usable = scorer.score(readings).where(is_usable())
-    return usable.select(*layout.key, F.col(LABEL).alias(TARGET), PROBABILITY, PRED)

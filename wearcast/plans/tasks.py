@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wearcast.errors import WearcastError
 from wearcast.layout import FLEET, LABEL, Layout
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
+from wearcast.plans.evaluation import labelled_scores, write_evaluation
 from wearcast.plans.inputs import output_folder
-from wearcast.plans.model_checks import write_evaluation
 from wearcast.plans.scoring import write_predictions
 from wearcast.plans.training import model_path, train_and_save
 from wearcast.sources.models import load_model
@@ -30,7 +30,8 @@ def _predict(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
 
 def _evaluate(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     model = load_model(readings.sparkSession, model_path(output_dir))
-    return write_evaluation(readings, model, layout, output_dir)
+    scores = labelled_scores(readings, model, layout)
+    return write_evaluation(scores, model, f"{output_dir}/evaluation")
 
 
 TASKS: dict[str, Callable[[DataFrame, Layout, str], DataFrame]] = {

@@ -1,8 +1,9 @@
 """Checking the raw readings, and keeping stored tables in step with later corrections."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from wearcast.functions.rolling import TREND_ROWS
 from wearcast.functions.rowwise import count_true
 from wearcast.layout import FLEET
 from wearcast.operators.corrections import (
@@ -13,7 +14,7 @@ from wearcast.operators.corrections import (
 )
 from wearcast.operators.runs import with_lateness
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
-from wearcast.operators.slicing import Slicing
+from wearcast.operators.slicing import Slicing, lowest
 from wearcast.plans.inputs import newest_model, output_folder
 from wearcast.sources.outputs import DELETED, KeyedTable
 from wearcast.sources.tables import read_checked, read_table
@@ -52,6 +53,39 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.groupBy("asset_id").agg(F.count("*").alias("n_rows")).join(findings, "asset_id")
 
 
+def frozen_sensor_runs(
+    spark: SparkSession, data_dir: str, min_readings: int = TREND_ROWS
+) -> DataFrame:
+    """The stretches in which a sensor repeats one value, by default for a whole rolling window.
+
+    A stuck sensor passes every check for missing values, yet hides the rise that the model needs.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    values = readings.withColumns(dict(zip(FLEET.sensors, FLEET.sensor_values)))
+
+    def mark_changes(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        def before_change(sensor: str) -> Column:
+            repeats = F.lead(sensor).over(series) == F.col(sensor)
+            return F.when(~repeats.eqNullSafe(True), F.col(FLEET.order))
+
+        return rows.withColumns({f"{name}_last": before_change(name) for name in FLEET.sensors})
+
+    slicing = Slicing.plan(readings, FLEET.series, FLEET.order, after=1)
+    run_ends = {f"{name}_end": lowest(F.col(f"{name}_last")) for name in FLEET.sensors}
+    triples = (part for name in FLEET.sensors for part in (F.lit(name), name, f"{name}_end"))
+    per_sensor = F.stack(F.lit(len(FLEET.sensors)), *triples).alias("sensor", "value", "end_seq")
+    return (
+        slicing.running(slicing.windowed(values, mark_changes), run_ends)
+        .select(*FLEET.key, per_sensor)
+        # Leaving out the last reading of every run does away with nearly all rows before grouping.
+        .where("seq < end_seq")
+        .groupBy("asset_id", "sensor", "end_seq", "value")
+        .agg(F.min("seq").alias("start_seq"), (F.count("*") + 1).alias("n_readings"))
+        .where(F.col("n_readings") >= min_readings)
+        .select("asset_id", "sensor", "start_seq", "end_seq", "n_readings", "value")
+    )
+
+
 def merge_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -59,17 +60,14 @@ class FailureModel:
 
     @property
     def terms(self) -> list[float]:
+        """The intercept and then the coefficients."""
         return [self.intercept, *self.coefficients]
 
     @property
     def regime(self) -> list[str]:
+        """The names of the regime columns."""
         return StructType.fromDDL(self.regime_schema).names
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        regimes = f"array<struct<{self.regime_schema}, median_sum double>>"
-        schema = f"{_NUMBERS_SCHEMA}, regime_medians {regimes}, sensors array<string>"
-        return small_table(spark, [asdict(self)], schema)
-
     def _problems(self) -> list[str]:
         absent = [f"{name} is null" for name, value in vars(self).items() if value is None]
         if absent or None in self.regime_medians:
@@ -99,7 +97,7 @@ class FailureModel:
 
 def save_model(spark: SparkSession, model: FailureModel, path: str) -> None:
     """Store a model in a folder, replacing the earlier one only once the new one is complete."""
-    VersionedTable(spark, path).replace(model.to_table(spark))
+    VersionedTable(spark, path).replace(to_table(spark, [model]))
 
 
 def next_model_id(spark: SparkSession, path: str) -> int:
@@ -129,8 +127,15 @@ def load_models(spark: SparkSession, path: str) -> list[FailureModel]:
     return sorted(from_table(stored), key=lambda model: (model.trained_at, model.model_id))
 
 
+def to_table(spark: SparkSession, models: Sequence[FailureModel]) -> DataFrame:
+    """Models with the same regime columns as a table, one row each."""
+    regime = models[0].regime_schema if models else PRESET_PAIR
+    lists = f"regime_medians array<struct<{regime}, median_sum double>>, sensors array<string>"
+    return small_table(spark, [asdict(model) for model in models], f"{_NUMBERS_SCHEMA}, {lists}")
+
+
 def from_table(stored: DataFrame) -> list[FailureModel]:
-    """The models in a few rows of the shape that ``FailureModel.to_table`` gives."""
+    """The models in a few rows of the shape that ``to_table`` gives."""
     entry = stored.schema["regime_medians"].dataType.elementType
     columns = (part for part in entry if part.name != "median_sum")
     regime = ", ".join(f"`{part.name}` {part.dataType.simpleString()}" for part in columns)

@@ -16,7 +16,7 @@ from wearcast.operators.neighbours import AGE
 from wearcast.operators.scaling import standardise
 from wearcast.operators.scoring import Scorer
 from wearcast.plans.inputs import newest_model, output_folder
-from wearcast.sources.models import FailureModel
+from wearcast.sources.models import FailureModel, to_table
 from wearcast.sources.outputs import AppendTable
 from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table, small_table
@@ -65,7 +65,7 @@ class OnlineLearning(ArrivalOrderJob):
             "n_examples": F.lit(n_examples + n_new).cast("bigint"),
             "after_batch": F.lit(number).cast("bigint"),
         }
-        self.models.append(model.to_table(self.spark).withColumns(state), number)
+        self.models.append(to_table(self.spark, [model]).withColumns(state), number)
 
     def stored(self) -> DataFrame:
         terms, _, n_examples = self._state()
