@@ -49,8 +49,11 @@ def test_a_report_is_stored(spark, awkward_dir, tmp_path):
 
 
 def test_errors_are_reported_plainly(spark, awkward_dir, tmp_path, capsys):
-    source = f"{awkward_dir}/readings.parquet"
-
-    with pytest.raises(SystemExit, match="1"):
-        main(["task", "predict", "--readings", source, "--output", str(tmp_path)])
-    assert "There is no complete model" in capsys.readouterr().err
+    attempts = {
+        "There is no complete model": ["predict", "--readings", f"{awkward_dir}/readings.parquet"],
+        "No spreadsheet in": ["train", "--workbooks", awkward_dir],
+    }
+    for message, arguments in attempts.items():
+        with pytest.raises(SystemExit, match="1"):
+            main(["task", *arguments, "--output", str(tmp_path)])
+        assert message in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the deliveries, replays and crashes."""
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import timedelta
@@ -113,11 +114,13 @@ def test_daily_metrics(run_stream, awkward_dir):
     assert_same_rows(job.result(), by_sql("stream_daily_metrics", awkward_dir))
 
 
-def test_a_late_reading_revises_or_removes_a_label(spark, tmp_path):
+def test_a_late_reading_in_an_old_file_revises_or_removes_a_label(spark, tmp_path):
     early = [reading(asset, seq, fail=seq == 3) for asset in (1, 2) for seq in (1, 3)]
     stream_labels(spark, tables.write(tmp_path, readings=early), str(tmp_path))
     late = [reading(1, 2), reading(2, 2, fail=None)]
-    labels = stream_labels(spark, tables.write(tmp_path, readings=late), str(tmp_path))
+    data_dir = tables.write(tmp_path, readings=late)
+    os.utime(f"{data_dir}/readings.parquet/part-1.parquet", (0, 0))
+    labels = stream_labels(spark, data_dir, str(tmp_path))
 
     assert labels.where("seq = 1").collect() == [(1, 1, 0, 2)]
 

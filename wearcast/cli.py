@@ -18,6 +18,7 @@ from wearcast.sources.workbooks import read_workbook_files
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; the arguments default to those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -37,6 +38,8 @@ def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.workbooks:
         uploads = read_workbook_files(spark, options.workbooks)
         readings = current_readings(uploads, options.output, infer=True)
+        if readings.isEmpty():
+            raise WearcastError(f"No spreadsheet in {options.workbooks} holds any readings")
         layout = Layout.infer(readings, WORKBOOKS.series)
     else:
         readings = spark.read.parquet(options.readings)

@@ -15,6 +15,7 @@ _BUILDS_ON = "-- builds on:"
 
 
 def is_defined(name: str) -> bool:
+    """Whether SQL states the result of this name."""
     return name in _sources()
 
 

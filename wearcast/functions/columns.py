@@ -53,3 +53,9 @@ def count_leading(holds: Callable[[Column], Column], limit: int) -> Column:
 
     strides = [1 << power for power in reversed(range(limit.bit_length()))]
     return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
+
+
+def count_reached(bounds: Sequence[int], value: Column) -> Column:
+    """How many of the sorted whole numbers are at or below a value."""
+    listed = literal(list(bounds), "array<bigint>")
+    return count_leading(lambda number: F.get(listed, number - 1) <= value, len(bounds))

@@ -104,6 +104,7 @@ class TrainingSet:
         return np.array([sum(self._sizes.get((p, label), 0) for p in parts) for label in (0, 1)])
 
     def has_both_labels(self, parts: Sequence[int] = (0,)) -> bool:
+        """Whether the parts together hold an example of either label."""
         return bool(self.class_sizes(parts).all())
 
     def fit(

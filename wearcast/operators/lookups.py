@@ -66,6 +66,7 @@ class KeyedLookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
         return self.max_rows <= MAX_BROADCAST_ROWS.get(self.table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:

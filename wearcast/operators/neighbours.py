@@ -1,6 +1,6 @@
-"""Picking the few readings of a series that a new batch needs from earlier ones."""
+"""Picking the few readings of a series that work on some others depends on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.layout import Layout
@@ -11,29 +11,30 @@ AGE = "_age"
 
 
 def last_readings(rows: DataFrame, layout: Layout, count: int) -> DataFrame:
-    """The last ``count`` of each series' distinct readings, with their ``AGE``."""
-    return _leading(rows, layout.series, F.desc(layout.order), count)
+    """The last ``count`` of each series' distinct readings, with their ``AGE``.
+
+    Spark applies such a limit before the shuffle too, so a long series is no burden.
+    """
+    age = F.row_number().over(Window.partitionBy(*layout.series).orderBy(F.desc(layout.order)))
+    return rows.withColumn(AGE, age).where(F.col(AGE) <= count)
 
 
-def surroundings(history: DataFrame, arrivals: DataFrame, layout: Layout) -> DataFrame:
-    """Of distinct earlier readings, those that may be next to a new one.
+def surroundings(history: DataFrame, chosen: DataFrame, layout: Layout, reach: int) -> DataFrame:
+    """The history of each series from its first chosen reading to its last, and a little beyond.
 
-    For each series these are the readings from its first arrival to its last, and one on either
-    side.
+    Each of ``reach`` scans of the keys widens the stretches by one reading on either side.
     """
-    position = F.col(layout.order)
-    spans = arrivals.groupBy(*layout.series).agg(
-        F.min(position).alias("_first"), F.max(position).alias("_last")
+    position, first, last = F.col(layout.order), F.col("_first"), F.col("_last")
+
+    def with_stretch(stretches: DataFrame) -> DataFrame:
+        return stage_lookup(stretches, layout.series).attach(history, "inner")
+
+    ends = F.min(position).alias("_first"), F.max(position).alias("_last")
+    rows = with_stretch(chosen.groupBy(*layout.series).agg(*ends))
+    wider_ends = (
+        F.coalesce(F.max(F.when(position < first, position)), F.first(first)).alias("_first"),
+        F.coalesce(F.min(F.when(position > last, position)), F.first(last)).alias("_last"),
     )
-    touched = stage_lookup(spans, layout.series).attach(history, "inner")
-    earlier, later = position < F.col("_first"), position > F.col("_last")
-    before = _leading(touched.where(earlier), layout.series, position.desc(), 1)
-    after = _leading(touched.where(later), layout.series, position.asc(), 1)
-    within = touched.where(~earlier & ~later)
-    return within.unionByName(before.unionByName(after).drop(AGE)).drop("_first", "_last")
-
-
-def _leading(rows: DataFrame, series: tuple[str, ...], order: Column, count: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so a long series is no burden."""
-    place = F.row_number().over(Window.partitionBy(*series).orderBy(order))
-    return rows.withColumn(AGE, place).where(F.col(AGE) <= count)
+    for _ in range(reach):
+        rows = with_stretch(rows.groupBy(*layout.series).agg(*wider_ends))
+    return rows.where(position.between(first, last)).drop("_first", "_last")

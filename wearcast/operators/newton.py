@@ -34,6 +34,7 @@ class Penalties:
     free: np.ndarray
 
     def repeated(self, times: int) -> "Penalties":
+        """Each model's penalty, for several models in a row."""
         return Penalties(*(np.repeat(part, times, axis=0) for part in vars(self).values()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from wearcast.functions.columns import count_leading, literal
+from wearcast.functions.columns import count_reached, literal
 from wearcast.functions.metrics import decide, sigmoid
 from wearcast.functions.rowwise import add_up
 from wearcast.layout import MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, Layout
@@ -122,6 +122,5 @@ class Scorer:
 def model_in_force(models: Sequence[FailureModel], instant: Column) -> Column:
     """The id of the last of the models, given oldest first, that was trained by an instant."""
     micros = [TimestampType().toInternal(model.trained_at) for model in models]
-    trained = literal(micros, "array<bigint>")
-    known = count_leading(lambda n: F.get(trained, n - 1) <= F.unix_micros(instant), len(models))
+    known = count_reached(micros, F.unix_micros(instant))
     return F.get(literal([model.model_id for model in models], "array<bigint>"), known - 1)

@@ -38,6 +38,7 @@ class Candidate:
     penalize_intercept: bool
 
     def objectives(self) -> list[Objective]:
+        """One objective for each C of the candidate's grid, smallest first."""
         weights = class_weights(self.weight_0)
         return [Objective(c, weights, self.penalize_intercept) for c in c_grid(self.cs)]
 
@@ -61,6 +62,7 @@ def first_best(scores: Sequence[float]) -> int:
 
 
 def halves(parts: Parts) -> tuple[Parts, Parts]:
+    """The two validation folds that the parts make up."""
     middle = len(parts) // 2
     return parts[:middle], parts[middle:]
 

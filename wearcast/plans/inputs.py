@@ -61,10 +61,12 @@ def fleet_examples(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame
 
 
 def newest_model(spark: SparkSession, data_dir: str) -> FailureModel:
+    """The stored model that was trained last; raises ModelError if it is absent or malformed."""
     return load_model(spark, table_path(data_dir, "stored_models"))
 
 
 def newest_scorer(spark: SparkSession, data_dir: str, layout: Layout = FLEET) -> Scorer:
+    """A scorer for the newest stored model."""
     return Scorer.of(spark, newest_model(spark, data_dir), layout)
 
 

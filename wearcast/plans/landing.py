@@ -1,4 +1,4 @@
-"""One growing table for spreadsheets of any layout. No cell is lost or coerced on the way in.
+"""One growing table for spreadsheets of any layout. Every cell is kept, as what it is.
 
 A landed column is a header together with a type of value, so a stray text among numbers opens a
 second column instead of turning the first into text. Columns keep their name and type for good, and

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import column
 from wearcast.functions.dates import utc_date
+from wearcast.functions.rolling import TREND_ROWS
 from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, SUM, WORKBOOKS
 from wearcast.operators.features import with_sensor_spread
+from wearcast.operators.neighbours import surroundings
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer, model_in_force
 from wearcast.plans.inputs import newest_scorer, output_folder
 from wearcast.plans.workbooks import current_readings
@@ -61,7 +63,8 @@ def backfill_predictions(
     """Rebuild the daily predictions, each by the model that was in force when its reading arrived.
 
     The table ``daily_predictions`` has a folder for each ``run_date``. Dates that already have one
-    are skipped unless ``redo`` names them, so a stopped backfill goes on where it was.
+    are skipped unless ``redo`` names them, so a stopped backfill goes on where it was. Windows see
+    a machine's whole series, whenever its readings arrived.
     """
     models = load_models(spark, table_path(data_dir, "stored_models"))
     path = f"{output_folder(spark, output_dir)}/daily_predictions"
@@ -79,6 +82,8 @@ def backfill_predictions(
 
     columns = (*FLEET.key, "run_date", MODEL_ID, PROBABILITY, PRED)
     if due:
+        if finished:
+            readings = surroundings(readings, on_dates(readings, due), FLEET, TREND_ROWS - 1)
         scored = Scorer.by_id(spark, models, FLEET).score(readings)
         predictions = stage(on_dates(scored, due).select(*columns))
         for days in batched(due, DATES_PER_COMMIT):

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 def model_path(output_dir: str) -> str:
+    """Where training saves the model in an output folder."""
     return f"{output_dir}/model"
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number that a session may set."""
+
     key: str
     default: int
 

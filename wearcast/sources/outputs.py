@@ -8,9 +8,9 @@ read and which the storage's own retention rules can expire.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.sources.folders import Folder
@@ -60,6 +60,7 @@ class VersionedTable(_Table):
         return max(self._numbers("version"), default=None)
 
     def read(self) -> DataFrame:
+        """The current version."""
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"No complete table at {self.folder.path}")
@@ -87,6 +88,7 @@ class PartitionedTable(_Table):
         return self._values(self.column)
 
     def read(self, schema: str) -> DataFrame:
+        """All complete partitions; an empty table if there are none."""
         self.folder.create()
         return self.spark.read.schema(schema).parquet(self.folder.path)
 
@@ -105,12 +107,22 @@ class AppendTable(_Table):
     """A table that grows by numbered batches. A batch that is offered again is ignored."""
 
     def batches(self) -> list[int]:
+        """The numbers of the complete batches, in order."""
         return self._numbers("batch")
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch, unless the table already has one of this number."""
         if not (self.folder / f"batch={batch}").exists():
             self._commit(rows, "batch", batch)
 
+    def append_in_turn(self, rows: DataFrame, turn: Column) -> Iterator[int]:
+        """Write the rows once, as a batch for each ``turn`` from 0, and add one batch per step."""
+        first = max(self.batches(), default=-1) + 1
+        pending = self._write_hidden(rows.withColumn("batch", first + turn), "batch")
+        for batch in AppendTable(self.spark, pending.path).batches():
+            (pending / f"batch={batch}").move_to(self.folder / f"batch={batch}")
+            yield batch
+
     def read(self, before: int | None = None, *, merge_schema: bool = False) -> DataFrame | None:
         """The rows of all batches, or of those numbered below ``before``; None without any."""
         paths = self._paths("batch", self._numbers("batch", before))
@@ -129,6 +141,7 @@ class KeyedTable(_Table):
         self.key = list(key)
 
     def last_change(self) -> int | None:
+        """The number of the last complete change; None before the first."""
         return max(self._numbers("snapshot") + self._numbers("change"), default=None)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:

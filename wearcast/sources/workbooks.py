@@ -26,7 +26,10 @@ FAIL_HEADER = "Fail"
 
 
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """The spreadsheet files in and below a folder, as a table of uploads."""
+    """The spreadsheet files in and below a folder, as a table of uploads.
+
+    Spark skips files of no bytes at all, so these do not even show up as rejected.
+    """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("workbook_id"),
@@ -37,15 +40,18 @@ def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx
 
 
 def as_number(cell: Column) -> Column:
+    """A numeric cell, however it is formatted. Text that looks like a number is not one."""
     return F.when(cell["kind"].isin(xlsx.NUMBER, xlsx.DATE), cell["number"])
 
 
 def as_whole_number(cell: Column) -> Column:
+    """A numeric cell without a fraction, as an integer."""
     number = as_number(cell)
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def as_instant(cell: Column) -> Column:
+    """A numeric cell as a date serial in UTC."""
     return from_date_serial(as_number(cell))
 
 
@@ -55,6 +61,7 @@ def as_boolean(cell: Column) -> Column:
 
 
 def as_text(cell: Column) -> Column:
+    """A text cell, unchanged."""
     return F.when(cell["kind"] == xlsx.TEXT, cell["text"])
 
 
@@ -127,6 +134,7 @@ class Sheets:
         return accepted.only(newest_per_path(accepted.uploads()))
 
     def only(self, uploads: DataFrame) -> Sheets:
+        """The uploads whose ``workbook_id`` is in another table."""
         return Sheets(self.records.join(uploads.select("workbook_id"), "workbook_id", "left_semi"))
 
     def rows(self) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import count_reached
 from wearcast.layout import FLEET
 from wearcast.operators.features import LOOK_BACK
 from wearcast.operators.lookups import KeyedLookup
@@ -15,8 +16,7 @@ from wearcast.operators.runs import with_lateness
 from wearcast.operators.slicing import SLICE, Slicing
 from wearcast.sources.outputs import AppendTable, KeyedTable
 from wearcast.sources.staging import stage
-from wearcast.sources.tables import SCHEMAS
-from wearcast.streaming.job import StreamJob, escape_glob
+from wearcast.streaming.job import StreamJob, escape_glob, file_reader
 
 # A backlog is fed to a job in steps of about this many rows. There are always several steps, so
 # that a stop never loses all of the work.
@@ -80,27 +80,23 @@ class ArrivalOrderJob(StreamJob):
 def feed_backlog(job: StreamJob, readings: DataFrame, steps: int | None = None) -> None:
     """Let a job that needs the order of arrival work off a table whose files are in no order.
 
-    The readings received after the last one of the previous call are copied to the job's ``inbox``
-    period by period, and the job catches up after each period.
+    The readings received after the last one of the previous call are sorted into periods of about
+    equal size. These enter the job's ``inbox`` one by one, and the job catches up after each.
     """
     inbox = AppendTable(job.spark, f"{job.folder}/inbox")
-    received = F.col("received_at")
+    received = F.unix_micros("received_at")
 
     def catch_up() -> None:
         pattern = f"{escape_glob(inbox.folder.path)}/batch=*"
-        job.catch_up(job.spark.readStream.schema(SCHEMAS["readings"]).parquet(pattern))
-
-    def later_than(rows: DataFrame, micros: int | None) -> DataFrame:
-        return rows if micros is None else rows.where(received > F.timestamp_micros(F.lit(micros)))
+        job.catch_up(file_reader(job.spark, "readings").parquet(pattern))
 
     if inbox.batches():
         catch_up()
-        readings = later_than(readings, inbox.read().agg(F.max(F.unix_micros(received))).first()[0])
+        (latest,) = inbox.read().agg(F.max(received)).first()
+        readings = readings.where(F.col("received_at") > F.timestamp_micros(F.lit(latest)))
     steps = steps or max(math.ceil(readings.count() / ROWS_PER_STEP), MIN_STEPS)
-    shares = [step / steps for step in range(1, steps + 1)]
-    (ends,) = readings.agg(F.percentile_approx(F.unix_micros(received), shares, 10 * steps)).first()
-    for end in sorted(set(ends or ())):
-        period = readings.where(received <= F.timestamp_micros(F.lit(end)))
-        inbox.append(period, len(inbox.batches()))
-        catch_up()
-        readings = later_than(readings, end)
+    shares = [step / steps for step in range(steps)]
+    (starts,) = readings.agg(F.percentile_approx(received, shares, 10 * steps)).first()
+    if starts:
+        for _ in inbox.append_in_turn(readings, count_reached(starts[1:], received)):
+            catch_up()

@@ -4,7 +4,7 @@ import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wearcast.sources.staging import stage, staging_scope
@@ -18,15 +18,21 @@ ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def file_reader(spark: SparkSession, table: str) -> DataStreamReader:
+    """A reader for arriving files with the declared schema of an input table."""
+    # By default Spark would ignore a file that is copied in with a date over a week old.
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The present and future files of an input table as a stream with its declared schema."""
+    """The present and future files of an input table as a stream."""
     # A file stream wants a folder or a pattern, and a table may be a single file.
     pattern = table_path(escape_glob(data_dir), "{" + name + "}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(pattern)
+    return file_reader(spark, name).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
 
 
 class StreamJob(ABC):

@@ -35,7 +35,7 @@ class LiveLabels(StreamJob):
         rows = batch.withColumn("new", F.lit(True))
         seen = self._seen.read(before=number)
         if seen is not None:
-            neighbours = surroundings(seen, batch, FLEET)
+            neighbours = surroundings(seen, batch, FLEET, reach=1)
             rows = rows.unionByName(neighbours.withColumn("new", F.lit(False)))
         rows = stage(rows.groupBy(*FLEET.key, FLEET.fail).agg(F.bool_and("new").alias("new")))
 
