@@ -52,6 +52,17 @@ def test_separable_classes_and_an_outlier_do_not_derail_a_fit(spark):
         assert_allclose(terms, expected, atol=1e-5)
 
 
+def test_twin_inputs_share_their_coefficient_however_many_rows_there_are(spark):
+    rows = spark.range(2000).selectExpr("sin(id) AS x", "int(sin(id) + cos(3 * id) > 1) AS label")
+    as_if_trillions = Objective(c=1e4, weights=(1e9, 1e9))
+    with TrainingSet(rows.withColumn("twin", F.col("x")), ["x", "twin"], "label") as training:
+        (terms,) = training.fit([Fit(as_if_trillions)])
+
+    local = frame(rows)
+    intercept, slope = brute_force.fit(local[["x"]].to_numpy(), local["label"].values, 1e9, (1, 1))
+    assert_allclose(terms, [intercept, slope / 2, slope / 2], atol=1e-4)
+
+
 def test_blocks_lost_with_an_executor_are_recomputed(spark):
     rows = spark.range(2000).selectExpr("sin(id) AS x", "int(sin(id) + cos(3 * id) > 1) AS label")
     with TrainingSet(rows, ["x"], "label") as training:

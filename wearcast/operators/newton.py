@@ -18,6 +18,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 1e-4
 MAX_PASSES = 200
 
+# A step is at most this much longer than the largest coefficient.
+_MAX_STEP = 10.0
+
+# Inputs may be exactly collinear, and on very many rows the penalty is too weak to settle how they
+# share a coefficient. This share of the total curvature is added in every direction. It does not
+# move the optimum, and keeps the rounding error of a step near 1e-16 / _DAMPING.
+_DAMPING = 1e-11
+
 # Rows times models worked on at a time; small enough to stay in the processor's cache.
 _CELLS_PER_CHUNK = 32_768
 
@@ -127,10 +135,12 @@ def _newton_step(
     objective = terms[:, 0] + (offset * drag).sum(axis=1) / 2
     gradient = (terms[:, 1 : 1 + width] + drag) * free
     hessian = (curvature(terms, width) + matrix) * free[:, :, None] * free[:, None, :]
-    # Inputs may be exactly collinear, which a weak penalty on many rows cannot hold apart.
-    damping = 1e-13 * np.trace(hessian, axis1=1, axis2=2)[:, None] + ~free
+    damping = _DAMPING * np.trace(hessian, axis1=1, axis2=2)[:, None] + ~free
     hessian += damping[:, :, None] * np.eye(width)
-    return objective, -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
+    step = -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
+    # Where the loss is nearly flat the step is enormous, and halving it would cost many passes.
+    longest = _MAX_STEP + np.abs(guesses).max(axis=1, keepdims=True)
+    return objective, step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True) / longest)
 
 
 def _pointwise(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

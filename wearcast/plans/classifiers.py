@@ -93,8 +93,13 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest, highest = map(F.lit, SCORE_BOUNDS)
     claimed = logit(F.greatest(lowest, F.least(PROBABILITY, highest))).alias("claimed")
     cases = stage(_cases(spark, data_dir).select(*BY, TARGET, claimed))
-    fitted = fit_by_group(cases, BY, ["claimed"], TARGET, Objective())
-    curves = fitted.select(*BY, F.col(TERMS)[1].alias("slope"), F.col(TERMS)[0].alias("intercept"))
+    # Measured from their mean, log-odds that hardly vary cannot be mistaken for the intercept.
+    means = settle_lookup(cases.groupBy(*BY).agg(F.avg("claimed").alias("mean")), BY)
+    centred = means.attach(cases).withColumn("centred", F.expr("claimed - mean"))
+    fitted = means.attach(fit_by_group(centred, BY, ["centred"], TARGET, Objective()))
+    slope, at_mean = F.col(TERMS)[1], F.col(TERMS)[0]
+    intercept = at_mean - slope * F.col("mean")
+    curves = fitted.select(*BY, slope.alias("slope"), intercept.alias("intercept"))
     target, corrected = F.col(TARGET), F.expr("slope * claimed + intercept")
     return (
         settle_lookup(curves, BY)

@@ -9,8 +9,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has statistics, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python line of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
