@@ -85,8 +85,8 @@ def test_a_rerun_replaces_the_predictions(spark, awkward_dir, small_dir, tmp_pat
 def test_a_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path, monkeypatch):
     commit, folder = PartitionedTable.replace_partitions, tmp_path / "daily_predictions"
 
-    def commit_and_stop(table, rows):
-        commit(table, rows)
+    def commit_and_stop(*arguments):
+        commit(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -98,7 +98,7 @@ def test_a_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path
     complete = files_in(folder)
     redone = scoring.backfill_predictions(spark, awkward_dir, str(tmp_path), [date(2025, 3, 1)])
 
-    assert len(finished) == 30 and finished < complete
+    assert len({file.parent for file in finished}) == 30 and finished < complete
     assert {file.parent.name for file in complete ^ files_in(folder)} == {"run_date=2025-03-01"}
     assert_same_rows(redone, by_sql("backfill_predictions", awkward_dir))
 

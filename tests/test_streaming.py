@@ -114,6 +114,18 @@ def test_daily_metrics(run_stream, awkward_dir):
     assert_same_rows(job.result(), by_sql("stream_daily_metrics", awkward_dir))
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    case = {"case_id": 1, "classifier_id": 1, "scored_at": tables.START, "prob_pos": 1, "target": 1}
+    data_dir = tables.write(tmp_path, scored_cases=[case] * 50_000)
+    job = DailyMetrics(spark, f"{tmp_path}/job")
+    query = job.start(table_stream(spark, data_dir, "scored_cases"), availableNow=True)
+    query.awaitTermination()
+
+    metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+    assert 0 < sum(found.get("numDroppedDuplicateRows", 0) for found in metrics) < 10
+    assert job.result().first().tp == 1
+
+
 def test_a_late_reading_in_an_old_file_revises_or_removes_a_label(spark, tmp_path):
     early = [reading(asset, seq, fail=seq == 3) for asset in (1, 2) for seq in (1, 3)]
     stream_labels(spark, tables.write(tmp_path, readings=early), str(tmp_path))

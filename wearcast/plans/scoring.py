@@ -87,5 +87,5 @@ def backfill_predictions(
         scored = Scorer.by_id(spark, models, FLEET).score(readings)
         predictions = stage(on_dates(scored, due).select(*columns))
         for days in batched(due, DATES_PER_COMMIT):
-            table.replace_partitions(on_dates(predictions, days))
+            table.replace_partitions(on_dates(predictions, days), FLEET.key)
     return table.read(_BACKFILL_SCHEMA).select(*columns)

@@ -92,9 +92,9 @@ class PartitionedTable(_Table):
         self.folder.create()
         return self.spark.read.schema(schema).parquet(self.folder.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. Large ones get several files."""
-        pending = self._write_hidden(rows.hint("rebalance", self.column), self.column)
+    def replace_partitions(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace the partitions that occur in ``rows``. A large one is split along ``key``."""
+        pending = self._write_hidden(rows.repartitionByRange(self.column, *key), self.column)
         existing = set(self.folder.names())
         for name in pending.names():
             if name.startswith(f"{self.column}="):

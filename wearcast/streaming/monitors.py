@@ -1,5 +1,8 @@
 """Running aggregates, kept in Spark's own streaming state and upserted into a table."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +44,10 @@ class RegimeWindows(StreamJob):
         # Subtracting the timestamps themselves would follow the session's daylight saving time.
         delay = F.unix_micros("received_at") - F.unix_micros("read_at")
         timely = delay.between(0, MAX_DELAY_SECONDS * 1_000_000)
+        counted = with_sensor_summary(stream.dropna(subset=list(FLEET.regime)).where(timely), FLEET)
+        needed = counted.select(*FLEET.key, *FLEET.regime, "read_at", FLEET.fail, SUM)
         return (
-            with_sensor_summary(stream.dropna(subset=list(FLEET.regime)).where(timely), FLEET)
-            .select(*FLEET.key, *FLEET.regime, "read_at", FLEET.fail, SUM)
+            _thin_out_copies(needed, FLEET.key)
             .withWatermark("read_at", f"{MAX_DELAY_SECONDS + 1} seconds")
             .dropDuplicates([*FLEET.key, "read_at"])
             .groupBy(F.window("read_at", WINDOW_LENGTH, WINDOW_SLIDE), *FLEET.regime)
@@ -83,7 +87,8 @@ class DailyMetrics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_date("scored_at").alias("day")
-        cases = valid_cases(stream.select("case_id", "classifier_id", day, "prob_pos", "target"))
+        needed = stream.select("case_id", "classifier_id", day, "prob_pos", "target")
+        cases = valid_cases(_thin_out_copies(needed, ["case_id"]))
         return count_outcomes(cases, self.days.key).select("*", *rates("f1"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -109,3 +114,17 @@ def stream_daily_metrics(
     job = DailyMetrics(spark, f"{output_folder(spark, output_dir)}/daily_metrics")
     job.catch_up(table_stream(spark, data_dir, "scored_cases"))
     return job.result()
+
+
+def _thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing ahead of its shuffle. A sender stuck on
+    repeating one row would otherwise load all those copies onto a single task.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(first_copies, stream.schema)
