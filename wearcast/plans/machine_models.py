@@ -8,6 +8,7 @@ from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import TERMS
+from wearcast.operators.lookups import KeyedLookup
 from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import labelled_readings, newest_scorer, output_folder
@@ -40,13 +41,14 @@ def score_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None =
     table, rows = _model_table(spark, output_dir), _features(spark, data_dir)
     models = table.replace(_fit(rows)) if table.version() is None else table.read()
 
-    fallback = F.struct(PROBABILITY, PRED).alias("fleet")
-    by_fleet = input_sources(fleet_scorer.score_features(rows), FLEET, fallback)
-    return Scorer.by_key(models, SCOPE, FLEET).score_features(by_fleet).select(
-        *FLEET.key,
-        F.isnotnull(PROBABILITY).alias("own_model"),
-        *(F.coalesce(name, f"fleet.{name}").alias(name) for name in (PROBABILITY, PRED)),
-    )
+    modelled = KeyedLookup.of(models.select(*SCOPE), SCOPE)
+    own = Scorer.by_key(models, SCOPE, FLEET).score_features(modelled.attach(rows, "left_semi"))
+    others = fleet_scorer.score_features(modelled.attach(rows, "left_anti"))
+
+    def predictions(scored: DataFrame, own_model: bool) -> DataFrame:
+        return scored.select(*FLEET.key, F.lit(own_model).alias("own_model"), PROBABILITY, PRED)
+
+    return predictions(own, True).unionByName(predictions(others, False))
 
 
 def _model_table(spark: SparkSession, output_dir: str | None) -> VersionedTable:
