@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force, tables
 from tests.support.compare import assert_same_rows, by_sql, frame
+from wearcast.errors import TrainingError
 from wearcast.layout import TERM_NAMES
 from wearcast.operators.logistic import Fit, Objective, TrainingSet
 from wearcast.operators.tuning import c_grid
@@ -142,6 +143,14 @@ def test_each_machine_gets_a_model_of_its_own(spark, awkward_dir, tight_limits,
     assert_allclose(scored["probability"][others], by_fleet["probability"][others])
 
 
+def test_a_machine_with_too_many_regimes_is_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearcast.plans.machine_models.MAX_LOADED_REGIMES", 3)
+    rows = [tables.reading(7, seq, preset_2=seq) for seq in range(4)] + [tables.reading(8, 1)]
+
+    with pytest.raises(TrainingError, match="Machine 7 has too many regimes"):
+        fit_per_asset(spark, tables.write(tmp_path, readings=rows))
+
+
 def test_recalibration(spark, awkward_dir, limits):
     limits({MAX_GROUP_ROWS: 150})
     found = frame(classifiers.recalibrate_scores(spark, awkward_dir)).set_index("classifier_id")

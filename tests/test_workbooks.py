@@ -222,6 +222,22 @@ def test_the_landing_table_grows_with_new_layouts(spark, tmp_path):
     ]
 
 
+def test_a_landing_that_stopped_between_its_commits_doubles_nothing(spark, uploads_dir, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    uploads = read_table(spark, uploads_dir, "workbooks")
+    interrupted = LandingTable(spark, str(tmp_path))
+    interrupted.uploads.append = stop
+    with pytest.raises(InterruptedError):
+        interrupted.land(uploads)
+    table = LandingTable(spark, str(tmp_path))
+    landed = table.read().count()
+    table.land(uploads)
+
+    assert table.read().count() == landed > 0
+
+
 def test_cells_beyond_the_widest_table_are_kept(spark, tmp_path):
     content = workbook([["a", "b"], [1, "x"], [2]])
     data_dir = tables.write(tmp_path, workbooks=[upload(1, "a", content)])

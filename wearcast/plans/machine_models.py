@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.errors import TrainingError
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
 from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
@@ -12,6 +13,7 @@ from wearcast.operators.lookups import KeyedLookup
 from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import labelled_readings, newest_scorer, output_folder
+from wearcast.sources.models import MAX_LOADED_REGIMES
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.staging import stage, staging_scope
 
@@ -62,6 +64,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit(rows: DataFrame) -> DataFrame:
     """Each machine's terms, scaling and baselines in one row, shaped like a stored model."""
     baselines = fit_series_baselines(rows, FLEET)
+    _check_regime_counts(baselines.regimes)
     inputs = fill_model_inputs(baselines.measure(rows.where(is_usable()), FLEET))
     inputs = stage(inputs.select(*SCOPE, LABEL, *MODEL_INPUTS))
     scaler = learn_scaler(inputs, SCOPE)
@@ -85,3 +88,11 @@ def _fit(rows: DataFrame) -> DataFrame:
             "regime_medians",
         )
     )
+
+
+def _check_regime_counts(regimes: KeyedLookup) -> None:
+    """A model lists its regimes in one row, so no machine may have more than a row can hold."""
+    if regimes.max_rows > MAX_LOADED_REGIMES:
+        counts = regimes.table.groupBy(*SCOPE).count()
+        if found := counts.where(F.col("count") > MAX_LOADED_REGIMES).first():
+            raise TrainingError(f"Machine {found.asset_id} has too many regimes for one model")
