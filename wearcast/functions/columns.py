@@ -5,7 +5,16 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 
 def column(name: str) -> Column:
@@ -55,6 +64,37 @@ def count_leading(holds: Callable[[Column], Column], limit: int) -> Column:
     return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
 
 
+def with_count_leading(
+    rows: DataFrame, name: str, holds: Callable[[Column], Column], limit: int
+) -> DataFrame:
+    """Add ``count_leading`` as a column, with a projection for each step so that Spark compiles it.
+
+    ``holds`` must not be true beyond ``limit``.
+    """
+    found = F.lit(0)
+    for power in reversed(range(limit.bit_length())):
+        stride = 1 << power
+        rows = rows.withColumn(name, found + F.when(holds(found + stride), stride).otherwise(0))
+        found = F.col(name)
+    # A filter pushed through the steps would double in size at each. It cannot pass a generator.
+    return rows.withColumn(name, F.explode(F.array(found)))
+
+
+def row_bytes(schema: StructType, prefix: str = "") -> tuple[int, list[Column]]:
+    """About how much memory a row takes: a fixed part, and the sizes of its values of any length."""
+    fixed, varying = 8 * (1 + len(schema)), []
+    for field in schema:
+        path = f"{prefix}`{field.name.replace('`', '``')}`"
+        if isinstance(field.dataType, StructType):
+            inner_fixed, inner_varying = row_bytes(field.dataType, f"{path}.")
+            fixed, varying = fixed + inner_fixed, varying + inner_varying
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            varying.append(8 * F.size(path) + F.octet_length(F.to_json(path)))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            varying.append(F.octet_length(path))
+    return fixed, varying
+
+
 def count_reached(bounds: Sequence[int], value: Column) -> Column:
     """How many of the sorted whole numbers are at or below a value."""
     listed = literal(list(bounds), "array<bigint>")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import count_leading
 from wearcast.functions.metrics import CONFUSION_CELLS, confusion_counts, decide, rates
-from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.scoring import PROBABILITY
 from wearcast.operators.slicing import SLICE, Slicing, total
 
@@ -150,7 +150,7 @@ def score_densities(scored: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_
 
     # Comparing with the edges themselves keeps a score on an edge in the bin that is reported.
     bin_of_score = count_leading(lambda number: edge(number) <= F.col(PROBABILITY), bins - 1)
-    ranged = settle_lookup(ranges, keys).attach(scored)
+    ranged = stage_lookup(ranges, keys).attach(scored)
     counts = _count_in_bins(ranged, [*keys, "_low", "_high"], bin_of_score, bins)
     size = F.col("n_positive") + F.col("n_negative")
     return counts.select(

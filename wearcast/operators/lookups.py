@@ -3,14 +3,15 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearcast.functions.columns import literal
-from wearcast.settings import MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
+from wearcast.functions.columns import literal, row_bytes
+from wearcast.settings import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from wearcast.sources.staging import settle, stage
 
 
@@ -48,26 +49,34 @@ class KeyedLookup:
         table: should be cheap to compute, such as a scan.
         keys: the columns to match on.
         max_rows: a proven upper bound of the table's row count.
+        varying_bytes: the total size of its texts and arrays; measured when needed if not given.
     """
 
     table: DataFrame
     keys: Sequence[str]
     max_rows: int
+    varying_bytes: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "KeyedLookup":
         """A lookup whose size is found by counting."""
-        return cls(table, keys, table.count())
+        return cls(table, keys, *table.agg(F.count("*"), _varying_bytes(table)).first())
 
     def union(self, other: "KeyedLookup") -> "KeyedLookup":
         """Both lookups in one; they must have no key in common."""
         table = self.table.unionByName(other.table)
         return KeyedLookup(table, self.keys, self.max_rows + other.max_rows)
 
-    @property
+    @cached_property
     def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
-        return self.max_rows <= MAX_BROADCAST_ROWS.get(self.table.sparkSession)
+        """Whether the table has few enough rows and bytes to be broadcast."""
+        spark, known = self.table.sparkSession, self.varying_bytes
+        if self.max_rows > MAX_BROADCAST_ROWS.get(spark):
+            return False
+        fixed, varying = row_bytes(self.table.schema)
+        if known is None:
+            known = self.table.agg(_varying_bytes(self.table)).first()[0] if varying else 0
+        return self.max_rows * fixed + known <= MAX_BROADCAST_BYTES.get(spark)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join by broadcast if the table is small enough.
@@ -87,15 +96,10 @@ class KeyedLookup:
 
 def stage_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:
     """Compute an aggregate grouped by ``keys`` once, ready to be attached to rows."""
-    return KeyedLookup.of(stage(statistics), keys) if keys else Constants.of(statistics)
-
-
-def settle_lookup(statistics: DataFrame, keys: Sequence[str]) -> Constants | KeyedLookup:
-    """Like ``stage_lookup``, but quicker if there are few keys and slower if there are many."""
     if not keys:
         return Constants.of(statistics)
-    table, n_rows = settle(statistics)
-    return KeyedLookup(table, keys, n_rows)
+    table, *size = settle(statistics, _varying_bytes(statistics))
+    return KeyedLookup(table, keys, *size)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -105,6 +109,11 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _varying_bytes(table: DataFrame) -> Column:
+    nothing = F.count(F.lit(None))
+    return sum((F.coalesce(F.sum(size), F.lit(0)) for size in row_bytes(table.schema)[1]), nothing)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would overfill a shuffle partition; they are fewer than the partitions."""
     sizes = stage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))

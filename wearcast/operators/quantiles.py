@@ -69,10 +69,10 @@ def order_statistics(
     """
     search = _RankSearch(rows, list(keys), order, ranks, pooling)
     too_full = F.expr(f"_low != _high AND _size > {MAX_GROUP_ROWS.get(rows.sparkSession)}")
-    ranges, n_ranges = settle(search.first_ranges())
-    while not ranges.where(too_full).isEmpty():
-        divided = search.divide(ranges.where(too_full), n_ranges)
-        ranges, n_ranges = settle(divided.unionByName(ranges.where(~too_full)))
+    ranges, n_ranges, n_too_full = settle(search.first_ranges(), F.count_if(too_full))
+    while n_too_full:
+        finer = search.divide(ranges.where(too_full), n_ranges).unionByName(ranges.where(~too_full))
+        ranges, n_ranges, n_too_full = settle(finer, F.count_if(too_full))
     return search.pick(ranges, n_ranges)
 
 

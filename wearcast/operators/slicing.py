@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearcast.functions.columns import count_leading, literal, summary_window
+from wearcast.functions.columns import literal, summary_window, with_count_leading
 from wearcast.operators.lookups import join_null_safe
 from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
@@ -172,19 +172,22 @@ class Slicing:
         onward: Mapping[str, Fold] | None = None,
         overall: Mapping[str, Fold] | None = None,
         source: DataFrame | None = None,
+        *,
+        backward: bool = False,
     ) -> DataFrame:
         """Add aggregates over each row's group to sliced rows with distinct positions.
 
         Args:
-            onward: aggregates over the row and all later ones.
+            onward: aggregates over the row and all later ones; with ``backward``, all earlier ones.
             overall: aggregates over the whole group.
             source: the rows as they were before slicing, if the folds give the same totals there.
                 The totals of the slices then take a scan instead of a second shuffle.
         """
         onward, overall = onward or {}, overall or {}
-        backwards = Window.partitionBy(*self.keys, SLICE).orderBy(F.desc(self.order))
-        from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        far_first = F.asc if backward else F.desc
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(far_first(self.order))
+        from_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         within = rows.withColumns(
             {name: fold.aggregate(fold.value).over(from_here) for name, fold in onward.items()}
             | {name: fold.aggregate(fold.value).over(whole) for name, fold in overall.items()}
@@ -192,7 +195,8 @@ class Slicing:
         if self.cuts is None:
             return within
 
-        carried = self._carry(rows if source is None else self.assign(source), onward, overall)
+        sliced = rows if source is None else self.assign(source)
+        carried = self._carry(sliced, onward, overall, far_first(SLICE))
         beyond = F.col("_carried")
         merged = {name: fold.merge(F.col(name), beyond[name]) for name, fold in onward.items()}
         merged |= {name: F.coalesce(beyond[name], name) for name in overall}
@@ -200,14 +204,14 @@ class Slicing:
         return joined.withColumns(merged).drop("_carried")
 
     def _carry(
-        self, rows: DataFrame, onward: Mapping[str, Fold], overall: Mapping[str, Fold]
+        self, rows: DataFrame, onward: Mapping[str, Fold], overall: Mapping[str, Fold], order: Column
     ) -> DataFrame:
-        """One row for each slice of a cut group, with the folds over the later or all slices."""
+        """One row for each slice of a cut group, with the folds over the onward or all slices."""
         folds = {**onward, **overall}
         every = self.across_slices
-        later = every.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        beyond = every.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            fold.aggregate(F.col(name)).over(later if name in onward else every).alias(name)
+            fold.aggregate(F.col(name)).over(beyond if name in onward else every).alias(name)
             for name, fold in folds.items()
         )
         return (
@@ -227,11 +231,13 @@ class Slicing:
         else:
             rows = rows.withColumns({_FIRST_CUT: F.lit(0), _CUT_COUNT: F.lit(cuts.most)})
         first, count = F.col(_FIRST_CUT), F.col(_CUT_COUNT)
-        passed = count_leading(
+        passed = with_count_leading(
+            rows,
+            SLICE,
             lambda cut: (cut <= count) & (F.get(cuts.at, first + cut - 1) <= F.col(self.order)),
             cuts.most,
         )
-        return rows.withColumn(SLICE, F.when(count > 0, passed + 1).otherwise(0))
+        return passed.withColumn(SLICE, F.when(count > 0, F.col(SLICE) + 1).otherwise(0))
 
     def _overlap(self, rows: DataFrame) -> DataFrame:
         """Give each row its home slice, and repeat those near a cut in the slice beyond it."""

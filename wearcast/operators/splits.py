@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, TimestampType
 
 from wearcast.functions.rowwise import count_true
-from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.quantiles import order_statistics
 
 TEST_SHARE = 0.2
@@ -72,7 +72,7 @@ def _number_parts(
 ) -> DataFrame:
     """Number the parts that start at the given ranks of each stratum."""
     found = order_statistics(examples, strata, order, boundaries)
-    starts = settle_lookup(found.select(*strata, F.col("found").alias("_starts")), strata)
+    starts = stage_lookup(found.select(*strata, F.col("found").alias("_starts")), strata)
     position = F.struct(*order)
     passed = [position >= F.get("_starts", index) for index in range(len(boundaries))]
     return starts.attach(examples).withColumn(name, count_true(passed)).drop("_starts")

@@ -15,7 +15,7 @@ from wearcast.operators.evaluation import TARGET, summarise_scores
 from wearcast.operators.features import fill_model_inputs
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Objective
-from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.quantiles import Pooling
 from wearcast.operators.scaling import FITTED_ROWS, learn_scaler, standardise
 from wearcast.operators.scoring import PROBABILITY, log_odds, with_prediction
@@ -56,7 +56,7 @@ def validate_by_part(
         scaler = learn_scaler(training, [_TRIAL])
         scaled = standardise(training, scaler)
         fitted = fit_by_group(scaled, [_TRIAL], MODEL_INPUTS, LABEL, objective)
-        models = settle_lookup(scaler.attach(fitted), [_TRIAL])
+        models = stage_lookup(scaler.attach(fitted), [_TRIAL])
 
         test = models.attach(examples.withColumn(_TRIAL, F.col(part)), "inner")
         scored = with_prediction(fill_model_inputs(baselines.measure(test, layout)))

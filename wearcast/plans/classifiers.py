@@ -12,7 +12,7 @@ from wearcast.operators import evaluation
 from wearcast.operators.evaluation import TARGET
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import TERMS, Objective
-from wearcast.operators.lookups import settle_lookup
+from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.scoring import PROBABILITY
 from wearcast.plans.inputs import is_valid_case, valid_cases, with_asset_attribute
 from wearcast.sources.staging import stage
@@ -94,7 +94,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     claimed = logit(F.greatest(lowest, F.least(PROBABILITY, highest))).alias("claimed")
     cases = stage(_cases(spark, data_dir).select(*BY, TARGET, claimed))
     # Measured from their mean, log-odds that hardly vary cannot be mistaken for the intercept.
-    means = settle_lookup(cases.groupBy(*BY).agg(F.avg("claimed").alias("mean")), BY)
+    means = stage_lookup(cases.groupBy(*BY).agg(F.avg("claimed").alias("mean")), BY)
     centred = means.attach(cases).withColumn("centred", F.expr("claimed - mean"))
     fitted = means.attach(fit_by_group(centred, BY, ["centred"], TARGET, Objective()))
     slope, at_mean = F.col(TERMS)[1], F.col(TERMS)[0]
@@ -102,7 +102,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = fitted.select(*BY, slope.alias("slope"), intercept.alias("intercept"))
     target, corrected = F.col(TARGET), F.expr("slope * claimed + intercept")
     return (
-        settle_lookup(curves, BY)
+        stage_lookup(curves, BY)
         .attach(cases, "inner")
         .groupBy(*BY)
         .agg(

@@ -7,7 +7,7 @@ from wearcast.functions.rowwise import names_where
 from wearcast.layout import FLEET, HIGH_COUNT, LABEL, SUM, SUM_MEAN, SUM_STD
 from wearcast.operators.baselines import fit_baselines
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
-from wearcast.operators.lookups import Constants, KeyedLookup, settle_lookup
+from wearcast.operators.lookups import Constants, KeyedLookup, stage_lookup
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.runs import summarise_runs, with_distance_to_failure
 from wearcast.operators.slicing import Slicing
@@ -179,4 +179,4 @@ def exceedance_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _regime_medians(rows: DataFrame) -> KeyedLookup:
     in_regime = rows.dropna(subset=list(FLEET.regime))
     medians = exact_quantiles(in_regime, FLEET.regime, SUM, {"regime_median": 0.5})
-    return settle_lookup(medians.drop("n"), FLEET.regime)
+    return stage_lookup(medians.drop("n"), FLEET.regime)

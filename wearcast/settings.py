@@ -21,17 +21,19 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # Long groups are never cut into slices shorter than this.
 MIN_SLICE_ROWS = Setting("spark.wearcast.minSliceRows", 1024)
 
-# A lookup table with more rows than this is shuffled instead of broadcast.
+# A lookup table with more rows or bytes than this is shuffled instead of broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.wearcast.maxBroadcastRows", 500_000)
+MAX_BROADCAST_BYTES = Setting("spark.wearcast.maxBroadcastBytes", 64 * 2**20)
 
-# A group with more rows than this is never sorted or fitted in the memory of one task.
+# A group with more rows than this is never sorted in the memory of one task.
 MAX_GROUP_ROWS = Setting("spark.wearcast.maxGroupRows", 50_000)
 
 
-def in_memory_limit(spark: SparkSession, n_rows: int) -> int:
+def in_memory_limit(spark: SparkSession, n_rows: int, scale: int = 1) -> int:
     """The size up to which a group in a table of ``n_rows`` rows is left to a single task.
 
     Unless it is very short, such a group is also no larger than an average shuffle partition.
+    ``scale`` raises the limit for work that holds its rows more densely than Spark's own lists.
     """
     most = MAX_GROUP_ROWS.get(spark)
-    return min(most, max(n_rows // SHUFFLE_PARTITIONS.get(spark), most // 10, 1))
+    return min(scale * most, max(n_rows // SHUFFLE_PARTITIONS.get(spark), most // 10, 1))

@@ -6,18 +6,17 @@ lineage, outlives any executor, and lets later passes read only the columns they
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wearcast.errors import WearcastError
-from wearcast.settings import MAX_BROADCAST_ROWS
 from wearcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_CONSTANT_ROWS = 10_000
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
@@ -28,7 +27,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(
+    table: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute a table once, and return it as a scan of the stored result.
 
     ``reader`` is the session that will work with the result; by default the table's own.
@@ -39,22 +40,16 @@ def stage(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     if staged is not None:
         staged.append(Folder(spark, path))
     # Trying a dictionary for measurements doubles the cost of writing them.
-    table.write.option("parquet.enable.dictionary", False).parquet(path)
+    table.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
-def settle(table: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a table that is expected to be tiny, and return it with its row count.
-
-    If it is tiny, it becomes a constant of the plans that use it. Otherwise it is staged.
-    """
-    spark = table.sparkSession
-    limit = min(MAX_CONSTANT_ROWS, MAX_BROADCAST_ROWS.get(spark))
-    head = table.limit(limit + 1).toArrow()
-    if head.num_rows <= limit:
-        return spark.createDataFrame(head, table.schema), head.num_rows
-    staged = stage(table)
-    return staged, staged.count()
+def settle(table: DataFrame, *aggregates: Column) -> tuple:
+    """Stage a table; returns it, its row count and any further aggregates, taken as it is written."""
+    seen = Observation()
+    named = (value.alias(f"_{index}") for index, value in enumerate([F.count("*"), *aggregates]))
+    staged = stage(table.observe(seen, *named))
+    return staged, *(seen.get[f"_{index}"] for index in range(1 + len(aggregates)))
 
 
 @contextmanager
