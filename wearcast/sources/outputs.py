@@ -8,18 +8,21 @@ read and which the storage's own retention rules can expire.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.sources.folders import Folder
+from wearcast.sources.staging import settle, staging_scope
 
 # Marks the rows of a change that remove their key from a KeyedTable.
 DELETED = "_deleted"
 
-# A KeyedTable is rewritten in full after this many changes, so that reads stay cheap.
-CHANGES_PER_SNAPSHOT = 16
+# A KeyedTable merges this many changes into one, so that reads stay cheap. Its snapshot is
+# rewritten only when the changes have grown to this share of it.
+CHANGES_PER_MERGE = 16
+REWRITE_SHARE = 0.25
 
 
 class _Table:
@@ -53,27 +56,39 @@ class _Table:
 
 
 class VersionedTable(_Table):
-    """A table that each run replaces as a whole. A failed run leaves the earlier version."""
+    """A table that each run replaces as a whole. A failed run leaves the earlier version.
+
+    A new version waits, complete, in the hidden folder ``_ready`` while the old one is moved away,
+    so a plain reader never sees two. Between these two renames it sees none and fails, whereas
+    ``read`` finds the waiting one.
+    """
 
     def version(self) -> int | None:
         """The number of the current version; None before the first complete write."""
-        return max(self._numbers("version"), default=None)
+        return max(self._holder()._numbers("version"), default=None)
 
     def read(self) -> DataFrame:
         """The current version."""
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"No complete table at {self.folder.path}")
-        return self.spark.read.parquet(*self._paths("version", [version]))
+        return self.spark.read.parquet(*self._holder()._paths("version", [version]))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return it as read from storage."""
-        earlier = self._numbers("version")
-        version = max(earlier, default=0) + 1
-        self._commit(rows, "version", version)
+        ready, earlier = self._ready(), self._numbers("version")
+        name = f"version={max(earlier + ready._numbers('version'), default=0) + 1}"
+        self._write_hidden(rows).move_to(ready.folder / name)
         for number in earlier:
             self._set_aside(f"version={number}")
-        return self.spark.read.schema(rows.schema).parquet(*self._paths("version", [version]))
+        (ready.folder / name).move_to(self.folder / name)
+        return self.spark.read.schema(rows.schema).parquet((self.folder / name).path)
+
+    def _ready(self) -> _Table:
+        return _Table(self.spark, (self.folder / "_ready").path)
+
+    def _holder(self) -> _Table:
+        return self if self._numbers("version") else self._ready()
 
 
 class PartitionedTable(_Table):
@@ -115,27 +130,24 @@ class AppendTable(_Table):
         if not (self.folder / f"batch={batch}").exists():
             self._commit(rows, "batch", batch)
 
-    def append_in_turn(self, rows: DataFrame, turn: Column) -> Iterator[int]:
-        """Write the rows once, as a batch for each ``turn`` from 0, and add one batch per step."""
-        first = max(self.batches(), default=-1) + 1
-        pending = self._write_hidden(rows.withColumn("batch", first + turn), "batch")
-        for batch in AppendTable(self.spark, pending.path).batches():
-            (pending / f"batch={batch}").move_to(self.folder / f"batch={batch}")
-            yield batch
-
-    def read(self, before: int | None = None, *, merge_schema: bool = False) -> DataFrame | None:
+    def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of all batches, or of those numbered below ``before``; None without any."""
-        paths = self._paths("batch", self._numbers("batch", before))
-        return self.spark.read.parquet(*paths, mergeSchema=merge_schema) if paths else None
+        return self.read_batches(self._numbers("batch", before))
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame | None:
+        """The rows of the given batches; None without any."""
+        return self.spark.read.parquet(*self._paths("batch", batches)) if batches else None
 
 
 class KeyedTable(_Table):
-    """A table that takes numbered upserts and deletes without being rewritten each time.
+    """A table that takes numbered upserts and deletes at a cost that follows their size.
 
     A change replaces all earlier rows that have one of its keys, which are never null. Changes are
     stored beside the last full snapshot and applied on reading.
     """
 
+    _KINDS = ("snapshot", "merged", "change")
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self.key = list(key)
@@ -144,49 +156,65 @@ class KeyedTable(_Table):
         """The number of the last complete change; None before the first."""
         return max(self._numbers("snapshot") + self._numbers("change"), default=None)
 
+    @staging_scope()
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Apply a change; rows marked ``DELETED`` remove their key.
+        """Apply a change; rows marked ``DELETED`` remove their key. An empty one writes nothing.
 
         Numbers rise, by one if none is given. A number that was applied before is ignored.
         """
         last = self.last_change()
         if number is None:
             number = 0 if last is None else last + 1
-        if last is not None and number <= last:
-            return
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        kept = rows.where(~F.col(DELETED)).drop(DELETED)
         if last is None:
-            self._commit(kept, "snapshot", number)
-        elif len(self._since_snapshot(None)[1]) < CHANGES_PER_SNAPSHOT:
-            self._commit(rows.withColumn("_change", F.lit(number).cast("bigint")), "change", number)
-        else:
-            untouched = self.read().join(rows.select(*self.key).distinct(), self.key, "left_anti")
-            self._retire_before(max(self._numbers("snapshot")))
-            self._commit(kept.unionByName(untouched), "snapshot", number)
+            self._commit(rows.where(~F.col(DELETED)).drop(DELETED), "snapshot", number)
+        elif number > last:
+            change, n_rows = settle(rows.withColumn("_change", F.lit(number).cast("bigint")))
+            if n_rows:
+                self._compact(last)
+                self._commit(change, "change", number)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those before change number ``before``; None before any change."""
-        snapshot, numbers = self._since_snapshot(before)
-        if snapshot is None:
+        layers = self._layers(before)
+        if not layers:
             return None
-        rows = self.spark.read.parquet(*self._paths("snapshot", [snapshot]))
-        if not numbers:
+        rows = self._scan(layers[:1])
+        if len(layers) == 1:
             return rows
-        changes = self.spark.read.parquet(*self._paths("change", numbers))
+        changes = self._scan(layers[1:])
+        untouched = rows.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        current = self._newest(changes).where(~F.col(DELETED))
+        return current.select(*rows.columns).unionByName(untouched)
+
+    def _compact(self, last: int) -> None:
+        """If the changes are many, merge them with each other or, if large, into the snapshot."""
+        layers = self._layers()
+        if len(layers) <= CHANGES_PER_MERGE:
+            return
+        # Plans made before this call still read these layers, so only older ones are set aside.
+        stored = [(kind, number) for kind in self._KINDS for number in self._numbers(kind)]
+        for kind, number in set(stored) - set(layers):
+            self._set_aside(f"{kind}={number}")
+        changes = self._scan(layers[1:])
+        if changes.count() >= REWRITE_SHARE * self._scan(layers[:1]).count():
+            self._commit(self.read(), "snapshot", last)
+        else:
+            self._commit(self._newest(changes).hint("rebalance"), "merged", last)
+
+    def _layers(self, before: int | None = None) -> list[tuple[str, int]]:
+        """The last snapshot, then the last merge of later changes, then the changes after that."""
+        layers, reached = [], -1
+        for kind in self._KINDS:
+            later = [number for number in self._numbers(kind, before) if number > reached]
+            layers += [(kind, number) for number in (later if kind == "change" else later[-1:])]
+            reached = max(later, default=reached)
+        return layers
+
+    def _scan(self, layers: Sequence[tuple[str, int]]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder.path}/{kind}={n}" for kind, n in layers))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max("_change").alias("_change"))
-        current = changes.where(~F.col(DELETED)).join(newest, [*self.key, "_change"], "left_semi")
-        return current.select(*rows.columns).unionByName(rows.join(newest, self.key, "left_anti"))
-
-    def _retire_before(self, snapshot: int) -> None:
-        """Set aside what no reader needs any more, not even a change that is being repeated."""
-        for kind in ("snapshot", "change"):
-            for number in self._numbers(kind, below=snapshot):
-                self._set_aside(f"{kind}={number}")
-
-    def _since_snapshot(self, before: int | None) -> tuple[int | None, list[int]]:
-        snapshot = max(self._numbers("snapshot", before), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [number for number in self._numbers("change", before) if number > snapshot]
+        return changes.join(newest, [*self.key, "_change"], "left_semi")
