@@ -160,8 +160,12 @@ def field_paths(record: Column, depth: int) -> Column:
     def below(value: Column, prefix: Column, levels: int) -> Column:
         """The paths in an object; null for any other value."""
 
+        # A list is unpacked in a step of its own, or each of its elements would unpack it again.
+        def unpacked(entry: Column) -> Column:
+            return entry.withField("list", F.try_variant_get(entry["value"], "$", "array<variant>"))
+
         def of_field(entry: Column) -> Column:
-            elements = F.try_variant_get(entry["value"], "$", "array<variant>")
+            elements = entry["list"]
             path = F.concat(prefix, entry["key"], F.when(elements.isNull(), "").otherwise("[]"))
             if levels == 1:
                 return F.array(path)
@@ -177,7 +181,7 @@ def field_paths(record: Column, depth: int) -> Column:
         present = F.filter(
             entries, lambda entry: prefix.contains("[]") | ~F.is_variant_null(entry["value"])
         )
-        return F.flatten(F.transform(present, of_field))
+        return F.flatten(F.transform(F.transform(present, unpacked), of_field))
 
     return F.array_sort(below(record, F.lit(""), depth))
 
