@@ -57,7 +57,7 @@ def fit_ordinal(
         loss, by_score, by_cut = _loss(rows.times(weights), steps, levels)
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
         by_weight = rows.transposed_times(by_score, len(used)) + penalty * weights
-        return loss + penalty / 2 * weights @ weights, np.concatenate([by_step, by_weight])
+        return loss + penalty / 2 * _dot(weights, weights), np.concatenate([by_step, by_weight])
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.log(shares / (1 - shares))
@@ -93,10 +93,10 @@ def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
         while True:
             with np.errstate(all="ignore"):
                 new_value, new_slope = objective(point + step)
-            if new_value <= value + 1e-4 * slope @ step:
+            if new_value <= value + 1e-4 * _dot(slope, step):
                 break
             step /= 2
-        if step @ (new_slope - slope) > 0:
+        if _dot(step, new_slope - slope) > 0:
             history.append((step, new_slope - slope))
         gain = value - new_value
         point, value, slope = point + step, new_value, new_slope
@@ -108,13 +108,18 @@ def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
 def _newton_guess(slope: np.ndarray, history: deque) -> np.ndarray:
     """The slope times the inverse curvature that the last steps and their effects imply."""
     if not history:
-        return slope / max(1, np.linalg.norm(slope))
+        return slope / max(1, np.sqrt(_dot(slope, slope)))
     guess, shares = slope.copy(), []
     for step, effect in reversed(history):
-        shares.append(step @ guess / (step @ effect))
+        shares.append(_dot(step, guess) / _dot(step, effect))
         guess -= shares[-1] * effect
     step, effect = history[-1]
-    guess *= step @ effect / (effect @ effect)
+    guess *= _dot(step, effect) / _dot(effect, effect)
     for step, effect in history:
-        guess += (shares.pop() - effect @ guess / (step @ effect)) * step
+        guess += (shares.pop() - _dot(effect, guess) / _dot(step, effect)) * step
     return guess
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product without BLAS, whose threads stall on a busy machine and vary the rounding."""
+    return np.einsum("i,i", one, other)
