@@ -26,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
             # The tables are tiny, so most time goes into generating the same code again and again.
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from tests.support import brute_force, tables
 from tests.support.compare import assert_same_rows, by_sql, frame
 from wearcast.errors import ModelError, SchemaError, TrainingError, WearcastError
-from wearcast.layout import FLEET, SENSORS
+from wearcast.layout import FLEET, LATEST_FIFTH, SENSORS
 from wearcast.operators.training import train
 from wearcast.operators.tuning import CANDIDATES, Candidate, c_grid
 from wearcast.plans.evaluation import holdout_evaluation
@@ -95,7 +95,7 @@ def test_a_single_series_is_scored_by_a_model_of_its_own_sensors(spark, awkward_
     raw = frame(read_table(spark, awkward_dir, "rig_readings"), "seq").replace(math.inf, math.nan)
 
     level = features["sum_of_variables"]
-    medians = {(m["preset_1"], m["preset_2"]): m["median_sum"] for m in model.regime_medians}
+    medians = {(m.preset_1, m.preset_2): m.median_sum for m in model.regime_medians.collect()}
     inputs = [
         level,
         features["sum_of_variables_ma"].fillna(-1),
@@ -115,7 +115,7 @@ def test_a_single_series_is_scored_by_a_model_of_its_own_sensors(spark, awkward_
 def test_the_holdout_can_be_the_latest_readings_and_a_sensor_may_be_silent(spark, tmp_path):
     rows = [tables.reading(1, seq, seq % 5, fail=seq % 5 == 4, pressure=None) for seq in range(20)]
     readings = read_table(spark, tables.write(tmp_path, readings=rows), "readings")
-    training = train(readings, FLEET, candidates=CANDIDATES[10:12], hold_out_latest="received_at")
+    training = train(readings, FLEET, LATEST_FIFTH, candidates=CANDIDATES[10:12])
 
     held_out = training.scored_examples().where("split = 'test' AND pred IS NOT NULL").collect()
     assert sorted(row.seq for row in held_out) == [16, 17, 18, 19]

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark walks expressions by recursion, so a longer sum is made a loop over an array.
+_MAX_NESTED_TERMS = 100
+
 
 def finite(value: Column) -> Column:
     """The value as a double; null if it is NaN or infinite."""
@@ -18,6 +21,9 @@ def finite(value: Column) -> Column:
 
 def add_up(terms: Iterable[Column], start: Column) -> Column:
     """``start`` plus each term in turn, so that rounding is the same on every run."""
+    terms = list(terms)
+    if len(terms) > _MAX_NESTED_TERMS:
+        return F.aggregate(F.array(*terms), start, lambda total, term: total + term)
     return reduce(operator.add, terms, start)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, NumericType, TimestampType
 
-from wearcast.errors import SchemaError
+from wearcast.errors import SchemaError, WearcastError
+from wearcast.functions import rolling
 from wearcast.functions.columns import column, continuous_columns
 from wearcast.functions.rowwise import finite
 
@@ -55,6 +58,66 @@ SENSORS = (
     "motor_current",
 )
 
+# Planning takes Spark too long with hundreds of columns in every expression. So more sensors than
+# this, and their flags, travel as two arrays from the sensor summary on.
+MAX_SENSOR_COLUMNS = 32
+SENSOR_ARRAY, FLAG_ARRAY = "_sensor_values", "_sensor_flags"
+
+
+@dataclass(frozen=True)
+class FeatureSettings:
+    """How the features are derived. A model records them, and scoring follows the model.
+
+    Attributes:
+        mean_window: the readings in the rolling mean, and the differences in their rolling sum.
+        std_window: the readings in the rolling standard deviation.
+        min_count: the fewest values from which a rolling statistic is taken.
+        percentile: a sensor is high from this percentile of its values on.
+        warm_up_fill: what the model sees in place of a rolling input with too few values.
+    """
+
+    mean_window: int = rolling.TREND_ROWS
+    std_window: int = rolling.SPREAD_ROWS
+    min_count: int = rolling.MIN_VALUES
+    percentile: float = 85.0
+    warm_up_fill: float = -1.0
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_count <= min(self.mean_window, self.std_window):
+            raise WearcastError("min_count must lie from 1 to the size of the shorter window")
+        if not (0 <= self.percentile <= 100 and math.isfinite(self.warm_up_fill)):
+            raise WearcastError("The percentile must lie from 0 to 100, and the fill be finite")
+
+    @property
+    def high_quantile(self) -> float:
+        return self.percentile / 100
+
+    @property
+    def reach(self) -> int:
+        """How many earlier readings a model input can depend on."""
+        return max(self.mean_window, self.std_window) - 1
+
+    @property
+    def look_back(self) -> int:
+        """How many earlier readings any feature can depend on."""
+        return max(self.mean_window, self.reach)
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """The share of the examples that training sets aside for testing.
+
+    They are drawn at random by ``seed``, unless ``latest_by`` names a timestamp column.
+    """
+
+    test_share: float = 0.2
+    seed: int = 42
+    latest_by: str | None = None
+
+
+DEFAULT_FEATURES = FeatureSettings()
+RANDOM_FIFTH, LATEST_FIFTH = Holdout(), Holdout(latest_by="received_at")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,6 +130,9 @@ class Layout:
             Rows that agree in ``series`` and ``order`` are copies of one reading.
         regime: the operator settings that make up an operating regime.
         fail: whether the machine was failing; a boolean, or 0 and 1.
+        features: how the features are derived from these columns.
+        trusted_order: whether the table is known to keep the rules for ``order``, which spares
+            ``check`` a pass over it.
     """
 
     sensors: tuple[str, ...]
@@ -74,6 +140,8 @@ class Layout:
     order: str = "seq"
     regime: tuple[str, ...] = ("preset_1", "preset_2")
     fail: str = "fail"
+    features: FeatureSettings = DEFAULT_FEATURES
+    trusted_order: bool = False
 
     @classmethod
     def infer(cls, readings: DataFrame, series: Sequence[str] = (), **roles) -> Layout:
@@ -92,11 +160,25 @@ class Layout:
         """The names of the high-value flags, one for each sensor."""
         return tuple(f"flag_{sensor}" for sensor in self.sensors)
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether the sensors are worked on as an array."""
+        return len(self.sensors) > MAX_SENSOR_COLUMNS
+
     @property
     def sensor_values(self) -> tuple[Column, ...]:
         """The sensors as doubles, null where missing."""
+        if self.is_wide:
+            return tuple(F.get(SENSOR_ARRAY, place) for place in range(len(self.sensors)))
         return tuple(finite(column(sensor)) for sensor in self.sensors)
 
+    @property
+    def sensor_array(self) -> Column:
+        """The ``sensor_values`` in one array."""
+        if self.is_wide:
+            return F.col(SENSOR_ARRAY)
+        return F.array(*self.sensor_values).cast("array<double>")
+
     def check(self, readings: DataFrame, *, labelled: bool) -> None:
         """Raise SchemaError unless ``readings`` has this layout; unlabelled ones need no fail."""
         types = {field.name: field.dataType for field in readings.schema}
@@ -112,7 +194,21 @@ class Layout:
         ]
         if problems:
             raise SchemaError("Unusable readings: " + "; ".join(problems))
-
-
-FLEET = Layout(SENSORS, series=("asset_id",))
-WORKBOOKS = Layout(SENSORS, series=("workbook_id",))
+        if not self.trusted_order:
+            self._check_order(readings)
+
+    def _check_order(self, readings: DataFrame) -> None:
+        """Refuse rows that would be taken for copies of another reading, and so be lost."""
+        content = F.xxhash64(F.to_json(F.struct(*map(column, readings.columns))))
+        differs = (F.min(content) != F.max(content)).alias("_differs")
+        positions = readings.groupBy(*map(column, self.key)).agg(differs)
+        if found := positions.where(column(self.order).isNull() | F.col("_differs")).first():
+            place = ", ".join(f"{name} = {found[name]}" for name in self.key)
+            raise SchemaError(
+                f"Unusable readings: {self.order} must never be null, nor shared by different "
+                f"readings of a series, as it is at {place}"
+            )
+
+
+FLEET = Layout(SENSORS, series=("asset_id",), trusted_order=True)
+WORKBOOKS = Layout(SENSORS, series=("workbook_id",), trusted_order=True)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import count_true, is_high
 from wearcast.layout import (
+    DEFAULT_FEATURES,
     DEVIATION,
+    FLAG_ARRAY,
     HIGH_COUNT,
     MEDIAN,
     REGIME_DEVIATION,
@@ -26,8 +28,8 @@ from wearcast.operators.quantiles import (
 from wearcast.settings import in_memory_limit
 from wearcast.sources.staging import settle, stage
 
-# A sensor is high from this quantile of its values on.
-HIGH_QUANTILE = 0.85
+# By default, a sensor is high from this quantile of its values on.
+HIGH_QUANTILE = DEFAULT_FEATURES.high_quantile
 
 # The high limits that apply to a row: an array in sensor order.
 THRESHOLDS = "_thresholds"
@@ -62,35 +64,40 @@ class Baselines:
 
     def measure(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add the deviations, a high-value flag for each sensor and the number of flags set."""
-        values = layout.sensor_values
-        flags = [is_high(value, F.get(THRESHOLDS, place)) for place, value in enumerate(values)]
-        derived = dict(zip(layout.flags, flags)) | {HIGH_COUNT: count_true(flags)}
+
+        def flag(value: Column, place: Column | int) -> Column:
+            return is_high(value, F.get(THRESHOLDS, place))
+
+        if layout.is_wide:
+            flags = F.transform(layout.sensor_array, flag)
+            derived = {FLAG_ARRAY: flags, HIGH_COUNT: F.size(F.array_remove(flags, False))}
+        else:
+            flags = [flag(value, place) for place, value in enumerate(layout.sensor_values)]
+            derived = dict(zip(layout.flags, flags)) | {HIGH_COUNT: count_true(flags)}
         return self.deviations(rows).withColumns(derived).drop(THRESHOLDS)
 
 
-def fit_baselines(
-    rows: DataFrame, layout: Layout, pooling: Pooling | None = None, high: float = HIGH_QUANTILE
-) -> Baselines:
+def fit_baselines(rows: DataFrame, layout: Layout, pooling: Pooling | None = None) -> Baselines:
     """Exact statistics over all rows, or over each pool of them.
 
     ``rows`` are distinct readings with their sensor sum, and are read more than once.
     """
     values = _values(rows, layout, [pooling.part] if pooling else [])
-    quantiles = _exact(values, layout, [], high, pooling)
+    quantiles = _exact(values, layout, [], pooling)
     return _gather(quantiles, layout, [pooling.pool] if pooling else [])
 
 
-def estimate_baselines(rows: DataFrame, layout: Layout, high: float = HIGH_QUANTILE) -> Baselines:
+def estimate_baselines(rows: DataFrame, layout: Layout) -> Baselines:
     """Like ``fit_baselines``, but estimated in a single pass."""
     values = _values(rows, layout, [])
-    fractions = {"_median": 0.5, "_high": high}
+    fractions = {"_median": 0.5, "_high": layout.features.high_quantile}
     both = estimated_quantiles(values, ["_variable", *layout.regime], "_value", fractions)
     quantiles = both.withColumn("_quantile", F.expr("if(_variable < 0, _median, _high)"))
     return _gather(quantiles, layout, [])
 
 
 def fit_series_baselines(
-    rows: DataFrame, layout: Layout, sensors: Column | None = None, high: float = HIGH_QUANTILE
+    rows: DataFrame, layout: Layout, sensors: Column | None = None
 ) -> Baselines:
     """Exact statistics for each series on its own.
 
@@ -102,13 +109,13 @@ def fit_series_baselines(
     long, n_long = settle(rows.groupBy(*scope).count().where(F.col("count") > limit))
     long_series = KeyedLookup(long, scope, n_long)
 
-    short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors, high))
+    short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors))
     overall = KeyedLookup.of(short.drop("_regimes"), scope)
     regimes = KeyedLookup.of(short.select(*scope, F.inline("_regimes")), [*scope, *layout.regime])
     if not n_long:
         return Baselines(overall, regimes)
     values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
-    searched = _gather(_exact(values, layout, scope, high), layout, scope)
+    searched = _gather(_exact(values, layout, scope), layout, scope)
     return Baselines(overall.union(searched.overall), regimes.union(searched.regimes))
 
 
@@ -116,10 +123,7 @@ def _values(
     rows: DataFrame, layout: Layout, carry: Sequence[str], sensors: Column | None = None
 ) -> DataFrame:
     """One row for each sensor value, one for the sum, and one for the sum in its regime."""
-    if sensors is None:
-        values = F.array(SUM, SUM, *layout.sensor_values)
-    else:
-        values = F.concat(F.array(SUM, SUM), sensors)
+    values = F.concat(F.array(SUM, SUM), layout.sensor_array if sensors is None else sensors)
     spread = rows.select(*carry, *layout.regime, F.posexplode(values).alias("_place", "_value"))
     variable = F.col("_place") + _SUM_OVERALL
     by_regime = variable == _SUM_BY_REGIME
@@ -128,9 +132,9 @@ def _values(
 
 
 def _exact(
-    values: DataFrame, layout: Layout, scope: list[str], high: float, pooling: Pooling | None = None
+    values: DataFrame, layout: Layout, scope: list[str], pooling: Pooling | None = None
 ) -> DataFrame:
-    fraction = F.when(F.expr("_variable < 0"), 0.5).otherwise(high)
+    fraction = F.when(F.expr("_variable < 0"), 0.5).otherwise(layout.features.high_quantile)
     keys = [*scope, "_variable", *layout.regime]
     return exact_quantiles(values, keys, "_value", {"_quantile": fraction}, pooling)
 
@@ -160,17 +164,15 @@ def _gather(quantiles: DataFrame, layout: Layout, scope: list[str]) -> Baselines
     )
 
 
-def _sort_in_memory(
-    rows: DataFrame, layout: Layout, sensors: Column | None, high: float
-) -> DataFrame:
+def _sort_in_memory(rows: DataFrame, layout: Layout, sensors: Column | None) -> DataFrame:
     """One row of statistics for each series. The series must be of bounded length."""
     if sensors is None:
-        sensors = F.array(*layout.sensor_values).cast("array<double>")
+        sensors = layout.sensor_array
 
     def sorted_values(_: Column, place: Column) -> Column:
         return F.sort_array(F.array_compact(F.transform("_sensors", lambda row: row[place])))
 
-    median = sorted_quantile(F.col("_sums"), 0.5)
+    median, high = sorted_quantile(F.col("_sums"), 0.5), layout.features.high_quantile
     return (
         rows.select(*layout.series, *layout.regime, SUM, sensors.alias("_sensors"))
         .repartition(*layout.series)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from wearcast.functions import rolling
 from wearcast.functions.columns import column, literal
-from wearcast.functions.rowwise import row_max, row_std, row_sum
+from wearcast.functions.rowwise import array_std, array_sum, finite, row_max, row_std, row_sum
 from wearcast.layout import (
+    DEFAULT_FEATURES,
     DEVIATION,
+    FLAG_ARRAY,
     HIGH_COUNT,
     LABEL,
     REGIME_DEVIATION,
+    SENSOR_ARRAY,
     SENSOR_MAX,
     SENSOR_STD,
     SUM,
@@ -20,51 +23,59 @@ from wearcast.layout import (
     SUM_DIFF_TOTAL,
     SUM_MEAN,
     SUM_STD,
+    FeatureSettings,
     Layout,
 )
 from wearcast.operators.baselines import estimate_baselines, fit_baselines
 from wearcast.operators.slicing import SLICE, Slicing
 from wearcast.sources.staging import stage
 
-# How many earlier readings a feature can depend on: a full window of differences needs them all.
-LOOK_BACK = rolling.TREND_ROWS
-
-# Stands in for a rolling input at the start of a series, before its window has enough values.
-WARM_UP_FILL = -1.0
-
 
 def slice_series(readings: DataFrame, layout: Layout) -> Slicing:
     """Cut long series into slices that overlap enough for the label and every rolling feature."""
-    return Slicing.plan(readings, layout.series, layout.order, before=LOOK_BACK, after=1)
+    look_back = layout.features.look_back
+    return Slicing.plan(readings, layout.series, layout.order, before=look_back, after=1)
 
 
 def with_sensor_summary(readings: DataFrame, layout: Layout) -> DataFrame:
     """Add the sum and the maximum of each reading's sensors."""
+    if layout.is_wide:
+        packed = F.transform(F.array(*map(column, layout.sensors)), finite)
+        summary = {SUM: array_sum(layout.sensor_array), SENSOR_MAX: F.array_max(SENSOR_ARRAY)}
+        return readings.withColumn(SENSOR_ARRAY, packed).withColumns(summary)
     values = layout.sensor_values
     return readings.withColumns({SUM: row_sum(values), SENSOR_MAX: row_max(values)})
 
 
-def with_sensor_spread(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add the standard deviation across each reading's sensors, which no model input depends on."""
+def finish_features(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add what only readers need: the spread across the sensors, and a column for every flag."""
+    if layout.is_wide:
+        added = {name: F.expr(f"{FLAG_ARRAY}[{place}]") for place, name in enumerate(layout.flags)}
+        added[SENSOR_STD] = array_std(layout.sensor_array, F.col(SENSOR_MAX))
+        return rows.withColumns(added).drop(SENSOR_ARRAY, FLAG_ARRAY)
     return rows.withColumn(SENSOR_STD, row_std(layout.sensor_values, F.col(SENSOR_MAX)))
 
 
-def trend_statistics(recent: Sequence[Column]) -> tuple[Column, Column, Column, Column]:
+def trend_statistics(
+    recent: Sequence[Column], settings: FeatureSettings = DEFAULT_FEATURES
+) -> tuple[Column, Column, Column, Column]:
     """The last difference, and the rolling sum of differences, mean and standard deviation."""
     changes = rolling.differences(recent)
     return (
         changes[-1],
-        rolling.rolling_sum(changes),
-        rolling.rolling_mean(recent),
-        rolling.rolling_std(recent),
+        rolling.rolling_sum(changes, settings.mean_window, settings.min_count),
+        rolling.rolling_mean(recent, settings.mean_window, settings.min_count),
+        rolling.rolling_std(recent, settings.std_window, settings.min_count),
     )
 
 
-def with_trend(rows: DataFrame, series: WindowSpec) -> DataFrame:
+def with_trend(
+    rows: DataFrame, series: WindowSpec, settings: FeatureSettings = DEFAULT_FEATURES
+) -> DataFrame:
     """Add the differences and rolling statistics of the sensor sum."""
-    recent = rolling.recent_values(F.col(SUM), series, LOOK_BACK + 1)
+    recent = rolling.recent_values(F.col(SUM), series, settings.look_back + 1)
     lags = {f"_recent_{index}": value for index, value in enumerate(recent)}
-    trend = trend_statistics([F.col(name) for name in lags])
+    trend = trend_statistics([F.col(name) for name in lags], settings)
     named = dict(zip((SUM_DIFF, SUM_DIFF_TOTAL, SUM_MEAN, SUM_STD), trend))
     return rows.withColumns(lags).withColumns(named).drop(*lags)
 
@@ -77,7 +88,7 @@ def with_history(rows: DataFrame, layout: Layout, slicing: Slicing) -> DataFrame
             fail = column(layout.fail)
             distinct = distinct.withColumn(layout.fail, rolling.encode_failure(fail))
             distinct = distinct.withColumn(LABEL, rolling.failure_label(fail, series))
-        return with_trend(distinct, series)
+        return with_trend(distinct, series, layout.features)
 
     return slicing.windowed(rows, derive)
 
@@ -96,19 +107,21 @@ def all_features(readings: DataFrame, layout: Layout, *, exact: bool = True) ->
     layout.check(readings, labelled=False)
     rows = stage(series_features(readings, layout))
     baselines = fit_baselines(rows, layout) if exact else estimate_baselines(rows, layout)
-    return with_sensor_spread(baselines.measure(rows, layout), layout)
+    return finish_features(baselines.measure(rows, layout), layout)
 
 
-def fill_model_inputs(features: DataFrame) -> DataFrame:
+def fill_model_inputs(
+    features: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
+) -> DataFrame:
     """Make the model's inputs complete doubles.
 
-    Rolling inputs that are still warming up become -1, and a reading without a regime median is
-    measured from the overall one. Only the maximum stays null, if no sensor has a value.
+    Rolling inputs that are still warming up get their fill, and a reading without a regime median
+    is measured from the overall one. Only the maximum stays null, if no sensor has a value.
     """
     return features.withColumns(
         {
-            SUM_MEAN: F.coalesce(SUM_MEAN, F.lit(WARM_UP_FILL)),
-            SUM_STD: F.coalesce(SUM_STD, F.lit(WARM_UP_FILL)),
+            SUM_MEAN: F.coalesce(SUM_MEAN, F.lit(settings.warm_up_fill)),
+            SUM_STD: F.coalesce(SUM_STD, F.lit(settings.warm_up_fill)),
             HIGH_COUNT: F.col(HIGH_COUNT).cast("double"),
             REGIME_DEVIATION: F.coalesce(REGIME_DEVIATION, DEVIATION),
         }
@@ -122,14 +135,13 @@ def is_usable() -> Column:
 
 def input_sources(features: DataFrame, layout: Layout, *carry: Column | str) -> DataFrame:
     """Of ``series_features``, just the columns that the model's inputs are made from."""
-    sensors = map(column, layout.sensors)
+    sensors = [SENSOR_ARRAY] if layout.is_wide else map(column, layout.sensors)
     derived = (LABEL, SUM, SUM_MEAN, SUM_STD, SENSOR_MAX)
     return features.select(*layout.key, *layout.regime, *sensors, *derived, *carry)
 
 
 def by_sensor(rows: DataFrame, layout: Layout, *carry: Column | str) -> DataFrame:
     """One row for each row and sensor, with the ``sensor``, its ``place`` and its ``value``."""
-    values = F.array(*layout.sensor_values).cast("array<double>")
     names = literal(list(layout.sensors), "array<string>")
-    spread = rows.select(*carry, F.posexplode(values).alias("place", "value"))
+    spread = rows.select(*carry, F.posexplode(layout.sensor_array).alias("place", "value"))
     return spread.withColumn("sensor", F.get(names, "place"))

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from wearcast.errors import ModelError
 from wearcast.functions.columns import count_reached, literal
 from wearcast.functions.metrics import decide, sigmoid
 from wearcast.functions.rowwise import add_up
-from wearcast.layout import MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, Layout
+from wearcast.layout import MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, FeatureSettings, Layout
 from wearcast.operators.baselines import THRESHOLDS, Baselines
 from wearcast.operators.features import (
     fill_model_inputs,
@@ -22,8 +23,7 @@ from wearcast.operators.logistic import TERMS
 from wearcast.operators.lookups import Constants, KeyedLookup, Lookup
 from wearcast.operators.scaling import MEANS, SCALES, scaled_inputs
 from wearcast.operators.slicing import SLICE, Slicing
-from wearcast.sources.models import FailureModel, to_table
-from wearcast.sources.tables import small_table
+from wearcast.sources.models import FailureModel, model_tables
 
 MODEL_ID, PROBABILITY, PRED = "model_id", "probability", "pred"
 
@@ -59,36 +59,43 @@ class Scorer:
         self.weights = weights
 
     @classmethod
-    def of(cls, spark: SparkSession, model: FailureModel, layout: Layout) -> "Scorer":
-        """A scorer for one model, which also decides the sensor and regime columns."""
-        layout = replace(layout, sensors=tuple(model.sensors), regime=tuple(model.regime))
+    def of(cls, model: FailureModel, layout: Layout) -> "Scorer":
+        """A scorer for one model, which also decides the sensors, the regime and the features."""
+        roles = {"sensors": tuple(model.sensors), "regime": tuple(model.regime)}
+        layout = replace(layout, **roles, features=model.features)
         overall = Constants({MEDIAN: model.median_sum, THRESHOLDS: model.thresholds}, _BASELINES)
         weights = {TERMS: model.terms, MEANS: model.means, SCALES: model.scales}
-        records, schema = model.regime_medians, f"{model.regime_schema}, median_sum double"
-        medians = small_table(spark, records, schema).withColumnRenamed("median_sum", REGIME_MEDIAN)
-        baselines = Baselines(overall, KeyedLookup(medians, layout.regime, len(records)))
+        medians = model.regime_medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
+        baselines = Baselines(overall, KeyedLookup(medians, layout.regime, model.max_regimes))
         return cls(layout, baselines, Constants({MODEL_ID: model.model_id, **weights}, _WEIGHTS))
 
     @classmethod
-    def by_key(cls, models: DataFrame, key: Sequence[str], layout: Layout) -> "Scorer":
+    def by_key(
+        cls, models: DataFrame, regime_medians: DataFrame, key: Sequence[str], layout: Layout
+    ) -> "Scorer":
         """A scorer for a table of models that share the layout. Rows without a model get nulls."""
         overall = models.selectExpr(*key, f"median_sum AS {MEDIAN}", f"thresholds AS {THRESHOLDS}")
-        medians = models.select(*key, F.inline("regime_medians"))
-        medians = medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
+        medians = regime_medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
         weights = models.selectExpr(
             *key,
             f"concat(array(intercept), coefficients) AS {TERMS}",
             f"means AS {MEANS}",
             f"scales AS {SCALES}",
         )
-        n_models, regimes = models.count(), KeyedLookup.of(medians, [*key, *layout.regime])
-        baselines = Baselines(KeyedLookup(overall, key, n_models), regimes)
-        return cls(layout, baselines, KeyedLookup(weights, key, n_models))
+        regimes = KeyedLookup.of(medians, [*key, *layout.regime])
+        baselines = Baselines(KeyedLookup.of(overall, key), regimes)
+        return cls(layout, baselines, KeyedLookup.of(weights, key))
 
     @classmethod
-    def by_id(cls, spark: SparkSession, models: Sequence[FailureModel], layout: Layout) -> "Scorer":
-        """A scorer that gives each row the model which its ``model_id`` names."""
-        return cls.by_key(to_table(spark, models), [MODEL_ID], layout)
+    def by_id(cls, spark: SparkSession, path: str, layout: Layout) -> "Scorer":
+        """A scorer that gives each row the model at ``path`` which its ``model_id`` names."""
+        models, medians = model_tables(spark, path)
+        if "features" in models.columns:
+            settings = models.select("features.*").distinct().take(2)
+            if len(settings) != 1:
+                raise ModelError(f"The models at {path} do not share their feature settings")
+            layout = replace(layout, features=FeatureSettings(*settings[0]))
+        return cls.by_key(models, medians, [MODEL_ID], layout)
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """Add the baseline features to rows that carry their sensor sum."""
@@ -96,7 +103,7 @@ class Scorer:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Complete the inputs of rows that carry all features, and add the prediction."""
-        weighted = self.weights.attach(fill_model_inputs(features))
+        weighted = self.weights.attach(fill_model_inputs(features, self.layout.features))
         return with_prediction(weighted).drop(TERMS, MEANS, SCALES)
 
     def score_features(self, rows: DataFrame) -> DataFrame:

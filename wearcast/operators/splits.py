@@ -13,16 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, TimestampType
 
 from wearcast.functions.rowwise import count_true
+from wearcast.layout import RANDOM_FIFTH, Holdout
 from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.quantiles import order_statistics
 
-TEST_SHARE = 0.2
-SEED = 42
+TEST_SHARE, SEED = RANDOM_FIFTH.test_share, RANDOM_FIFTH.seed
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 FOLD = "fold"
 
 
+def hold_out(examples: DataFrame, key: Sequence[str], holdout: Holdout) -> DataFrame:
+    """Add ``split``, at random or by time as the holdout says."""
+    if holdout.latest_by:
+        return split_by_time(examples, holdout.latest_by, key, holdout.test_share)
+    return split_at_random(examples, key, holdout.test_share, holdout.seed)
+
+
 def split_at_random(
     examples: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

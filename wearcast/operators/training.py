@@ -1,7 +1,7 @@
 """From readings to a tuned failure model."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearcast.errors import TrainingError
 from wearcast.functions.metrics import confusion_counts, rates
-from wearcast.layout import LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, Layout
+from wearcast.layout import LABEL, MEDIAN, MODEL_INPUTS, RANDOM_FIFTH, REGIME_MEDIAN, Holdout, Layout
 from wearcast.operators import splits
 from wearcast.operators.baselines import THRESHOLDS, Baselines, fit_baselines
 from wearcast.operators.features import (
@@ -20,12 +20,12 @@ from wearcast.operators.features import (
     series_features,
 )
 from wearcast.operators.logistic import TrainingSet
-from wearcast.operators.lookups import Constants
 from wearcast.operators.scaling import MEANS, SCALES, learn_scaler, standardise
 from wearcast.operators.scoring import PRED, Scorer
 from wearcast.operators.splits import FOLD, SPLIT, TEST, TRAIN
 from wearcast.operators.tuning import CANDIDATES, QUARTERS, Candidate, Tuned, tune
-from wearcast.sources.models import MAX_LOADED_REGIMES, FailureModel
+from wearcast.session import side_by_side
+from wearcast.sources.models import FailureModel
 from wearcast.sources.staging import stage
 
 # The high limit of a sensor that had no value in training. No reading reaches it.
@@ -43,8 +43,7 @@ class Training:
 
     def scored_examples(self) -> DataFrame:
         """The examples as the finished model scores them."""
-        scorer = Scorer.of(self.examples.sparkSession, self.model, self.layout)
-        return scorer.score_features(self.examples)
+        return Scorer.of(self.model, self.layout).score_features(self.examples)
 
     def report(self) -> DataFrame:
         """One row: the sizes of the split, the winning settings and the holdout metrics."""
@@ -65,31 +64,29 @@ class Training:
 def train(
     readings: DataFrame,
     layout: Layout,
+    holdout: Holdout = RANDOM_FIFTH,
     *,
     model_id: int = 1,
     candidates: Sequence[Candidate] = CANDIDATES,
-    test_share: float = splits.TEST_SHARE,
-    seed: int = splits.SEED,
-    hold_out_latest: str | None = None,
 ) -> Training:
     """Label the readings, hold some out, search the candidates and refit the winner.
 
     Labels and rolling features see every reading. Baselines, scaling and coefficients come from the
-    training rows alone. The holdout is random unless ``hold_out_latest`` names a timestamp column.
+    training rows alone. The layout's ``features`` and the holdout are recorded in the model.
     """
     layout.check(readings, labelled=True)
+    if not layout.sensors:
+        raise TrainingError("Training needs a sensor, but the readings have no fractional column")
     usable = series_features(readings, layout).where(is_usable())
-    if hold_out_latest:
-        usable = stage(input_sources(usable, layout, hold_out_latest))
-        examples = splits.split_by_time(usable, hold_out_latest, layout.key, test_share)
-    else:
-        usable = stage(input_sources(usable, layout))
-        examples = splits.split_at_random(usable, layout.key, test_share, seed)
+    examples = split_examples(usable, layout, holdout)
 
     rows = examples.where(F.col(SPLIT) == TRAIN)
-    baselines = fit_baselines(rows, layout)
-    folded = splits.with_folds(rows, LABEL, layout.key, halvings=2)
-    inputs = fill_model_inputs(baselines.measure(folded, layout))
+    baselines, folded = side_by_side(
+        readings.sparkSession,
+        lambda: fit_baselines(rows, layout),
+        lambda: splits.with_folds(rows, LABEL, layout.key, halvings=2),
+    )
+    inputs = fill_model_inputs(baselines.measure(folded, layout), layout.features)
     scaler = learn_scaler(inputs)
     with TrainingSet(standardise(inputs, scaler), MODEL_INPUTS, LABEL, FOLD) as training:
         if not training.has_both_labels(QUARTERS):
@@ -99,28 +96,39 @@ def train(
                 f"{healthy} with label 0 and {failing} with label 1"
             )
         tuned = tune(training, candidates)
-    return Training(_bundle(model_id, layout, baselines, scaler, tuned), tuned, examples, layout)
+    model = bundle(model_id, layout, holdout, baselines, scaler.values, tuned.terms)
+    return Training(model, tuned, examples, layout)
+
 
+def split_examples(usable: DataFrame, layout: Layout, holdout: Holdout, *carry: str) -> DataFrame:
+    """Stage the ``input_sources`` of usable readings, and give each its ``split``."""
+    clock = {holdout.latest_by} - {None, *layout.key}
+    return splits.hold_out(stage(input_sources(usable, layout, *clock, *carry)), layout.key, holdout)
 
-def _bundle(
-    model_id: int, layout: Layout, baselines: Baselines, scaler: Constants, tuned: Tuned
+
+def bundle(
+    model_id: int,
+    layout: Layout,
+    holdout: Holdout,
+    baselines: Baselines,
+    scaling: Mapping[str, list[float]],
+    terms: Sequence[float],
 ) -> FailureModel:
-    if baselines.regimes.max_rows > MAX_LOADED_REGIMES:
-        raise TrainingError(f"{layout.regime} take too many values to be an operating regime")
-    regimes = baselines.regimes.table.withColumnRenamed(REGIME_MEDIAN, "median_sum")
+    """A model from its fitted parts; ``scaling`` holds the ``MEANS`` and ``SCALES``."""
     limits = dict(enumerate(baselines.overall.values[THRESHOLDS]))
     thresholds = [limits.get(place) for place in range(len(layout.sensors))]
-    types = dict(regimes.dtypes)
     return FailureModel(
         model_id=model_id,
         trained_at=datetime.now(UTC),
-        intercept=tuned.terms[0],
-        coefficients=tuned.terms[1:],
-        means=scaler.values[MEANS],
-        scales=scaler.values[SCALES],
+        intercept=terms[0],
+        coefficients=list(terms[1:]),
+        means=scaling[MEANS],
+        scales=scaling[SCALES],
         thresholds=[NEVER_HIGH if limit is None else limit for limit in thresholds],
         median_sum=baselines.overall.values[MEDIAN],
-        regime_medians=regimes.toArrow().to_pylist(),
+        regime_medians=baselines.regimes.table.withColumnRenamed(REGIME_MEDIAN, "median_sum"),
+        max_regimes=baselines.regimes.max_rows,
         sensors=list(layout.sensors),
-        regime_schema=", ".join(f"`{name}` {types[name]}" for name in layout.regime),
+        features=layout.features,
+        holdout=holdout,
     )

@@ -7,7 +7,7 @@ from wearcast.functions import rolling
 from wearcast.functions.columns import column, matching_columns
 from wearcast.functions.rowwise import count_true, names_where
 from wearcast.layout import FEATURES, FLEET, LABEL, Layout
-from wearcast.operators.features import LOOK_BACK, all_features, slice_series, trend_statistics
+from wearcast.operators.features import all_features, slice_series, trend_statistics
 from wearcast.operators.runs import with_distance_to_failure
 from wearcast.operators.slicing import Slicing
 from wearcast.plans.inputs import fleet_examples
@@ -28,7 +28,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and features of the test rig's log: one long series, its sensors found by type."""
     log = read_table(spark, data_dir, "rig_readings")
-    layout = Layout.infer(log)
+    layout = Layout.infer(log, trusted_order=True)
     kept = (layout.order, "rpm", "crew", layout.fail)
     needed = log.select(*kept, *layout.regime, *map(column, layout.sensors))
     return all_features(needed, layout).select(*kept, LABEL, *FEATURES)
@@ -55,7 +55,7 @@ def sensor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference and the rolling statistics of every single sensor: six rows per reading."""
     readings = read_table(spark, data_dir, "readings")
     values = readings.withColumns(dict(zip(FLEET.sensors, FLEET.sensor_values)))
-    span = LOOK_BACK + 1
+    span = FLEET.features.look_back + 1
 
     def derive(rows: DataFrame, series: WindowSpec) -> DataFrame:
         records = (

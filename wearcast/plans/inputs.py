@@ -67,7 +67,7 @@ def newest_model(spark: SparkSession, data_dir: str) -> FailureModel:
 
 def newest_scorer(spark: SparkSession, data_dir: str, layout: Layout = FLEET) -> Scorer:
     """A scorer for the newest stored model."""
-    return Scorer.of(spark, newest_model(spark, data_dir), layout)
+    return Scorer.of(newest_model(spark, data_dir), layout)
 
 
 def with_asset_attribute(rows: DataFrame, data_dir: str, name: str, value: Column) -> DataFrame:
@@ -77,6 +77,11 @@ def with_asset_attribute(rows: DataFrame, data_dir: str, name: str, value: Colum
     return register.attach(rows if register.is_small else stage(rows)).fillna({name: UNKNOWN})
 
 
+def with_asset_kind(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add the machine's ``kind`` in lower case and without outer spaces."""
+    return with_asset_attribute(rows, data_dir, "kind", F.nullif(F.lower(F.trim("kind")), F.lit("")))
+
+
 def is_valid_case() -> Column:
     """Whether a scored case has a known outcome and a score that is a probability."""
     return F.col(TARGET).isin(0, 1) & F.col("prob_pos").between(0, 1)

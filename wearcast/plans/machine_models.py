@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.errors import TrainingError
 from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
 from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
@@ -13,7 +12,7 @@ from wearcast.operators.lookups import KeyedLookup
 from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import labelled_readings, newest_scorer, output_folder
-from wearcast.sources.models import MAX_LOADED_REGIMES
+from wearcast.sources.models import REGIME_TABLE, read_regime_table, with_regime_table
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.staging import stage, staging_scope
 
@@ -27,7 +26,7 @@ def fit_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The models are saved with their statistics as the table ``asset_models``, one row each. The
     result lists their coefficients, on the standardised scale.
     """
-    saved = _model_table(spark, output_dir).replace(_fit(_features(spark, data_dir)))
+    saved = _fit_and_save(_features(spark, data_dir), _model_table(spark, output_dir))
     terms = F.concat(F.array("intercept"), "coefficients")
     named = F.explode(F.map_from_arrays(F.lit(list(TERM_NAMES)), terms))
     return saved.select(*SCOPE, named.alias("term", "coefficient"), "n")
@@ -38,19 +37,23 @@ def score_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The machines' models are those that ``fit_per_asset`` saved in the output folder. If there are
     none yet, they are fitted first. ``own_model`` tells which kind gave the prediction.
+    ``in_sample`` marks the readings up to the last one that a machine's model was fitted on, whose
+    scores flatter it and must not be used to judge it.
     """
     fleet_scorer = newest_scorer(spark, data_dir)
     table, rows = _model_table(spark, output_dir), _features(spark, data_dir)
-    models = table.replace(_fit(rows)) if table.version() is None else table.read()
+    models = _fit_and_save(rows, table) if table.version() is None else table.read()
+    rows = KeyedLookup.of(models.select(*SCOPE, "last_fitted_seq"), SCOPE).attach(rows)
+    has_model = F.col("last_fitted_seq").isNotNull()
+    in_sample = (has_model & (F.col(FLEET.order) <= F.col("last_fitted_seq"))).alias("in_sample")
+    columns = (*FLEET.key, has_model.alias("own_model"), PROBABILITY, PRED, in_sample)
 
-    modelled = KeyedLookup.of(models.select(*SCOPE), SCOPE)
-    own = Scorer.by_key(models, SCOPE, FLEET).score_features(modelled.attach(rows, "left_semi"))
-    others = fleet_scorer.score_features(modelled.attach(rows, "left_anti"))
-
-    def predictions(scored: DataFrame, own_model: bool) -> DataFrame:
-        return scored.select(*FLEET.key, F.lit(own_model).alias("own_model"), PROBABILITY, PRED)
-
-    return predictions(own, True).unionByName(predictions(others, False))
+    scored = fleet_scorer.score_features(rows.where(~has_model)).select(*columns)
+    if any_model := models.select(REGIME_TABLE).first():
+        medians = read_regime_table(spark, table.folder.path, any_model[REGIME_TABLE])
+        own = Scorer.by_key(models, medians, SCOPE, FLEET).score_features(rows.where(has_model))
+        scored = own.select(*columns).unionByName(scored)
+    return scored
 
 
 def _model_table(spark: SparkSession, output_dir: str | None) -> VersionedTable:
@@ -61,38 +64,28 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(input_sources(labelled_readings(spark, data_dir), FLEET))
 
 
-def _fit(rows: DataFrame) -> DataFrame:
-    """Each machine's terms, scaling and baselines in one row, shaped like a stored model."""
+def _fit_and_save(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    """Each machine's terms, scaling and baselines in one row, shaped like a saved model."""
     baselines = fit_series_baselines(rows, FLEET)
-    _check_regime_counts(baselines.regimes)
     inputs = fill_model_inputs(baselines.measure(rows.where(is_usable()), FLEET))
-    inputs = stage(inputs.select(*SCOPE, LABEL, *MODEL_INPUTS))
+    inputs = stage(inputs.select(*FLEET.key, LABEL, *MODEL_INPUTS))
     scaler = learn_scaler(inputs, SCOPE)
-    fitted = fit_by_group(standardise(inputs, scaler), SCOPE, MODEL_INPUTS, LABEL)
-
-    regime = F.struct(*FLEET.regime, F.col(REGIME_MEDIAN).alias("median_sum"))
-    medians = F.sort_array(F.collect_list(regime)).alias("regime_medians")
-    return (
-        fitted.join(scaler.table, SCOPE)
+    models = (
+        fit_by_group(standardise(inputs, scaler), SCOPE, MODEL_INPUTS, LABEL)
+        .join(scaler.table, SCOPE)
         .join(baselines.overall.table, SCOPE)
-        .join(baselines.regimes.table.dropna().groupBy(*SCOPE).agg(medians), SCOPE, "left")
+        .join(inputs.groupBy(*SCOPE).agg(F.max(FLEET.order).alias("last_fitted_seq")), SCOPE)
         .select(
             *SCOPE,
             F.col(FITTED_ROWS).alias("n"),
+            "last_fitted_seq",
             F.col(TERMS)[0].alias("intercept"),
             F.slice(TERMS, 2, len(MODEL_INPUTS)).alias("coefficients"),
             F.col(MEANS).alias("means"),
             F.col(SCALES).alias("scales"),
             F.col(THRESHOLDS).alias("thresholds"),
             F.col(MEDIAN).alias("median_sum"),
-            "regime_medians",
         )
     )
-
-
-def _check_regime_counts(regimes: KeyedLookup) -> None:
-    """A model lists its regimes in one row, so no machine may have more than a row can hold."""
-    if regimes.max_rows > MAX_LOADED_REGIMES:
-        counts = regimes.table.groupBy(*SCOPE).count()
-        if found := counts.where(F.col("count") > MAX_LOADED_REGIMES).first():
-            raise TrainingError(f"Machine {found.asset_id} has too many regimes for one model")
+    medians = baselines.regimes.table.dropna().withColumnRenamed(REGIME_MEDIAN, "median_sum")
+    return table.replace(with_regime_table(models, medians, table.folder.path))

@@ -30,15 +30,16 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Labels and rolling features are computed once; only the model's own part is repeated.
     """
-    models = load_models(spark, table_path(data_dir, "stored_models"))
+    path = table_path(data_dir, "stored_models")
+    models = load_models(spark, path)
     usable = labelled_readings(spark, data_dir).where(is_usable())
     examples = stage(input_sources(usable, FLEET)).withColumn("newest", F.lit(0))
     if models:
-        by_newest = Scorer.of(spark, models[-1], FLEET).score_features(examples)
+        by_newest = Scorer.of(models[-1], FLEET).score_features(examples)
         examples = input_sources(by_newest, FLEET, F.col(PRED).alias("newest"))
 
     ids = F.explode(literal([model.model_id for model in models], "array<bigint>"))
-    scored = Scorer.by_id(spark, models, FLEET).score_features(examples.withColumn(MODEL_ID, ids))
+    scored = Scorer.by_id(spark, path, FLEET).score_features(examples.withColumn(MODEL_ID, ids))
     disagrees = (F.col(PRED) != F.col("newest")).alias("disagrees")
     scores = stage(scored.select(MODEL_ID, PROBABILITY, F.col(LABEL).alias(TARGET), disagrees))
     summary = summarise_scores(scores, [MODEL_ID], {"n_disagree": F.col("disagrees").cast("int")})

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.layout import FLEET, LABEL, WORKBOOKS, Layout
+from wearcast.layout import FLEET, LABEL, RANDOM_FIFTH, WORKBOOKS, Holdout, Layout
 from wearcast.operators.scoring import PRED, PROBABILITY
 from wearcast.operators.splits import SPLIT
 from wearcast.operators.training import Training, train
@@ -25,11 +25,11 @@ def model_path(output_dir: str) -> str:
 
 
 def train_and_save(
-    readings: DataFrame, layout: Layout, output_dir: str
+    readings: DataFrame, layout: Layout, output_dir: str, holdout: Holdout = RANDOM_FIFTH
 ) -> tuple[Training, DataFrame]:
     """Train on any readings and replace the saved model; returns the training and its report."""
     spark, path = readings.sparkSession, model_path(output_dir)
-    training = train(readings, layout, model_id=next_model_id(spark, path))
+    training = train(readings, layout, holdout, model_id=next_model_id(spark, path))
     save_model(spark, training.model, path)
     report = VersionedTable(spark, f"{output_dir}/training_report").replace(training.report())
     if logger.isEnabledFor(logging.INFO):

@@ -1,31 +1,39 @@
-"""Saved failure models. A model is one Parquet row that holds all that scoring needs."""
+"""Saved failure models.
+
+A saved model is one Parquet row, and a table of its regime medians that this row names. The table
+is written first, so a model is whole once its row is there. The rows of a table such as
+``stored_models`` may list their regime medians themselves; either way these stay on the executors.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearcast.errors import ModelError
-from wearcast.layout import MODEL_INPUTS, SENSORS
+from wearcast.layout import DEFAULT_FEATURES, MODEL_INPUTS, SENSORS, FeatureSettings, Holdout
 from wearcast.sources.folders import Folder
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.tables import schema_mismatches, small_table
 
-# A table of models is configuration, loaded as a whole. A larger one is taken for a mistake.
-MAX_LOADED_REGIMES = 1_000_000
-
-PRESET_PAIR = "`preset_1` int, `preset_2` int"
+REGIME_TABLE = "regime_table"
 
 _NUMBERS_SCHEMA = (
     "model_id bigint, trained_at timestamp, intercept double, coefficients array<double>, "
     "means array<double>, scales array<double>, thresholds array<double>, median_sum double"
 )
+_ROW_SCHEMA = (
+    f"{_NUMBERS_SCHEMA}, max_regimes bigint, sensors array<string>, "
+    "features struct<mean_window int, std_window int, min_count int, percentile double, "
+    "warm_up_fill double>, holdout struct<test_share double, seed bigint, latest_by string>"
+)
 
 
 @dataclass(frozen=True)
@@ -37,8 +45,9 @@ class FailureModel:
         means, scales: an input standardises to ``(input - mean) / scale``.
         thresholds: the high limit of each of the ``sensors``.
         median_sum: the baseline of the sensor sum.
-        regime_medians: that baseline by regime: records of the regime columns and ``median_sum``.
-        regime_schema: the names and types of the regime columns.
+        regime_medians: that baseline by regime: a table of the regime columns and ``median_sum``,
+            with ``max_regimes`` rows at most.
+        features, holdout: the settings that it was trained with; the holdout may be unknown.
     """
 
     model_id: int
@@ -49,9 +58,11 @@ class FailureModel:
     scales: list[float]
     thresholds: list[float]
     median_sum: float
-    regime_medians: list[dict]
+    regime_medians: DataFrame = field(compare=False)
+    max_regimes: int = field(compare=False)
     sensors: list[str] = field(default_factory=lambda: list(SENSORS))
-    regime_schema: str = PRESET_PAIR
+    features: FeatureSettings = DEFAULT_FEATURES
+    holdout: Holdout | None = None
 
     def __post_init__(self) -> None:
         problems = self._problems()
@@ -66,13 +77,12 @@ class FailureModel:
     @property
     def regime(self) -> list[str]:
         """The names of the regime columns."""
-        return StructType.fromDDL(self.regime_schema).names
+        return [name for name in self.regime_medians.columns if name != "median_sum"]
 
     def _problems(self) -> list[str]:
-        absent = [f"{name} is null" for name, value in vars(self).items() if value is None]
-        if absent or None in self.regime_medians:
-            return absent or ["regime_medians holds a null"]
-        medians = [entry.get("median_sum") for entry in self.regime_medians]
+        absent = [name for name, value in vars(self).items() if value is None and name != "holdout"]
+        if absent:
+            return [f"{name} is null" for name in absent]
         numbers = {
             "intercept": ([self.intercept], 1),
             "coefficients": (self.coefficients, len(MODEL_INPUTS)),
@@ -80,7 +90,6 @@ class FailureModel:
             "scales": (self.scales, len(MODEL_INPUTS)),
             "thresholds": (self.thresholds, len(self.sensors)),
             "median_sum": ([self.median_sum], 1),
-            "regime_medians": (medians, len(medians)),
         }
         problems = [
             f"{name} must hold {length} finite numbers"
@@ -89,15 +98,35 @@ class FailureModel:
         ]
         if any(scale is not None and scale <= 0 for scale in self.scales):
             problems.append("scales must be positive")
-        regimes = {tuple((entry | {"median_sum": 0}).items()) for entry in self.regime_medians}
-        if len(regimes) < len(medians):
-            problems.append("regime_medians lists a regime twice")
         return problems
 
 
 def save_model(spark: SparkSession, model: FailureModel, path: str) -> None:
     """Store a model in a folder, replacing the earlier one only once the new one is complete."""
-    VersionedTable(spark, path).replace(to_table(spark, [model]))
+    VersionedTable(spark, path).replace(model_row(model, path))
+
+
+def model_row(model: FailureModel, path: str) -> DataFrame:
+    """The row that stands for a model in the table at ``path``, once its medians are stored there."""
+    settings = {name: getattr(model, name) for name in ("features", "holdout")}
+    record = vars(model) | {name: value and asdict(value) for name, value in settings.items()}
+    row = small_table(model.regime_medians.sparkSession, [record], _ROW_SCHEMA)
+    return with_regime_table(row, model.regime_medians, path)
+
+
+def with_regime_table(models: DataFrame, medians: DataFrame, path: str) -> DataFrame:
+    """Store regime medians in a hidden folder under ``path``, and name it on the models' rows."""
+    name = f"_regime_medians/{uuid.uuid4().hex}"
+    medians.write.parquet(f"{path}/{name}")
+    return models.withColumn(REGIME_TABLE, F.lit(name))
+
+
+def read_regime_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The regime medians that a row of the models at ``path`` names."""
+    folder = Folder(spark, path) / name
+    if not folder.exists():
+        raise ModelError(f"The model at {path} has lost its regime medians")
+    return spark.read.parquet(folder.path)
 
 
 def next_model_id(spark: SparkSession, path: str) -> int:
@@ -112,7 +141,7 @@ def load_model(spark: SparkSession, path: str) -> FailureModel:
     there is no complete and well-formed model.
     """
     stored = _read_stored(spark, path)
-    newest = from_table(stored.orderBy(F.desc("trained_at"), F.desc("model_id")).limit(1))
+    newest = _load(stored.orderBy(F.desc("trained_at"), F.desc("model_id")).limit(1), stored, path)
     if not newest:
         raise ModelError(f"The model table at {path} is empty")
     return newest[0]
@@ -121,40 +150,64 @@ def load_model(spark: SparkSession, path: str) -> FailureModel:
 def load_models(spark: SparkSession, path: str) -> list[FailureModel]:
     """All models of a table, oldest first."""
     stored = _read_stored(spark, path)
-    size = stored.agg(F.sum(1 + F.greatest(F.size("regime_medians"), F.lit(0)))).first()[0] or 0
-    if size > MAX_LOADED_REGIMES:
-        raise ModelError(f"The models at {path} are too many to be loaded together")
-    return sorted(from_table(stored), key=lambda model: (model.trained_at, model.model_id))
+    return sorted(_load(stored, stored, path), key=lambda model: (model.trained_at, model.model_id))
 
 
-def to_table(spark: SparkSession, models: Sequence[FailureModel]) -> DataFrame:
-    """Models with the same regime columns as a table, one row each."""
-    regime = models[0].regime_schema if models else PRESET_PAIR
-    lists = f"regime_medians array<struct<{regime}, median_sum double>>, sensors array<string>"
-    return small_table(spark, [asdict(model) for model in models], f"{_NUMBERS_SCHEMA}, {lists}")
-
-
-def from_table(stored: DataFrame) -> list[FailureModel]:
-    """The models in a few rows of the shape that ``to_table`` gives."""
-    entry = stored.schema["regime_medians"].dataType.elementType
-    columns = (part for part in entry if part.name != "median_sum")
-    regime = ", ".join(f"`{part.name}` {part.dataType.simpleString()}" for part in columns)
-    known = [name for name in stored.columns if name in FailureModel.__dataclass_fields__]
-    records = stored.select(*known).toArrow().to_pylist()
-    return [FailureModel(**record, regime_schema=regime) for record in records]
+def model_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all models of a table, and their regime medians by ``model_id``."""
+    stored = _read_stored(spark, path)
+    if REGIME_TABLE not in stored.columns:
+        return stored, stored.select("model_id", F.inline("regime_medians"))
+    medians = (
+        read_regime_table(spark, path, name).withColumn("model_id", F.lit(model_id).cast("bigint"))
+        for model_id, name in stored.select("model_id", REGIME_TABLE).collect()
+    )
+    return stored, reduce(DataFrame.unionByName, medians)
+
+
+def _load(chosen: DataFrame, stored: DataFrame, path: str) -> list[FailureModel]:
+    """The models in some rows of a stored table."""
+    names = [name for name in StructType.fromDDL(_ROW_SCHEMA).names if name in stored.columns]
+    about_regimes = [REGIME_TABLE] if REGIME_TABLE in stored.columns else _inspect_regime_list()
+    models = []
+    for record in chosen.select(*names, *about_regimes).toArrow().to_pylist():
+        if problem := record.pop("problem", None):
+            raise ModelError(f"Model {record['model_id']} is malformed: regime_medians {problem}")
+        if REGIME_TABLE in record:
+            medians = read_regime_table(stored.sparkSession, path, record.pop(REGIME_TABLE))
+        else:
+            own = stored.where(F.col("model_id") == record["model_id"])
+            medians = own.select(F.inline("regime_medians"))
+        kinds = {"features": FeatureSettings, "holdout": Holdout}
+        record |= {name: kind(**record[name]) for name, kind in kinds.items() if record.get(name)}
+        models.append(FailureModel(**record, regime_medians=medians))
+    return models
+
+
+def _inspect_regime_list() -> list[Column]:
+    """The length of a row's own list of regime medians, and what is wrong with it, if anything."""
+    entries = F.col("regime_medians")
+    all_finite = F.forall(entries, lambda entry: F.abs(entry["median_sum"]) < math.inf)
+    regimes = F.array_distinct(F.transform(entries, lambda entry: entry.dropFields("median_sum")))
+    problem = F.when(~all_finite.eqNullSafe(True), "must hold finite numbers").when(
+        F.size(regimes) < F.size(entries), "lists a regime twice"
+    )
+    return [F.size(entries).alias("max_regimes"), problem.alias("problem")]
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     saved = VersionedTable(spark, path)
-    if all(name.startswith(("_", ".")) for name in Folder(spark, path).names()):
+    is_versioned = saved.version() is not None
+    if not is_versioned and all(name.startswith(("_", ".")) for name in saved.folder.names()):
         raise ModelError(f"There is no complete model at {path}; train one first")
     try:
-        stored = spark.read.parquet(path) if saved.version() is None else saved.read()
+        stored = saved.read() if is_versioned else spark.read.parquet(path)
     except Exception as error:
         raise ModelError(f"The model at {path} cannot be read") from error
-    problems = schema_mismatches(stored, _NUMBERS_SCHEMA)
-    if not dict(stored.dtypes).get("regime_medians", "").startswith("array<struct<"):
-        problems.append("regime_medians is not a list of records")
+    problems, types = schema_mismatches(stored, _NUMBERS_SCHEMA), dict(stored.dtypes)
+    listed = types.get("regime_medians", "")
+    if REGIME_TABLE not in types and not (listed.startswith("array<") and "median_sum:" in listed):
+        problems.append("regime_medians is not a list of records with a median_sum")
     if problems:
         raise ModelError(f"The model at {path} is malformed: " + "; ".join(problems))
     return stored
