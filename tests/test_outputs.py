@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from wearcast.errors import WearcastError
 from wearcast.sources import outputs, staging
+from wearcast.sources.folders import Folder
 from wearcast.sources.outputs import DELETED, AppendTable, KeyedTable, VersionedTable
+from wearcast.sources.tables import small_table
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -23,6 +25,20 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == 3
 
 
+@pytest.mark.parametrize(("n_moves", "n_rows"), [(0, 3), (1, 3), (2, 5)])
+def test_a_stop_between_renames_never_shows_two_versions(spark, tmp_path, n_moves, n_rows):
+    table, move, allowed = VersionedTable(spark, str(tmp_path)), Folder.move_to, [None] * n_moves
+    table.replace(spark.range(3))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move_to", lambda *folders: allowed.pop() or move(*folders))
+        table.replace(spark.range(5))
+
+    assert len(list(tmp_path.glob("version=*"))) <= 1
+    assert table.read().count() == n_rows
+    table.replace(spark.range(7))
+    assert spark.read.parquet(str(tmp_path)).count() == table.read().count() == 7
+
+
 def test_replacing_deletes_nothing(spark, tmp_path):
     (tmp_path / "_notes.txt").write_text("kept")
     table = VersionedTable(spark, str(tmp_path))
@@ -44,13 +60,18 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert table.read(before=0) is None
 
 
-def test_upserts_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "CHANGES_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize(("n_others", "snapshots"), [(0, {4, 6}), (100, {0})])
+def test_upserts_survive_replays_and_rewrite_only_a_small_snapshot(
+    spark, tmp_path, monkeypatch, n_others, snapshots
+):
+    monkeypatch.setattr(outputs, "CHANGES_PER_MERGE", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"])
     changes = [{"a": 1, "b": 1}, {"a": None}, {"c": 2, "b": 2}, {"a": 3, "c": None}, {"b": None}]
+    changes[0] |= dict.fromkeys(map(str, range(n_others)), 0)
     state = {}
-    for number, change in enumerate([*changes, {"d": 5}, {"a": 6}]):
-        rows = spark.createDataFrame(list(change.items()), "key string, value int")
+    for number, change in enumerate([*changes, {"d": 5}, {"a": 6}, {"e": 7}]):
+        records = [{"key": key, "value": value} for key, value in change.items()]
+        rows = small_table(spark, records, "key string, value int")
         table.upsert(rows.withColumn(DELETED, F.isnull("value")))
         table.upsert(rows.withColumn("value", F.lit(-1)), number)
         if state:
@@ -58,7 +79,22 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
         state = {key: value for key, value in (state | change).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(state.items())
 
-    assert {folder.name for folder in tmp_path.glob("snapshot=*")} == {"snapshot=3", "snapshot=6"}
+    assert {int(folder.name[-1]) for folder in tmp_path.glob("snapshot=*")} == snapshots
+    stored = set(tmp_path.rglob("*"))
+    table.upsert(rows.limit(0))
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_a_settled_table_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    table, *figures = staging.settle(spark.range(20_000).mapInArrow(counted, "id long"), F.max("id"))
+    assert (table.count(), n_computed.value, *figures) == (20_000, 20_000, 20_000, 19_999)
 
 
 def test_a_scope_removes_its_own_staged_tables_only(spark):

@@ -4,6 +4,7 @@ import os
 import random
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,13 +17,16 @@ from tests.support.tables import reading, upload
 from wearcast.plans.inputs import newest_model
 from wearcast.sources.folders import Folder
 from wearcast.sources.models import load_model
-from wearcast.streaming.episodes import LiveEpisodes
+from wearcast.sources.outputs import AppendTable
+from wearcast.streaming.episodes import stream_failure_episodes
 from wearcast.streaming.job import table_stream
-from wearcast.streaming.labels import LiveLabels, stream_labels
-from wearcast.streaming.learning import OnlineLearning, stream_model_updates
-from wearcast.streaming.monitors import DailyMetrics, RegimeWindows
-from wearcast.streaming.scoring import AssetStatus, IncrementalScoring, score_incremental
-from wearcast.streaming.uploads import WorkbookSync
+from wearcast.streaming.labels import stream_labels
+from wearcast.streaming.learning import stream_model_updates
+from wearcast.streaming.monitors import DailyMetrics, stream_daily_metrics, stream_regime_windows
+from wearcast.streaming.scoring import AssetStatus, score_incremental, stream_asset_status
+from wearcast.streaming.uploads import WorkbookSync, stream_workbook_sync
+
+SCORING_TABLES = ("predictions", "late_readings")
 
 
 @contextmanager
@@ -42,17 +46,17 @@ def crash_after_first_commit():
 
 @pytest.fixture
 def run_stream(spark, tmp_path):
-    """Feeds deliveries to a job, each with a fresh start. The second one crashes and is retried."""
+    """Runs a job after each delivery. The second run crashes and is retried."""
 
-    def run(job_class, table: str, deliveries: list[list[dict]], *arguments):
+    def run(job, table: str, deliveries: list[list[dict]]):
+        data_dir = tables.write(tmp_path / "data 100%", stored_models=tables.stored_models())
         for number, rows in enumerate(deliveries):
-            data_dir = tables.write(tmp_path / "data", **{table: rows})
-            job = job_class(spark, f"{tmp_path}/job", *arguments)
+            tables.write(Path(data_dir), **{table: rows})
             if number == 1:
                 with crash_after_first_commit():
-                    job.catch_up(table_stream(spark, data_dir, table))
-            job.catch_up(table_stream(spark, data_dir, table))
-        return job
+                    job(spark, data_dir, str(tmp_path))
+            result = job(spark, data_dir, str(tmp_path))
+        return result
 
     return run
 
@@ -77,55 +81,87 @@ def in_any_order(table: str) -> list[list[dict]]:
     return [rows[:400], rows[400:-12], rows[-12:] + rows[:5]]
 
 
-def test_incremental_scoring(run_stream, awkward_dir, model):
-    job = run_stream(IncrementalScoring, "readings", in_arrival_order(), model)
-
-    assert_same_rows(job.result(), by_sql("score_incremental", awkward_dir))
-    assert job.late_readings.read().count() == job.result().where("late").count() > 0
+def out_of_turn() -> list[list[dict]]:
+    """As above, but some machines' middle period and a few stray readings land last."""
+    first, middle, last = in_arrival_order()
 
+    def is_delayed(row: dict) -> bool:
+        return row["asset_id"] == 4 or (row["asset_id"] == tables.BUSY_ASSET and row["seq"] % 9 == 0)
 
-def test_failure_episodes(run_stream, awkward_dir):
-    job = run_stream(LiveEpisodes, "readings", in_arrival_order())
+    return [[row for row in first + middle if not is_delayed(row)], middle + last]
 
-    assert_same_rows(job.result(), by_sql("stream_failure_episodes", awkward_dir))
 
+each_order = pytest.mark.parametrize("deliveries", [in_arrival_order, out_of_turn])
 
-def test_regime_windows(run_stream, awkward_dir):
-    job = run_stream(RegimeWindows, "readings", in_arrival_order())
 
-    assert_same_rows(job.result(), by_sql("stream_regime_windows", awkward_dir))
+@each_order
+def test_incremental_scoring(spark, run_stream, awkward_dir, tmp_path, deliveries):
+    found = run_stream(score_incremental, "readings", deliveries())
 
+    assert_same_rows(found, by_sql("score_incremental", awkward_dir))
+    folder = f"{tmp_path}/incremental_scoring"
+    n_scored, n_late = (spark.read.parquet(f"{folder}/{name}").count() for name in SCORING_TABLES)
+    assert n_scored + n_late == found.count() and n_late > 0
+    assert os.path.exists(f"{folder}/revisions") == (deliveries is out_of_turn)
 
-def test_labels(run_stream, awkward_dir):
-    job = run_stream(LiveLabels, "readings", in_any_order("readings"))
 
-    assert_same_rows(job.result(), by_sql("stream_labels", awkward_dir))
+def test_a_later_file_with_older_times_is_scored_in_full(spark, tmp_path):
+    early = [reading(1, seq, seq) for seq in range(8)]
+    data_dir = tables.write(tmp_path, readings=early, stored_models=tables.stored_models())
+    score_incremental(spark, data_dir, str(tmp_path))
+    written = set(tmp_path.glob("incremental_scoring/predictions/batch=*/*.parquet"))
+    later = [reading(2, seq) for seq in range(4)] + [*early[6:], reading(1, 8, hour=7)]
+    found = score_incremental(spark, tables.write(tmp_path, readings=later), str(tmp_path))
 
+    assert found.where("NOT late").dropna().count() == 13
+    assert_same_rows(found, by_sql("score_incremental", data_dir))
+    assert written < set(tmp_path.glob("incremental_scoring/predictions/batch=*/*.parquet"))
+    kept = {folder.name for folder in (tmp_path / "incremental_scoring").iterdir()}
+    assert kept == {"checkpoint", "files", "last_readings", *SCORING_TABLES}
 
-def test_asset_status(run_stream, awkward_dir, model):
-    job = run_stream(AssetStatus, "readings", in_any_order("readings"), model)
 
-    assert_same_rows(job.result(), by_sql("stream_asset_status", awkward_dir))
+@each_order
+def test_failure_episodes(run_stream, awkward_dir, deliveries):
+    found = run_stream(stream_failure_episodes, "readings", deliveries())
 
+    assert_same_rows(found, by_sql("stream_failure_episodes", awkward_dir))
 
-def test_daily_metrics(run_stream, awkward_dir):
-    job = run_stream(DailyMetrics, "scored_cases", in_any_order("scored_cases"))
 
-    assert_same_rows(job.result(), by_sql("stream_daily_metrics", awkward_dir))
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_regime_windows, "readings"),
+        (stream_labels, "readings"),
+        (stream_asset_status, "readings"),
+        (stream_daily_metrics, "scored_cases"),
+    ],
+)
+def test_files_in_any_order(run_stream, awkward_dir, job, table):
+    assert_same_rows(run_stream(job, table, in_any_order(table)), by_sql(job.__name__, awkward_dir))
 
 
-def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+def test_a_flood_of_copies_counts_once_and_needs_no_state(spark, tmp_path):
     case = {"case_id": 1, "classifier_id": 1, "scored_at": tables.START, "prob_pos": 1, "target": 1}
     data_dir = tables.write(tmp_path, scored_cases=[case] * 50_000)
     job = DailyMetrics(spark, f"{tmp_path}/job")
     query = job.start(table_stream(spark, data_dir, "scored_cases"), availableNow=True)
     query.awaitTermination()
 
-    metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
-    assert 0 < sum(found.get("numDroppedDuplicateRows", 0) for found in metrics) < 10
+    assert not query.lastProgress.stateOperators
     assert job.result().first().tp == 1
 
 
+def test_labelling_rereads_only_the_batches_that_a_reading_falls_into(spark, tmp_path, monkeypatch):
+    read, asked = AppendTable.read_batches, []
+    monkeypatch.setattr(AppendTable, "read_batches", lambda *call: asked.append(call[1]) or read(*call))
+    for seqs in ((1, 3, 5), (11, 13, 15), (14,)):
+        data_dir = tables.write(tmp_path, readings=[reading(1, seq) for seq in seqs])
+        labels = stream_labels(spark, data_dir, str(tmp_path))
+
+    assert asked == [[], [1]]
+    assert [row.decided_by_seq for row in sorted(labels.collect())] == [3, 5, 11, 13, 14, 15]
+
+
 def test_a_late_reading_in_an_old_file_revises_or_removes_a_label(spark, tmp_path):
     early = [reading(asset, seq, fail=seq == 3) for asset in (1, 2) for seq in (1, 3)]
     stream_labels(spark, tables.write(tmp_path, readings=early), str(tmp_path))
@@ -152,18 +188,7 @@ def test_a_job_can_run_continuously(spark, tmp_path, model):
     assert job.result().select("asset_id", "last_seq").collect() == [(1, 2)]
 
 
-def test_a_second_run_scores_only_what_was_received_since(spark, tmp_path):
-    rows = [reading(1, seq, seq) for seq in range(10)]
-    data_dir = tables.write(tmp_path, readings=rows[:8], stored_models=tables.stored_models())
-    score_incremental(spark, data_dir, str(tmp_path))
-    written = set(tmp_path.glob("incremental_scoring/predictions/batch=*/*.parquet"))
-    found = score_incremental(spark, tables.write(tmp_path, readings=rows[6:]), str(tmp_path))
-
-    assert written < set(tmp_path.glob("incremental_scoring/predictions/batch=*/*.parquet"))
-    assert_same_rows(found, by_sql("score_incremental", data_dir))
-
-
-def test_workbook_sync(run_stream):
+def test_workbook_sync(spark, run_stream, tmp_path):
     def log(workbook_id: int, path: str, day: int, length: int) -> dict:
         content = workbook([["Preset_1", "Preset_2"], *[[1, 1]] * length])
         return upload(workbook_id, path, content, day)
@@ -172,9 +197,10 @@ def test_workbook_sync(run_stream):
     first += [log(3, "stays", 5, 1), log(9, "tie", 1, 1)]
     second = [log(4, "shrinks", 2, 1), log(5, "empties", 2, 0), upload(6, "stays", b"", day=9)]
     third = [log(7, "stays", 4, 2), log(8, "tie", 1, 2), log(10, "Stays", 0, 1), *first, *second]
-    job = run_stream(WorkbookSync, "workbooks", [first, second, third])
+    found = run_stream(stream_workbook_sync, "workbooks", [first, second, third])
+    job = WorkbookSync(spark, f"{tmp_path}/workbook_sync")
 
-    rows = job.result().select("file_path", "seq", "workbook_id").collect()
+    rows = found.select("file_path", "seq", "workbook_id").collect()
     assert sorted(rows) == [("Stays", 1, 10), ("shrinks", 1, 4), ("stays", 1, 3), ("tie", 1, 9)]
     assert job.quarantine.read().select("workbook_id", "status").collect() == [(6, "unreadable")]
 
@@ -190,15 +216,19 @@ def loss_against_refit(result, data_dir: str, **objective) -> float:
     return streamed / refitted
 
 
-def test_online_learning_takes_each_example_once(spark, run_stream, awkward_dir, model):
-    job = run_stream(OnlineLearning, "readings", in_arrival_order(), model)
-    saved = load_model(spark, job.models.folder.path)
+@each_order
+def test_online_learning_takes_each_example_once(
+    spark, run_stream, awkward_dir, model, tmp_path, deliveries
+):
+    found = run_stream(stream_model_updates, "readings", deliveries())
+    models = AppendTable(spark, f"{tmp_path}/online_learning/model_3/models")
+    saved = load_model(spark, models.folder.path)
 
     # With so few examples the stored model still has a say, so the refit gives it the same one.
     same_start = {"penalize_intercept": True, "centre": np.array(model.terms)}
-    assert loss_against_refit(job.result(), awkward_dir, **same_start) <= 1.005
-    assert job.models.batches() == [0, 1, 2]
-    assert saved.terms == [row.coefficient for row in job.result().collect()]
+    assert loss_against_refit(found, awkward_dir, **same_start) <= 1.005
+    assert len(models.batches()) == len(deliveries())
+    assert saved.terms == [row.coefficient for row in found.collect()]
     assert (saved.thresholds, saved.means) == (model.thresholds, model.means)
 
 

@@ -1,27 +1,19 @@
 """Jobs that take readings in the order of their arrival, equal times arriving together."""
 
-import math
 from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.functions.columns import count_reached
 from wearcast.layout import FLEET
-from wearcast.operators.features import LOOK_BACK
-from wearcast.operators.lookups import KeyedLookup
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.operators.neighbours import AGE, last_readings
 from wearcast.operators.runs import with_lateness
 from wearcast.operators.slicing import SLICE, Slicing
-from wearcast.sources.outputs import AppendTable, KeyedTable
-from wearcast.sources.staging import stage
-from wearcast.streaming.job import StreamJob, escape_glob, file_reader
-
-# A backlog is fed to a job in steps of about this many rows. There are always several steps, so
-# that a stop never loses all of the work.
-ROWS_PER_STEP = 10_000_000_000
-MIN_STEPS = 2
+from wearcast.sources.outputs import KeyedTable
+from wearcast.sources.staging import settle, stage
+from wearcast.streaming.deliveries import READINGS, Delivery, DeliveryJob
 
 
 @dataclass(frozen=True)
@@ -31,72 +23,71 @@ class Arrivals:
     Attributes:
         in_order: the distinct readings that extend their machine's series, with ``AGE`` 0, together
             with the last readings those machines had before, with ``AGE`` 1 for the very last.
-        out_of_order: the other rows. Each is late or repeats a reading of an earlier batch.
+        late: the other distinct readings that no earlier batch had.
+        replayed: the machines that start afresh, if any. The two tables hold all their readings.
     """
 
     in_order: DataFrame
-    out_of_order: DataFrame
+    late: DataFrame
+    replayed: KeyedLookup | None = None
 
 
-class ArrivalOrderJob(StreamJob):
+class ArrivalOrderJob(DeliveryJob):
     """A job that follows each machine's series and sets late readings aside.
 
-    A reading is late if its machine has one with a higher ``seq`` that arrived strictly earlier.
-    The only state this needs is the last few readings of each machine. It lives in a table, not in
-    per-key operator state, so that a busy machine's share of a batch is spread over many tasks.
+    A reading is late if its machine has one with a higher ``seq`` that was received strictly
+    earlier. The only state this needs is the last few readings of each machine. It lives in a table,
+    not in per-key operator state, so that a busy machine's share of a batch is spread over many tasks.
+
+    Files may land in any order. If one holds readings that belong before those already handled, the
+    machines concerned are replayed from the earlier files, and end up as in a single run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    source = READINGS
+    columns: tuple[str, ...] = ("*",)
+    # Whether the machines' results are so entangled that replaying one means replaying all.
+    replays_all = False
+
+    def __init__(self, spark: SparkSession, folder: str, look_back: int = 1):
         super().__init__(spark, folder)
+        self._look_back = look_back
         self._tails = KeyedTable(spark, f"{folder}/last_readings", FLEET.series)
 
     @abstractmethod
     def extend(self, arrivals: Arrivals, number: int) -> None:
         """Bring the job's own tables up to date with one batch."""
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        arrivals = self._sort_out(batch, self._tails.read(before=number))
+    def take(self, delivery: Delivery, number: int) -> None:
+        tails = self._tails.read(before=number)
+        arrivals = self._sort_out(delivery.rows) if tails is None else self._resume(delivery, tails)
         self.extend(arrivals, number)
-        self._tails.upsert(last_readings(arrivals.in_order, FLEET, LOOK_BACK), number)
-
-    @staticmethod
-    def _sort_out(batch: DataFrame, tails: DataFrame | None) -> Arrivals:
-        if tails is None:
-            ahead, behind, carried = batch, batch.limit(0), batch.withColumn(AGE, F.lit(1)).limit(0)
-        else:
-            touched = batch.select("asset_id").distinct()
-            carried = stage(tails.join(touched, "asset_id", "left_semi"))
-            ends = carried.where(F.col(AGE) == 1).select("asset_id", F.col("seq").alias("_end"))
-            placed = KeyedLookup.of(ends, FLEET.series).attach(batch)
-            ahead = placed.where("_end IS NULL OR seq > _end").drop("_end")
-            behind = placed.where("seq <= _end").drop("_end")
-        slicing = Slicing.plan(ahead, FLEET.series, FLEET.order)
-        fresh = stage(with_lateness(slicing.windowed(ahead), slicing, ahead).drop(SLICE))
-        on_time = fresh.where("NOT late").drop("late").withColumn(AGE, F.lit(0))
-        late = fresh.where("late").drop("late")
-        return Arrivals(on_time.unionByName(carried), late.unionByName(behind))
-
-
-def feed_backlog(job: StreamJob, readings: DataFrame, steps: int | None = None) -> None:
-    """Let a job that needs the order of arrival work off a table whose files are in no order.
-
-    The readings received after the last one of the previous call are sorted into periods of about
-    equal size. These enter the job's ``inbox`` one by one, and the job catches up after each.
-    """
-    inbox = AppendTable(job.spark, f"{job.folder}/inbox")
-    received = F.unix_micros("received_at")
-
-    def catch_up() -> None:
-        pattern = f"{escape_glob(inbox.folder.path)}/batch=*"
-        job.catch_up(file_reader(job.spark, "readings").parquet(pattern))
-
-    if inbox.batches():
-        catch_up()
-        (latest,) = inbox.read().agg(F.max(received)).first()
-        readings = readings.where(F.col("received_at") > F.timestamp_micros(F.lit(latest)))
-    steps = steps or max(math.ceil(readings.count() / ROWS_PER_STEP), MIN_STEPS)
-    shares = [step / steps for step in range(steps)]
-    (starts,) = readings.agg(F.percentile_approx(received, shares, 10 * steps)).first()
-    if starts:
-        for _ in inbox.append_in_turn(readings, count_reached(starts[1:], received)):
-            catch_up()
+        self._tails.upsert(last_readings(arrivals.in_order, FLEET, self._look_back), number)
+
+    def _sort_out(self, readings: DataFrame) -> Arrivals:
+        rows = readings.select(*self.columns)
+        slicing = Slicing.plan(rows, FLEET.series, FLEET.order)
+        judged = stage(with_lateness(slicing.windowed(rows), slicing, rows).drop(SLICE))
+        on_time = judged.where("NOT late").drop("late").withColumn(AGE, F.lit(0))
+        return Arrivals(on_time, judged.where("late").drop("late"))
+
+    def _resume(self, delivery: Delivery, tails: DataFrame) -> Arrivals:
+        touched = delivery.rows.select("asset_id").distinct()
+        carried, n_carried = settle(tails.join(touched, "asset_id", "left_semi"))
+        last = carried.where(F.col(AGE) == 1)
+        ends = last.select("asset_id", F.struct("seq", "received_at").alias("_end"))
+        placed = KeyedLookup(ends, FLEET.series, n_carried).attach(delivery.rows)
+        follows = F.expr("_end IS NULL OR (seq > _end.seq AND received_at >= _end.received_at)")
+        ahead = placed.where(follows).drop("_end")
+        behind = stage(delivery.without_repeats(placed.where(~follows)))
+
+        # A reading received after its machine's last is simply late, and overturns nothing.
+        overturning = behind.where("received_at <= _end.received_at")
+        replayed = None
+        if not overturning.isEmpty():
+            machines = tails if self.replays_all else overturning
+            replayed = stage_lookup(machines.select("asset_id").distinct(), FLEET.series)
+            ahead, behind, carried = (replayed.attach(t, "left_anti") for t in (ahead, behind, carried))
+            ahead = ahead.unionByName(replayed.attach(delivery.everything(), "left_semi"))
+        fresh = self._sort_out(ahead)
+        late = fresh.late.unionByName(behind.select(*fresh.late.columns))
+        return Arrivals(fresh.in_order.unionByName(carried), late, replayed)

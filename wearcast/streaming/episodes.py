@@ -7,14 +7,14 @@ from wearcast.layout import FLEET
 from wearcast.operators.neighbours import AGE
 from wearcast.operators.slicing import Slicing, lowest
 from wearcast.plans.inputs import output_folder
-from wearcast.sources.outputs import KeyedTable
-from wearcast.sources.tables import read_table
-from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals, feed_backlog
+from wearcast.sources.outputs import DELETED, KeyedTable
+from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals
 
 
 class LiveEpisodes(ArrivalOrderJob):
     """Keeps every run of failing readings in ``episodes``. Late readings are left out."""
 
+    columns = (*FLEET.key, FLEET.fail, "received_at")
     result_schema = (
         "asset_id bigint, start_seq bigint, end_seq bigint, n_readings bigint, "
         "opened_at timestamp, closed_at timestamp"
@@ -24,9 +24,6 @@ class LiveEpisodes(ArrivalOrderJob):
         super().__init__(spark, folder)
         self.episodes = KeyedTable(spark, f"{folder}/episodes", ["asset_id", "start_seq"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*FLEET.key, FLEET.fail, "received_at")
-
     def extend(self, arrivals: Arrivals, number: int) -> None:
         pieces = arrivals.in_order.where(F.col(AGE) == 0).selectExpr(
             "asset_id",
@@ -41,6 +38,8 @@ class LiveEpisodes(ArrivalOrderJob):
         if known is not None:
             # An open episode takes part as one long failing reading.
             still_open = known.where("closed_at IS NULL")
+            if arrivals.replayed:
+                still_open = arrivals.replayed.attach(still_open, "left_anti")
             pieces = pieces.union(
                 still_open.select(
                     "asset_id", "end_seq", F.lit(True), "start_seq", "n_readings", "opened_at"
@@ -57,10 +56,13 @@ class LiveEpisodes(ArrivalOrderJob):
                 F.sum("n_readings").alias("n_readings"),
                 F.min_by("received_at", "seq").alias("opened_at"),
             )
+            .withColumns({"closed_at": F.col("closer.received_at"), DELETED: F.lit(False)})
+            .drop("closer")
         )
-        self.episodes.upsert(
-            episodes.withColumn("closed_at", F.col("closer.received_at")).drop("closer"), number
-        )
+        if arrivals.replayed:
+            outdated = arrivals.replayed.attach(known, "left_semi")
+            episodes = episodes.unionByName(outdated.withColumn(DELETED, F.lit(True)))
+        self.episodes.upsert(episodes, number)
 
     def stored(self) -> DataFrame | None:
         return self.episodes.read()
@@ -71,5 +73,4 @@ def stream_failure_episodes(
 ) -> DataFrame:
     """The failure episodes as they unfolded in order of arrival, open ones included."""
     job = LiveEpisodes(spark, f"{output_folder(spark, output_dir)}/live_episodes")
-    feed_backlog(job, read_table(spark, data_dir, "readings"))
-    return job.result()
+    return job.run(data_dir)

@@ -4,7 +4,7 @@ import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wearcast.sources.staging import stage, staging_scope
@@ -13,26 +13,23 @@ from wearcast.sources.tables import SCHEMAS, small_table, table_path
 # A backlog whose order does not matter is worked off in batches of about this many bytes.
 MAX_BATCH_BYTES = 256 * 2**30
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def file_reader(spark: SparkSession, table: str) -> DataStreamReader:
-    """A reader for arriving files with the declared schema of an input table."""
-    # By default Spark would ignore a file that is copied in with a date over a week old.
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-
+def table_stream(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """The present and future files of an input table as a stream, with its declared schema.
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The present and future files of an input table as a stream."""
+    With ``at_once``, a batch takes all the files that are waiting, however large.
+    """
+    # By default Spark would ignore a file that is copied in with a date over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A file stream wants a folder or a pattern, and a table may be a single file.
-    pattern = table_path(escape_glob(data_dir), "{" + name + "}")
-    return file_reader(spark, name).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return reader.parquet(table_path(escape_glob(data_dir), "{" + name + "}"))
 
 
 class StreamJob(ABC):
@@ -44,7 +41,6 @@ class StreamJob(ABC):
     """
 
     result_schema: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,6 +50,10 @@ class StreamJob(ABC):
         """The part of the work that runs inside the streaming query itself."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What ``apply`` needs of a batch; this is staged, so that it can be read more than once."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the job's tables up to date with one batch of the prepared stream."""
@@ -74,24 +74,15 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, number: int) -> None:
             with staging_scope():
-                self.apply(stage(batch, reader=self.spark), number)
+                self.apply(stage(self.condense(batch), reader=self.spark), number)
 
-        writer = (
+        return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(handle)
             .trigger(**trigger)
+            .start()
         )
-        # State can outgrow the heap, so it goes to disk unless the session chose a store itself. A
-        # query copies the session's settings as it starts.
-        if self.spark.conf.get(STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE, ON_DISK_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""

@@ -18,7 +18,8 @@ class LiveLabels(StreamJob):
 
     A reading that slips in between two others decides its predecessor's label anew, which can
     change that label or make it unknown again. As this may happen at any time, the job remembers
-    the position and failure of every reading; a batch shuffles only the stretches that it touches.
+    the position and failure of every reading, and each machine's first and last in every batch.
+    An earlier batch is read again only if the new one reaches in between those two.
     """
 
     result_schema = "asset_id bigint, seq bigint, label int, decided_by_seq bigint"
@@ -26,6 +27,7 @@ class LiveLabels(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seen = AppendTable(spark, f"{folder}/seen_readings")
+        self._spans = KeyedTable(spark, f"{folder}/seen_spans", ["asset_id", "batch"])
         self.labels = KeyedTable(spark, f"{folder}/labels", FLEET.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ class LiveLabels(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         rows = batch.withColumn("new", F.lit(True))
-        seen = self._seen.read(before=number)
+        seen = self._seen_near(batch, number)
         if seen is not None:
             neighbours = surroundings(seen, batch, FLEET, reach=1)
             rows = rows.unionByName(neighbours.withColumn("new", F.lit(False)))
@@ -42,11 +44,26 @@ class LiveLabels(StreamJob):
         decided = Slicing.plan(rows, FLEET.series, FLEET.order, after=1).windowed(rows, _decide)
         changes = decided.where("new OR next_is_new").select(*FLEET.key, "label", "decided_by_seq")
         self.labels.upsert(changes.withColumn(DELETED, F.isnull("label")), number)
-        self._seen.append(rows.where("new").drop("new"), number)
+        new, reading = rows.where("new").drop("new"), F.struct(FLEET.order, FLEET.fail)
+        self._seen.append(new, number)
+        ends = F.min(reading).alias("first"), F.max(reading).alias("last")
+        self._spans.upsert(new.groupBy("asset_id").agg(*ends, F.lit(number).alias("batch")), number)
 
     def stored(self) -> DataFrame | None:
         return self.labels.read()
 
+    def _seen_near(self, batch: DataFrame, number: int) -> DataFrame | None:
+        """Earlier readings, among them the neighbours of all those in the batch."""
+        spans = self._spans.read(before=number)
+        if spans is None:
+            return None
+        reach = batch.groupBy("asset_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+        spans = stage(spans.join(reach, "asset_id"))
+        ends = spans.select("asset_id", F.inline(F.array("first", "last")))
+        entered = spans.where("first.seq < high AND last.seq > low").select("batch").distinct()
+        between = self._seen.read_batches([row.batch for row in entered.collect()])
+        return ends if between is None else ends.unionByName(between)
+
 
 def _decide(rows: DataFrame, series: WindowSpec) -> DataFrame:
     failing, position = F.col(FLEET.fail), F.col(FLEET.order)

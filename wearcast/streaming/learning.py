@@ -16,11 +16,11 @@ from wearcast.operators.neighbours import AGE
 from wearcast.operators.scaling import standardise
 from wearcast.operators.scoring import Scorer
 from wearcast.plans.inputs import newest_model, output_folder
-from wearcast.sources.models import FailureModel, to_table
+from wearcast.sources.models import FailureModel, model_row
 from wearcast.sources.outputs import AppendTable
 from wearcast.sources.staging import stage
-from wearcast.sources.tables import read_table, small_table
-from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals, feed_backlog
+from wearcast.sources.tables import small_table
+from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals
 
 
 class OnlineLearning(ArrivalOrderJob):
@@ -33,26 +33,26 @@ class OnlineLearning(ArrivalOrderJob):
     stored coefficients, so that a few early examples cannot throw them off.
 
     After each batch the model is added to the table ``models``, which ``load_model`` can read.
+    Nothing can be unlearnt, so a file that changes earlier examples makes the learning start over.
     """
 
+    columns = (*FLEET.key, *FLEET.regime, *FLEET.sensors, FLEET.fail, "received_at")
+    replays_all = True
     result_schema = "term string, coefficient double, n_examples bigint"
 
     def __init__(self, spark: SparkSession, folder: str, model: FailureModel):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, model.features.look_back)
         self._model = model
-        self._scorer = Scorer.of(spark, model, FLEET)
+        self._scorer = Scorer.of(model, FLEET)
         self.models = AppendTable(spark, f"{folder}/models")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("read_at", "note")
-
     def extend(self, arrivals: Arrivals, number: int) -> None:
         # A failing reading is labelled on arrival. Any other waits for its machine's next reading.
         was_waiting = (F.col(AGE) == 1) & ~F.col(FLEET.fail).eqNullSafe(1)
         scored = self._scorer.score(arrivals.in_order)
         examples = scored.where(is_usable() & ((F.col(AGE) == 0) | was_waiting))
         scaled = stage(standardise(examples, self._scorer.weights).select(LABEL, *MODEL_INPUTS))
-        terms, memory, n_examples = self._state(before=number)
+        terms, memory, n_examples = self._state(before=0 if arrivals.replayed else number)
         with TrainingSet(scaled, MODEL_INPUTS, LABEL) as batch:
             if n_new := int(batch.class_sizes().sum()):
                 terms, memory = _update(batch, terms, memory)
@@ -65,7 +65,7 @@ class OnlineLearning(ArrivalOrderJob):
             "n_examples": F.lit(n_examples + n_new).cast("bigint"),
             "after_batch": F.lit(number).cast("bigint"),
         }
-        self.models.append(to_table(self.spark, [model]).withColumns(state), number)
+        self.models.append(model_row(model, self.models.folder.path).withColumns(state), number)
 
     def stored(self) -> DataFrame:
         terms, _, n_examples = self._state()
@@ -79,7 +79,7 @@ class OnlineLearning(ArrivalOrderJob):
         saved = self.models.read(before)
         if saved is None:
             return np.array(self._model.terms), np.eye(len(TERM_NAMES)), 0
-        last = saved.orderBy(F.desc("after_batch")).drop("trained_at", "regime_medians").first()
+        last = saved.orderBy(F.desc("after_batch")).drop("trained_at").first()
         terms = np.array([last.intercept, *last.coefficients])
         return terms, np.array(last.memory), last.n_examples
 
@@ -105,6 +105,4 @@ def stream_model_updates(
     """The newest stored model's coefficients after learning from the readings as they arrived."""
     model = newest_model(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/online_learning/model_{model.model_id}"
-    job = OnlineLearning(spark, folder, model)
-    feed_backlog(job, read_table(spark, data_dir, "readings"))
-    return job.result()
+    return OnlineLearning(spark, folder, model).run(data_dir)

@@ -1,36 +1,34 @@
-"""Running aggregates, kept in Spark's own streaming state and upserted into a table."""
+"""Running aggregates. Each batch's new rows are tallied and added to the totals that they touch."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.dates import utc_date
-from wearcast.functions.metrics import rates
+from wearcast.functions.metrics import CONFUSION_CELLS, rates
 from wearcast.layout import FLEET, SUM
 from wearcast.operators.evaluation import count_outcomes
 from wearcast.operators.features import with_sensor_summary
-from wearcast.plans.inputs import output_folder, valid_cases
+from wearcast.operators.scoring import PROBABILITY
+from wearcast.plans.inputs import is_valid_case, output_folder
 from wearcast.sources.outputs import KeyedTable
-from wearcast.sources.tables import read_table
-from wearcast.streaming.arrival_order import feed_backlog
-from wearcast.streaming.job import StreamJob, table_stream
+from wearcast.sources.staging import stage
+from wearcast.streaming.deliveries import READINGS, SCORED_CASES, Delivery, DeliveryJob
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 MAX_DELAY_SECONDS = 24 * 3600
 
 
-class RegimeWindows(StreamJob):
+class RegimeWindows(DeliveryJob):
     """Sensor level and failures per regime in sliding windows over the machines' own clocks.
 
-    A reading counts if it arrives within a day after it was taken, and readings must come in order
-    of arrival. The watermark then trails every reading still to come, so it frees the state of old
-    windows and old readings without ever dropping one that counts.
+    A reading counts if it was received within a day after it was taken. That limit is a test on the
+    row itself and not a watermark, so a file that lands long afterwards still counts in full.
     """
 
-    output_mode = "update"
+    source = READINGS
     result_schema = (
         "window_start timestamp, preset_1 int, preset_2 int, n bigint, n_failing bigint, "
         "mean_sum double, max_sum double"
@@ -40,43 +38,34 @@ class RegimeWindows(StreamJob):
         super().__init__(spark, folder)
         self.windows = KeyedTable(spark, f"{folder}/windows", ["window_start", *FLEET.regime])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def take(self, delivery: Delivery, number: int) -> None:
         # Subtracting the timestamps themselves would follow the session's daylight saving time.
         delay = F.unix_micros("received_at") - F.unix_micros("read_at")
-        timely = delay.between(0, MAX_DELAY_SECONDS * 1_000_000)
-        counted = with_sensor_summary(stream.dropna(subset=list(FLEET.regime)).where(timely), FLEET)
-        needed = counted.select(*FLEET.key, *FLEET.regime, "read_at", FLEET.fail, SUM)
-        return (
-            _thin_out_copies(needed, FLEET.key)
-            .withWatermark("read_at", f"{MAX_DELAY_SECONDS + 1} seconds")
-            .dropDuplicates([*FLEET.key, "read_at"])
-            .groupBy(F.window("read_at", WINDOW_LENGTH, WINDOW_SLIDE), *FLEET.regime)
+        timely = delivery.rows.where(delay.between(0, MAX_DELAY_SECONDS * 1_000_000))
+        counted = with_sensor_summary(timely.dropna(subset=list(FLEET.regime)), FLEET)
+        tallies = (
+            delivery.without_repeats(counted)
+            .withColumn("window_start", F.window("read_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
+            .groupBy(*self.windows.key)
             .agg(
                 F.count("*").alias("n"),
                 F.count_if(FLEET.fail).alias("n_failing"),
-                F.avg(SUM).alias("mean_sum"),
+                F.sum(SUM).alias("total_sum"),
                 F.max(SUM).alias("max_sum"),
             )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
         )
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        if not batch.isEmpty():
-            self.windows.upsert(batch, number)
+        peak = F.max("max_sum").alias("max_sum")
+        totals = _added_to(self.windows, number, tallies, ("n", "n_failing", "total_sum"), peak)
+        self.windows.upsert(totals.withColumn("mean_sum", F.expr("total_sum / n")), number)
 
     def stored(self) -> DataFrame | None:
         return self.windows.read()
 
 
-class DailyMetrics(StreamJob):
-    """Each classifier's confusion counts and F1 per UTC day. Cases may come in any order.
-
-    A repeat must count once however late it comes, so there is no watermark, and the state holds
-    the id of every valid case.
-    """
+class DailyMetrics(DeliveryJob):
+    """Each classifier's confusion counts and F1 per UTC day. Cases may come in any order."""
 
-    output_mode = "update"
+    source = SCORED_CASES
     result_schema = (
         "classifier_id bigint, day date, tn bigint, fp bigint, fn bigint, tp bigint, f1 double"
     )
@@ -85,14 +74,11 @@ class DailyMetrics(StreamJob):
         super().__init__(spark, folder)
         self.days = KeyedTable(spark, f"{folder}/days", ["classifier_id", "day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        day = utc_date("scored_at").alias("day")
-        needed = stream.select("case_id", "classifier_id", day, "prob_pos", "target")
-        cases = valid_cases(_thin_out_copies(needed, ["case_id"]))
-        return count_outcomes(cases, self.days.key).select("*", *rates("f1"))
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.days.upsert(batch, number)
+    def take(self, delivery: Delivery, number: int) -> None:
+        cases = delivery.without_repeats(delivery.rows.where(is_valid_case()))
+        dated = cases.withColumns({"day": utc_date("scored_at"), PROBABILITY: F.col("prob_pos")})
+        totals = _added_to(self.days, number, count_outcomes(dated, self.days.key), CONFUSION_CELLS)
+        self.days.upsert(totals.select("*", *rates("f1")), number)
 
     def stored(self) -> DataFrame | None:
         return self.days.read()
@@ -102,29 +88,23 @@ def stream_regime_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Readings, failures and sensor level per regime in 24-hour windows, one every 6 hours."""
-    job = RegimeWindows(spark, f"{output_folder(spark, output_dir)}/regime_windows")
-    feed_backlog(job, read_table(spark, data_dir, "readings"))
-    return job.result()
+    return RegimeWindows(spark, f"{output_folder(spark, output_dir)}/regime_windows").run(data_dir)
 
 
 def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each classifier's daily confusion counts and F1, updated from the newly arrived files."""
-    job = DailyMetrics(spark, f"{output_folder(spark, output_dir)}/daily_metrics")
-    job.catch_up(table_stream(spark, data_dir, "scored_cases"))
-    return job.result()
-
+    return DailyMetrics(spark, f"{output_folder(spark, output_dir)}/daily_metrics").run(data_dir)
 
-def _thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies that lie close together, before any shuffle.
 
-    On a stream, ``dropDuplicates`` combines nothing ahead of its shuffle. A sender stuck on
-    repeating one row would otherwise load all those copies onto a single task.
-    """
-
-    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(first_copies, stream.schema)
+def _added_to(
+    table: KeyedTable, number: int, tallies: DataFrame, sums: Sequence[str], *others: Column
+) -> DataFrame:
+    """A batch's tallies, merged with what the table held for their keys before that batch."""
+    known = table.read(before=number)
+    if known is None:
+        return tallies
+    tallies = stage(tallies)
+    both = tallies.union(known.join(tallies, table.key, "left_semi").select(*tallies.columns))
+    return both.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in sums), *others)

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.rolling import TREND_ROWS
 from wearcast.layout import FLEET, LABEL
 from wearcast.operators.features import with_sensor_summary, with_trend
-from wearcast.operators.lookups import Constants
 from wearcast.operators.neighbours import AGE, last_readings
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import newest_model, output_folder
 from wearcast.sources.models import FailureModel
 from wearcast.sources.outputs import AppendTable, KeyedTable
 from wearcast.sources.staging import stage
-from wearcast.sources.tables import read_table
-from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals, feed_backlog
+from wearcast.streaming.arrival_order import ArrivalOrderJob, Arrivals
 from wearcast.streaming.job import StreamJob, table_stream
 
 
@@ -22,44 +19,52 @@ class IncrementalScoring(ArrivalOrderJob):
     """Adds each new reading once to ``predictions``, or to ``late_readings`` if it came too late.
 
     Rolling features reach back across batches, so the predictions are those of a batch run over the
-    readings that were on time.
+    readings that were on time. Where a file that lands out of turn changes the verdict on an earlier
+    reading, the new one is kept in ``revisions``.
     """
 
     result_schema = "asset_id bigint, seq bigint, late boolean, probability double, pred int"
 
     def __init__(self, spark: SparkSession, folder: str, model: FailureModel):
-        super().__init__(spark, folder)
-        self._scorer = Scorer.of(spark, model, FLEET)
+        super().__init__(spark, folder, model.features.look_back)
+        self._scorer = Scorer.of(model, FLEET)
         self.predictions = AppendTable(spark, f"{folder}/predictions")
         self.late_readings = AppendTable(spark, f"{folder}/late_readings")
+        self.revisions = KeyedTable(spark, f"{folder}/revisions", FLEET.key)
 
     def extend(self, arrivals: Arrivals, number: int) -> None:
-        self.late_readings.append(self._without_repeats(arrivals.out_of_order, number), number)
         # A label needs the next reading, which a stored row cannot wait for.
         scored = self._scorer.score(arrivals.in_order).where(F.col(AGE) == 0).drop(AGE, LABEL)
+        late, key = arrivals.late, list(FLEET.key)
+        if arrivals.replayed:
+            scored = stage(scored)
+            recorded = stage(arrivals.replayed.attach(self.stored(before=number), "left_semi"))
+            again = _verdicts(scored, late).join(recorded, key, "left_semi")
+            self.revisions.upsert(again.subtract(recorded), number)
+            scored, late = (rows.join(recorded, key, "left_anti") for rows in (scored, late))
+        self.late_readings.append(late, number)
         self.predictions.append(scored, number)
 
     def stored(self, before: int | None = None) -> DataFrame | None:
-        scored, late = self.predictions.read(before), self.late_readings.read(before)
+        scored, revised = self.predictions.read(before), self.revisions.read(before)
         if scored is None:
             return None
-        late = late.select(*FLEET.key, "received_at", F.lit(True).alias("late"))
-        return scored.withColumn("late", F.lit(False)).unionByName(late, allowMissingColumns=True)
+        verdicts = _verdicts(scored, self.late_readings.read(before))
+        if revised is None:
+            return verdicts
+        return verdicts.join(revised, list(FLEET.key), "left_anti").unionByName(revised)
+
 
-    def _without_repeats(self, rows: DataFrame, number: int) -> DataFrame:
-        key, recorded = list(FLEET.key), self.stored(before=number)
-        if recorded is None:
-            return rows
-        # A repeat carries its first arrival time, so older files need not be searched.
-        oldest = Constants.of(rows.agg(F.min(F.unix_micros("received_at")).alias("_since")))
-        recent = oldest.attach(recorded).where(F.col("received_at") >= F.timestamp_micros("_since"))
-        return rows.dropDuplicates(key).join(recent.select(*key), key, "left_anti")
+def _verdicts(scored: DataFrame, late: DataFrame) -> DataFrame:
+    return scored.select(*FLEET.key, F.lit(False).alias("late"), PROBABILITY, PRED).unionByName(
+        late.select(*FLEET.key, F.lit(True).alias("late")), allowMissingColumns=True
+    )
 
 
 class AssetStatus(StreamJob):
     """Keeps one row per machine in ``status``: its latest reading, scored, and its last failure.
 
-    Readings may come in any order. A late one still counts if it is among the machine's last four.
+    Readings may come in any order. A late one still counts if the latest's windows reach it.
     """
 
     result_schema = (
@@ -69,7 +74,7 @@ class AssetStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: FailureModel):
         super().__init__(spark, folder)
-        self._scorer = Scorer.of(spark, model, FLEET)
+        self._scorer = Scorer.of(model, FLEET)
         self._tails = KeyedTable(spark, f"{folder}/last_readings", FLEET.series)
         self.status = KeyedTable(spark, f"{folder}/status", FLEET.series)
 
@@ -84,11 +89,12 @@ class AssetStatus(StreamJob):
             known = self.status.read(before=number).join(touched, "asset_id", "left_semi")
             failures = failures.union(known.select("asset_id", "last_failure_seq"))
             batch = batch.unionByName(tails.join(touched, "asset_id", "left_semi").drop(AGE))
-        recent = stage(last_readings(batch.dropDuplicates(list(FLEET.key)), FLEET, TREND_ROWS))
+        features, distinct = self._scorer.layout.features, batch.dropDuplicates(list(FLEET.key))
+        recent = stage(last_readings(distinct, FLEET, features.reach + 1))
 
         measured = self._scorer.measure(with_sensor_summary(recent, self._scorer.layout))
         few_rows = Window.partitionBy("asset_id").orderBy("seq")
-        latest = self._scorer.predict(with_trend(measured, few_rows)).where(F.col(AGE) == 1)
+        latest = self._scorer.predict(with_trend(measured, few_rows, features)).where(f"{AGE} = 1")
         last_failures = failures.groupBy("asset_id").agg(F.max("failure").alias("last_failure_seq"))
         status = latest.select(
             "asset_id",
@@ -109,12 +115,11 @@ def score_incremental(
 ) -> DataFrame:
     """Score the readings in order of arrival with the newest stored model, setting late ones aside.
 
-    A later run with the same output folder scores only what has been received since.
+    A later run with the same output folder scores only the files that have arrived since.
     """
     folder = f"{output_folder(spark, output_dir)}/incremental_scoring"
     job = IncrementalScoring(spark, folder, newest_model(spark, data_dir))
-    feed_backlog(job, read_table(spark, data_dir, "readings"))
-    return job.result()
+    return job.run(data_dir)
 
 
 def stream_asset_status(
