@@ -9,9 +9,10 @@ from tests.support.compare import assert_same_rows, by_sql
 from wearcast.catalog import jobs
 from wearcast.layout import FLEET, Layout
 from wearcast.operators.features import series_features
-from wearcast.operators.lookups import KeyedLookup
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.plans.inputs import newest_scorer
-from wearcast.settings import MAX_BROADCAST_ROWS, Setting
+from wearcast.settings import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, Setting
+from wearcast.sources import workbooks
 from wearcast.sources.tables import read_table
 
 NO_BROADCAST = {MAX_BROADCAST_ROWS: 0, Setting("spark.sql.autoBroadcastJoinThreshold", 0): -1}
@@ -42,6 +43,36 @@ def test_a_single_series_is_not_gathered_in_one_partition(spark, medium_dir, pla
     assert "SinglePartition" not in plan and "hashpartitioning(_slice" in plan
 
 
+def test_the_search_for_a_slice_is_compiled(spark, medium_dir, plan_of):
+    plan = plan_of(series_features(read_table(spark, medium_dir, "readings"), FLEET))
+    before_shuffle = plan.partition("- Exchange")[2]
+
+    assert "_cut_count" in before_shuffle and "lambda" not in before_shuffle
+
+
+def test_the_bytes_of_spreadsheets_are_shuffled_once(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(workbooks, "stage", lambda table: table)
+    plan = plan_of(workbooks.Sheets.decode(read_table(spark, small_dir, "workbooks")).records)
+
+    assert plan.count("- Exchange") == plan.count("- Sort [") == 1
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, limits):
+    limits({MAX_BROADCAST_BYTES: 10_000})
+    for length, is_small in ((10, True), (5000, False)):
+        for value in (f"struct(repeat('x', {length}))", f"array_repeat(id, {length})"):
+            table = spark.range(3).selectExpr("id", f"{value} AS value")
+            assert KeyedLookup(table, ["id"], 3).is_small == is_small
+            assert stage_lookup(table, ["id"]).is_small == is_small
+
+
+@pytest.mark.parametrize("name", ["feature_table", "score_readings"])
+def test_results_are_the_same_when_sensors_travel_as_an_array(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("wearcast.layout.MAX_SENSOR_COLUMNS", 0)
+
+    assert_same_rows(jobs()[name](spark, awkward_dir), by_sql(name, awkward_dir))
+
+
 def test_labels_read_no_sensor_columns(spark, medium_dir, plan_of):
     features = series_features(read_table(spark, medium_dir, "readings"), FLEET)
 

@@ -114,8 +114,9 @@ def test_a_common_schema_follows_most_of_the_values(spark, tmp_path):
     uploads = read_table(spark, data_dir, "workbooks")
     rows = workbooks.current_readings(uploads, str(tmp_path), infer=True)
 
-    assert rows.dtypes[6:] == [("count", "double"), ("heat", "double"), ("heat_boolean", "boolean")]
-    assert rows.where("workbook_id = 2").first()[6:] == (3.5, None, None)
+    types = {"count": "double", "heat": "double", "unused": "string", "heat_boolean": "boolean"}
+    assert rows.dtypes[6:] == list(types.items())
+    assert rows.where("workbook_id = 2").first()[6:] == (3.5, None, None, None)
 
 
 def test_less_common_ways_to_store_a_sheet(spark, tmp_path):
@@ -238,12 +239,35 @@ def test_a_landing_that_stopped_between_its_commits_doubles_nothing(spark, uploa
     assert table.read().count() == landed > 0
 
 
-def test_cells_beyond_the_widest_table_are_kept(spark, tmp_path):
-    content = workbook([["a", "b"], [1, "x"], [2]])
+def test_a_very_wide_upload_costs_an_ordinary_log_nothing(spark, tmp_path):
+    wide = workbook([[f"c{number}" for number in range(600)], [0.5] * 600])
+    log = workbook([["temperature", "Fail", "read_at"], [1.5, True, styled(45658)]])
+    for number, content in enumerate((wide, log)):
+        data_dir = tables.write(tmp_path, workbooks=[upload(number, str(number), content)])
+        landed = workbooks.land_any_workbook(spark, data_dir, str(tmp_path))
+    table, names = LandingTable(spark, f"{tmp_path}/landed"), ["temperature", "fail", "read_at", "c599"]
+
+    assert len(landed.columns) == 4 + 603
+    rows = table.read(names).orderBy("workbook_id").select(names).toArrow().to_pylist()
+    assert [tuple(row.values()) for row in rows] == [
+        (None, None, None, 0.5),
+        (1.5, True, datetime(2025, 1, 1, tzinfo=UTC), None),
+    ]
+    assert table.rows.read().where("workbook_id = 1").first().double_cells == {"1:temperature": 1.5}
+
+
+def test_rare_cells_spoil_nothing(spark, tmp_path):
+    # Made up for the test: a number cell that holds text, and a string cell that points nowhere.
+    broken, dangling = Raw("", "<v>n/a</v>"), Raw('t="s"', "<v>99</v>")
+    zoned = Raw('t="d"', "<v>2025-01-01T12:00:00+02:00</v>")
+    escaped = "a_x2028_b_xD83D__xDE00_ _x005F_x000D_ _xD83D_"
+    rows = [[*PRESETS, "pressure", "read_at", "note"], [1, 1, broken, zoned, escaped]]
+    content = workbook([*rows, [1, 1, 2.5, None, dangling]])
     data_dir = tables.write(tmp_path, workbooks=[upload(1, "a", content)])
-    uploads = read_table(spark, data_dir, "workbooks")
-    table = LandingTable(spark, f"{tmp_path}/landed", max_columns=1)
-    table.land(uploads)
+    found = workbooks.read_workbooks(spark, data_dir).orderBy("seq").toArrow().to_pydict()
+    audit = workbooks.workbook_audit(spark, data_dir).first()
 
-    rows = table.read().orderBy("seq").select("a", "other_cells").collect()
-    assert rows == [(1.0, {"string:1:b": "x"}), (2.0, {})]
+    assert found["pressure"] == [None, 2.5]
+    assert found["read_at"] == [datetime(2025, 1, 1, 10, tzinfo=UTC), None]
+    assert found["note"] == ["a\u2028b😀 _x000D_ \ufffd", None]
+    assert (audit.status, audit.n_bad_cells) == ("accepted", 1)

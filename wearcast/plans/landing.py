@@ -1,10 +1,13 @@
 """One growing table for spreadsheets of any layout. Every cell is kept, as what it is.
 
-A landed column is a header together with a type of value, so a stray text among numbers opens a
-second column instead of turning the first into text. Columns keep their name and type for good, and
-the files of earlier runs never have to be rewritten.
+A row is stored with just its own cells, in one map for each type of value, so a very wide upload
+costs the others nothing. A catalog gives each pair of a header and a type its column name, for good.
+So a stray text among numbers opens a second column instead of turning the first into text, and the
+files of earlier runs never have to be rewritten.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,8 @@ from wearcast.sources.staging import stage
 from wearcast.sources.tables import small_table
 from wearcast.sources.workbooks import UPLOAD_COLUMNS, Sheets, as_boolean, as_instant
 
-# Once the table is this wide, the cells of further columns are kept in the map ``other_cells``.
-MAX_COLUMNS = 500
-
-_FIXED_COLUMNS = (*UPLOAD_COLUMNS, "seq", "other_cells", "batch")
-_CATALOG_SCHEMA = "position int, name string, source string, type string"
+_FIXED_COLUMNS = (*UPLOAD_COLUMNS, "seq")
+_CATALOG_SCHEMA = "position int, name string, type string, label string"
 _READERS = {
     "double": lambda cell: cell["number"],
     "timestamp": as_instant,
@@ -33,56 +33,63 @@ _READERS = {
 class LandingTable:
     """The landed rows, the catalog of their columns, and the list of the uploads seen so far."""
 
-    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.max_columns = max_columns
         self.rows = AppendTable(spark, f"{path}/rows")
         self.uploads = AppendTable(spark, f"{path}/uploads")
         self.catalog = VersionedTable(spark, f"{path}/columns")
 
-    def read(self) -> DataFrame | None:
-        """All landed rows; a column is null for the uploads that do not have it."""
-        return self.rows.read(merge_schema=True)
+    def read(self, names: Sequence[str] | None = None) -> DataFrame | None:
+        """All landed rows, with every column or the named ones; null where an upload lacks one."""
+        rows = self.rows.read()
+        if rows is None:
+            return None
+        entries = {entry["name"]: entry for entry in self._columns()}
+        chosen = entries.values() if names is None else [entries[name] for name in names]
+        typed = (F.col(f"{one['type']}_cells")[one["label"]].alias(one["name"]) for one in chosen)
+        return rows.select(*_FIXED_COLUMNS, *typed)
 
     def land(self, uploads: DataFrame) -> None:
         """Add the rows of the uploads that have not been landed yet."""
         # Rows are committed before the list of their uploads, so a run may have stopped in between.
         stopped = set(self.rows.batches()) - set(self.uploads.batches())
-        for seen in (self.uploads.read(), self.rows.read() if stopped else None):
+        for seen in (self.uploads.read(), self.rows.read_batches(sorted(stopped))):
             if seen is not None:
                 uploads = uploads.join(seen.select("workbook_id").distinct(), "workbook_id", "anti")
         sheets = Sheets.decode(uploads)
         labels = sheets.uploads().select("workbook_id", _column_labels().alias("labels"))
         labelled = stage_lookup(labels, ["workbook_id"]).attach(sheets.rows())
-        rows = stage(labelled.select(*UPLOAD_COLUMNS, "seq", _cells_by_source().alias("cells")))
+        described = labelled.withColumn("cells", _described_cells())
+        rows = stage(described.select(*_FIXED_COLUMNS, *map(_cells_of_type, _READERS)))
+        self._grow_catalog(rows)
         batch = max(self.rows.batches(), default=-1) + 1
-        self.rows.append(_spread(rows, self._grow_catalog(rows)), batch)
+        self.rows.append(rows, batch)
         self.uploads.append(sheets.uploads(), batch)
 
-    def _grow_catalog(self, rows: DataFrame) -> list[dict]:
-        """Give the most used new columns a place in the table, and return all its columns."""
-        columns = []
-        if self.catalog.version() is not None:
-            columns = sorted(self.catalog.read().toArrow().to_pylist(), key=lambda c: c["position"])
-        new = (
-            rows.select(F.explode(F.map_keys("cells")).alias("source"))
-            .where(~F.col("source").isin([entry["source"] for entry in columns]))
-            .groupBy("source")
+    def _columns(self) -> list[dict]:
+        if self.catalog.version() is None:
+            return []
+        return self.catalog.read().toArrow().sort_by("position").to_pylist()
+
+    def _grow_catalog(self, rows: DataFrame) -> None:
+        """Name the new columns. The most used come first, and so get the plainest names."""
+        columns = self._columns()
+        known = {(entry["type"], entry["label"]) for entry in columns}
+        taken = {*_FIXED_COLUMNS, *(entry["name"] for entry in columns)}
+        labels = (part for kind in _READERS for part in (F.lit(kind), F.map_keys(f"{kind}_cells")))
+        used = (
+            rows.select(F.stack(F.lit(len(_READERS)), *labels).alias("type", "labels"))
+            .select("type", F.explode("labels").alias("label"))
+            .groupBy("type", "label")
             .count()
-            .orderBy(F.desc("count"), "source")
-            .limit(max(self.max_columns - len(columns), 0))
             .collect()
         )
-        for source, _ in new:
-            value_type, _, header = source.split(":", 2)
-            taken = {*_FIXED_COLUMNS, *(entry["name"] for entry in columns)}
-            name = free_name(header, value_type, taken)
-            columns.append(
-                {"position": len(columns), "name": name, "source": source, "type": value_type}
-            )
-        if new:
+        for kind, label, _ in sorted(used, key=lambda row: (-row["count"], row.type, row.label)):
+            if (kind, label) not in known:
+                taken.add(name := free_name(label.partition(":")[2], kind, taken))
+                columns.append({"position": len(columns), "name": name, "type": kind, "label": label})
+        if len(columns) > len(known):
             self.catalog.replace(small_table(self.spark, columns, _CATALOG_SCHEMA).coalesce(1))
-        return columns
 
 
 def _column_labels() -> Column:
@@ -96,10 +103,10 @@ def _column_labels() -> Column:
     return F.transform("headers", label)
 
 
-def _cells_by_source() -> Column:
-    """A row's cells, keyed by ``<type>:<label>``. A column without a header goes by its number."""
+def _described_cells() -> Column:
+    """A row's cells, each with its ``type`` and ``label``. One without a header goes by its number."""
 
-    def entry(cell: Column, place: Column) -> Column:
+    def describe(cell: Column, place: Column) -> Column:
         kind, number = cell["kind"], cell["number"]
         value_type = (
             F.when(number.isNull(), "string")
@@ -108,18 +115,12 @@ def _cells_by_source() -> Column:
             .otherwise("double")
         )
         label = F.coalesce(F.get("labels", place), F.format_string("0:column %d", place + 1))
-        return F.when(cell.isNotNull(), F.struct(F.concat_ws(":", value_type, label), cell))
+        return cell.withField("type", value_type).withField("label", label)
 
-    return F.map_from_entries(F.array_compact(F.transform("cells", entry)))
+    return F.array_compact(F.transform("cells", describe))
 
 
-def _spread(rows: DataFrame, columns: list[dict]) -> DataFrame:
-    """Move each cell into its column, or into ``other_cells`` if it has none."""
-    cells, sources = F.col("cells"), [entry["source"] for entry in columns]
-    typed = {entry["name"]: _READERS[entry["type"]](cells[entry["source"]]) for entry in columns}
-    others = F.transform_values(
-        F.map_filter(cells, lambda source, _: ~source.isin(sources)),
-        lambda _, cell: F.coalesce(cell["text"], cell["number"].cast("string")),
-    )
-    landed = (value.alias(name) for name, value in ({"other_cells": others} | typed).items())
-    return rows.select(*UPLOAD_COLUMNS, "seq", *landed)
+def _cells_of_type(value_type: str) -> Column:
+    own = F.filter("cells", lambda cell: cell["type"] == value_type)
+    entries = F.transform(own, lambda cell: F.struct(cell["label"], _READERS[value_type](cell)))
+    return F.map_from_entries(entries).alias(f"{value_type}_cells")

@@ -94,10 +94,8 @@ def land_any_workbook(
 ) -> DataFrame:
     """Every readable spreadsheet, whatever its layout, in the one growing table ``landed``.
 
-    A later run with the same output folder adds only new uploads and their new columns. Cells for
-    which the table has no room are returned as JSON in ``other_cells``.
+    A later run with the same output folder adds only new uploads and their new columns.
     """
     table = LandingTable(spark, f"{output_folder(spark, output_dir)}/landed")
     table.land(read_table(spark, data_dir, "workbooks"))
-    others = F.when(F.size("other_cells") > 0, F.to_json("other_cells"))
-    return table.read().withColumn("other_cells", others)
+    return table.read()

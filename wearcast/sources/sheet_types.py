@@ -1,12 +1,13 @@
 """Reading spreadsheets without a declared schema, by inferring the type of each column."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Container
+from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.errors import SchemaError
+from wearcast.layout import FEATURES, LABEL
 from wearcast.sources import xlsx
 from wearcast.sources.workbooks import (
     FAIL_HEADER,
@@ -18,21 +19,33 @@ from wearcast.sources.workbooks import (
     as_boolean,
     as_instant,
     as_number,
-    as_text,
 )
 
 # The headers that have a role of their own and so are never sensors.
 ROLE_HEADERS = (*PRESET_HEADERS, FAIL_HEADER)
 
-# Spreadsheets with more distinct headers than this are not taken for logs of one kind.
-MAX_INFERRED_COLUMNS = 500
+# The names under which training and scoring add columns of their own.
+_DERIVED_NAMES = (*FEATURES, LABEL, "label", "split", "fold", "model_id", "probability", "pred")
+
+
+def _as_any_text(cell: Column) -> Column:
+    """Any cell as text, so that a column of mixed kinds loses none of them."""
+    number, kind = cell["number"], cell["kind"]
+    return F.coalesce(
+        cell["text"],
+        F.when(kind == xlsx.BOOLEAN, as_boolean(cell)).cast("string"),
+        F.when(number == F.rint(number), number.try_cast("bigint")).cast("string"),
+        number.cast("string"),
+    )
+
 
 _READERS = {
     "boolean": as_boolean,
     "timestamp": as_instant,
     "bigint": lambda cell: as_number(cell).try_cast("bigint"),
     "double": as_number,
-    "string": as_text,
+    "string": _as_any_text,
+    "empty": _as_any_text,
 }
 
 
@@ -44,20 +57,29 @@ def column_types(sheets: Sheets) -> DataFrame:
     """
     kind, number = F.col("cell.kind"), F.col("cell.number")
     numeric = kind.isin(xlsx.NUMBER, xlsx.DATE)
-    counts = (
-        sheets.records.select("*", F.posexplode("headers").alias("_place", "header"))
-        .where("header IS NOT NULL")
-        .withColumn("cell", F.get("cells", "_place"))
-        .groupBy("workbook_id", (F.col("_place") + 1).alias("position"), "header")
+    column = ["workbook_id", "_place"]
+    tallies = (
+        sheets.rows()
+        .select("workbook_id", F.posexplode("cells").alias("_place", "cell"))
+        .groupBy(*column)
         .agg(
             F.count_if(kind != xlsx.ERROR).alias("n_values"),
-            F.count_if(F.col("seq") > 0).alias("_rows"),
             F.count_if(kind == xlsx.BOOLEAN).alias("_booleans"),
             F.count_if(kind == xlsx.DATE).alias("_dates"),
             F.count_if(numeric & (number == F.rint(number))).alias("_wholes"),
             F.count_if(numeric).alias("_numbers"),
         )
     )
+    lengths = sheets.records.groupBy("workbook_id").agg((F.count("*") - 1).alias("_rows"))
+    counts = (
+        sheets.uploads()
+        .join(lengths, "workbook_id")
+        .select("workbook_id", "_rows", F.posexplode("headers").alias("_place", "header"))
+        .where("header IS NOT NULL")
+        .join(tallies, column, "left")
+        .fillna(0)
+        .withColumn("position", F.col("_place") + 1)
+    )
     values = F.col("n_values")
     inferred = (
         F.when(values == 0, "empty")
@@ -79,33 +101,41 @@ def column_types(sheets: Sheets) -> DataFrame:
 
 
 def infer_columns(sheets: Sheets) -> SheetColumns:
-    """One schema for ``Sheets.readings`` that takes in every header with a value.
+    """One schema for ``Sheets.readings`` that takes in every header, however many there are.
 
-    A header gets the type under which most of its values stand. Its numbers are whole only if they
-    are so in every workbook.
+    A header is a ``double`` column if it is a sensor in any workbook. Any other gets the type under
+    which most of its values stand, or text if it has none. Of equal headers the leftmost counts.
     """
-    inferred = F.col("inferred_type")
-    by_type = (
+    leftmost = F.min_by(F.struct("inferred_type", "n_values"), "position").alias("column")
+    value_type = F.col("column.inferred_type")
+    preferred = F.max(F.struct(F.col("type") == "double", "size", "type"))["type"]
+    found = (
         column_types(sheets)
-        .where((inferred != "empty") & ~F.col("header").isin(*ROLE_HEADERS))
-        .groupBy("header", F.when(inferred == "bigint", "double").otherwise(inferred))
-        .agg(F.sum("n_values").alias("size"), F.max(inferred).alias("type"))
+        .where(~F.col("header").isin(*ROLE_HEADERS))
+        .groupBy("workbook_id", "header")
+        .agg(leftmost)
+        .groupBy("header", value_type.alias("type"))
+        .agg(F.sum("column.n_values").alias("size"))
+        .groupBy("header")
+        .agg(preferred)
+        .collect()
     )
-    commonest = F.max(F.struct("size", "type"))["type"]
-    found = by_type.groupBy("header").agg(commonest).take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise SchemaError(f"The spreadsheets have over {MAX_INFERRED_COLUMNS} different headers")
-
     columns = {header: LOG_COLUMNS[header] for header in ROLE_HEADERS}
-    for header, value_type in sorted(found):
-        taken = {*ROW_COLUMNS, *(name for name, _ in columns.values())}
-        columns[header] = (free_name(header, value_type, taken), _READERS[value_type])
+    taken = {*ROW_COLUMNS, *_DERIVED_NAMES, *(name for name, _ in columns.values())}
+    taken |= {f"flag_{_plain(header)}" for header, kind in found if kind == "double"}
+    for header, kind in sorted(found):
+        taken.add(name := free_name(header, kind, taken))
+        columns[header] = (name, _READERS[kind])
     return columns
 
 
-def free_name(header: str, value_type: str, taken: Collection[str]) -> str:
+def free_name(header: str, value_type: str, taken: Container[str]) -> str:
     """The header as a plain lower-case name; its type and then a number are added if need be."""
-    plain = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
-    options = [plain, f"{plain}_{value_type}"]
-    options += [f"{plain}_{value_type}_{number}" for number in range(2, len(taken) + 2)]
+    plain = _plain(header)
+    numbered = (f"{plain}_{value_type}_{number}" for number in count(2))
+    options = chain([plain, f"{plain}_{value_type}"], numbered)
     return next(name for name in options if name not in taken)
+
+
+def _plain(header: str) -> str:
+    return re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import literal
 from wearcast.functions.dates import from_date_serial
 from wearcast.functions.rowwise import count_true
 from wearcast.layout import SENSORS
+from wearcast.operators.lookups import stage_lookup
 from wearcast.settings import SHUFFLE_PARTITIONS
 from wearcast.sources import xlsx
 from wearcast.sources.staging import stage
@@ -78,9 +81,9 @@ LOG_COLUMNS: SheetColumns = {
 }
 
 
-def cell_under(header: str) -> Column:
+def cell_under(header: str, columns: SheetColumns = LOG_COLUMNS) -> Column:
     """A row's cell in the leftmost column with exactly this header; null if there is none."""
-    return F.get("cells", F.array_position("headers", header).cast("int") - 1)
+    return F.expr(f"get(cells, places[{list(columns).index(header)}])")
 
 
 def newest_per_path(uploads: DataFrame) -> DataFrame:
@@ -103,22 +106,23 @@ class Sheets:
     def decode(cls, uploads: DataFrame) -> Sheets:
         """Decode each distinct upload. A file that cannot be read is marked, and stops nothing."""
         partitions = SHUFFLE_PARTITIONS.get(uploads.sparkSession)
-        distinct = uploads.select(*UPLOAD_COLUMNS, "content").dropDuplicates(["workbook_id"])
         schema = f"workbook_id bigint, file_path string, uploaded_at timestamp, {xlsx.SHEET_SCHEMA}"
         # Zipped files are small for the work they cause, so they are spread out explicitly.
-        spread = distinct.repartition(partitions, F.xxhash64("workbook_id"))
-        has_presets = F.size(F.array_except(F.lit(list(PRESET_HEADERS)), "headers")) == 0
+        spread = uploads.select(*UPLOAD_COLUMNS, "content").repartition(partitions, "workbook_id")
+        preset_places = (F.col("places")[list(LOG_COLUMNS).index(name)] for name in PRESET_HEADERS)
+        has_presets = F.least(*preset_places) >= 0
         status = (
             F.when(F.col("problem").isNotNull(), UNREADABLE)
             .when(has_presets, ACCEPTED)
             .otherwise(BAD_HEADER)
         )
-        decoded = spread.mapInArrow(xlsx.decode_uploads, schema)
+        decode = partial(xlsx.decode_uploads, list(LOG_COLUMNS))
+        decoded = spread.dropDuplicates(["workbook_id"]).mapInArrow(decode, schema)
         return cls(stage(decoded.withColumn("status", status)))
 
     def uploads(self) -> DataFrame:
         """One row for each upload, with its ``status``, any ``problem`` and its ``headers``."""
-        return self.records.where("seq = 0").drop("seq", "cells")
+        return self.records.where("seq = 0").drop("seq", "cells", "places")
 
     def rejected(self) -> DataFrame:
         """The uploads that are not machine logs, and why."""
@@ -143,10 +147,16 @@ class Sheets:
 
     def readings(self, *carry: str, columns: SheetColumns = LOG_COLUMNS) -> DataFrame:
         """The sheet rows as typed columns. An absent cell, or one of the wrong kind, is null."""
-        cells = {f"_cell_{index}": cell_under(header) for index, header in enumerate(columns)}
+        rows = self.rows()
+        if columns is not LOG_COLUMNS:
+            wanted = literal(list(columns), "array<string>")
+            places = F.transform(wanted, lambda name: F.array_position("headers", name) - 1)
+            found = self.uploads().select("workbook_id", places.cast("array<int>").alias("places"))
+            rows = stage_lookup(found, ["workbook_id"]).attach(rows.drop("places"))
+        cells = {f"_cell_{index}": cell_under(name, columns) for index, name in enumerate(columns)}
         readers = zip(cells, columns.values())
         typed = (read(F.col(cell)).alias(name) for cell, (name, read) in readers)
-        return self.rows().withColumns(cells).select(*ROW_COLUMNS, *typed, *carry)
+        return rows.withColumns(cells).select(*ROW_COLUMNS, *typed, *carry)
 
     def audit(self) -> DataFrame:
         """For each upload its status, and for an accepted one its size and its bad sensor cells."""

@@ -8,8 +8,8 @@ import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NUMBER, DATE, BOOLEAN, TEXT, ERROR = range(5)
 
 SHEET_SCHEMA = (
-    "problem string, headers array<string>, seq bigint, "
+    "problem string, places array<int>, headers array<string>, seq bigint, "
     "cells array<struct<kind: tinyint, number: double, text: string>>"
 )
 
@@ -33,7 +33,7 @@ SHEET_SCHEMA = (
 # date serials count from, and how much later the serials of the 1904 date system start.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 MAX_COLUMNS = 16_384
-SERIAL_ZERO = datetime(1899, 12, 30)
+SERIAL_ZERO = datetime(1899, 12, 30, tzinfo=UTC)
 DAYS_TO_1904 = 1462
 
 _CELLS = pa.list_(pa.struct([("kind", pa.int8()), ("number", pa.float64()), ("text", pa.string())]))
@@ -41,6 +41,7 @@ _DAMAGE = (
     BadZipFile,
     EOFError,
     LookupError,
+    MemoryError,
     OSError,
     OverflowError,
     RuntimeError,
@@ -53,10 +54,14 @@ _ROWS_PER_BATCH = 4096
 Cell = tuple[int, float | None, str | None]
 
 
-def decode_uploads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_uploads(
+    wanted: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace the ``content`` of each upload by the rows of its first tab, keeping other columns.
 
-    Every upload gives a record with ``seq`` 0. A damaged file gives only that, with a ``problem``.
+    Every upload gives a record with ``seq`` 0, which alone holds the ``headers``. A damaged file
+    gives only that, with a ``problem``. ``places`` has the leftmost column of each wanted header,
+    counted from 0, or -1.
     """
     for batch in batches:
         uploads = batch.drop_columns("content")
@@ -67,14 +72,17 @@ def decode_uploads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             except _DAMAGE as error:
                 problem = f"{type(error).__name__}: {error}"
                 headers, chunks = [], [_chunk([(0, [])])]
+            places = [headers.index(name) if name in headers else -1 for name in wanted]
             upload = (
                 uploads.slice(index, 1)
                 .append_column("problem", pa.array([problem], pa.string()))
-                .append_column("headers", pa.array([headers], pa.list_(pa.string())))
+                .append_column("places", pa.array([places], pa.list_(pa.int32())))
             )
             for seqs, cells in chunks:
-                repeated = upload.take([0] * len(seqs))
-                yield repeated.append_column("seq", seqs).append_column("cells", cells)
+                listed = pa.array([headers] + [None] * (len(seqs) - 1), pa.list_(pa.string()))
+                records = upload.take([0] * len(seqs)).append_column("headers", listed)
+                yield records.append_column("seq", seqs).append_column("cells", cells)
+                headers = None
 
 
 def _read_sheet(content: bytes) -> tuple[list[str | None], list[tuple[pa.Array, pa.Array]]]:
@@ -132,7 +140,14 @@ class _FirstTab:
             row.clear()
 
     def _cell(self, element: Element, namespace: str) -> Cell | None:
+        """A cell that does not hold what its type promises is an error cell, and spoils no other."""
         stored = element.findtext(namespace + "v")
+        try:
+            return self._typed_cell(element, namespace, stored)
+        except (IndexError, ValueError):
+            return ERROR, None, stored
+
+    def _typed_cell(self, element: Element, namespace: str, stored: str | None) -> Cell | None:
         match element.get("t", "n"):
             case "inlineStr":
                 inline = element.find(namespace + "is")
@@ -148,11 +163,12 @@ class _FirstTab:
             case "b":
                 return BOOLEAN, float(stored in ("1", "true")), None
             case "d":
-                instant = datetime.fromisoformat(stored).replace(tzinfo=None)
+                instant = datetime.fromisoformat(stored)
+                instant = instant.replace(tzinfo=instant.tzinfo or UTC)
                 return DATE, (instant - SERIAL_ZERO) / timedelta(days=1), None
             case "e":
                 return ERROR, None, stored
-        return TEXT, None, stored
+        return TEXT, None, _unescape(stored)
 
     def _parse(self, part: str) -> Element:
         return ElementTree.parse(self.archive.open(part)).getroot()
@@ -173,8 +189,16 @@ class _FirstTab:
 def _text(item: Element) -> str:
     """Plain or rich text, without phonetic hints and with escaped characters restored."""
     pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    return _unescape("".join(piece.text or "" for piece in pieces))
+
+
+def _unescape(text: str) -> str:
+    """Decode runs of ``_xHHHH_``, which are UTF-16 code units. A lone surrogate becomes U+FFFD."""
+
+    def decode(run: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", run[0])).decode("utf-16-be", "replace")
+
+    return re.sub("(?:_x[0-9A-Fa-f]{4}_)+", decode, text) if "_x" in text else text
 
 
 def _date_styles(styles: Element) -> set[str]:
