@@ -1,6 +1,7 @@
 """Loading models, and the tables that the scoring jobs keep."""
 
 import math
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import tables
 from tests.support.compare import assert_same_rows, by_sql
 from wearcast.errors import ModelError, SchemaError
-from wearcast.layout import FEATURES, FLEET, LABEL
+from wearcast.layout import FEATURES, FLEET, LABEL, REGIME_MEDIAN
+from wearcast.operators.scoring import Scorer
 from wearcast.plans import scoring, upkeep
 from wearcast.plans.inputs import newest_model, newest_scorer
-from wearcast.sources.models import load_model, save_model, to_table
+from wearcast.sources.models import load_model, model_row, save_model
 from wearcast.sources.outputs import KeyedTable, PartitionedTable, VersionedTable
 from wearcast.sources.tables import read_table
 
@@ -26,7 +28,18 @@ def test_a_saved_model_loads_unchanged(spark, awkward_dir, tmp_path):
     save_model(spark, model, str(tmp_path))
 
     assert model.model_id == 3
-    assert load_model(spark, str(tmp_path)) == model
+    assert (loaded := load_model(spark, str(tmp_path))) == model
+    assert sorted(loaded.regime_medians.collect()) == [(1, 1, 61.0), (1, 2, 62.0)]
+
+
+def test_a_model_may_have_any_number_of_regimes(spark, awkward_dir, tmp_path):
+    regime = ("1 AS preset_1", "int(id) AS preset_2", "double(id) AS median_sum")
+    medians = {"regime_medians": spark.range(1_100_000).selectExpr(*regime), "max_regimes": 1_100_000}
+    save_model(spark, replace(newest_model(spark, awkward_dir), **medians), f"{tmp_path}/model")
+    data_dir = tables.write(tmp_path, readings=[tables.reading(1, 1, preset_2=1_050_000)])
+    scorer = Scorer.of(load_model(spark, f"{tmp_path}/model"), FLEET)
+
+    assert scorer.score(read_table(spark, data_dir, "readings")).first()[REGIME_MEDIAN] == 1_050_000
 
 
 @pytest.mark.parametrize(
@@ -49,7 +62,7 @@ def test_a_malformed_model_is_refused(spark, tmp_path, defect, message):
 
 def test_an_absent_or_half_written_model_is_refused(spark, awkward_dir, tmp_path):
     model = newest_model(spark, awkward_dir)
-    to_table(spark, [model]).write.parquet(f"{tmp_path}/half/_pending/write")
+    model_row(model, f"{tmp_path}/half").write.parquet(f"{tmp_path}/half/_pending/write")
     (tmp_path / "cut").mkdir()
     # Made up for the test: the first bytes of a Parquet file.
     (tmp_path / "cut" / "part-0.parquet").write_bytes(b"PAR1")
@@ -103,6 +116,22 @@ def test_a_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path
     assert_same_rows(redone, by_sql("backfill_predictions", awkward_dir))
 
 
+def test_a_backfill_redoes_the_dates_that_new_readings_change(spark, tmp_path):
+    def on_day(day: int, seqs: range) -> list[dict]:
+        return [tables.reading(1, seq, level=seq % 7, hour=24 * day) for seq in seqs]
+
+    rows = on_day(60, range(6)) + on_day(61, range(10, 22, 2)) + on_day(62, range(30, 36))
+    data_dir = tables.write(tmp_path, readings=rows, stored_models=tables.stored_models())
+    scoring.backfill_predictions(spark, data_dir, str(tmp_path))
+    before = files_in(folder := tmp_path / "daily_predictions")
+    tables.write(tmp_path, readings=on_day(62, range(36, 40)) + on_day(62, range(15, 16)))
+    found = scoring.backfill_predictions(spark, data_dir, str(tmp_path))
+
+    assert found.count() == 23
+    assert_same_rows(found, by_sql("backfill_predictions", data_dir))
+    assert {file.parent.name for file in before & files_in(folder)} == {"run_date=2025-03-21"}
+
+
 def test_corrections_merge_in_any_order_and_more_than_once(spark, tmp_path):
     given = tables.awkward()
     edits = given["reading_corrections"]
@@ -112,6 +141,7 @@ def test_corrections_merge_in_any_order_and_more_than_once(spark, tmp_path):
         merged = upkeep.merge_corrections(spark, data_dir, str(tmp_path))
 
     assert_same_rows(merged, by_sql("merge_corrections", tables.write(tmp_path / "all", **given)))
+    assert KeyedTable(spark, f"{tmp_path}/trusted_readings", FLEET.key).last_change() == 3
 
 
 def test_rescoring_leaves_the_table_of_a_full_run(spark, tmp_path):

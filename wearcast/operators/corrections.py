@@ -1,18 +1,19 @@
 """Later edits to readings: which edit counts, and which predictions it changes."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearcast.functions.rolling import TREND_ROWS
+from wearcast.functions.columns import with_count_leading
 from wearcast.layout import MODEL_INPUTS, Layout
 from wearcast.operators.features import slice_series, with_sensor_summary, with_trend
 from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer
 from wearcast.operators.slicing import SLICE, Slicing
-from wearcast.sources.staging import stage
+from wearcast.settings import MAX_GROUP_ROWS
+from wearcast.sources.staging import settle, stage
 
 # The columns of a stored prediction, beside its key.
 PREDICTION_COLUMNS = (MODEL_ID, *MODEL_INPUTS, PROBABILITY, PRED)
@@ -33,13 +34,16 @@ def winning_corrections(corrections: DataFrame, layout: Layout) -> DataFrame:
     return winners.select(*layout.key, "winner.*")
 
 
-def unapplied_corrections(corrections: DataFrame, trusted: DataFrame, layout: Layout) -> DataFrame:
-    """The winning edits that take precedence over what a trusted table already holds."""
-    applied = trusted.where("correction_id IS NOT NULL")
-    applied = applied.select(*layout.key, precedence().alias("_applied"))
+def unapplied_corrections(
+    corrections: DataFrame, applied: DataFrame | None, layout: Layout
+) -> DataFrame:
+    """The winning edits that take precedence over the one that a table names for their reading."""
+    winners = winning_corrections(corrections, layout)
+    if applied is None:
+        return winners
+    edited = applied.where("correction_id IS NOT NULL")
     return (
-        winning_corrections(corrections, layout)
-        .join(applied, list(layout.key), "left")
+        winners.join(edited.select(*layout.key, precedence().alias("_applied")), [*layout.key], "left")
         .where(F.col("_applied").isNull() | (precedence() > F.col("_applied")))
         .drop("_applied")
     )
@@ -50,39 +54,59 @@ def rescore(predictions: DataFrame, corrections: DataFrame, scorer: Scorer) -> D
 
     ``old`` is null for an added reading and ``new`` for a removed one. Only the corrected readings
     and those whose windows reach them are scored again. The raw readings are not needed: a stored
-    prediction holds all the inputs that depend on its reading alone. ``corrections`` must hold
-    every edit so far of the readings that it touches.
+    prediction holds all the inputs that depend on its reading alone. ``corrections`` must take
+    precedence over the edits that the predictions already reflect.
     """
     layout, key = scorer.layout, scorer.layout.key
     winners = scorer.measure(with_sensor_summary(winning_corrections(corrections, layout), layout))
     own_inputs = [name for name in MODEL_INPUTS if name in winners.columns]
-    edits = stage(winners.select(*key, F.struct("withdrawn", *own_inputs).alias("edit")))
+    edit = F.struct("withdrawn", *own_inputs).alias("edit")
+    edits, n_edits = settle(winners.select(*key, edit))
     stored = predictions.select(*key, F.struct(*PREDICTION_COLUMNS).alias("old"))
-    nearby = stage(_near_edits(stored, edits, layout))
+    nearby = stage(_mark_reached(_beside_edits(stored, edits, n_edits, layout), edits, layout))
 
     withdrawn = F.expr("edit.withdrawn <=> true")
     inputs = {name: F.expr(f"if(edit IS NULL, old.{name}, edit.{name})") for name in own_inputs}
     remaining = nearby.where(~withdrawn).withColumns(inputs)
-    rescored = scorer.predict(slice_series(remaining, layout).windowed(remaining, with_trend))
+    add_trend = partial(with_trend, settings=layout.features)
+    rescored = scorer.predict(slice_series(remaining, layout).windowed(remaining, add_trend))
     new = F.struct(*PREDICTION_COLUMNS).alias("new")
     compared = stage(rescored.where("reached").select(*key, "old", new))
     removed = nearby.where(withdrawn).select(*key, "old")
     return compared.unionByName(removed, allowMissingColumns=True).where("NOT old <=> new")
 
 
-def _near_edits(stored: DataFrame, edits: DataFrame, layout: Layout) -> DataFrame:
+def _beside_edits(stored: DataFrame, edits: DataFrame, n_edits: int, layout: Layout) -> DataFrame:
+    """Stored readings, among them all that an edit can reach or whose values it needs.
+
+    A few edits cut their machines' series into gaps, of which only the two ends matter. Spark picks
+    those within each task, so the history is scanned but not shuffled. With more edits than one
+    task can hold, the whole series of their machines are taken.
+    """
+    if n_edits > MAX_GROUP_ROWS.get(stored.sparkSession):
+        touched = stage_lookup(edits.select(*layout.series).distinct(), layout.series)
+        return touched.attach(stored, "left_semi")
+    position, reach = F.col(layout.order), layout.features.reach
+    listed = edits.groupBy(*layout.series).agg(F.sort_array(F.collect_list(position)).alias("_at"))
+    rows = stage_lookup(listed, layout.series).attach(stored, "inner")
+    gaps = with_count_leading(rows, "_gap", lambda n: F.get("_at", n - 1) <= position, n_edits)
+
+    def outermost(order: Column, count: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*layout.series, "_gap").orderBy(order))
+        return gaps.select(*stored.columns, place.alias("_place")).where(F.col("_place") <= count)
+
+    return stage(outermost(position, reach + 1).union(outermost(position.desc(), reach)).drop("_place"))
+
+
+def _mark_reached(stored: DataFrame, edits: DataFrame, layout: Layout) -> DataFrame:
     """The readings that an edit has ``reached``, and the earlier ones that their windows need."""
-    reach = TREND_ROWS - 1
+    reach = layout.features.reach
 
     def mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        edited = F.isnotnull("edit")
-        behind = (F.lag(edited, step).over(series) for step in range(1, reach + 1))
-        ahead = (F.lead(edited, step).over(series) for step in range(1, reach + 1))
-        marks = {"reached": F.greatest(edited, *behind), "needed": F.greatest(*ahead)}
-        return rows.withColumns(marks)
-
-    touched = stage_lookup(edits.select(*layout.series).distinct(), layout.series)
-    rows = touched.attach(stored, "left_semi").unionByName(edits, allowMissingColumns=True)
+        frames = {"reached": series.rowsBetween(-reach, 0), "needed": series.rowsBetween(0, reach)}
+        return rows.withColumns({name: F.count("edit").over(own) > 0 for name, own in frames.items()})
+
+    rows = stored.unionByName(edits, allowMissingColumns=True)
     slicing = Slicing.plan(rows, layout.series, layout.order, before=reach, after=reach)
     both_sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "edit")]
     return slicing.windowed(rows, mark, merge=both_sides).where("reached OR needed").drop(SLICE)

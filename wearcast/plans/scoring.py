@@ -4,22 +4,22 @@ from collections.abc import Collection
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import column
 from wearcast.functions.dates import utc_date
-from wearcast.functions.rolling import TREND_ROWS
 from wearcast.layout import FLEET, LABEL, MODEL_INPUTS, SUM, WORKBOOKS
-from wearcast.operators.features import with_sensor_spread
+from wearcast.operators.features import finish_features
 from wearcast.operators.neighbours import surroundings
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer, model_in_force
+from wearcast.operators.slicing import Slicing
 from wearcast.plans.inputs import newest_scorer, output_folder
 from wearcast.plans.workbooks import current_readings
 from wearcast.sources.models import load_models
 from wearcast.sources.outputs import PartitionedTable, VersionedTable
 from wearcast.sources.staging import stage, staging_scope
-from wearcast.sources.tables import read_table, table_path
+from wearcast.sources.tables import read_table, small_table, table_path
 
 # A backfill commits this many dates together, so a stop loses no more writing than that.
 DATES_PER_COMMIT = 100
@@ -27,12 +27,13 @@ DATES_PER_COMMIT = 100
 _BACKFILL_SCHEMA = (
     "asset_id bigint, seq bigint, model_id bigint, probability double, pred int, run_date date"
 )
+_CALENDAR_SCHEMA = "run_date date, n_rows bigint, checksum bigint, stale boolean"
 
 
 def write_predictions(readings: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
     """Score readings and replace the table ``predictions`` with all input and derived columns."""
     table = VersionedTable(readings.sparkSession, f"{output_dir}/predictions")
-    scored = with_sensor_spread(scorer.score(readings), scorer.layout)
+    scored = finish_features(scorer.score(readings), scorer.layout)
     inputs_first = dict.fromkeys([*readings.columns, *scored.columns])
     return table.replace(scored.select(*map(column, inputs_first)))
 
@@ -62,30 +63,71 @@ def backfill_predictions(
 ) -> DataFrame:
     """Rebuild the daily predictions, each by the model that was in force when its reading arrived.
 
-    The table ``daily_predictions`` has a folder for each ``run_date``. Dates that already have one
-    are skipped unless ``redo`` names them, so a stopped backfill goes on where it was. Windows see
-    a machine's whole series, whenever its readings arrived.
+    The table ``daily_predictions`` has a folder for each ``run_date``. A date that has one is done
+    again only if ``redo`` names it, if its readings or their models have changed, or if its windows
+    reach into such a date. So a stopped backfill goes on where it was. Windows see a machine's whole
+    series, whenever its readings arrived.
     """
-    models = load_models(spark, table_path(data_dir, "stored_models"))
-    path = f"{output_folder(spark, output_dir)}/daily_predictions"
-    table = PartitionedTable(spark, path, "run_date")
-    received = F.col("received_at")
-    readings = read_table(spark, data_dir, "readings").withColumns(
-        {"run_date": utc_date(received), MODEL_ID: model_in_force(models, received)}
-    )
-    finished = set(table.partitions()) - set(map(str, redo))
-    calendar = readings.select(F.col("run_date").cast("string")).distinct().collect()
-    due = sorted({day for (day,) in calendar} - finished)
-
-    def on_dates(rows: DataFrame, days: Collection[str]) -> DataFrame:
-        return rows.where(F.col("run_date").isin([date.fromisoformat(day) for day in days]))
+    models_path, folder = table_path(data_dir, "stored_models"), output_folder(spark, output_dir)
+    scorer = Scorer.by_id(spark, models_path, FLEET)
+    table = PartitionedTable(spark, f"{folder}/daily_predictions", "run_date")
+    received, reach = F.col("received_at"), scorer.layout.features.reach
+    model_id = model_in_force(load_models(spark, models_path), received)
+    readings = read_table(spark, data_dir, "readings")
+    readings = readings.withColumns({"run_date": utc_date(received), MODEL_ID: model_id})
 
+    calendar = _Calendar(spark, f"{folder}/backfill_calendar", readings)
+    written = set(map(date.fromisoformat, table.partitions()))
+    stale = (calendar.outdated(reach) | set(redo)) & written if written else set()
+    finished = written - stale
+    due = sorted(calendar.inputs.keys() - finished)
     columns = (*FLEET.key, "run_date", MODEL_ID, PROBABILITY, PRED)
     if due:
+        calendar.record(stale)
         if finished:
-            readings = surroundings(readings, on_dates(readings, due), FLEET, TREND_ROWS - 1)
-        scored = Scorer.by_id(spark, models, FLEET).score(readings)
-        predictions = stage(on_dates(scored, due).select(*columns))
+            readings = surroundings(readings, readings.where(_is_on(due)), FLEET, reach)
+        predictions = stage(scorer.score(readings).where(_is_on(due)).select(*columns))
         for days in batched(due, DATES_PER_COMMIT):
-            table.replace_partitions(on_dates(predictions, days), FLEET.key)
+            table.replace_partitions(predictions.where(_is_on(days)), FLEET.key)
+            if stale.intersection(days):
+                calendar.record(stale := stale.difference(days))
     return table.read(_BACKFILL_SCHEMA).select(*columns)
+
+
+class _Calendar:
+    """A count and a checksum of each date's readings, now and as the last backfill saw them."""
+
+    def __init__(self, spark: SparkSession, path: str, readings: DataFrame):
+        self._table, self._readings = VersionedTable(spark, path), readings
+        checksum = F.bit_xor(F.xxhash64(*FLEET.key, MODEL_ID))
+        dates = readings.groupBy("run_date").agg(F.count("*"), checksum).collect()
+        self.inputs = {day: (n_rows, checksum) for day, n_rows, checksum in dates}
+
+    def record(self, stale: Collection[date]) -> None:
+        """Remember the inputs, and which of the dates that have a folder are still to be redone."""
+        records = [
+            {"run_date": day, "n_rows": n_rows, "checksum": checksum, "stale": day in stale}
+            for day, (n_rows, checksum) in self.inputs.items()
+        ]
+        self._table.replace(small_table(self._table.spark, records, _CALENDAR_SCHEMA).coalesce(1))
+
+    def outdated(self, reach: int) -> set[date]:
+        """The dates whose predictions the readings no longer bear out."""
+        earlier = self._table.read().collect() if self._table.version() else []
+        known = {row.run_date: (row.n_rows, row.checksum) for row in earlier}
+        changed = {day for day, inputs in self.inputs.items() if known.get(day) != inputs}
+        stale = {row.run_date for row in earlier if row.stale}
+        return stale | self._reached_by(changed, reach) if changed else stale
+
+    def _reached_by(self, days: Collection[date], reach: int) -> set[date]:
+        def mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
+            return rows.withColumn("reached", F.max(_is_on(days)).over(series.rowsBetween(-reach, 0)))
+
+        keys = self._readings.select(*FLEET.key, "run_date")
+        near = stage(surroundings(keys, keys.where(_is_on(days)), FLEET, reach))
+        marked = Slicing.plan(near, FLEET.series, FLEET.order, before=reach).windowed(near, mark)
+        return {day for (day,) in marked.where("reached").select("run_date").distinct().collect()}
+
+
+def _is_on(days: Collection[date]) -> Column:
+    return F.col("run_date").isin(list(days))
