@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force, tables
 from tests.support.compare import assert_same_rows, by_sql, frame
-from wearcast.errors import TrainingError
 from wearcast.layout import TERM_NAMES
+from wearcast.operators import group_models
 from wearcast.operators.logistic import Fit, Objective, TrainingSet
 from wearcast.operators.tuning import c_grid
 from wearcast.plans import classifiers, fitting
@@ -143,12 +143,33 @@ def test_each_machine_gets_a_model_of_its_own(spark, awkward_dir, tight_limits,
     assert_allclose(scored["probability"][others], by_fleet["probability"][others])
 
 
-def test_a_machine_with_too_many_regimes_is_named(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("wearcast.plans.machine_models.MAX_LOADED_REGIMES", 3)
-    rows = [tables.reading(7, seq, preset_2=seq) for seq in range(4)] + [tables.reading(8, 1)]
+def test_only_the_readings_that_a_machine_model_saw_are_in_sample(spark, tmp_path):
+    rows = [tables.reading(1, seq, seq, fail=seq == 5) for seq in range(9)] + [tables.reading(2, 1)]
+    data_dir = tables.write(tmp_path, readings=rows[:6], stored_models=tables.stored_models())
+    fit_per_asset(spark, data_dir, str(tmp_path))
+    scored = score_per_asset(spark, tables.write(tmp_path, readings=rows[6:]), str(tmp_path))
 
-    with pytest.raises(TrainingError, match="Machine 7 has too many regimes"):
-        fit_per_asset(spark, tables.write(tmp_path, readings=rows))
+    marks = [(row.own_model, row.in_sample) for row in sorted(scored.collect())]
+    assert marks == [(True, True)] * 6 + [(True, False)] * 3 + [(False, False)]
+
+
+def test_batches_of_large_groups_do_not_reread_the_examples(spark, limits, monkeypatch):
+    limits({MAX_GROUP_ROWS: 2})
+    monkeypatch.setattr(group_models, "GROUPS_PER_BATCH", 2)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(150).selectExpr("id % 5 AS key", "sin(id) AS x", "int(id % 3 = 0) AS y")
+    found = group_models.fit_by_group(rows.mapInArrow(counted, rows.schema), ["key"], ["x"], "y")
+
+    terms = dict(found.collect())
+    for key, own in frame(rows).groupby("key"):
+        assert_allclose(terms[key], brute_force.fit(own[["x"]].values, own["y"].values), atol=1e-6)
+    assert n_read.value == 2 * 150
 
 
 def test_recalibration(spark, awkward_dir, limits):

@@ -1,7 +1,7 @@
 """What Spark tasks do to blocks of training examples. A block holds one part and one label."""
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +42,24 @@ def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def sum_loss_terms(
-    users: Mapping[int, np.ndarray], weights: np.ndarray, guesses: np.ndarray, batches: Batches
+    users: Mapping[int, np.ndarray],
+    weights: np.ndarray,
+    guesses: np.ndarray,
+    views: np.ndarray | None,
+    batches: Batches,
 ) -> Iterator[pa.RecordBatch]:
-    """The class-weighted loss terms of each guess; ``users`` lists the guesses that use a part."""
-    width = guesses.shape[1]
-    sums = np.zeros((len(guesses), n_loss_terms(width)))
-    for part, label, inputs in _unpack(batches, users, width):
-        chosen = users[part][weights[users[part], label] > 0]
-        if len(chosen):
-            terms = loss_terms(inputs if label else -inputs, guesses[chosen])
-            sums[chosen] += weights[chosen, label, None] * terms
+    """The class-weighted loss terms of each guess; ``users`` lists the guesses that use a part.
+
+    With ``views``, each guess has a matrix that makes its inputs from the columns of a block.
+    """
+    sums = np.zeros((len(guesses), n_loss_terms(guesses.shape[1])))
+    for part, label, inputs in _unpack(batches, users):
+        chosen, signed = users[part][weights[users[part], label] > 0], inputs if label else -inputs
+        if views is None and len(chosen):
+            sums[chosen] += weights[chosen, label, None] * loss_terms(signed, guesses[chosen])
+        elif views is not None:
+            for one in chosen:
+                sums[one] += weights[one, label] * loss_terms(signed @ views[one], guesses[[one]])[0]
     yield _as_cells(sums)
 
 
@@ -60,7 +68,7 @@ def sum_positives(
 ) -> Iterator[pa.RecordBatch]:
     """For each model and true label, the number of examples that the model predicts as 1."""
     sums = np.zeros((len(models), 2))
-    for part, label, inputs in _unpack(batches, users, models.shape[1]):
+    for part, label, inputs in _unpack(batches, users):
         sums[users[part], label] += count_positive(inputs, models[users[part]])
     yield _as_cells(sums)
 
@@ -91,14 +99,12 @@ def fit_groups(
     return groups.select(keys).append_column("_terms", pa.array(fitted.tolist()))
 
 
-def _unpack(
-    batches: Batches, wanted: Mapping[int, np.ndarray], width: int
-) -> Iterator[tuple[int, int, np.ndarray]]:
+def _unpack(batches: Batches, wanted: Container[int]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
-        parts, labels = batch["part"].to_pylist(), batch["label"].to_pylist()
-        for part, label, block in zip(parts, labels, batch["inputs"]):
+        about = (batch[name].to_pylist() for name in ("part", "label", "n_rows"))
+        for part, label, n_rows, block in zip(*about, batch["inputs"]):
             if part in wanted:
-                yield part, label, np.frombuffer(block.as_py()).reshape(-1, width)
+                yield part, label, np.frombuffer(block.as_py()).reshape(n_rows, -1)
 
 
 def _as_cells(sums: np.ndarray) -> pa.RecordBatch:

@@ -3,10 +3,9 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,16 +18,20 @@ from wearcast.operators.logistic import (
     TrainingSet,
     ridge_penalties,
 )
-from wearcast.operators.lookups import KeyedLookup
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.settings import SHUFFLE_PARTITIONS, in_memory_limit
-from wearcast.sources.staging import stage
+from wearcast.sources.outputs import AppendTable
+from wearcast.sources.staging import scratch_path, settle, stage
 from wearcast.sources.tables import small_table
 
-# How many large groups share their scans.
+# About how many large groups share their scans.
 GROUPS_PER_BATCH = 2048
 
 BUCKETS_PER_PARTITION = 8
 
+# A task holds its examples as one matrix, so it can take this many times the usual rows.
+DENSE_ROWS_PER_GROUP_ROW = 5
+
 
 def fit_by_group(
     examples: DataFrame,
@@ -45,18 +48,18 @@ def fit_by_group(
     if not all(objective.weights):
         raise ValueError("Fitting by group needs a positive weight for both labels")
     spark, fitter = examples.sparkSession, _GroupFitter(examples, keys, inputs, label, objective)
-    sizes = stage(
+    sizes, n_groups, n_rows, smallest, largest = settle(
         examples.groupBy(*keys)
         .agg(F.count("*").alias("_size"), F.sum(label).alias("_positives"))
-        .where("_positives BETWEEN 1 AND _size - 1")
+        .where("_positives BETWEEN 1 AND _size - 1"),
+        *(measure("_size") for measure in (F.sum, F.min, F.max)),
     )
-    n_groups, n_rows, smallest = sizes.agg(F.count("*"), F.sum("_size"), F.min("_size")).first()
     if not n_groups:
         return small_table(spark, [], fitter.schema)
 
-    limit = in_memory_limit(spark, n_rows)
-    large = sizes.where(F.col("_size") > limit).select(*keys).toLocalIterator()
-    fitted = [fitter.across_tasks(groups) for groups in batched(large, GROUPS_PER_BATCH)]
+    limit, fitted = in_memory_limit(spark, n_rows, DENSE_ROWS_PER_GROUP_ROW), []
+    if largest > limit:
+        fitted.append(fitter.across_tasks(sizes.where(F.col("_size") > limit).select(*keys)))
     if smallest <= limit:
         small = KeyedLookup(sizes.where(F.col("_size") <= limit), keys, n_groups)
         fitted.append(fitter.within_tasks(small, math.ceil(n_rows / limit)))
@@ -77,15 +80,28 @@ class _GroupFitter:
         self.key_schema = StructType([examples.schema[key] for key in keys]).toNullable().toDDL()
         self.schema = f"{self.key_schema}, {TERMS} array<double>"
 
-    def across_tasks(self, groups: Sequence[Row]) -> DataFrame:
-        spark, keys = self.examples.sparkSession, [group.asDict() for group in groups]
-        numbered = [key | {"_group": number} for number, key in enumerate(keys)]
-        numbers = F.broadcast(small_table(spark, numbered, f"{self.key_schema}, _group int"))
-        rows = self.examples.join(numbers, self.keys)
-        with TrainingSet(rows, self.inputs, self.label, "_group") as training:
-            fitted = training.fit([Fit(self.objective, (number,)) for number in range(len(keys))])
-        records = [key | {TERMS: terms} for key, terms in zip(keys, fitted.tolist())]
-        return small_table(spark, records, self.schema)
+    def across_tasks(self, groups: DataFrame) -> DataFrame:
+        """Fit large groups in batches, each of which reads only its own examples."""
+        spark, n_batches = groups.sparkSession, math.ceil(groups.count() / GROUPS_PER_BATCH)
+        dealt = groups.withColumn("_batch", F.pmod(F.xxhash64(*self.keys), F.lit(n_batches)))
+        number = F.row_number().over(Window.partitionBy("_batch").orderBy(*self.keys))
+        numbered = stage_lookup(dealt.withColumn("_group", number), self.keys)
+        rows = numbered.attach(self.examples, "inner")
+        if n_batches > 1:
+            rows = stage(rows.hint("rebalance", "_batch"), partition_by=["_batch"])
+
+        models = AppendTable(spark, scratch_path(spark, "group-models"))
+        for batch in range(n_batches):
+            own = rows.where(F.col("_batch") == batch)
+            with TrainingSet(own, self.inputs, self.label, "_group") as training:
+                fitted = training.fit([Fit(self.objective, (group,)) for group in training.parts])
+            records = [
+                {"_batch": batch, "_group": group, TERMS: terms}
+                for group, terms in zip(training.parts, fitted.tolist())
+            ]
+            schema = f"_batch bigint, _group int, {TERMS} array<double>"
+            models.append(small_table(spark, records, schema).coalesce(1), batch)
+        return numbered.table.join(models.read(), ["_batch", "_group"]).select(*self.keys, TERMS)
 
     def within_tasks(self, groups: KeyedLookup, min_buckets: int) -> DataFrame:
         """Hash the groups into buckets that fit in memory, and fit each bucket's side by side."""

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators import block_tasks, newton
@@ -46,10 +46,11 @@ class Objective:
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to be fitted on the examples of the given parts."""
+    """A model to be fitted on the examples of the given parts, as one view shows them."""
 
     objective: Objective
     parts: tuple[int, ...] = (0,)
+    view: int = 0
 
 
 def class_weights(weight_0: float) -> tuple[float, float]:
@@ -77,12 +78,21 @@ class TrainingSet:
     Labels are 0 or 1 and inputs are finite. ``part`` names a column that numbers subsets from 0,
     such as validation folds, so that each model can be fitted or tested on subsets of its own.
     Blocks lost with an executor are recomputed from ``examples``.
+
+    ``views`` are matrices that turn a one and the cached inputs into a one and a model's own
+    inputs. With them, models that differ in their inputs or scaling share one copy of the examples.
     """
 
     def __init__(
-        self, examples: DataFrame, inputs: Sequence[str], label: str, part: str | None = None
+        self,
+        examples: DataFrame,
+        inputs: Sequence[Column | str],
+        label: str,
+        part: str | None = None,
+        views: np.ndarray | None = None,
     ):
-        self.width = len(inputs) + 1
+        self.width = len(inputs) + 1 if views is None else views.shape[2]
+        self._views = views
         rows = examples.select(
             (F.col(part) if part else F.lit(0)).cast("int").alias("_part"),
             F.col(label).cast("int"),
@@ -99,6 +109,11 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    @property
+    def parts(self) -> list[int]:
+        """The parts that hold any example."""
+        return sorted({part for part, _ in self._sizes})
+
     def class_sizes(self, parts: Sequence[int] = (0,)) -> np.ndarray:
         """The numbers of examples with label 0 and with label 1."""
         return np.array([sum(self._sizes.get((p, label), 0) for p in parts) for label in (0, 1)])
@@ -141,13 +156,15 @@ class TrainingSet:
         more examples there are, the less the penalty matters and the more sums are shared.
         """
         shared: dict[tuple, int] = {}
-        slots = [
-            shared.setdefault((fit.parts, fit.objective.weights, tuple(guess)), len(shared))
+        needs = (
+            (fit.parts, fit.view, fit.objective.weights, tuple(guess))
             for fit, guess in zip(fits, guesses.tolist())
-        ]
-        parts, weights, distinct = zip(*shared)
+        )
+        slots = [shared.setdefault(need, len(shared)) for need in needs]
+        parts, view_numbers, weights, distinct = zip(*shared)
+        views = None if self._views is None else self._views[list(view_numbers)]
         task = partial(
-            block_tasks.sum_loss_terms, _users(parts), np.array(weights), np.array(distinct)
+            block_tasks.sum_loss_terms, _users(parts), np.array(weights), np.array(distinct), views
         )
         return self._add_up(task, (len(shared), newton.n_loss_terms(self.width)))[slots]
 

@@ -1,30 +1,51 @@
 """Testing the whole recipe on data it has never seen, one part of the examples at a time."""
 
 from collections.abc import Callable
-from functools import reduce
 from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wearcast.functions.columns import literal
 from wearcast.functions.metrics import logistic_loss, rates
-from wearcast.layout import LABEL, MODEL_INPUTS, Layout
-from wearcast.operators.baselines import fit_baselines
+from wearcast.functions.rowwise import add_up, count_true, is_high
+from wearcast.layout import (
+    DEVIATION,
+    HIGH_COUNT,
+    LABEL,
+    MEDIAN,
+    MODEL_INPUTS,
+    REGIME_DEVIATION,
+    REGIME_MEDIAN,
+    SENSOR_MAX,
+    SUM,
+    SUM_MEAN,
+    SUM_STD,
+    Layout,
+)
+from wearcast.operators.baselines import THRESHOLDS, fit_baselines
 from wearcast.operators.evaluation import TARGET, summarise_scores
 from wearcast.operators.features import fill_model_inputs
-from wearcast.operators.group_models import fit_by_group
-from wearcast.operators.logistic import DEFAULT_OBJECTIVE, Objective
-from wearcast.operators.lookups import stage_lookup
+from wearcast.operators.logistic import DEFAULT_OBJECTIVE, TERMS, Fit, Objective, TrainingSet
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.operators.quantiles import Pooling
-from wearcast.operators.scaling import FITTED_ROWS, learn_scaler, standardise
+from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, scaling_statistics
 from wearcast.operators.scoring import PROBABILITY, log_odds, with_prediction
-from wearcast.sources.staging import stage
+from wearcast.sources.outputs import AppendTable
+from wearcast.sources.staging import scratch_path, staging_scope
+from wearcast.sources.tables import small_table
 
-# How many trials share their scans. An example takes part in at most this many at a time.
+# How many trials share their scans and their one cached copy of the examples.
 TRIALS_PER_BATCH = 16
 
 _TRIAL = "_trial"
+_SHARED_INPUTS = (SUM, SUM_MEAN, SENSOR_MAX, SUM_STD)
+_MODELS = f"{_TRIAL} int, {FITTED_ROWS} bigint, " + ", ".join(
+    f"{name} array<double>" for name in (TERMS, MEANS, SCALES)
+)
+_RESULTS = "n_train bigint, n_test bigint, f1 double, auc double, log_loss double"
 
 
 def validate_by_part(
@@ -46,21 +67,26 @@ def validate_by_part(
         ``part``, ``n_train``, ``n_test``, ``f1``, ``auc`` and ``log_loss``, for the parts whose
         training rows hold both labels.
     """
-    in_training = trains(F.col(part), F.col(_TRIAL))
+    spark, part_type = examples.sparkSession, examples.schema[part].dataType
+    scores = AppendTable(spark, scratch_path(spark, "trial-scores"))
 
     def run_trials(tested: tuple) -> DataFrame:
-        trials = F.lit(list(tested)).cast(ArrayType(examples.schema[part].dataType))
-        pooling = Pooling(part, _TRIAL, trials, in_training)
+        parts = F.lit(list(tested)).cast(ArrayType(part_type))
+        trials = literal(list(range(len(tested))), "array<int>")
+        pooling = Pooling(part, _TRIAL, trials, trains(F.col(part), F.get(parts, _TRIAL)))
         baselines = fit_baselines(examples, layout, pooling)
-        training = fill_model_inputs(baselines.measure(pooling.copies(examples), layout))
-        scaler = learn_scaler(training, [_TRIAL])
-        scaled = standardise(training, scaler)
-        fitted = fit_by_group(scaled, [_TRIAL], MODEL_INPUTS, LABEL, objective)
-        models = stage_lookup(scaler.attach(fitted), [_TRIAL])
-
-        test = models.attach(examples.withColumn(_TRIAL, F.col(part)), "inner")
-        scored = with_prediction(fill_model_inputs(baselines.measure(test, layout)))
-        return scored.select(
+
+        def with_inputs(rows: DataFrame) -> DataFrame:
+            return fill_model_inputs(baselines.measure(rows, layout), layout.features)
+
+        scalers = scaling_statistics(with_inputs(pooling.copies(examples)), [_TRIAL])
+        statistics = scalers.join(baselines.overall.table, _TRIAL).toArrow().to_pylist()
+        uses = [trains(F.col(part), parts[trial[_TRIAL]]) for trial in statistics]
+        fitted = _fit_trials(examples, layout, baselines.regimes, statistics, uses, objective)
+        models = KeyedLookup(small_table(spark, fitted, _MODELS), [_TRIAL], len(fitted))
+        own_trial = (F.array_position(parts, F.col(part)) - 1).cast("int")
+        test = models.attach(examples.withColumn(_TRIAL, own_trial), "inner")
+        return with_prediction(with_inputs(test)).select(
             part,
             F.col(FITTED_ROWS).alias("n_train"),
             PROBABILITY,
@@ -68,9 +94,13 @@ def validate_by_part(
             logistic_loss(log_odds(), F.col(LABEL)).alias("loss"),
         )
 
-    parts = (row[0] for row in examples.select(part).distinct().toLocalIterator())
-    batches = [run_trials(tested) for tested in batched(parts, TRIALS_PER_BATCH)]
-    scored = stage(reduce(DataFrame.unionByName, batches or [run_trials(())]))
+    values = (row[0] for row in examples.select(part).distinct().toLocalIterator())
+    for number, tested in enumerate(batched(values, TRIALS_PER_BATCH)):
+        with staging_scope():
+            scores.append(run_trials(tested), number)
+    scored = scores.read()
+    if scored is None:
+        return small_table(spark, [], f"{part} {part_type.simpleString()}, {_RESULTS}")
     return summarise_scores(scored, [part, "n_train"], {"loss": F.col("loss")}).select(
         part,
         "n_train",
@@ -79,3 +109,53 @@ def validate_by_part(
         "auc",
         (F.col("loss") / F.col("n")).alias("log_loss"),
     )
+
+
+def _fit_trials(
+    examples: DataFrame,
+    layout: Layout,
+    regimes: KeyedLookup,
+    trials: list[dict],
+    uses: list[Column],
+    objective: Objective,
+) -> list[dict]:
+    """The statistics of each trial with its ``TERMS``, if the rows that it ``uses`` hold both labels.
+
+    Each example is cached once, with the two values that are no linear function of its other inputs
+    for each trial: its count of high sensors and its regime's median. Tasks apply the rest.
+    """
+    if not trials:
+        return []
+    by_trial = F.map_from_entries(F.collect_list(F.struct(_TRIAL, REGIME_MEDIAN))).alias("_medians")
+    medians = stage_lookup(regimes.table.groupBy(*layout.regime).agg(by_trial), layout.regime)
+    membership = add_up((used.cast("int") * (1 << bit) for bit, used in enumerate(uses)), F.lit(0))
+    rows = medians.attach(examples).withColumn("_trials", membership).where("_trials > 0")
+    rows = rows.fillna(layout.features.warm_up_fill, [SUM_MEAN, SUM_STD])
+
+    cached = [F.col(name) for name in _SHARED_INPUTS]
+    for trial in trials:
+        limits = map(F.lit, trial[THRESHOLDS])
+        cached.append(count_true(list(map(is_high, layout.sensor_values, limits))))
+        cached.append(F.coalesce(F.col("_medians")[trial[_TRIAL]], F.lit(trial[MEDIAN])))
+    cached = [value.cast("double").alias(f"_{place}") for place, value in enumerate(cached)]
+    views = np.array([_view(trial, place, len(cached)) for place, trial in enumerate(trials)])
+
+    with TrainingSet(rows, cached, LABEL, "_trials", views) as training:
+        fits = [
+            Fit(objective, tuple(part for part in training.parts if part >> place & 1), place)
+            for place in range(len(trials))
+        ]
+        fits = [fit for fit in fits if training.has_both_labels(fit.parts)]
+        fitted = training.fit(fits).tolist()
+    return [trials[fit.view] | {TERMS: terms} for fit, terms in zip(fits, fitted)]
+
+
+def _view(trial: dict, place: int, n_cached: int) -> np.ndarray:
+    """The matrix that makes a trial's standardised inputs from a one and the cached columns."""
+    one, *columns = np.eye(1 + n_cached)
+    inputs = dict(zip(_SHARED_INPUTS, columns))
+    inputs[HIGH_COUNT], regime_median = columns[len(_SHARED_INPUTS) + 2 * place :][:2]
+    inputs[REGIME_DEVIATION] = inputs[SUM] - regime_median
+    inputs[DEVIATION] = inputs[SUM] - trial[MEDIAN] * one
+    raw = np.column_stack([inputs[name] for name in MODEL_INPUTS])
+    return np.column_stack([one, (raw - np.outer(one, trial[MEANS])) / trial[SCALES]])
