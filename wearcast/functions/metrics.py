@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 DECISION_CUT = 0.5
 
-# The cells of a confusion matrix: true class, predicted class and caption.
-CONFUSION_CELLS = {
-    "tn": (0, 0, "True Negatives"),
-    "fp": (0, 1, "False Positives"),
-    "fn": (1, 0, "False Negatives"),
-    "tp": (1, 1, "True Positives"),
-}
+# The cells of a confusion matrix, each with its true and its predicted class.
+CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -39,7 +34,7 @@ def confusion_counts(label: Column, pred: Column) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``; rows with a null count in none."""
     return [
         F.count_if((label == actual) & (pred == predicted)).alias(cell)
-        for cell, (actual, predicted, _) in CONFUSION_CELLS.items()
+        for cell, (actual, predicted) in CONFUSION_CELLS.items()
     ]
 
 

@@ -6,6 +6,7 @@ rows more than once.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,21 @@ TARGET = "target"
 CLASS_SIZES = ("n_positive", "n_negative")
 HISTOGRAM_BINS = 25
 
+_WEIGHT = "_weight"
+
+
+class Captions(NamedTuple):
+    """What reports call the examples of class 1 and of class 0."""
+
+    positive: str = "Positives"
+    negative: str = "Negatives"
+
+    def of(self, target: int) -> str:
+        return self.positive if target else self.negative
+
+
+CAPTIONS = Captions()
+
 
 def count_outcomes(scored: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` at the decision cut, and any further aggregates."""
@@ -27,16 +43,16 @@ def count_outcomes(scored: DataFrame, by: Sequence[str], *aggregates: Column) ->
     return scored.groupBy(*by).agg(*counts, *aggregates)
 
 
-def label_outcomes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def label_outcomes(counts: DataFrame, by: Sequence[str], captions: Captions = CAPTIONS) -> DataFrame:
     """Turn the four counts of each group into four captioned rows."""
     cells = (
         F.struct(
             F.lit(actual).alias(TARGET),
             F.lit(predicted).alias("pred"),
-            F.lit(caption).alias("cell"),
+            F.lit(f"{actual == predicted} {captions.of(predicted)}").alias("cell"),
             F.col(name).alias("n"),
         )
-        for name, (actual, predicted, caption) in CONFUSION_CELLS.items()
+        for name, (actual, predicted) in CONFUSION_CELLS.items()
     )
     return counts.select(*by, F.inline(F.array(*cells)))
 
@@ -83,25 +99,46 @@ def summarise_scores(
     ).drop("_balance")
 
 
-def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ROC curve from its origin, with a point for each distinct score.
-
-    An inner point is left out if the curve takes the same step before and after it.
-    """
+def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each distinct score: its class sizes, and the ``tp`` and ``fp`` at or above it."""
 
     def mark_corners(scores: DataFrame, ascending: WindowSpec) -> DataFrame:
         step = F.struct(*CLASS_SIZES)
         return scores.withColumn("_corner", ~F.lag(step).over(ascending).eqNullSafe(step))
 
     rows, slicing = _with_class_sizes(scored), Slicing.plan(scored, by, PROBABILITY, before=1)
-    scores = slicing.windowed(rows, mark_corners, merge=_sums(*CLASS_SIZES))
-    points = _cumulate(scores, slicing, rows)
+    return _cumulate(slicing.windowed(rows, mark_corners, merge=_sums(*CLASS_SIZES)), slicing, rows)
+
+
+def summarise_steps(steps: DataFrame) -> DataFrame:
+    """One row with the ``n``, the confusion counts and the ``auc`` of one group's ``score_steps``."""
+    flagged, sizes = decide(F.col(PROBABILITY)), (F.col("n_negative"), F.col("n_positive"))
+    counts = (
+        F.coalesce(F.sum(F.when(flagged == predicted, sizes[actual])), F.lit(0)).alias(cell)
+        for cell, (actual, predicted) in CONFUSION_CELLS.items()
+    )
+    trapezoids = F.sum(F.expr("n_negative * (tp - n_positive / 2)"))
+    area = F.try_divide(trapezoids, F.sum("n_positive").cast("double") * F.sum("n_negative"))
+    return steps.agg(*counts, area.alias("auc")).withColumn("n", F.expr("tn + fp + fn + tp"))
+
+
+def weighted_scores(steps: DataFrame) -> DataFrame:
+    """``score_steps`` as a row for each score and class, with its number of examples as weight."""
+    classes = F.expr(f"stack(2, 1, n_positive, 0, n_negative) AS ({TARGET}, {_WEIGHT})")
+    return steps.select(PROBABILITY, classes).where(F.col(_WEIGHT) > 0)
+
+
+def roc_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ROC curve of ``score_steps`` from its origin, with a point for each distinct score.
+
+    An inner point is left out if the curve takes the same step before and after it.
+    """
     is_top = F.expr("tp = n_positive AND fp = n_negative")
     point = F.struct("fp", "tp", F.col(PROBABILITY).alias("threshold"))
     origin = F.expr("named_struct('fp', 0L, 'tp', 0L, 'threshold', CAST(NULL AS double))")
     with_origin = F.when(is_top, F.array(origin, point)).otherwise(F.array(point))
     return (
-        points.where(F.col("_corner") | is_top)
+        steps.where(F.col("_corner") | is_top)
         .select(*by, "_positives", "_negatives", F.inline(with_origin))
         .withColumns(
             {"fpr": F.try_divide("fp", "_negatives"), "tpr": F.try_divide("tp", "_positives")}
@@ -197,9 +234,10 @@ def calibration_bands(scored: DataFrame, by: Sequence[str], bands: int = 10) ->
 
 
 def _with_class_sizes(scored: DataFrame) -> DataFrame:
-    """Make each row a group of one, so that it can be added up with others."""
+    """Make each row a group of one, or of its weight, so that it can be added up with others."""
     target = F.col(TARGET).cast("bigint")
-    return scored.withColumns(dict(zip(CLASS_SIZES, (target, 1 - target))))
+    weight = F.col(_WEIGHT) if _WEIGHT in scored.columns else 1
+    return scored.withColumns(dict(zip(CLASS_SIZES, (target * weight, (1 - target) * weight))))
 
 
 def _sums(*names: str) -> list[Column]:

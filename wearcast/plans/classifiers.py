@@ -14,7 +14,7 @@ from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import TERMS, Objective
 from wearcast.operators.lookups import stage_lookup
 from wearcast.operators.scoring import PROBABILITY
-from wearcast.plans.inputs import is_valid_case, valid_cases, with_asset_attribute
+from wearcast.plans.inputs import is_valid_case, valid_cases, with_asset_kind
 from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's exact ROC curve, without redundant inner points."""
-    return evaluation.roc_points(_staged_scores(spark, data_dir), BY)
+    return evaluation.roc_points(evaluation.score_steps(_staged_scores(spark, data_dir), BY), BY)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_asset_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where classifiers are weak: precision, recall, F1 and AUC by kind of machine and month."""
-    kind = F.nullif(F.lower(F.trim("kind")), F.lit(""))
-    cases = with_asset_attribute(_cases(spark, data_dir), data_dir, "kind", kind)
+    cases = with_asset_kind(_cases(spark, data_dir), data_dir)
     month = utc_month("scored_at").alias("month")
     scores = stage(cases.select(*BY, "kind", month, PROBABILITY, TARGET))
     segments = [*BY, "kind", "month"]

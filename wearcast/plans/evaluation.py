@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from wearcast.functions.metrics import CONFUSION_CELLS, DECISION_CUT, rates
 from wearcast.layout import FLEET, LABEL, Layout
 from wearcast.operators.evaluation import (
+    CAPTIONS,
     TARGET,
+    Captions,
     label_outcomes,
     roc_points,
     score_densities,
-    summarise_scores,
+    score_steps,
+    summarise_steps,
+    weighted_scores,
 )
 from wearcast.operators.features import is_usable
 from wearcast.operators.scoring import MODEL_ID, PRED, PROBABILITY, Scorer
 from wearcast.operators.splits import SPLIT, TEST
 from wearcast.plans.inputs import newest_model, output_folder
 from wearcast.plans.training import train_and_save
+from wearcast.session import side_by_side
 from wearcast.sources.models import FailureModel
 from wearcast.sources.outputs import VersionedTable
 from wearcast.sources.staging import stage, staging_scope
@@ -62,37 +67,48 @@ def scores_with_labels(spark: SparkSession, data_dir: str, target: int | None =
 
 def labelled_scores(readings: DataFrame, model: FailureModel, layout: Layout) -> DataFrame:
     """The ``target`` and the prediction of each reading for which both are known."""
-    scorer = Scorer.of(readings.sparkSession, model, layout)
+    scorer = Scorer.of(model, layout)
     scorer.layout.check(readings, labelled=True)
     usable = scorer.score(readings).where(is_usable())
     return usable.select(*layout.key, F.col(LABEL).alias(TARGET), PROBABILITY, PRED)
 
 
 @staging_scope()
-def write_evaluation(scores: DataFrame, model: FailureModel, folder: str) -> DataFrame:
+def write_evaluation(
+    scores: DataFrame, model: FailureModel, folder: str, captions: Captions = CAPTIONS
+) -> DataFrame:
     """Evaluate a model's labelled scores, and return the one-row summary.
 
     The folder receives that ``summary``, its ``headline`` figures to two decimals, and the tables
-    behind the charts: ``confusion``, ``score_density``, ``roc`` and ``decision_point``.
+    behind the charts: ``confusion``, ``score_density``, ``roc`` and ``decision_point``, with the
+    classes named by ``captions``. All of them come from one tally of the distinct scores.
     """
+    spark = scores.sparkSession
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        return VersionedTable(scores.sparkSession, f"{folder}/{name}").replace(rows)
-
-    scores = stage(scores.select(PROBABILITY, TARGET))
-    write("score_density", score_densities(scores, []))
-    write("roc", roc_points(scores, []))
-
-    counts = ["n", *CONFUSION_CELLS]
-    model_id = F.lit(model.model_id).cast("bigint").alias(MODEL_ID)
-    measures = rates("precision", "recall", "fpr", "f1")
-    totals = summarise_scores(scores, []).fillna(0, counts)
-    summary = write("summary", totals.select(model_id, *counts, *measures, "auc"))
-    write("confusion", label_outcomes(summary, []))
-    cut = F.lit(DECISION_CUT).alias("threshold")
-    write("decision_point", summary.select(cut, "fpr", F.col("recall").alias("tpr")))
-    rounded = (F.round(name, 2).alias(name) for name in HEADLINE_METRICS)
-    headline = write("headline", summary.select(*rounded))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Precision %s, recall %s, F1 %s, AUC %s", *headline.first())
-    return summary
+        return VersionedTable(spark, f"{folder}/{name}").replace(rows)
+
+    def write_densities() -> None:
+        caption = F.when(F.col(TARGET) == 1, captions.positive).otherwise(captions.negative)
+        densities = score_densities(weighted_scores(steps), [])
+        write("score_density", densities.withColumn("caption", caption))
+
+    def write_curve() -> None:
+        names = {f"{side}_caption": F.lit(text) for side, text in captions._asdict().items()}
+        write("roc", roc_points(steps, []).withColumns(names))
+
+    def write_figures() -> DataFrame:
+        model_id = F.lit(model.model_id).cast("bigint").alias(MODEL_ID)
+        measures = ("n", *CONFUSION_CELLS, *rates("precision", "recall", "fpr", "f1"), "auc")
+        summary = write("summary", summarise_steps(steps).select(model_id, *measures))
+        write("confusion", label_outcomes(summary, [], captions))
+        cut = F.lit(DECISION_CUT).alias("threshold")
+        write("decision_point", summary.select(cut, "fpr", F.col("recall").alias("tpr")))
+        rounded = (F.round(name, 2).alias(name) for name in HEADLINE_METRICS)
+        headline = write("headline", summary.select(*rounded))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Precision %s, recall %s, F1 %s, AUC %s", *headline.first())
+        return summary
+
+    steps = stage(score_steps(stage(scores.select(PROBABILITY, TARGET)), []))
+    return side_by_side(spark, write_figures, write_densities, write_curve)[0]
