@@ -1,6 +1,6 @@
 """When and how machines fail, and what comes before."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import names_where
@@ -11,7 +11,7 @@ from wearcast.operators.lookups import Constants, KeyedLookup, stage_lookup
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.runs import summarise_runs, with_distance_to_failure
 from wearcast.operators.slicing import Slicing
-from wearcast.plans.inputs import distinct_readings, labelled_readings
+from wearcast.plans.inputs import distinct_readings, labelled_readings, with_asset_kind
 from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table
 
@@ -63,6 +63,34 @@ def asset_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.join(counts, "asset_id", "full").fillna(0).withColumns(ratios).drop("n_running")
 
 
+def failure_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of machine, the Kaplan-Meier chance of running so many readings without failing.
+
+    A spell is an unbroken run of readings known not to be failing. One that ends with the series or
+    at an unrecorded state is censored: it counts as at risk for its length, but not as failed.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    failing = F.col(FLEET.fail)
+
+    def with_next(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        return rows.withColumn("fails_next", F.lead(failing).over(series).eqNullSafe(True))
+
+    slicing = Slicing.plan(readings, FLEET.series, FLEET.order, after=1)
+    rows, failed = slicing.windowed(readings, with_next), F.bool_or("fails_next").alias("failed")
+    lengths = (
+        with_asset_kind(summarise_runs(rows, slicing, ~failing, failed, source=readings), data_dir)
+        .groupBy("kind", F.col("n_readings").alias("spell_length"))
+        .agg(F.count_if("failed").alias("n_failed"), F.count_if(~F.col("failed")).alias("n_censored"))
+    )
+    # N readings make fewer than sqrt(2N) different lengths, so a kind's rows suit one task.
+    kind = Window.partitionBy("kind")
+    at_risk = F.sum(F.expr("n_failed + n_censored")).over(kind.orderBy(F.desc("spell_length")))
+    survival = F.product(F.expr("1 - n_failed / n_at_risk")).over(kind.orderBy("spell_length"))
+    return lengths.select(
+        "kind", "spell_length", at_risk.alias("n_at_risk"), "n_failed", "n_censored"
+    ).withColumn("survival", survival)
+
+
 def regime_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of each preset pair, each single preset and the fleet, and its lift."""
     known = distinct_readings(spark, data_dir).where(F.col(FLEET.fail).isNotNull())

@@ -12,16 +12,23 @@ from wearcast.operators.corrections import (
     rescore,
     unapplied_corrections,
 )
+from wearcast.operators.gaps import fill_gaps
 from wearcast.operators.runs import with_lateness
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
-from wearcast.operators.slicing import Slicing, lowest
-from wearcast.plans.inputs import newest_model, output_folder
+from wearcast.operators.slicing import SLICE, Slicing, lowest
+from wearcast.plans.inputs import newest_model, newest_scorer, output_folder
 from wearcast.sources.outputs import DELETED, KeyedTable
-from wearcast.sources.tables import read_checked, read_table
+from wearcast.sources.staging import settle
+from wearcast.sources.tables import read_checked, read_table, small_table
 
 # What a correction replaces.
 READING_VALUES = ("read_at", *FLEET.regime, *FLEET.sensors, FLEET.fail, "note")
 
+_CHANGES_SCHEMA = (
+    "asset_id bigint, seq bigint, change string, old_probability double, old_pred int, "
+    "new_probability double, new_pred int"
+)
+
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each machine, its repeated rows, missing values, gaps and late arrivals.
@@ -86,6 +93,20 @@ def frozen_sensor_runs(
     )
 
 
+def repair_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with missing sensor values filled in, and their predictions after and before.
+
+    A dropped sensor lowers the sensor sum, and so can hide a failure from the model.
+    """
+    scorer, readings = newest_scorer(spark, data_dir), read_table(spark, data_dir, "readings")
+    scored, slicing = scorer.score_sliced(readings)
+    raw_pred = F.col(PRED).alias("raw_pred")
+    raw = scored.select(*FLEET.key, SLICE, *FLEET.regime, *FLEET.sensors, raw_pred)
+    return scorer.score(fill_gaps(raw, FLEET, slicing, readings)).select(
+        *FLEET.key, *FLEET.sensors, "n_carried", "n_from_median", PROBABILITY, PRED, "raw_pred"
+    )
+
+
 def merge_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -117,19 +138,23 @@ def rescore_corrections(
 
     Each model has a table of its own, which its first run fills by scoring the uncorrected
     readings. After a run the table equals a full rescoring, although only the readings within reach
-    of the corrections were scored again.
+    of the corrections that it had not yet applied were scored again.
     """
     model = newest_model(spark, data_dir)
-    scorer = Scorer.of(spark, model, FLEET)
+    scorer = Scorer.of(model, FLEET)
     path = f"{output_folder(spark, output_dir)}/corrected_predictions/model_{model.model_id}"
     table = KeyedTable(spark, path, FLEET.key)
     if table.last_change() is None:
         scored = scorer.score(read_table(spark, data_dir, "readings"))
         table.upsert(scored.select(*FLEET.key, *PREDICTION_COLUMNS))
     corrections = read_table(spark, data_dir, "reading_corrections").drop("note")
-    changes = rescore(table.read(), corrections, scorer)
-    if not changes.isEmpty():
-        table.upsert(changes.select(*FLEET.key, "new.*", F.isnull("new").alias(DELETED)))
+    applied = KeyedTable(spark, f"{path}_applied", FLEET.key)
+    pending, n_pending = settle(unapplied_corrections(corrections, applied.read(), FLEET))
+    if not n_pending:
+        return small_table(spark, [], _CHANGES_SCHEMA)
+    changes = rescore(table.read(), pending, scorer)
+    table.upsert(changes.select(*FLEET.key, "new.*", F.isnull("new").alias(DELETED)))
+    applied.upsert(pending.select(*FLEET.key, "issued_at", "correction_id"))
     sides = (
         F.col(side)[name].alias(f"{side}_{name}")
         for side in ("old", "new")
