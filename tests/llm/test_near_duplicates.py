@@ -83,7 +83,8 @@ def test_both_ends_of_every_link_probe_a_list_of_the_other(spark, width, percent
 
     links = all_links(texts, width, percent)
     assert links and all((i, j) in pairs and (j, i) in pairs for i, j in links)
-    assert len(pairs) < len(texts) ** 2 / 3
+    n_false_candidates = len(pairs) - 2 * len(links)
+    assert n_false_candidates < len(texts) ** 2 / 4
 
 
 @pytest.mark.parametrize(("width", "percent", "count_links"), [(4, 85, False), (2, 80, True)])
