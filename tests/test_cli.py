@@ -2,9 +2,11 @@
 
 import pytest
 
+from tests.support import tables
 from tests.support.spreadsheets import workbook
 from wearcast.catalog import jobs
 from wearcast.cli import main
+from wearcast.layout import FeatureSettings, Holdout
 from wearcast.sources.models import load_model
 
 
@@ -36,9 +38,14 @@ def test_train_and_predict_on_spreadsheets_with_their_own_sensors(spark, tmp_pat
 
 def test_train_and_evaluate_on_a_single_log_with_its_own_sensors(spark, awkward_dir, tmp_path):
     source = ["--readings", f"{awkward_dir}/rig_readings.parquet", "--series", "--regime", "crew"]
-    for task in ("train", "evaluate"):
-        main(["task", task, *source, "--output", str(tmp_path)])
-
+    settings = ["--mean-window", "5", "--percentile", "80", "--seed", "7", "--test-share", "0.25"]
+    main(["task", "train", *source, "--output", str(tmp_path), *settings])
+    main(["task", "evaluate", *source, "--output", str(tmp_path), "--captions", "Faults", "Runs"])
+
+    model = load_model(spark, f"{tmp_path}/model")
+    assert (model.features, model.holdout) == (FeatureSettings(5, percentile=80), Holdout(0.25, 7))
+    cells = {row.cell for row in spark.read.parquet(f"{tmp_path}/evaluation/confusion").collect()}
+    assert cells == {"True Faults", "False Faults", "True Runs", "False Runs"}
     assert spark.read.parquet(f"{tmp_path}/evaluation/summary").first().auc > 0.6
 
 
@@ -48,9 +55,22 @@ def test_a_report_is_stored(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/results/roc_auc").count() == 5
 
 
+def test_a_date_can_be_redone(spark, tmp_path):
+    rows = [tables.reading(1, seq, hour=24 * seq) for seq in range(3)]
+    data_dir = tables.write(tmp_path, readings=rows, stored_models=tables.stored_models())
+    for redo in ([], ["--redo", "2025-01-21"]):
+        main(["run", "backfill_predictions", "--data", data_dir, "--output", str(tmp_path), *redo])
+
+    (replaced,) = tmp_path.glob("daily_predictions/_replaced/*")
+    assert replaced.name.startswith("run_date=2025-01-21")
+
+
 def test_errors_are_reported_plainly(spark, awkward_dir, tmp_path, capsys):
+    readings = ["--readings", f"{awkward_dir}/readings.parquet"]
     attempts = {
-        "There is no complete model": ["predict", "--readings", f"{awkward_dir}/readings.parquet"],
+        "There is no complete model": ["predict", *readings],
+        "read_at must never be null": ["train", *readings, "--order", "read_at"],
+        "nor shared by different readings": ["train", *readings, "--order", "received_at"],
         "No spreadsheet in": ["train", "--workbooks", awkward_dir],
     }
     for message, arguments in attempts.items():

@@ -16,6 +16,7 @@ _MODULES = (
     "plans.training",
     "plans.scoring",
     "plans.tasks",
+    "plans.releases",
     "plans.machine_models",
     "plans.evaluation",
     "plans.model_checks",

@@ -4,12 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.catalog import jobs
 from wearcast.errors import WearcastError
-from wearcast.layout import WORKBOOKS, Layout
+from wearcast.layout import WORKBOOKS, FeatureSettings, Holdout, Layout
+from wearcast.operators.evaluation import CAPTIONS, Captions
 from wearcast.plans.tasks import TASKS, run_task
 from wearcast.plans.workbooks import current_readings
 from wearcast.session import build_session
@@ -35,23 +38,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    features = FeatureSettings(*(getattr(options, one.name) for one in fields(FeatureSettings)))
     if options.workbooks:
         uploads = read_workbook_files(spark, options.workbooks)
         readings = current_readings(uploads, options.output, infer=True)
         if readings.isEmpty():
             raise WearcastError(f"No spreadsheet in {options.workbooks} holds any readings")
-        layout = Layout.infer(readings, WORKBOOKS.series)
+        layout = Layout.infer(readings, WORKBOOKS.series, features=features, trusted_order=True)
     else:
         readings = spark.read.parquet(options.readings)
         roles = {"order": options.order, "regime": tuple(options.regime), "fail": options.fail}
-        layout = Layout.infer(readings, options.series, **roles)
-    return run_task(options.name, readings, layout, options.output)
+        layout = Layout.infer(readings, options.series, features=features, **roles)
+    holdout = Holdout(options.test_share, options.seed, options.hold_out_latest)
+    choices = {"holdout": holdout, "captions": Captions(*options.captions)}
+    return run_task(options.name, readings, layout, options.output, **choices)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.name]
-    writes_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.output) if writes_tables else job(spark, options.data)
+    accepted = inspect.signature(job).parameters
+    if options.redo and "redo" not in accepted:
+        raise WearcastError(f"{options.name} has no dates to redo")
+    offered = {"output_dir": options.output, "redo": options.redo}
+    result = job(spark, options.data, **{name: offered[name] for name in offered if name in accepted})
     return VersionedTable(spark, f"{options.output}/results/{options.name}").replace(result)
 
 
@@ -72,10 +81,19 @@ def _parser() -> argparse.ArgumentParser:
     roles.add_argument("--order", default=Layout.order, help="a number or timestamp that rises")
     roles.add_argument("--regime", nargs="+", default=Layout.regime, help="the operator settings")
     roles.add_argument("--fail", default=Layout.fail, help="whether the machine was failing")
+    training = task.add_argument_group("settings of train; the saved model records them")
+    for setting in fields(FeatureSettings):
+        flag, default = "--" + setting.name.replace("_", "-"), setting.default
+        training.add_argument(flag, type=type(default), default=default, help=f"by default {default}")
+    training.add_argument("--test-share", type=float, default=Holdout.test_share)
+    training.add_argument("--seed", type=int, default=Holdout.seed)
+    training.add_argument("--hold-out-latest", metavar="COLUMN", help="test on the latest by this")
+    task.add_argument("--captions", nargs=2, default=CAPTIONS, metavar=("CLASS_1", "CLASS_0"))
 
     job = commands.add_parser("run", help="run a ready-made job and store its result")
     job.set_defaults(action=_run_job)
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--data", required=True, help="the folder that holds the input tables")
     job.add_argument("--output", required=True, help="the folder for the job's tables and state")
+    job.add_argument("--redo", nargs="+", type=date.fromisoformat, default=(), metavar="DATE")
     return parser

@@ -1,52 +1,45 @@
 """The scheduled tasks. They share nothing but the folder in which the model is saved."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.errors import WearcastError
-from wearcast.layout import FLEET, LABEL, Layout
+from wearcast.layout import FLEET, LABEL, RANDOM_FIFTH, SUM, WORKBOOKS, Holdout, Layout
+from wearcast.operators.evaluation import CAPTIONS, Captions
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
+from wearcast.operators.splits import SPLIT
 from wearcast.plans.evaluation import labelled_scores, write_evaluation
 from wearcast.plans.inputs import output_folder
 from wearcast.plans.scoring import write_predictions
 from wearcast.plans.training import model_path, train_and_save
+from wearcast.plans.workbooks import current_readings
 from wearcast.sources.models import load_model
 from wearcast.sources.staging import staging_scope
 from wearcast.sources.tables import read_table
 
-
-def _train(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
-    _, report = train_and_save(readings, layout, output_dir)
-    return report
-
-
-def _predict(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
-    spark = readings.sparkSession
-    model = load_model(spark, model_path(output_dir))
-    return write_predictions(readings, Scorer.of(spark, model, layout), output_dir)
-
-
-def _evaluate(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
-    model = load_model(readings.sparkSession, model_path(output_dir))
-    scores = labelled_scores(readings, model, layout)
-    return write_evaluation(scores, model, f"{output_dir}/evaluation")
-
-
-TASKS: dict[str, Callable[[DataFrame, Layout, str], DataFrame]] = {
-    "train": _train,
-    "predict": _predict,
-    "evaluate": _evaluate,
-}
+TASKS = ("train", "predict", "evaluate")
 
 
 @staging_scope()
-def run_task(name: str, readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
+def run_task(
+    name: str,
+    readings: DataFrame,
+    layout: Layout,
+    output_dir: str,
+    *,
+    holdout: Holdout = RANDOM_FIFTH,
+    captions: Captions = CAPTIONS,
+) -> DataFrame:
     """Run a task by name and return the table it wrote. A task can be retried at any point."""
     if name not in TASKS:
         raise WearcastError(f"Unknown task {name!r}; the tasks are {', '.join(TASKS)}")
-    return TASKS[name](readings, layout, output_dir)
+    if name == "train":
+        return train_and_save(readings, layout, output_dir, holdout)[1]
+    model = load_model(readings.sparkSession, model_path(output_dir))
+    if name == "predict":
+        return write_predictions(readings, Scorer.of(model, layout), output_dir)
+    scores = labelled_scores(readings, model, layout)
+    return write_evaluation(scores, model, f"{output_dir}/evaluation", captions)
 
 
 def train_then_score(
@@ -65,7 +58,26 @@ def single_series_predictions(
     The rig's model has sensors of its own, so it is kept apart from the fleet's, under ``rig``.
     """
     log = read_table(spark, data_dir, "rig_readings")
-    return _train_and_predict(log, Layout.infer(log), f"{output_folder(spark, output_dir)}/rig")
+    layout = Layout.infer(log, trusted_order=True)
+    return _train_and_predict(log, layout, f"{output_folder(spark, output_dir)}/rig")
+
+
+def inferred_workbook_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the current spreadsheets, their sensors found by type, and score all their rows.
+
+    The model, its report, the rejected uploads and the predictions with every input column are kept
+    under ``spreadsheets``. The result tells which rows the model was trained and tested on.
+    """
+    folder = f"{output_folder(spark, output_dir)}/spreadsheets"
+    readings = current_readings(read_table(spark, data_dir, "workbooks"), folder, infer=True)
+    layout = Layout.infer(readings, WORKBOOKS.series, trusted_order=True)
+    training, _ = train_and_save(readings, layout, folder)
+    splits = training.examples.select(*layout.key, SPLIT)
+    predictions = run_task("predict", readings, layout, folder).join(splits, [*layout.key], "left")
+    described = F.lit(len(layout.sensors)).alias("n_sensors"), SUM, F.col(LABEL).alias("label")
+    return predictions.select(*layout.key, *described, SPLIT, PROBABILITY, PRED)
 
 
 def _train_and_predict(readings: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
