@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators.lookups import KeyedLookup
+from wearcast.sources.staging import scratch_path, staging_scope
 from wearcast.sources.tables import small_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,15 @@ def with_partition_start(rows: DataFrame, amount: Column) -> DataFrame:
     return KeyedLookup(table, ["part"], len(records)).attach(rows)
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a function computes, and remove the tables that it staged on the way."""
+    path = scratch_path(spark, "outcome")
+    with staging_scope():
+        outcome = compute()
+        outcome.write.parquet(path)
+    return spark.read.schema(outcome.schema).parquet(path)
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast data, and keeps across tasks."""
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.arrays import by_slices, run_sums
 from wearcast.llm.frames import PerWorker, whole_text
 from wearcast.llm.suffix_automaton import SuffixAutomaton, letters_of, to_lanes
-from wearcast.operators.lookups import KeyedLookup
-from wearcast.sources.staging import stage
+from wearcast.operators.lookups import stage_lookup
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 256
@@ -86,7 +85,7 @@ def fit_language_model(
     # Spark applies the limit within each task first, so a common language fills no partition.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     draws = examples.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = KeyedLookup.of(stage(draws.where(F.col("place") <= max_examples)), ["lang", "draw"])
+    chosen = stage_lookup(draws.where(F.col("place") <= max_examples), ["lang", "draw"])
 
     def draw_sample(texts: pa.Table) -> pa.Table:
         sample = _sample(texts.sort_by("place")["text"], sample_bytes)

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.llm.components import connected_components
-from wearcast.llm.frames import whole_text
+from wearcast.llm.frames import stage_outcome, whole_text
 from wearcast.llm.jaccard_index import describe_sets, find_candidates, open_seats
 from wearcast.llm.jaccard_verify import verify
 from wearcast.llm.pigeonhole import Bands
-from wearcast.operators.lookups import KeyedLookup
+from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.sources.staging import stage
 
 SHINGLE_WORDS = 5
@@ -75,8 +75,7 @@ def _groups(documents: DataFrame, width: int, threshold: float, count_links: boo
     """Each ``row`` key with its set's ``size``, its group's ``first`` row key, and ``n_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word or more, and the threshold must lie in (0, 1]")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    bands = Bands.for_threshold(ratio)
+    bands = Bands.for_threshold(Fraction(threshold).limit_denominator(1_000_000))
     texts = documents.select(_row_key(), whole_text("text").alias("text"))
     rows = stage(describe_sets(texts, width, bands))
     nodes = stage(
@@ -85,21 +84,9 @@ def _groups(documents: DataFrame, width: int, threshold: float, count_links: boo
         .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    def with_texts(some_nodes: DataFrame) -> DataFrame:
-        return KeyedLookup.of(some_nodes, ["row"]).attach(texts, "inner").drop("row")
-
-    unsettled = open_seats(nodes, with_texts(nodes.select("row", "node")), width, bands)
-    open_nodes = stage(nodes.select("row", "node", "size", "copies").join(unsettled, "node"))
-    open_texts = stage(with_texts(open_nodes).distinct())
-    candidates = find_candidates(open_texts, width, bands)
-    links = verify(open_texts, candidates, width, ratio, every_pair=count_links)
-
-    linked = stage(connected_components(links).join(open_nodes.select("node", "row"), "node"))
-    firsts = stage(linked.groupBy("component").agg(F.min("row").alias("first")))
-    found = linked.join(firsts, "component").select("node", "first")
-    if count_links:
-        found = found.join(links.groupBy("node").agg(F.sum("n_links").alias("n_others")), "node")
+    found = stage_outcome(
+        documents.sparkSession, lambda: _linked_nodes(nodes, texts, width, bands, count_links)
+    )
     n_others = F.coalesce("n_others", F.lit(0)) if count_links else F.lit(0)
     sets = nodes.join(found, "node", "left").select(
         *_SET,
@@ -114,6 +101,27 @@ def _groups(documents: DataFrame, width: int, threshold: float, count_links: boo
     )
 
 
+def _linked_nodes(
+    nodes: DataFrame, texts: DataFrame, width: int, bands: Bands, count_links: bool
+) -> DataFrame:
+    """Each ``node`` that has a link, with its group's ``first`` row key and perhaps ``n_others``."""
+    node_texts = KeyedLookup.of(nodes.select("row", "node"), ["row"]).attach(texts, "inner")
+    unsettled = open_seats(nodes, node_texts, width, bands)
+    open_nodes = stage_lookup(
+        nodes.select("row", "node", "size", "copies").join(unsettled, "node"), ["row"]
+    )
+    open_texts = stage(open_nodes.attach(texts, "inner").drop("row").distinct())
+    candidates = find_candidates(open_texts, width, bands)
+    links = verify(open_texts, candidates, width, bands.threshold, every_pair=count_links)
+
+    linked = stage(connected_components(links).join(open_nodes.table.select("node", "row"), "node"))
+    firsts = stage(linked.groupBy("component").agg(F.min("row").alias("first")))
+    found = linked.join(firsts, "component").select("node", "first")
+    if not count_links:
+        return found
+    return found.join(links.groupBy("node").agg(F.sum("n_links").alias("n_others")), "node")
+
+
 def _row_key() -> Column:
     """Names a row without nulls, and sorts by id with the rows that have none last."""
     doc_id = F.col("doc_id").cast("long")
