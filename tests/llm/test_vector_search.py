@@ -59,10 +59,10 @@ def test_odd_vectors_in_many_trees_and_blocks(spark):
     index = VectorIndex.build(vectors, page_size=4, components_per_tree=300)
     found = index.top_k(vectors, k=5, queries_per_block=100)
 
-    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
+    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable[:-1]]
     assert sorted(found.collect()) == [
         (query[0], rank, *match)
-        for query in rows[:-1]
+        for query in rows
         for rank, match in enumerate(best(rows, *query, k=5), start=1)
     ]
 

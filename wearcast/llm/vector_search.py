@@ -49,7 +49,7 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index every row of ``vec_id`` and integer ``vector``; other columns are ignored.
 
-        Rows with a null id, vector or component take no part. A repeated row is indexed each time.
+        Rows with a null id, vector or component take no part. A repeated row counts once.
         """
         if page_size < 2:
             raise ValueError("A page must hold at least two entries")
@@ -61,7 +61,8 @@ class VectorIndex:
             tree = build_tree(members["vec_id"].to_numpy(), _matrix(members["vector"]), page_size)
             return _to_table(members["tree"][0].as_py(), tree)
 
-        dealt = rows.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_trees)))
+        tree = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_trees))
+        dealt = rows.distinct().withColumn("tree", tree)
         return cls(stage(dealt.groupBy("tree").applyInArrow(build_pages, _PAGES)))
 
     def top_k(
