@@ -14,7 +14,9 @@ PAIR = [("user", "Q"), ("assistant", "A")]
 
 
 def records(spark, values: list):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [
+        value if value is None or isinstance(value, str) else json.dumps(value) for value in values
+    ]
     return table(spark, list(enumerate(texts)), "conv_id bigint, record string")
 
 
@@ -44,11 +46,14 @@ def test_each_layout_is_recognised_by_its_fields(spark):
 
     expected = [case[1:] for case in cases] + [(None, None)] * len(unknown)
     assert [(row.layout, row.turns) for row in found] == expected
-    assert found[0].fingerprint != found[1].fingerprint != found[2].fingerprint == found[3].fingerprint
+    plain, with_metadata, prompt, reordered = (row.fingerprint for row in found[:4])
+    assert plain != with_metadata != prompt == reordered
 
 
 def test_a_new_layout_needs_only_a_declaration(spark):
-    nested = ChatLayout("qa", (FieldTurn("user", ("qa.q.text",)), FieldTurn("assistant", ("qa.a",))))
+    nested = ChatLayout(
+        "qa", (FieldTurn("user", ("qa.q.text",)), FieldTurn("assistant", ("qa.a",)))
+    )
     rows = records(spark, [{"qa": {"q": {"text": "Q"}, "a": "A"}}])
 
     assert canonical_turns(rows, layouts=[*LAYOUTS, nested]).first().turns == PAIR

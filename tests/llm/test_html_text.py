@@ -39,13 +39,14 @@ PAGES = {
         f"<div id='sidebar'>{CHATTER * 20}</div></div>"
     ),
     "meaningless names": (
-        f"{HEAD}<div class='q1'>{MENU}</div><div class='q2'>{CHATTER}</div><div class='q3'>{ARTICLE}"
-        f"<div class='q4'>Buy now, pay later.</div><ol><li><a href='/x'>Read on.</a></ol></div>"
+        f"{HEAD}<div class='q1'>{MENU}</div><div class='q2'>{CHATTER}</div><div class='q3'>"
+        f"{ARTICLE}<div class='q4'>Buy now, pay later.</div>"
+        "<ol><li><a href='/x'>Read on.</a></ol></div>"
         f"<div class='q5'>{f'<div class=q6>{CHATTER}</div>' * 25}</div>"
     ),
-    "no names": f"<div>{MENU}</div><div>{CHATTER * 2}</div><div>{ARTICLE}</div><div>{CHATTER}</div>",
+    "no names": "".join(f"<div>{box}</div>" for box in (MENU, CHATTER * 2, ARTICLE, CHATTER)),
     "layout table": (
-        f"{HEAD}<table><tr><td>{MENU}<td>{ARTICLE}<td>{CHATTER * 2}<tr><td>All rights, ours.</table>"
+        f"{HEAD}<table><tr><td>{MENU}<td>{ARTICLE}<td>{CHATTER * 2}<tr><td>All ours.</table>"
     ),
     "wrapped in furniture": (
         f"<form><div class='content-sidebar-wrap'><div>{ARTICLE}</div>{MENU}</div></form>"
@@ -63,7 +64,9 @@ def test_only_the_article_is_kept(layout):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;![-x. ", "<p>", "</p>", "<a href>", "<td>", "<h1>", "</b>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&#;![-x. ", "<p>", "</p>", "<a href>", "<td>", "<h1>", "</b>"]))
+)
 def test_any_markup_gives_trimmed_lines(pieces):
     for line in main_text("".join(pieces)).splitlines():
         assert line and line == " ".join(line.split())

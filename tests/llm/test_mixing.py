@@ -54,7 +54,9 @@ def test_thresholds_take_the_nearest_prefix_in_hash_order_and_nest(spark):
             copies = [row.copies for row in own]
             assert copies == sorted(copies, reverse=True) and copies[0] - copies[-1] <= 1
             total = int(passes) * own[0].source_size
-            reachable = {"nothing": total} | {row.doc_id: (total := total + row.size) for row in own}
+            reachable = {"nothing": total} | {
+                row.doc_id: (total := total + row.size) for row in own
+            }
             miss = abs(sum(row.copies * row.size for row in own) - own[0].target)
             assert miss == pytest.approx(min(abs(n - own[0].target) for n in reachable.values()))
 

@@ -43,7 +43,9 @@ def counted(text: str | None) -> dict[str, int]:
         "n_lines": len(lines),
         "n_top_word": max(Counter(words).values(), default=0),
         "n_capital_words": sum(word.encode().isupper() for word in words),
-        "n_letterless_words": sum(word.isascii() and word.upper() == word.lower() for word in words),
+        "n_letterless_words": sum(
+            word.isascii() and word.upper() == word.lower() for word in words
+        ),
     }
 
 
@@ -102,7 +104,9 @@ def test_the_job_on_odd_rows(spark, tmp_path):
     texts = [CLEAN, CLEAN, *ODD_TEXTS, *FAULTY.values(), "a b c " * 300_000]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
 
-    for text, row in zip(texts, sorted(jobs.rule_verdicts(spark, str(tmp_path)).collect()), strict=True):
+    for text, row in zip(
+        texts, sorted(jobs.rule_verdicts(spark, str(tmp_path)).collect()), strict=True
+    ):
         assert row[1:6] == tuple(counted(text).values())[:5]
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert row.kept == (text == CLEAN)

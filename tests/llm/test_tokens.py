@@ -71,7 +71,9 @@ def test_packing_puts_every_token_in_exactly_one_place(spark):
 
 
 def test_the_packing_job_gives_checksums_of_the_pieces(spark, small_dir):
-    ids = {row.doc_id: ENCODE(row.text) for row in read_table(spark, small_dir, "documents").collect()}
+    ids = {
+        row.doc_id: ENCODE(row.text) for row in read_table(spark, small_dir, "documents").collect()
+    }
     pieces = jobs.packed_sequences(spark, small_dir).collect()
 
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))

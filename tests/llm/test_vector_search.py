@@ -53,7 +53,9 @@ def test_odd_vectors_in_many_trees_and_blocks(spark):
     floats = np.random.default_rng(1).normal(size=(150, 4)).tolist() + [[0.5, 1, -1, 2.0]] * 80
     floats += [[], [3.0], [0.0] * 4, [1e5, 0, 0, 0, 1], [-0.001] * 4]
     usable = [*enumerate(floats), (7, floats[7])]
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])]
+    unusable = [
+        (300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])
+    ]
     given_rows = table(spark, usable + unusable, "vec_id bigint, embedding array<double>")
     vectors = given_rows.withColumn("vector", quantize("embedding", 256))
     index = VectorIndex.build(vectors, page_size=4, components_per_tree=300)
@@ -76,4 +78,6 @@ def test_fewer_candidates_than_asked_for(spark, n_rows):
 
 
 def test_the_job_matches_its_sql(spark, small_dir):
-    assert_same_rows(jobs.nearest_embeddings(spark, small_dir), by_sql("nearest_embeddings", small_dir))
+    assert_same_rows(
+        jobs.nearest_embeddings(spark, small_dir), by_sql("nearest_embeddings", small_dir)
+    )

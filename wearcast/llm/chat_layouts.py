@@ -155,7 +155,7 @@ def canonical_turns(
 
 
 def field_paths(record: Column, depth: int) -> Column:
-    """The sorted paths of a variant's fields, such as ``messages[].role``, ``depth`` objects deep."""
+    """A variant's sorted field paths, such as ``messages[].role``, ``depth`` objects deep."""
 
     def below(value: Column, prefix: Column, levels: int) -> Column:
         """The paths in an object; null for any other value."""
@@ -187,11 +187,11 @@ def field_paths(record: Column, depth: int) -> Column:
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id``, ``part``, ``turns``.
+    """Each ``conv_id``'s rows of ``turn``, ``role`` and ``text`` as ``turns``, ``part`` by part.
 
-    A conversation gets a new part every ``turns_per_part`` turn numbers, so an endless one is spread
-    over many rows and tasks. Every row becomes a turn: null turn numbers come first, and ties are
-    ordered by role and text. Rows with a null ``conv_id`` make one conversation.
+    A conversation gets a new part every ``turns_per_part`` turn numbers, so an endless one is
+    spread over many rows and tasks. Every row becomes a turn: null turn numbers come first, and
+    ties are ordered by role and text. Rows with a null ``conv_id`` make one conversation.
     """
     numbered = F.struct(F.col("turn"), turn(F.col("role"), F.col("text")).alias("said"))
     return rows.groupBy("conv_id", part_of_turn(turns_per_part).alias("part")).agg(

@@ -2,8 +2,8 @@
 
     <s>[SYS]Be brief.[/SYS][INST]Hello[/INST][REPLY]Hi</s>[ROLE]tool[TEXT]42[/ROLE]
 
-A control string inside a text gets a backslash after its first character, as in ``[\\INST]``, and one
-that already has backslashes there gets one more. So no text can forge a turn, nothing else is
+A control string inside a text gets a backslash after its first character, as in ``[\\INST]``, and
+one that already has backslashes there gets one more. So no text can forge a turn, nothing else is
 changed, and taking one backslash away restores the text exactly.
 """
 
@@ -34,12 +34,13 @@ def format_chats(
     """For each JSON ``record``: its keys, ``layout``, the formatted ``text`` and its ``segments``.
 
     The segments are the loss mask: the pieces of the text in order, with ``loss`` true on just the
-    assistant's words. Texts are never cut, and a null one is empty. A record that ``canonical_turns``
-    cannot convert keeps its row, with nulls.
+    assistant's words. Texts are never cut, and a null one is empty. A record that
+    ``canonical_turns`` cannot convert keeps its row, with nulls.
     """
     converted = canonical_turns(records, keys, layouts)
     masked = converted.select(*keys, "layout", segments(F.col("turns")).alias("segments"))
-    return masked.select(*keys, "layout", F.array_join("segments.text", "").alias("text"), "segments")
+    text = F.array_join("segments.text", "").alias("text")
+    return masked.select(*keys, "layout", text, "segments")
 
 
 def segments(turns: Column) -> Column:

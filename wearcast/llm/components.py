@@ -54,7 +54,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     luckier = F.when(luck("node") < luck("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), luckier.alias("leader"))
+    each_end = F.explode(F.array("node", "other"))
+    offers = edges.select(each_end.alias("node"), luckier.alias("leader"))
     return offers.groupBy("node").agg(F.min_by("leader", luck("leader")).alias("leader"))
 
 

@@ -145,7 +145,7 @@ def _is_wordwise(tokenizer: dict) -> bool:
     splits = _steps(tokenizer.get("pre_tokenizer"), "pretokenizers")
     added = [token["content"] for token in tokenizer.get("added_tokens", [])]
     return (
-        all(step["type"] in _CHARACTER_NORMALIZERS or step == _SQUEEZE_SPACE for step in normalizers)
+        all(one["type"] in _CHARACTER_NORMALIZERS or one == _SQUEEZE_SPACE for one in normalizers)
         and bool(splits)
         and splits[0] in _SPACE_DROPPING_SPLITS
         and all(step["type"] == "ByteLevel" for step in splits[1:])

@@ -1,4 +1,4 @@
-"""A page as a tree of elements and the blocks of visible text in them, however sloppy its markup."""
+"""A page as a tree of elements and their blocks of visible text, however sloppy its markup."""
 
 import re
 from collections import defaultdict
@@ -55,7 +55,7 @@ class Block:
 
 
 class Outline(HTMLParser):
-    """A page's ``title``, its block ``elements`` (parents first) and its ``blocks``, in page order."""
+    """A page's ``title``, its block ``elements`` (parents first) and ``blocks``, in order."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -108,8 +108,8 @@ class Outline(HTMLParser):
             or attributes.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(attributes.get("style") or "") is not None
         )
-        links = tag == "a" and "href" in attributes
-        element = Element(tag, names, self._holder(), outer.is_hidden or hides, outer.in_link or links)
+        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        element = Element(tag, names, self._holder(), outer.is_hidden or hides, in_link)
         if tag in _BLOCKS:
             self.elements.append(element)
         self._depths[tag].append(len(self._open))

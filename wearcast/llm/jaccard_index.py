@@ -1,7 +1,8 @@
 """Candidate search for the Jaccard join: the partition filter as an inverted index on Spark.
 
 A *node* is a distinct shingle set, and its seats are numbered ``2 * node`` and ``2 * node + 1``. A
-*list* is all seats that have one signature, either as a whole subset or as a one-deletion neighbour.
+*list* is all seats that have one signature, either as a whole subset or as a one-deletion
+neighbour.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,7 @@ _ENTRIES = "seat bigint, segment bigint, signature bigint, is_whole boolean, spa
 
 @dataclass(frozen=True)
 class Candidates:
-    """Two tables of ``node`` and ``list``. Of two similar nodes, each probes a list of the other's."""
+    """Tables of ``node`` and ``list``. Of two similar nodes, each probes a list of the other."""
 
     postings: DataFrame
     probes: DataFrame
@@ -43,8 +44,9 @@ def describe_sets(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
 def open_seats(nodes: DataFrame, texts: DataFrame, width: int, bands: Bands) -> DataFrame:
     """Each ``node`` that may have a partner, and as bits ``open`` the seats where it may.
 
-    A seat with H + 1 subsets that nobody else has can spend its whole allowance on empty lists. That
-    settles most documents, whose far more numerous one-deletion neighbours are then never made.
+    A seat with H + 1 subsets that nobody else has can spend its whole allowance on empty lists.
+    That settles most documents, whose far more numerous one-deletion neighbours are then never
+    made.
     """
     subsets = texts.select("node", "text").mapInArrow(
         partial(_subsets, width, bands), "seat bigint, signature bigint"
@@ -69,7 +71,7 @@ def open_seats(nodes: DataFrame, texts: DataFrame, width: int, bands: Bands) ->
 
 
 def find_candidates(texts: DataFrame, width: int, bands: Bands) -> Candidates:
-    """Index the open seats in full, and let each choose the shortest lists that prove its partners."""
+    """Index the open seats in full, and let each choose the shortest lists that suffice."""
     entries = texts.select("node", "open", "text").mapInArrow(
         partial(_entries, width, bands), _ENTRIES
     )

@@ -45,7 +45,7 @@ def verify(
 
     followers = stage(_choose_hubs(candidates))
     hub, is_hub = F.col("hub"), F.col("node") == F.col("hub")
-    pairs = followers.where(~is_hub).select("node", hub.alias("cell"), F.lit(False).alias("at_home"))
+    pairs = followers.where(~is_hub).selectExpr("node", "hub AS cell", "false AS at_home")
     to_hubs = compare(pairs.select(F.col("cell").alias("node"), "cell").distinct(), pairs)
 
     matched = to_hubs.select("node", F.col("cell").alias("hub"), F.lit(True).alias("matched"))
@@ -73,7 +73,7 @@ def _choose_hubs(candidates: Candidates) -> DataFrame:
 
 
 def _visits(candidates: Candidates, cells: DataFrame, every_pair: bool) -> DataFrame:
-    """The cells that each node must visit. Both ends find a link, so only the weaker one travels."""
+    """The cells that each node must visit. Both ends find a link, so only one travels."""
     present = stage(candidates.postings.join(cells, "node").drop("node").distinct())
     here = F.struct("pull", "cell")
     probes = candidates.probes.join(cells.select("node", here.alias("home")), "node")

@@ -61,7 +61,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts, and whether it passes the two basic and then all quality rules."""
+    """Each document's basic counts, and whether it passes the two basic rules and all rules."""
     documents = read_table(spark, data_dir, "documents")
     reported = (
         text_measures.n_words,
@@ -79,7 +79,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all documents as bit-packed token files; returns each one's place, read back from them."""
+    """Write all documents as bit-packed token files; returns each one's place as read back."""
     path = f"{output_dir}/token_corpus" if output_dir else scratch_path(spark, "token-corpus")
     write_token_files(read_table(spark, data_dir, "documents"), vocabulary(end_id=2), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32())
@@ -123,9 +123,9 @@ def standard_mixture(census: Census) -> Mixture:
 
 def piece_records(documents: DataFrame) -> DataFrame:
     """The pieces of the packed documents, with a checksum in place of their ids."""
-    return pack(documents, vocabulary(end_id=1)).select(
-        "doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset", "doc_position"
-    )
+    pieces = pack(documents, vocabulary(end_id=1))
+    place = ("sequence_id", "offset", "doc_position")
+    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", *place)
 
 
 def vocabulary(end_id: int, tokenizer_dir: str | None = None) -> Vocabulary:

@@ -39,7 +39,7 @@ class LanguageModel:
     samples: dict[str, bytes]
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
-        """A whole text's language ``lang_pred``, a ``score`` from 0 to 1, and its ``bits_per_byte``.
+        """A whole text's language ``lang_pred``, ``score`` from 0 to 1 and ``bits_per_byte``.
 
         The score is the winner's share of the likelihood, times the share of bytes that continue a
         phrase. It is low if languages tie, and also if none of them resembles the text. A tie goes

@@ -1,8 +1,8 @@
 """An M-tree (Ciaccia, Patella and Zezula, 1997) that finds the highest inner products exactly.
 
 An extra coordinate lifts every vector onto a sphere as large as the longest one. A query gets 0
-there, so its squared distance to a vector is ``|q|² + sphere² - 2 q·x``: the nearest vectors in this
-metric are those with the highest inner product.
+there, so its squared distance to a vector is ``|q|² + sphere² - 2 q·x``: the nearest vectors in
+this metric are those with the highest inner product.
 """
 
 import heapq
@@ -44,7 +44,7 @@ class Tree(NamedTuple):
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> Tree:
-    """Bulk-load at least one integer vector from the top down, into pages of ``page_size`` at most."""
+    """Bulk-load one or more integer vectors, top down, into pages of at most ``page_size``."""
     squares = np.square(vectors, dtype=float).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
     pages, subtrees = [], [(np.arange(len(ids)), None)]

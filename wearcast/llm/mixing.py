@@ -1,9 +1,10 @@
 """Mixing sources to target weights, by thresholds on a hash of each document.
 
 A source's target is some whole passes over it, plus a rest. The rest is met by the documents whose
-hash lies below a threshold. A histogram of sizes by source and leading hash bits shows the bucket in
-which the running sum reaches the rest; only that bucket is split again, until it holds one hash.
-The documents are never sorted, and a smaller target always takes a subset of what a larger one takes.
+hash lies below a threshold. A histogram of sizes by source and leading hash bits shows the bucket
+in which the running sum reaches the rest; only that bucket is split again, until it holds one hash.
+The documents are never sorted, and a smaller target always takes a subset of what a larger one
+takes.
 """
 
 from collections.abc import Sequence
@@ -39,7 +40,7 @@ class Census:
 
     @classmethod
     def of(cls, documents: DataFrame, size: Column | None = None) -> "Census":
-        """Measure in words, or by another ``size`` such as tokens. Null and negative sizes are 0."""
+        """Measure in words, or by another ``size`` such as tokens. Null or negative counts as 0."""
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
         source = F.col("source").cast("string")
         sized = stage(documents.select(F.col("doc_id").cast("long"), source, size.alias("size")))
@@ -81,7 +82,7 @@ def cycle_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def share_out(sources: DataFrame, budget: float, max_passes: float) -> DataFrame:
-    """Give each source (``source_size``, ``weight``) a ``target``: its weight's share of the budget.
+    """Give each source (``source_size``, ``weight``) its share of the budget as ``target``.
 
     No target exceeds ``max_passes`` times its source's size; the excess goes to the other sources
     by weight, and is lost only when all are full. A null or negative weight gets nothing.
@@ -104,8 +105,8 @@ def plan_mixture(
 ) -> Mixture:
     """Find the thresholds for ``targets``, which has a ``source_size`` and ``target`` per source.
 
-    A source misses its target by at most half the size of the document on its threshold. Rows of
-    a source that share a ``doc_id``, null included, share their hash and count as one such document.
+    A source misses its target by at most half the size of the document on its threshold. Rows of a
+    source that share a ``doc_id``, null included, share their hash and count as one such document.
     A source of size 0 or without a target gives nothing. Reruns agree, whatever the partitioning.
     """
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

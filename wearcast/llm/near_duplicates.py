@@ -32,8 +32,8 @@ def duplicate_groups(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it is linked to.
 
-    Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at least
-    ``threshold``, compared in whole numbers; links are followed from one to the next. With
+    Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at
+    least ``threshold``, compared in whole numbers; links are followed from one to the next. With
     ``count_links``, ``n_links`` counts a row's direct links. That compares all pairs of different
     texts in a group, which finding the groups does not need.
 
@@ -104,7 +104,7 @@ def _groups(documents: DataFrame, width: int, threshold: float, count_links: boo
 def _linked_nodes(
     nodes: DataFrame, texts: DataFrame, width: int, bands: Bands, count_links: bool
 ) -> DataFrame:
-    """Each ``node`` that has a link, with its group's ``first`` row key and perhaps ``n_others``."""
+    """Each linked ``node``, with its group's ``first`` row key and perhaps ``n_others``."""
     node_texts = KeyedLookup.of(nodes.select("row", "node"), ["row"]).attach(texts, "inner")
     unsettled = open_seats(nodes, node_texts, width, bands)
     open_nodes = stage_lookup(

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners, ranges, slices
+from wearcast.llm.arrays import (
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+)
 from wearcast.llm.encoding import ENCODE_SLICE_BYTES, Vocabulary
 from wearcast.llm.frames import PerWorker, ids_and_texts, partition_starts
 from wearcast.sources.staging import stage

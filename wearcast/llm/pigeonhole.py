@@ -4,9 +4,9 @@ Sets are sorted into bands by size, and each band cuts the universe of hashes in
 segments. Two similar sets meet in the band of the smaller, so a set has a *seat* in its own band
 and, if it is small enough, another in the band below.
 
-If two sets differ in at most H elements, and the segments are given allowances of 0, 1 or 2 that add
-up to H + 1, then in some segment they differ by less than its allowance. That is: they hold the same
-subset there, or the allowance is 2 and deleting one element from one subset gives the other.
+If two sets differ in at most H elements, and the segments are given allowances of 0, 1 or 2 that
+add up to H + 1, then in some segment they differ by less than its allowance. That is: they hold the
+same subset there, or the allowance is 2 and deleting one element from one subset gives the other.
 """
 
 import math
@@ -93,5 +93,6 @@ class Bands:
         place += leading_bits * np.repeat(n_segments, sizes) >> 24
         subset_offsets = offsets_of(np.bincount(place, minlength=first_place[-1]))
         seat, segment = owners(n_segments), ranges(0, n_segments)
-        value = run_sums(elements, subset_offsets, np.uint64) + mix(seats.band[seat] << 40 | segment)
+        value = mix(seats.band[seat] << 40 | segment)
+        value += run_sums(elements, subset_offsets, np.uint64)
         return Signatures(seat, segment, value), elements, place

@@ -52,7 +52,7 @@ def overlaps(shingles: np.ndarray, offsets: np.ndarray, n_left: int) -> np.ndarr
 
 
 def _windows(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The words' values with short texts padded by zeros, each window's start, and their offsets."""
+    """The words' values with short texts padded by zeros, and the windows' starts and offsets."""
     missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
     padded = np.insert(values, np.repeat(words.offsets[1:], missing), 0)
     counts = words.counts + missing

@@ -17,7 +17,7 @@ _LETTER_OR_SPACE = np.where(_IS_LETTER, np.arange(256), SPACE).astype(np.uint8)
 
 
 def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in lower case with a space in front, and one space for each run of ASCII non-letters.
+    """The texts in lower case, with one space in front and for each run of ASCII non-letters.
 
     Returns their UTF-8 bytes and offsets.
     """
@@ -30,7 +30,7 @@ def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whole texts laid out as padded columns of ``LANE_BYTES``, and each text's range of columns."""
+    """Whole texts as padded columns of ``LANE_BYTES``, and each text's range of columns."""
     lengths = np.diff(offsets)
     lane_offsets = offsets_of(-(-lengths // LANE_BYTES))
     filled = np.full(lane_offsets[-1], LANE_BYTES)

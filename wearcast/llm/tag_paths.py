@@ -87,7 +87,7 @@ class _Page:
         return paths
 
     def _smoothed(self, scores: dict[Element, float]) -> dict[Element, float]:
-        """For each element the highest score that reaches it, fading on its way through the tree."""
+        """For each element the highest score that reaches it, fading on its way there."""
         inner = self._elements[1:]
         wrappers = {
             element.parent
@@ -126,7 +126,10 @@ class _Page:
                 story = story.parent
             weight = _STRONG_SIGN if self._repeats_title(self._headline) else _WEAK_SIGN
         in_story = self._inside(lambda element: element is story)
-        return {one: _STRONG_SIGN ** declared[one] * weight ** in_story[one] for one in self._elements}
+        return {
+            element: (_STRONG_SIGN if declared[element] else 1) * (weight if is_in else 1)
+            for element, is_in in in_story.items()
+        }
 
     @cached_property
     def _headline(self) -> Block | None:
@@ -140,7 +143,7 @@ class _Page:
         return self._title.startswith(block.text) or 2 * len(block.text) >= len(self._title)
 
     def _without_furniture(self, blocks: list[Block]) -> list[Block]:
-        """Leave out what the page itself marks as furniture, unless that wraps the whole article."""
+        """Leave out what the page itself marks as furniture, unless that wraps the article."""
         in_main = self._inside(lambda element: element.tag == "main")
         in_content = self._inside(
             lambda one: one.tag in ("article", "main") or bool(self._words[one] & _CONTENT_WORDS)

@@ -1,4 +1,4 @@
-"""Counts over whole texts that quality rules are built from. Each gives one number for each text."""
+"""Counts over whole texts that quality rules are built from. Each gives a number per text."""
 
 from collections.abc import Callable
 

@@ -36,7 +36,7 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The pages of all trees. The table can be stored, read again and searched any number of times."""
+    """The pages of all trees. The table can be stored, and searched any number of times."""
 
     pages: DataFrame
 
@@ -92,9 +92,9 @@ class VectorIndex:
             .cogroup(blocks.withColumn("tree", every(last_tree)).groupBy("tree", "block"))
             .applyInArrow(search, _MATCHES)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
