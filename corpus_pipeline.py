@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on ``documents``, each written as Parquet to the shared folder and read again."""
+    """Run all stages on ``documents``, each written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
