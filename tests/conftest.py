@@ -8,6 +8,8 @@ from tests.support import tables
 from wearcast import settings
 from wearcast.session import build_session
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 TIGHT_LIMITS = {
     settings.MIN_SLICE_ROWS: 8,
     settings.MAX_GROUP_ROWS: 40,
@@ -26,7 +28,7 @@ def spark() -> Iterator[SparkSession]:
             # The tables are tiny, so most time goes into generating the same code again and again.
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "3g",
         },
     )

@@ -217,7 +217,9 @@ def data_dir(tmp_path_factory) -> str:
             tables.stored_model(1, intercept=-7.5, **plain),
             tables.stored_model(2, intercept=-5, **plain),
         ],
-        scored_cases=[one | {"case_id": n, "scored_at": tables.START} for n, one in enumerate(cases)],
+        scored_cases=[
+            one | {"case_id": n, "scored_at": tables.START} for n, one in enumerate(cases)
+        ],
         rig_readings=[
             {"seq": 1, "torque": 1, "flag_manual": True, "was_flagged": True},
             {"seq": 2, "torque": 4, "door_flag": False},

@@ -93,7 +93,9 @@ def test_a_settled_table_is_computed_once(spark):
             n_computed.add(batch.num_rows)
             yield batch
 
-    table, *figures = staging.settle(spark.range(20_000).mapInArrow(counted, "id long"), F.max("id"))
+    table, *figures = staging.settle(
+        spark.range(20_000).mapInArrow(counted, "id long"), F.max("id")
+    )
     assert (table.count(), n_computed.value, *figures) == (20_000, 20_000, 20_000, 19_999)
 
 

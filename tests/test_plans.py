@@ -67,7 +67,7 @@ def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, limits):
 
 
 @pytest.mark.parametrize("name", ["feature_table", "score_readings"])
-def test_results_are_the_same_when_sensors_travel_as_an_array(spark, awkward_dir, monkeypatch, name):
+def test_sensors_in_an_array_give_the_same_results(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("wearcast.layout.MAX_SENSOR_COLUMNS", 0)
 
     assert_same_rows(jobs()[name](spark, awkward_dir), by_sql(name, awkward_dir))

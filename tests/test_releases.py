@@ -74,12 +74,16 @@ def test_only_a_better_model_is_promoted(spark, tmp_path, intercept, promoted):
 
 def test_spreadsheets_of_any_width_are_trained_on_and_scored(spark, tmp_path):
     headers = ["Preset_1", "Preset_2", "Oil °C", "pred", "Crew", "Unused", "Oil °C", "Fail"]
-    log = [[1, 1, 80.5 if n % 5 > 2 else 50, n, n or "day", None, 0.5, n % 5 == 4] for n in range(40)]
+    log = [
+        [1, 1, 80.5 if n % 5 > 2 else 50, n, n or "day", None, 0.5, n % 5 == 4] for n in range(40)
+    ]
     channels = [f"channel {number}" for number in range(520)]
     wide = [[*headers[:3], *channels], [1, 1, 7, *[0.25] * 520], [1, 1, "off"]]
     files = [workbook([headers, *log]), workbook(wide), None]
     uploads = [tables.upload(number, str(number), file) for number, file in enumerate(files)]
-    found = inferred_workbook_predictions(spark, tables.write(tmp_path, workbooks=uploads), f"{tmp_path}")
+    found = inferred_workbook_predictions(
+        spark, tables.write(tmp_path, workbooks=uploads), f"{tmp_path}"
+    )
     found = frame(found, "workbook_id", "seq")
 
     assert set(found["n_sensors"]) == {521}

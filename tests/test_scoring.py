@@ -34,7 +34,9 @@ def test_a_saved_model_loads_unchanged(spark, awkward_dir, tmp_path):
 
 def test_a_model_may_have_any_number_of_regimes(spark, awkward_dir, tmp_path):
     regime = ("1 AS preset_1", "int(id) AS preset_2", "double(id) AS median_sum")
-    medians = {"regime_medians": spark.range(1_100_000).selectExpr(*regime), "max_regimes": 1_100_000}
+    medians = {
+        "regime_medians": spark.range(1_100_000).selectExpr(*regime), "max_regimes": 1_100_000
+    }
     save_model(spark, replace(newest_model(spark, awkward_dir), **medians), f"{tmp_path}/model")
     data_dir = tables.write(tmp_path, readings=[tables.reading(1, 1, preset_2=1_050_000)])
     scorer = Scorer.of(load_model(spark, f"{tmp_path}/model"), FLEET)

@@ -86,7 +86,9 @@ def out_of_turn() -> list[list[dict]]:
     first, middle, last = in_arrival_order()
 
     def is_delayed(row: dict) -> bool:
-        return row["asset_id"] == 4 or (row["asset_id"] == tables.BUSY_ASSET and row["seq"] % 9 == 0)
+        return row["asset_id"] == 4 or (
+            row["asset_id"] == tables.BUSY_ASSET and row["seq"] % 9 == 0
+        )
 
     return [[row for row in first + middle if not is_delayed(row)], middle + last]
 
@@ -153,7 +155,9 @@ def test_a_flood_of_copies_counts_once_and_needs_no_state(spark, tmp_path):
 
 def test_labelling_rereads_only_the_batches_that_a_reading_falls_into(spark, tmp_path, monkeypatch):
     read, asked = AppendTable.read_batches, []
-    monkeypatch.setattr(AppendTable, "read_batches", lambda *call: asked.append(call[1]) or read(*call))
+    monkeypatch.setattr(
+        AppendTable, "read_batches", lambda *call: asked.append(call[1]) or read(*call)
+    )
     for seqs in ((1, 3, 5), (11, 13, 15), (14,)):
         data_dir = tables.write(tmp_path, readings=[reading(1, seq) for seq in seqs])
         labels = stream_labels(spark, data_dir, str(tmp_path))

@@ -245,7 +245,8 @@ def test_a_very_wide_upload_costs_an_ordinary_log_nothing(spark, tmp_path):
     for number, content in enumerate((wide, log)):
         data_dir = tables.write(tmp_path, workbooks=[upload(number, str(number), content)])
         landed = workbooks.land_any_workbook(spark, data_dir, str(tmp_path))
-    table, names = LandingTable(spark, f"{tmp_path}/landed"), ["temperature", "fail", "read_at", "c599"]
+    table = LandingTable(spark, f"{tmp_path}/landed")
+    names = ["temperature", "fail", "read_at", "c599"]
 
     assert len(landed.columns) == 4 + 603
     rows = table.read(names).orderBy("workbook_id").select(names).toArrow().to_pylist()

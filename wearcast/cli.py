@@ -60,7 +60,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.redo and "redo" not in accepted:
         raise WearcastError(f"{options.name} has no dates to redo")
     offered = {"output_dir": options.output, "redo": options.redo}
-    result = job(spark, options.data, **{name: offered[name] for name in offered if name in accepted})
+    given = {name: value for name, value in offered.items() if name in accepted}
+    result = job(spark, options.data, **given)
     return VersionedTable(spark, f"{options.output}/results/{options.name}").replace(result)
 
 
@@ -84,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     training = task.add_argument_group("settings of train; the saved model records them")
     for setting in fields(FeatureSettings):
         flag, default = "--" + setting.name.replace("_", "-"), setting.default
-        training.add_argument(flag, type=type(default), default=default, help=f"by default {default}")
+        training.add_argument(flag, type=type(default), default=default, help=f"({default})")
     training.add_argument("--test-share", type=float, default=Holdout.test_share)
     training.add_argument("--seed", type=int, default=Holdout.seed)
     training.add_argument("--hold-out-latest", metavar="COLUMN", help="test on the latest by this")

@@ -81,7 +81,7 @@ def with_count_leading(
 
 
 def row_bytes(schema: StructType, prefix: str = "") -> tuple[int, list[Column]]:
-    """About how much memory a row takes: a fixed part, and the sizes of its values of any length."""
+    """About how much memory a row takes: a fixed part, and the sizes of its texts and arrays."""
     fixed, varying = 8 * (1 + len(schema)), []
     for field in schema:
         path = f"{prefix}`{field.name.replace('`', '``')}`"

@@ -59,7 +59,8 @@ def sum_loss_terms(
             sums[chosen] += weights[chosen, label, None] * loss_terms(signed, guesses[chosen])
         elif views is not None:
             for one in chosen:
-                sums[one] += weights[one, label] * loss_terms(signed @ views[one], guesses[[one]])[0]
+                (terms,) = loss_terms(signed @ views[one], guesses[[one]])
+                sums[one] += weights[one, label] * terms
     yield _as_cells(sums)
 
 

@@ -42,8 +42,9 @@ def unapplied_corrections(
     if applied is None:
         return winners
     edited = applied.where("correction_id IS NOT NULL")
+    edited = edited.select(*layout.key, precedence().alias("_applied"))
     return (
-        winners.join(edited.select(*layout.key, precedence().alias("_applied")), [*layout.key], "left")
+        winners.join(edited, list(layout.key), "left")
         .where(F.col("_applied").isNull() | (precedence() > F.col("_applied")))
         .drop("_applied")
     )
@@ -95,7 +96,8 @@ def _beside_edits(stored: DataFrame, edits: DataFrame, n_edits: int, layout: Lay
         place = F.row_number().over(Window.partitionBy(*layout.series, "_gap").orderBy(order))
         return gaps.select(*stored.columns, place.alias("_place")).where(F.col("_place") <= count)
 
-    return stage(outermost(position, reach + 1).union(outermost(position.desc(), reach)).drop("_place"))
+    both_ends = outermost(position, reach + 1).union(outermost(position.desc(), reach))
+    return stage(both_ends.drop("_place"))
 
 
 def _mark_reached(stored: DataFrame, edits: DataFrame, layout: Layout) -> DataFrame:
@@ -104,7 +106,9 @@ def _mark_reached(stored: DataFrame, edits: DataFrame, layout: Layout) -> DataFr
 
     def mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
         frames = {"reached": series.rowsBetween(-reach, 0), "needed": series.rowsBetween(0, reach)}
-        return rows.withColumns({name: F.count("edit").over(own) > 0 for name, own in frames.items()})
+        return rows.withColumns(
+            {name: F.count("edit").over(own) > 0 for name, own in frames.items()}
+        )
 
     rows = stored.unionByName(edits, allowMissingColumns=True)
     slicing = Slicing.plan(rows, layout.series, layout.order, before=reach, after=reach)

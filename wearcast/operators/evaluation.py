@@ -43,7 +43,9 @@ def count_outcomes(scored: DataFrame, by: Sequence[str], *aggregates: Column) ->
     return scored.groupBy(*by).agg(*counts, *aggregates)
 
 
-def label_outcomes(counts: DataFrame, by: Sequence[str], captions: Captions = CAPTIONS) -> DataFrame:
+def label_outcomes(
+    counts: DataFrame, by: Sequence[str], captions: Captions = CAPTIONS
+) -> DataFrame:
     """Turn the four counts of each group into four captioned rows."""
     cells = (
         F.struct(
@@ -111,7 +113,7 @@ def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarise_steps(steps: DataFrame) -> DataFrame:
-    """One row with the ``n``, the confusion counts and the ``auc`` of one group's ``score_steps``."""
+    """One row: ``n``, the confusion counts and the ``auc`` of one group's ``score_steps``."""
     flagged, sizes = decide(F.col(PROBABILITY)), (F.col("n_negative"), F.col("n_positive"))
     counts = (
         F.coalesce(F.sum(F.when(flagged == predicted, sizes[actual])), F.lit(0)).alias(cell)

@@ -94,7 +94,9 @@ def try_feature_settings(
     def trial(number: int, choice: FeatureSettings) -> Trial:
         values = baselines.overall.values | {THRESHOLDS: limits[_columns(choice)[HIGH_COUNT]]}
         own = replace(baselines, overall=replace(baselines.overall, values=values))
-        scaling = {part: [scaler.values[part][at] for at in places[number]] for part in (MEANS, SCALES)}
+        scaling = {
+            part: [scaler.values[part][at] for at in places[number]] for part in (MEANS, SCALES)
+        }
         chosen = replace(layout, features=choice)
         model = bundle(model_id, chosen, holdout, own, scaling, terms[number])
         return Trial(model, scaler.values[FITTED_ROWS], *figures.get(number, ()))

@@ -21,12 +21,10 @@ def fill_gaps(
     the two kinds. ``source`` is as in ``Slicing.running``.
     """
     present = layout.sensor_values
-    latest = {
-        f"_latest_{place}": highest(F.when(value.isNotNull(), F.struct(layout.order, value.alias("v"))))
-        for place, value in enumerate(present)
-    }
+    dated = (F.when(one.isNotNull(), F.struct(layout.order, one.alias("value"))) for one in present)
+    latest = {f"_latest_{place}": highest(entry) for place, entry in enumerate(dated)}
     found = slicing.running(rows, latest, source=source, backward=True)
-    found = stage(found.withColumns({name: F.col(name)["v"] for name in latest}).drop(SLICE))
+    found = stage(found.withColumns({name: F.col(name)["value"] for name in latest}).drop(SLICE))
 
     quantiles = exact_quantiles(by_sensor(found, layout), ["place"], "value", {"median": 0.5})
     medians = dict(quantiles.select("place", "median").collect())

@@ -204,7 +204,11 @@ class Slicing:
         return joined.withColumns(merged).drop("_carried")
 
     def _carry(
-        self, rows: DataFrame, onward: Mapping[str, Fold], overall: Mapping[str, Fold], order: Column
+        self,
+        rows: DataFrame,
+        onward: Mapping[str, Fold],
+        overall: Mapping[str, Fold],
+        order: Column,
     ) -> DataFrame:
         """One row for each slice of a cut group, with the folds over the onward or all slices."""
         folds = {**onward, **overall}

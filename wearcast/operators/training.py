@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from wearcast.errors import TrainingError
 from wearcast.functions.metrics import confusion_counts, rates
-from wearcast.layout import LABEL, MEDIAN, MODEL_INPUTS, RANDOM_FIFTH, REGIME_MEDIAN, Holdout, Layout
+from wearcast.layout import (
+    LABEL,
+    MEDIAN,
+    MODEL_INPUTS,
+    RANDOM_FIFTH,
+    REGIME_MEDIAN,
+    Holdout,
+    Layout,
+)
 from wearcast.operators import splits
 from wearcast.operators.baselines import THRESHOLDS, Baselines, fit_baselines
 from wearcast.operators.features import (
@@ -103,7 +111,8 @@ def train(
 def split_examples(usable: DataFrame, layout: Layout, holdout: Holdout, *carry: str) -> DataFrame:
     """Stage the ``input_sources`` of usable readings, and give each its ``split``."""
     clock = {holdout.latest_by} - {None, *layout.key}
-    return splits.hold_out(stage(input_sources(usable, layout, *clock, *carry)), layout.key, holdout)
+    examples = stage(input_sources(usable, layout, *clock, *carry))
+    return splits.hold_out(examples, layout.key, holdout)
 
 
 def bundle(

@@ -119,7 +119,7 @@ def _fit_trials(
     uses: list[Column],
     objective: Objective,
 ) -> list[dict]:
-    """The statistics of each trial with its ``TERMS``, if the rows that it ``uses`` hold both labels.
+    """Each trial's statistics and ``TERMS``, if the rows that it ``uses`` hold both labels.
 
     Each example is cached once, with the two values that are no linear function of its other inputs
     for each trial: its count of high sensors and its regime's median. Tasks apply the rest.

@@ -64,7 +64,7 @@ def asset_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each kind of machine, the Kaplan-Meier chance of running so many readings without failing.
+    """For each kind of machine, the Kaplan-Meier chance of running so long without failing.
 
     A spell is an unbroken run of readings known not to be failing. One that ends with the series or
     at an unrecorded state is censored: it counts as at risk for its length, but not as failed.
@@ -80,7 +80,9 @@ def failure_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = (
         with_asset_kind(summarise_runs(rows, slicing, ~failing, failed, source=readings), data_dir)
         .groupBy("kind", F.col("n_readings").alias("spell_length"))
-        .agg(F.count_if("failed").alias("n_failed"), F.count_if(~F.col("failed")).alias("n_censored"))
+        .agg(
+            F.count_if("failed").alias("n_failed"), F.count_if(~F.col("failed")).alias("n_censored")
+        )
     )
     # N readings make fewer than sqrt(2N) different lengths, so a kind's rows suit one task.
     kind = Window.partitionBy("kind")

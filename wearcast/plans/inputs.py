@@ -79,7 +79,8 @@ def with_asset_attribute(rows: DataFrame, data_dir: str, name: str, value: Colum
 
 def with_asset_kind(rows: DataFrame, data_dir: str) -> DataFrame:
     """Add the machine's ``kind`` in lower case and without outer spaces."""
-    return with_asset_attribute(rows, data_dir, "kind", F.nullif(F.lower(F.trim("kind")), F.lit("")))
+    kind = F.nullif(F.lower(F.trim("kind")), F.lit(""))
+    return with_asset_attribute(rows, data_dir, "kind", kind)
 
 
 def is_valid_case() -> Column:

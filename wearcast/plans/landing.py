@@ -1,9 +1,9 @@
 """One growing table for spreadsheets of any layout. Every cell is kept, as what it is.
 
 A row is stored with just its own cells, in one map for each type of value, so a very wide upload
-costs the others nothing. A catalog gives each pair of a header and a type its column name, for good.
-So a stray text among numbers opens a second column instead of turning the first into text, and the
-files of earlier runs never have to be rewritten.
+costs the others nothing. A catalog gives each pair of a header and a type its column name, for
+good. So a stray text among numbers opens a second column instead of turning the first into text,
+and the files of earlier runs never have to be rewritten.
 """
 
 from collections.abc import Sequence
@@ -87,7 +87,9 @@ class LandingTable:
         for kind, label, _ in sorted(used, key=lambda row: (-row["count"], row.type, row.label)):
             if (kind, label) not in known:
                 taken.add(name := free_name(label.partition(":")[2], kind, taken))
-                columns.append({"position": len(columns), "name": name, "type": kind, "label": label})
+                columns.append(
+                    {"position": len(columns), "name": name, "type": kind, "label": label}
+                )
         if len(columns) > len(known):
             self.catalog.replace(small_table(self.spark, columns, _CATALOG_SCHEMA).coalesce(1))
 
@@ -104,7 +106,7 @@ def _column_labels() -> Column:
 
 
 def _described_cells() -> Column:
-    """A row's cells, each with its ``type`` and ``label``. One without a header goes by its number."""
+    """A row's cells with their ``type`` and ``label``. One without a header goes by its number."""
 
     def describe(cell: Column, place: Column) -> Column:
         kind, number = cell["kind"], cell["number"]

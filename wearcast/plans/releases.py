@@ -1,4 +1,4 @@
-"""Choosing the model that scoring will load: by its feature settings, or against the current one."""
+"""Choosing the model that scoring will load: by feature settings, or against the current one."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -47,7 +47,8 @@ def tune_feature_settings(
 ) -> DataFrame:
     """Compare window sizes and flag percentiles on held-out readings, and save the best model.
 
-    The first choice with the highest F1 wins. Its model records the settings, so scoring reuses them.
+    The first choice with the highest F1 wins. Its model records the settings, so scoring reuses
+    them.
     """
     path = model_path(output_folder(spark, output_dir))
     readings = read_table(spark, data_dir, "readings")
@@ -56,7 +57,9 @@ def tune_feature_settings(
     if best:
         save_model(spark, best.model, path)
     records = [
-        asdict(choice) | vars(trial) | {"percentile": round(choice.percentile), "best": trial is best}
+        asdict(choice)
+        | vars(trial)
+        | {"percentile": round(choice.percentile), "best": trial is best}
         for choice, trial in zip(choices, trials)
     ]
     return small_table(spark, records, _TRIALS_SCHEMA)

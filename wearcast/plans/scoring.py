@@ -65,8 +65,8 @@ def backfill_predictions(
 
     The table ``daily_predictions`` has a folder for each ``run_date``. A date that has one is done
     again only if ``redo`` names it, if its readings or their models have changed, or if its windows
-    reach into such a date. So a stopped backfill goes on where it was. Windows see a machine's whole
-    series, whenever its readings arrived.
+    reach into such a date. So a stopped backfill goes on where it was. Windows see a machine's
+    whole series, whenever its readings arrived.
     """
     models_path, folder = table_path(data_dir, "stored_models"), output_folder(spark, output_dir)
     scorer = Scorer.by_id(spark, models_path, FLEET)
@@ -121,7 +121,9 @@ class _Calendar:
 
     def _reached_by(self, days: Collection[date], reach: int) -> set[date]:
         def mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
-            return rows.withColumn("reached", F.max(_is_on(days)).over(series.rowsBetween(-reach, 0)))
+            return rows.withColumn(
+                "reached", F.max(_is_on(days)).over(series.rowsBetween(-reach, 0))
+            )
 
         keys = self._readings.select(*FLEET.key, "run_date")
         near = stage(surroundings(keys, keys.where(_is_on(days)), FLEET, reach))

@@ -12,7 +12,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has statistics, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python line behind every expression triples the calls that building a plan takes.
+    # Recording the Python line behind every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

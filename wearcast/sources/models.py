@@ -107,7 +107,7 @@ def save_model(spark: SparkSession, model: FailureModel, path: str) -> None:
 
 
 def model_row(model: FailureModel, path: str) -> DataFrame:
-    """The row that stands for a model in the table at ``path``, once its medians are stored there."""
+    """Store a model's regime medians under ``path``, and return its row for the table there."""
     settings = {name: getattr(model, name) for name in ("features", "holdout")}
     record = vars(model) | {name: value and asdict(value) for name, value in settings.items()}
     row = small_table(model.regime_medians.sparkSession, [record], _ROW_SCHEMA)

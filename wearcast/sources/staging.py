@@ -45,7 +45,7 @@ def stage(
 
 
 def settle(table: DataFrame, *aggregates: Column) -> tuple:
-    """Stage a table; returns it, its row count and any further aggregates, taken as it is written."""
+    """Stage a table; returns it, its row count and any aggregates, taken as it is written."""
     seen = Observation()
     named = (value.alias(f"_{index}") for index, value in enumerate([F.count("*"), *aggregates]))
     staged = stage(table.observe(seen, *named))

@@ -140,7 +140,7 @@ class _FirstTab:
             row.clear()
 
     def _cell(self, element: Element, namespace: str) -> Cell | None:
-        """A cell that does not hold what its type promises is an error cell, and spoils no other."""
+        """A cell that does not hold what its type promises is an error, and spoils no other."""
         stored = element.findtext(namespace + "v")
         try:
             return self._typed_cell(element, namespace, stored)

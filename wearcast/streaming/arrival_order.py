@@ -36,8 +36,9 @@ class ArrivalOrderJob(DeliveryJob):
     """A job that follows each machine's series and sets late readings aside.
 
     A reading is late if its machine has one with a higher ``seq`` that was received strictly
-    earlier. The only state this needs is the last few readings of each machine. It lives in a table,
-    not in per-key operator state, so that a busy machine's share of a batch is spread over many tasks.
+    earlier. The only state this needs is the last few readings of each machine. It lives in a
+    table, not in per-key operator state, so that a busy machine's share of a batch is spread over
+    many tasks.
 
     Files may land in any order. If one holds readings that belong before those already handled, the
     machines concerned are replayed from the earlier files, and end up as in a single run.
@@ -86,7 +87,9 @@ class ArrivalOrderJob(DeliveryJob):
         if not overturning.isEmpty():
             machines = tails if self.replays_all else overturning
             replayed = stage_lookup(machines.select("asset_id").distinct(), FLEET.series)
-            ahead, behind, carried = (replayed.attach(t, "left_anti") for t in (ahead, behind, carried))
+            ahead, behind, carried = (
+                replayed.attach(t, "left_anti") for t in (ahead, behind, carried)
+            )
             ahead = ahead.unionByName(replayed.attach(delivery.everything(), "left_semi"))
         fresh = self._sort_out(ahead)
         late = fresh.late.unionByName(behind.select(*fresh.late.columns))

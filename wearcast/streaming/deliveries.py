@@ -30,7 +30,9 @@ class Source:
         """The rows of the files that a table lists."""
         spark, schema = files.sparkSession, SCHEMAS[self.table]
         paths = [escape_glob(unquote(file)) for (file,) in files.select("file").collect()]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        if not paths:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 READINGS = Source("readings", FLEET.key, "received_at")

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         return stream
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """What ``apply`` needs of a batch; this is staged, so that it can be read more than once."""
+        """What ``apply`` needs of a batch; this is staged, to be read more than once."""
         return batch
 
     @abstractmethod

@@ -19,8 +19,8 @@ class IncrementalScoring(ArrivalOrderJob):
     """Adds each new reading once to ``predictions``, or to ``late_readings`` if it came too late.
 
     Rolling features reach back across batches, so the predictions are those of a batch run over the
-    readings that were on time. Where a file that lands out of turn changes the verdict on an earlier
-    reading, the new one is kept in ``revisions``.
+    readings that were on time. Where a file that lands out of turn changes the verdict on an
+    earlier reading, the new one is kept in ``revisions``.
     """
 
     result_schema = "asset_id bigint, seq bigint, late boolean, probability double, pred int"
