@@ -51,6 +51,10 @@ PAGES = {
     "wrapped in furniture": (
         f"<form><div class='content-sidebar-wrap'><div>{ARTICLE}</div>{MENU}</div></form>"
     ),
+    "split around an unmarked advert": (
+        f"{HEAD}<div>{CHATTER}</div><article><h1>Pump fails</h1><div><p>{FIRST}</div>"
+        f"<div class='q7'><p>Buy now.</p></div><div>{ARTICLE.partition(FIRST)[2]}</div></article>"
+    ),
     "headline apart": (
         f"{HEAD}<article><header><h1>Pump fails</h1><p>By us, today.</p></header>"
         f"<div class='entry-content'>{ARTICLE.partition('</h1>')[2]}</div></article>"

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from wearcast.llm.html_blocks import HEADINGS, Block, Element, Outline
 
@@ -32,9 +33,19 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"[-_]\d+")
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 
+
+class _Fade(NamedTuple):
+    """The shares of a score that pass out of and into an element."""
+
+    outward: float
+    inward: float
+
+
 # Boxes divide a page, so a score fades on crossing one. All other elements only structure a text.
+# A box within the story gets nearly enough from its surroundings, but needs some prose of its own.
 _BOXES = frozenset("article aside center div fieldset form main td".split())
-_FADE_ACROSS_BOX, _FADE_IN_ARTICLE, _FADE_IN_NAMED_CONTENT = 0.3, 0.7, 0.9
+_NO_FADE, _PAGE_BOX = _Fade(1, 1), _Fade(0.3, 0.3)
+_STORY_BOX, _CONTENT_BOX = _Fade(1, 0.49), _Fade(1, 0.9)
 
 # A score is a product of four lengths, so these count a text as four times and twice as long.
 _STRONG_SIGN, _WEAK_SIGN = 4**4, 2**4
@@ -87,7 +98,7 @@ class _Page:
         return paths
 
     def _smoothed(self, scores: dict[Element, float]) -> dict[Element, float]:
-        """For each element the highest score that reaches it, fading on its way there."""
+        """Each element's best score within, plus what reaches it from a better one around it."""
         inner = self._elements[1:]
         wrappers = {
             element.parent
@@ -95,42 +106,46 @@ class _Page:
             if element.tag in ("blockquote", "figure", "pre", "table")
             and self._n_blocks[element] == self._n_blocks[element.parent]
         }
-        fade = {element: 1 if element in wrappers else self._fade(element) for element in inner}
-        reached = dict.fromkeys(self._elements, 0.0) | scores
+        fades = {one: _NO_FADE if one in wrappers else self._fade(one) for one in inner}
+        smoothed = dict.fromkeys(self._elements, 0.0) | scores
         for element in reversed(inner):
-            reached[element.parent] = max(reached[element.parent], fade[element] * reached[element])
+            leaving = fades[element].outward * smoothed[element]
+            smoothed[element.parent] = max(smoothed[element.parent], leaving)
         for element in inner:
-            reached[element] = max(reached[element], fade[element] * reached[element.parent])
-        return reached
+            own, around = smoothed[element], smoothed[element.parent]
+            smoothed[element] = max(own, min(around, own + fades[element].inward * around))
+        return smoothed
 
-    def _fade(self, element: Element) -> float:
+    def _fade(self, element: Element) -> _Fade:
         if element.tag not in _BOXES or (element.tag == "td" and self._n_blocks[element] <= 1):
-            return 1
-        if not self._in_article[element.parent] or element.tag == "article":
-            return _FADE_ACROSS_BOX
-        if self._words[element] & _CONTENT_WORDS:
-            return _FADE_IN_NAMED_CONTENT
-        return _FADE_IN_ARTICLE
+            return _NO_FADE
+        is_enclosed = self._in_article[element.parent] or self._in_story[element.parent]
+        if not is_enclosed or element.tag == "article":
+            return _PAGE_BOX
+        return _CONTENT_BOX if self._words[element] & _CONTENT_WORDS else _STORY_BOX
 
     def _signs(self) -> dict[Element, int]:
         """A factor for each element: how much the page's own markup speaks for it."""
         declared = self._inside(
             lambda element: element.tag in ("article", "main") or "articleBody" in element.names
         )
-        story, weight = None, 1
-        if self._headline:
-            prose = self._totals(self._blocks, _prose_length)
-            enough = min(_MIN_STORY_CHARS, prose[self._elements[0]] / 6)
-            story = self._headline.element
-            while story.parent and prose[story] < enough and story.tag != "article":
-                story = story.parent
-            weight = _STRONG_SIGN if self._repeats_title(self._headline) else _WEAK_SIGN
-        in_story = self._inside(lambda element: element is story)
+        is_titled = self._headline and self._repeats_title(self._headline)
+        weight = _STRONG_SIGN if is_titled else _WEAK_SIGN
         return {
             element: (_STRONG_SIGN if declared[element] else 1) * (weight if is_in else 1)
-            for element, is_in in in_story.items()
+            for element, is_in in self._in_story.items()
         }
 
+    @cached_property
+    def _in_story(self) -> dict[Element | None, bool]:
+        """What lies in the smallest part of the page that holds the headline and some prose."""
+        story = self._headline.element if self._headline else self._elements[0]
+        prose = self._totals(self._blocks, _prose_length)
+        enough = min(_MIN_STORY_CHARS, prose[self._elements[0]] / 6)
+        while story.parent and prose[story] < enough and story.tag != "article":
+            story = story.parent
+        return self._inside(lambda element: element is story and story.parent is not None)
+
     @cached_property
     def _headline(self) -> Block | None:
         titled = [block for block in self._blocks if self._repeats_title(block)]
