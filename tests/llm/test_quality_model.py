@@ -56,6 +56,15 @@ def test_four_grades_are_told_apart_on_unseen_texts(spark):
     assert all(0.999 < grade < 5.001 and 0 <= tail <= 1 for grade, tail in odd)
 
 
+def test_long_texts_make_the_sample_smaller(spark):
+    chance = random.Random(1)
+    rows = documents(spark, [(number, prose(chance, 3000)) for number in range(12)])
+    ratings = table(spark, [(number, number) for number in range(12)], RATINGS)
+
+    assert len(fit_quality_model(rows, ratings, max_examples=5).grades) == 5
+    assert len(fit_quality_model(rows, ratings, max_values=3500).grades) == 3
+
+
 @pytest.mark.parametrize(("ratings", "expected"), [([], (None, 1.0)), ([(1, 0.0)], (0.0, 0.0))])
 def test_without_two_grades_every_text_is_rated_alike(spark, ratings, expected):
     rows = documents(spark, [(1, "some text"), (2, None)])

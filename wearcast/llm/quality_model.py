@@ -19,8 +19,10 @@ from wearcast.llm.frames import ids_and_texts, whole_text
 from wearcast.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from wearcast.llm.words import Words, byte_class
 from wearcast.operators.lookups import KeyedLookup
+from wearcast.sources.staging import stage, staging_scope
 
 MAX_EXAMPLES = 10_000
+MAX_VALUES = 10_000_000
 PENALTY = 0.003
 
 # A word's shape is the set of these kinds of bytes in it, together with its length class.
@@ -74,18 +76,21 @@ class QualityModel:
         return documents.where(rating["tail_probability"] >= min_probability)
 
 
+@staging_scope()
 def fit_quality_model(
     documents: DataFrame,
     ratings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
+    max_values: int = MAX_VALUES,
     penalty: float = PENALTY,
 ) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, numeric ``grade``) of some of the documents.
 
-    The fit uses at most ``max_examples`` ratings, picked by hash, so neither order nor partitioning
-    matters. Repeated rows count once, and differing grades of one document each count. Ratings
-    with a null, of an unknown document or of a text without words are left out. With a single
-    grade the model gives that grade to everything.
+    The fit uses at most ``max_examples`` ratings, and fewer if their texts are so long that they
+    have over ``max_values`` features together. They are picked by hash, so neither order nor
+    partitioning matters. Repeated rows count once, and differing grades of one document each count.
+    Ratings with a null, of an unknown document or of a text without words are left out. With a
+    single grade the model gives that grade to everything.
     """
     grade = F.col("grade").cast("double")
     sample = (
@@ -96,15 +101,16 @@ def fit_quality_model(
         .limit(max_examples)
     )
     rated = KeyedLookup(sample, ["doc_id"], max_examples).attach(ids_and_texts(documents), "inner")
-    examples = (
+    features = stage(
         rated.where(F.col("text").rlike(r"\S"))
         .distinct()
-        .select(F.xxhash64("doc_id", "text").alias("draw"), "grade", _features("text").alias("x"))
-        .orderBy("draw", "grade")
-        .limit(max_examples)
-        .select("grade", "x.*")
-        .toArrow()
+        .select(F.xxhash64(*rated.columns).alias("draw"), "grade", _features("text").alias("x"))
+        .select("draw", "grade", "x.*")
     )
+    sizes = features.select("draw", F.size("values")).orderBy("draw").limit(max_examples).toArrow()
+    draws = sizes[0].to_numpy()[np.cumsum(sizes[1]) <= max_values]
+    last_draw = F.lit(int(draws[-1]) if len(draws) else None)
+    examples = features.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(N_FEATURES))
