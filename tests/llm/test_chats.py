@@ -26,6 +26,7 @@ def listed(turns: list[tuple], role: str = "role", text: str = "content") -> lis
 
 def test_each_layout_is_recognised_by_its_fields(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}, {"type": "text", "text": "?"}]
+    in_parts, with_input = listed([("user", parts), PAIR[1]]), [("user", "Q\n\n7"), PAIR[1]]
     speakers = listed([("human", "Q"), ("gpt", "A"), ("tool", "T")], "from", "value")
     cases = [
         ({"messages": listed(PAIR)}, "messages", PAIR),
@@ -34,11 +35,11 @@ def test_each_layout_is_recognised_by_its_fields(spark):
         ({"completion": "A", "prompt": "Q"}, "prompt", PAIR),
         ({"system": "S", "messages": listed(PAIR)}, "messages", [("system", "S"), *PAIR]),
         ({"messages": listed([(None, None)])}, "messages", [("", "")]),
-        ({"messages": listed([("user", parts), PAIR[1]])}, "message_parts", [("user", "Q?"), PAIR[1]]),
+        ({"messages": in_parts}, "message_parts", [("user", "Q?"), PAIR[1]]),
         ({"conversations": speakers}, "speakers", [*PAIR, ("tool", "T")]),
         ({"turns": listed(PAIR, text="text")}, "turns", PAIR),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction", PAIR),
-        ({"instruction": "Q", "input": 7, "output": "A"}, "instruction", [("user", "Q\n\n7"), PAIR[1]]),
+        ({"instruction": "Q", "input": 7, "output": "A"}, "instruction", with_input),
     ]
     unknown = [None, "", "{broken", "[1]", {}, {"prompt": "Q"}, {"messages": []}]
     unknown += [{"messages": listed(PAIR, text="body")}, cases[0][0] | cases[2][0]]

@@ -183,7 +183,9 @@ def _merit(step: Step) -> tuple[float, float]:
     return (step.rejection / step.cost if step.cost else math.inf), -step.cost
 
 
-def _try_rules(rules: Sequence[Rule], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _try_rules(
+    rules: Sequence[Rule], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The seconds that each measure took, and the number of texts for each set of failed rules."""
     seconds, outcomes = Counter(), Counter()
     for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0])):
