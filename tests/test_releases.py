@@ -21,9 +21,10 @@ def refit(rows, choice: FeatureSettings) -> np.ndarray:
     known = rows["split"] == "train"
     levels = rows.groupby("asset_id")["sum_of_variables"]
     sensors, x = rows[list(SENSORS)], brute_force.inputs(rows, rows[known])
-    x[:, 1] = levels.rolling(choice.mean_window, choice.min_count).mean().fillna(choice.warm_up_fill)
+    fill = choice.warm_up_fill
+    x[:, 1] = levels.rolling(choice.mean_window, choice.min_count).mean().fillna(fill)
     x[:, 2] = (sensors >= sensors[known].quantile(choice.percentile / 100)).sum(axis=1)
-    x[:, 4] = levels.rolling(choice.std_window, choice.min_count).std().fillna(choice.warm_up_fill)
+    x[:, 4] = levels.rolling(choice.std_window, choice.min_count).std().fillna(fill)
     x = brute_force.standardised(x, x[known])
     return brute_force.log_odds(brute_force.fit(x[known], rows["label"][known].to_numpy()), x)
 
