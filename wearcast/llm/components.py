@@ -1,4 +1,4 @@
-"""Connected components, by contracting the graph round after round (Łącki et al., 2018)."""
+"""Connected components, by contracting the graph again and again (Łącki et al., 2018)."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +12,20 @@ from wearcast.sources.staging import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that is linked to an ``other``, a ``component``: one of its nodes.
 
-    In each round every node joins the neighbour with the lowest hash, or stays, which shrinks the
+    In each pass every node joins the neighbour with the lowest hash, or stays, which shrinks the
     graph by a constant factor. The last few edges, at most ``maxGroupRows``, are left to one task.
     """
-    edges, rounds = stage(_simplified(links)), []
+    edges, contractions = stage(_simplified(links)), []
     while edges.count() > MAX_GROUP_ROWS.get(links.sparkSession):
-        leaders = stage(_leaders(edges, seed=len(rounds)))
+        leaders = stage(_leaders(edges, seed=len(contractions)))
         for end in ("node", "other"):
             named = leaders.withColumnRenamed("node", end)
             edges = edges.join(named, end).drop(end).withColumnRenamed("leader", end)
         edges = stage(_simplified(edges))
-        rounds.append(leaders)
+        contractions.append(leaders)
 
     components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
-    for leaders in reversed(rounds):
+    for leaders in reversed(contractions):
         found = stage(components).withColumnRenamed("node", "leader")
         components = leaders.join(found, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
