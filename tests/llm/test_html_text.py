@@ -83,6 +83,7 @@ def test_odd_pages(spark):
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
         ("plain \n text 😀", "plain text 😀"),
         ("<p>same<br>same<p>same", "same\nsame\nsame"),
+        ("<p>1 < 2, cut short" + "<a href='x" * 50_000, "1 < 2, cut short"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<![odd[ x ]]>&#" + "9" * 5000 + ";&#xD800;", "��"),
         (f"<p>{FIRST}" * 6000, "\n".join([FIRST] * 6000)),

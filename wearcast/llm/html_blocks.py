@@ -32,6 +32,7 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
+_UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?].*", re.DOTALL)
 
 
 @dataclass(eq=False, slots=True)
@@ -62,7 +63,8 @@ class Outline(HTMLParser):
         self.title, self.elements, self.blocks = "", [Element("body")], []
         self._open, self._depths = self.elements[:1], defaultdict(list)
         self._pieces, self._n_linked = [], 0
-        self.feed(_ENDLESS_NUMBER.sub("�", html))
+        *finished, tail = _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html).rpartition(">")
+        self.feed("".join(finished) + _UNFINISHED_TAG.sub("", tail))
         self.close()
         self._end_block()
 
