@@ -12,7 +12,8 @@ from wearcast.llm.arrays import distinct_in_runs, mix, offsets_of, owners, range
 from wearcast.llm.words import Words
 
 _ODD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_COLUMNS_PER_PRODUCT = 8192
+# Overlaps are counted by matrix products of this size, for which 32-bit floats are exact.
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +44,10 @@ def overlaps(shingles: np.ndarray, offsets: np.ndarray, n_left: int) -> np.ndarr
     row, column = owners(np.diff(offsets))[shared], np.cumsum(on_both)[shingles[shared]] - 1
 
     sizes, n_columns = np.zeros((n_left, n_sets - n_left), np.int64), np.count_nonzero(on_both)
-    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
-        here = (column >= first) & (column < first + _COLUMNS_PER_PRODUCT)
-        holds = np.zeros((n_sets, min(_COLUMNS_PER_PRODUCT, n_columns - first)), np.float32)
+    step = max(1, _CELLS_PER_PRODUCT // n_sets)
+    for first in range(0, n_columns, step):
+        here = (column >= first) & (column < first + step)
+        holds = np.zeros((n_sets, min(step, n_columns - first)), np.float32)
         holds[row[here], column[here] - first] = 1
         sizes += (holds[:n_left] @ holds[n_left:].T).astype(np.int64)
     return sizes
