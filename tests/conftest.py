@@ -25,9 +25,7 @@ def spark() -> Iterator[SparkSession]:
             # Far from UTC, so that a result which depends on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
-            # The tables are tiny, so most time goes into generating the same code again and again.
-            "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.artifact.isolation.enabled": "false",
+            # The tables are tiny, so optimising the generated code would cost more than it saves.
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "3g",
         },

@@ -101,14 +101,15 @@ def summarise_scores(
     ).drop("_balance")
 
 
-def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_steps(scored: DataFrame, by: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """For each distinct score: its class sizes, and the ``tp`` and ``fp`` at or above it."""
 
     def mark_corners(scores: DataFrame, ascending: WindowSpec) -> DataFrame:
         step = F.struct(*CLASS_SIZES)
         return scores.withColumn("_corner", ~F.lag(step).over(ascending).eqNullSafe(step))
 
-    rows, slicing = _with_class_sizes(scored), Slicing.plan(scored, by, PROBABILITY, before=1)
+    rows = _with_class_sizes(scored)
+    slicing = Slicing.plan(scored, by, PROBABILITY, before=1, n_rows=n_rows)
     return _cumulate(slicing.windowed(rows, mark_corners, merge=_sums(*CLASS_SIZES)), slicing, rows)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators import block_tasks, newton
+from wearcast.session import without_replanning
 
 # A fitted model on a row: an array of the intercept and then the coefficients in input order.
 TERMS = "_terms"
@@ -27,6 +28,8 @@ TERMS = "_terms"
 # With one class only, a free intercept grows without end. At these log-odds the probability is 1.
 CERTAIN_LOG_ODDS = 40.0
 
+_SUMS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -102,6 +105,7 @@ class TrainingSet:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         sizes = self._blocks.groupBy("part", "label").agg(F.sum("n_rows")).collect()
         self._sizes = {(part, label): size for part, label, size in sizes}
+        self._n_tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -182,7 +186,10 @@ class TrainingSet:
 
     def _add_up(self, task: Callable, shape: tuple[int, int]) -> np.ndarray:
         partial_sums = self._blocks.mapInArrow(task, block_tasks.SUMS_SCHEMA)
-        cells, values = partial_sums.groupBy("cell").sum("value").toArrow().columns
+        n_adders = 1 + math.prod(shape) * self._n_tasks // _SUMS_PER_TASK
+        totals = partial_sums.repartition(n_adders, "cell").groupBy("cell").sum("value")
+        with without_replanning(totals.sparkSession):
+            cells, values = totals.toArrow().columns
         sums = np.zeros(shape)
         sums.flat[cells.to_numpy()] = values.to_numpy()
         return sums

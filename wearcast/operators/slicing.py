@@ -106,14 +106,22 @@ class Slicing:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, *, before: int = 0, after: int = 0
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        *,
+        before: int = 0,
+        after: int = 0,
+        n_rows: int | None = None,
     ) -> Slicing:
         """Choose cut points for ``rows``, reading only its key and order columns.
 
         ``before`` and ``after`` are how many rows the windows of ``windowed`` may look back and
-        ahead.
+        ahead. ``n_rows`` spares counting them.
         """
-        spark, keys, n_rows = rows.sparkSession, tuple(keys), rows.count()
+        spark, keys = rows.sparkSession, tuple(keys)
+        n_rows = rows.count() if n_rows is None else n_rows
         n_slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_SLICES)
         slice_rows = max(n_rows // n_slices, MIN_SLICE_ROWS.get(spark), before + after, 1)
         if n_rows <= slice_rows:

@@ -26,7 +26,7 @@ from wearcast.plans.training import train_and_save
 from wearcast.session import side_by_side
 from wearcast.sources.models import FailureModel
 from wearcast.sources.outputs import VersionedTable
-from wearcast.sources.staging import stage, staging_scope
+from wearcast.sources.staging import settle, stage, staging_scope
 from wearcast.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -110,5 +110,6 @@ def write_evaluation(
             logger.info("Precision %s, recall %s, F1 %s, AUC %s", *headline.first())
         return summary
 
-    steps = stage(score_steps(stage(scores.select(PROBABILITY, TARGET)), []))
+    scores, n_scores = settle(scores.select(PROBABILITY, TARGET))
+    steps = stage(score_steps(scores, [], n_scores))
     return side_by_side(spark, write_figures, write_densities, write_curve)[0]

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Searches and fits run the same few plans again and again, so their compiled code is kept.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -25,6 +29,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def without_replanning(spark: SparkSession) -> Iterator[None]:
+    """Run queries whose sizes are known beforehand as one job each, without adaptive execution."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at once so that one's last tasks leave no core idle."""
     bound = [inheritable_thread_target(spark)(step) for step in steps]
