@@ -31,6 +31,10 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     return [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
 
 
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
+
+
 def crc32(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
@@ -56,16 +60,16 @@ def test_packing_puts_every_token_in_exactly_one_place(spark):
         document = by_document[piece.doc_position, piece.doc_id, piece.doc_tokens]
         sequence = by_sequence[piece.sequence_id]
         assert (piece.start, piece.offset) == (len(document), len(sequence))
-        assert piece.length == len(piece.ids) > 0
-        document += piece.ids
-        sequence += piece.ids
+        assert piece.length == len(unpacked(piece.ids)) > 0
+        document += unpacked(piece.ids)
+        sequence += unpacked(piece.ids)
 
     found = Counter((doc_id, size, *ids) for (_, doc_id, size), ids in by_document.items())
     assert found == Counter((doc_id, len(ENCODE(text)), *ENCODE(text)) for doc_id, text in ROWS)
     assert list(by_sequence) == list(range(len(by_sequence)))
     assert {len(ids) for ids in list(by_sequence.values())[:-1]} == {16}
     for row in sequences(pieces, length=16, pad_id=9).collect():
-        assert row.input_ids == (by_sequence[row.sequence_id] + [9] * 16)[:16]
+        assert unpacked(row.input_ids) == (by_sequence[row.sequence_id] + [9] * 16)[:16]
         ends = list(accumulate(boundary.length for boundary in row.boundaries))
         assert [boundary.offset for boundary in row.boundaries] + [row.n_tokens] == [0, *ends]
 
@@ -120,7 +124,8 @@ def test_token_files_come_back_in_the_order_of_their_ids(spark, tmp_path):
     manifest = write_token_files(documents(spark, rows), VOCABULARY, str(path), ids_per_file=50)
     # Made up for the test: what a task leaves behind when its executor is lost.
     (path / "tokens" / "lost.tokens").write_bytes(b"half a file")
-    found = read_token_files(spark, str(path)).orderBy("start").collect()
+    stored = read_token_files(spark, str(path)).orderBy("start").collect()
+    found = [(*row[:3], unpacked(row.ids)) for row in stored]
 
     ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
     ids = [ENCODE(text) for _, text in ordered]
@@ -133,7 +138,7 @@ def test_token_files_come_back_in_the_order_of_their_ids(spark, tmp_path):
 
 def test_the_token_file_job_gives_checksums_of_the_documents(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").orderBy("doc_id").collect()
-    ids = [ENCODE(row.text) for row in rows]
+    ids = list(map(plain_encoder(jobs.vocabulary(end_id=2)), (row.text for row in rows)))
     starts = accumulate(map(len, ids), initial=0)
 
     assert sorted(jobs.token_corpus(spark, small_dir).collect()) == [

@@ -88,7 +88,12 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into at least one slice of about ``n_bytes`` each. No text is ever cut."""
+    """Cut rows into at least one slice of about ``n_bytes`` each. No text is ever cut.
+
+    Workers outlive their tasks, so the memory that earlier batches freed is first handed back.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // n_bytes)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))

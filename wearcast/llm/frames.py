@@ -12,6 +12,17 @@ from wearcast.sources.tables import small_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# A batch is held several times over outside the heap, so Spark's 64 MB are a lot for each core.
+ARROW_BATCH_BYTES = 4 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it has chosen a size."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as the operators see it: null is empty, and invalid UTF-8 becomes U+FFFD."""

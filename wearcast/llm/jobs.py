@@ -1,17 +1,13 @@
 """Ready-made jobs: each operator on a whole table of a data folder, with production settings."""
 
 import os
-import zlib
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm import text_measures
-from wearcast.llm.arrays import offsets_of
 from wearcast.llm.encoding import Vocabulary
+from wearcast.llm.frames import use_small_batches
 from wearcast.llm.html_text import extract_articles
 from wearcast.llm.language import fit_language_model
 from wearcast.llm.mixing import Census, Mixture, cycle_weights, plan_mixture, share_out
@@ -36,8 +32,8 @@ MAX_PASSES = 2
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, the chance that it is better than junk, and if it is kept."""
-    documents = read_table(spark, data_dir, "documents")
-    model = quality_model(documents, read_table(spark, data_dir, "labels"))
+    documents = _read(spark, data_dir, "documents")
+    model = quality_model(documents, _read(spark, data_dir, "labels"))
     rating = model.rate(spark, "text", min_grade=READABLE_BUT_TOXIC)
     rated = documents.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
     return rated.withColumn("kept", F.col("tail_probability") >= 0.5)
@@ -45,24 +41,24 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return piece_records(read_table(spark, data_dir, "documents"))
+    return packed_pieces(_read(spark, data_dir, "documents")).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _read(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
     return VectorIndex.build(vectors).top_k(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, when documents link that share 85% of their four-word shingles."""
-    return duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return duplicate_groups(_read(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether it passes the two basic rules and all rules."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _read(spark, data_dir, "documents")
     reported = (
         text_measures.n_words,
         text_measures.word_chars,
@@ -81,13 +77,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token files; returns each one's place as read back."""
     path = f"{output_dir}/token_corpus" if output_dir else scratch_path(spark, "token-corpus")
-    write_token_files(read_table(spark, data_dir, "documents"), vocabulary(end_id=2), path)
+    write_token_files(_read(spark, data_dir, "documents"), vocabulary(end_id=2), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth marked ``held_out``."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _read(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     verdict = fit_language_model(documents.where(~held_out)).identify(spark, "text")
     judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
@@ -96,12 +92,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_articles(read_table(spark, data_dir, "pages"))
+    return extract_articles(_read(spark, data_dir, "pages"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    census = Census.of(read_table(spark, data_dir, "documents"))
+    census = Census.of(_read(spark, data_dir, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     mixed = standard_mixture(census).report(census)
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -121,11 +117,11 @@ def standard_mixture(census: Census) -> Mixture:
     return plan_mixture(census, share_out(weighted, BUDGET_PER_WORD * n_words, MAX_PASSES))
 
 
-def piece_records(documents: DataFrame) -> DataFrame:
-    """The pieces of the packed documents, with a checksum in place of their ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of the packed documents, with their ids and a checksum of these."""
     pieces = pack(documents, vocabulary(end_id=1))
     place = ("sequence_id", "offset", "doc_position")
-    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", *place)
+    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", *place, "ids")
 
 
 def vocabulary(end_id: int, tokenizer_dir: str | None = None) -> Vocabulary:
@@ -134,13 +130,10 @@ def vocabulary(end_id: int, tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(os.path.join(folder, TOKENIZER_FILE), end_id)
 
 
-def _ids_crc32() -> Column:
-    """The CRC-32 of ``ids``, as unsigned little-endian 32-bit integers."""
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, table)
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist())
-        return pa.array(np.array([zlib.crc32(ids[start:end]) for start, end in bounds], np.int64))
 
-    return checksum("ids").alias("ids_crc32")
+def _ids_crc32() -> Column:
+    return F.crc32("ids").alias("ids_crc32")

@@ -13,15 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.arrays import (
-    binary_array,
-    bytes_of,
-    list_array,
-    offsets_of,
-    owners,
-    ranges,
-    slices,
-)
+from wearcast.llm.arrays import binary_array, bytes_of, offsets_of, owners, ranges, slices
 from wearcast.llm.encoding import ENCODE_SLICE_BYTES, Vocabulary
 from wearcast.llm.frames import PerWorker, ids_and_texts, partition_starts
 from wearcast.sources.staging import stage
@@ -31,7 +23,7 @@ SEQUENCE_LENGTH = 2048
 _TOKENS = "doc_id bigint, position bigint, ids binary, n_tokens bigint"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
-    "offset bigint, doc_position bigint, ids array<int>"
+    "offset bigint, doc_position bigint, ids binary"
 )
 
 Batches = Iterable[pa.RecordBatch]
@@ -42,7 +34,8 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, length: int = SEQUENCE_LE
 
     A piece is the part of one document in one sequence: its ``ids`` and their number ``length``,
     its ``start`` among the ``doc_tokens`` of document ``doc_id``, and its ``offset`` in sequence
-    ``sequence_id``. ``doc_position`` is where the document begins in the whole stream.
+    ``sequence_id``. ``doc_position`` is where the document begins in the whole stream. Ids are
+    unsigned little-endian 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
 
     Documents keep the order of their partitions. A null or empty text is just the end id, and a
     long one spans many sequences. Every row is packed, whether its id is null or repeated;
@@ -75,10 +68,10 @@ def sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0)
     grouped = pieces.groupBy("sequence_id").agg(
         ordered.alias("pieces"), F.sum("length").alias("n_tokens")
     )
-    padding = F.array_repeat(F.lit(pad_id), (length - F.col("n_tokens")).cast("int"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return grouped.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("input_ids"),
         "n_tokens",
         F.col("pieces.boundary").alias("boundaries"),
     )
@@ -110,7 +103,7 @@ def _cut(
         document, sequence = owners(n_pieces), ranges(begins // length, n_pieces)
         first = np.maximum(begins[document], sequence * length)
         lengths = np.minimum(ends[document], (sequence + 1) * length) - first
-        ids = bytes_of(documents["ids"])[0].view(id_type).astype(np.int32)
+        ids = bytes_of(documents["ids"])[0].view(id_type).astype("<u4")
         yield pa.record_batch(
             {
                 "doc_id": documents["doc_id"].take(document),
@@ -120,6 +113,6 @@ def _cut(
                 "sequence_id": sequence,
                 "offset": first - sequence * length,
                 "doc_position": begins[document],
-                "ids": list_array(ids, offsets_of(lengths)),
+                "ids": binary_array(ids, offsets_of(lengths)).cast(pa.binary()),
             }
         )

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearcast.llm.arrays import list_array, slices
+from wearcast.llm.arrays import binary_array, slices
 from wearcast.llm.encoding import ENCODE_SLICE_BYTES, Vocabulary
 from wearcast.llm.frames import PerWorker, ids_and_texts, with_partition_start
 from wearcast.llm.token_format import TokenReader, TokenWriter
@@ -27,7 +27,7 @@ IDS_PER_FILE = 1 << 26
 
 _IDS_PER_READ = 1 << 18
 _FILES = "file string, place bigint, n_documents bigint, n_tokens bigint, first_doc_id bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
+_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -79,7 +79,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of a corpus: its ``ids``, their number, and its ``start`` in the stream."""
+    """Each document of a corpus: its ``ids``, their number, and its ``start`` in the stream.
+
+    The ids are unpacked to unsigned little-endian 32-bit integers.
+    """
     files = read_manifest(spark, path).select("file", "start")
     read = partial(_read, _uri(Folder(spark, path) / "tokens"))
     return files.repartition(SHUFFLE_PARTITIONS.get(spark)).mapInArrow(read, _DOCUMENTS)
@@ -127,12 +130,12 @@ def _read(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
             cuts = np.flatnonzero(np.diff(reader.offsets[:-1] // _IDS_PER_READ)) + 1
             for first, end in pairwise([0, *cuts.tolist(), len(reader.doc_ids)]):
                 offsets = reader.offsets[first : end + 1]
-                ids = reader.read(offsets[0], offsets[-1])
+                ids = reader.read(offsets[0], offsets[-1]).astype("<u4", copy=False)
                 yield pa.record_batch(
                     {
                         "doc_id": reader.doc_ids[first:end],
                         "start": entry["start"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
-                        "ids": list_array(ids.view(np.int32), offsets - offsets[0]),
+                        "ids": binary_array(ids, offsets - offsets[0]).cast(pa.binary()),
                     }
                 )
