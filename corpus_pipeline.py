@@ -8,6 +8,7 @@ handled as the operators in ``wearcast.llm`` describe.
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.llm import jobs
+from wearcast.llm.frames import use_small_batches
 from wearcast.llm.language import fit_language_model
 from wearcast.llm.mixing import Census
 from wearcast.llm.near_duplicates import drop_near_duplicates
@@ -17,17 +18,20 @@ from wearcast.sources.tables import read_table
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier trained on ``labels`` grades above junk. Texts without words go."""
+    use_small_batches(spark)
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return model.select(docs, min_grade=jobs.READABLE_BUT_TOXIC)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that read like any language named in ``lang``, whatever their own label is."""
+    use_small_batches(spark)
     return fit_language_model(docs).select(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by 80% shared five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens; returns a record for each piece."""
-    return jobs.piece_records(docs)
+    """Pack every row into sequences of 2,048 tokens; returns the pieces with their ids."""
+    use_small_batches(spark)
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
