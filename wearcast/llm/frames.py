@@ -1,6 +1,7 @@
 """DataFrame helpers that the text operators share."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ARROW_BATCH_BYTES = 4 << 20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -53,9 +55,16 @@ def with_partition_start(rows: DataFrame, amount: Column) -> DataFrame:
 
 
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what a function computes, and remove the tables that it staged on the way."""
+    """Stage what a function computes, and remove the tables that it staged on the way.
+
+    Meanwhile Spark drops each step's shuffle files as the step ends, not at some later collection
+    of garbage, unless the session has decided that itself.
+    """
     path = scratch_path(spark, "outcome")
-    with staging_scope():
+    with staging_scope(), ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
         outcome = compute()
         outcome.write.parquet(path)
     return spark.read.schema(outcome.schema).parquet(path)
