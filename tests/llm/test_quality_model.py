@@ -25,8 +25,11 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     chance = np.random.default_rng(0)
     x, weights, thresholds = chance.normal(size=(20_000, 3)), [1.5, -1, 0], [-2, 0, 0.5, 2]
     levels = np.searchsorted(thresholds, x @ weights + chance.logistic(size=len(x)))
-    rows = SparseRows(np.arange(0, x.size + 1, 3), np.tile([0, 2, 4], len(x)), x.ravel())
-    found = fit_ordinal(rows, levels, n_columns=5, penalty=0.01)
+    blocks = [
+        SparseRows(np.arange(0, part.size + 1, 3), np.tile([0, 2, 4], len(part)), part.ravel())
+        for part in np.array_split(x, 3)
+    ]
+    found = fit_ordinal(blocks, levels, n_columns=5, penalty=0.01)
 
     np.testing.assert_allclose(found[0], [1.5, 0, -1, 0, 0], atol=0.06)
     np.testing.assert_allclose(found[1], thresholds, atol=0.06)

@@ -5,7 +5,7 @@ the k-th is ``sigmoid(score - thresholds[k])``. The thresholds rise, so these ch
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return run_sums(weights[self.columns] * self.values, self.offsets, np.float64)
+        return run_sums(weights.take(self.columns) * self.values, self.offsets, np.float64)
 
     def transposed_times(self, per_row: np.ndarray, n_columns: int) -> np.ndarray:
         terms = np.repeat(per_row, np.diff(self.offsets)) * self.values
@@ -37,16 +37,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    rows: SparseRows, levels: np.ndarray, n_columns: int, penalty: float
+    blocks: Sequence[SparseRows], levels: np.ndarray, n_columns: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of highest likelihood under a ridge penalty on the weights.
 
-    ``levels`` numbers the rows' grades from 0, leaving none out. The solver sees the first
-    threshold and the logarithms of the gaps after it, which keeps the thresholds in order.
+    The rows come in blocks, which keeps the working arrays small. ``levels`` numbers their grades
+    from 0, leaving none out. The solver sees the first threshold and the logarithms of the gaps
+    after it, which keeps the thresholds in order.
     """
-    used, columns = np.unique(rows.columns, return_inverse=True)
-    rows = rows._replace(columns=columns)
-    n_cuts = int(levels.max())
+    n_cuts, block_ends = int(levels.max()), np.cumsum([len(rows.offsets) - 1 for rows in blocks])
 
     def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = np.append(parameters[0], np.exp(parameters[1:n_cuts]))
@@ -54,17 +53,18 @@ def fit_ordinal(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = split(parameters)
-        loss, by_score, by_cut = _loss(rows.times(weights), steps, levels)
+        scores = np.concatenate([rows.times(weights) for rows in blocks])
+        loss, by_score, by_cut = _loss(scores, steps, levels)
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
-        by_weight = rows.transposed_times(by_score, len(used)) + penalty * weights
+        by_weight = penalty * weights
+        for rows, own in zip(blocks, np.split(by_score, block_ends)):
+            by_weight += rows.transposed_times(own, n_columns)
         return loss + penalty / 2 * _dot(weights, weights), np.concatenate([by_step, by_weight])
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.log(shares / (1 - shares))
-    start = np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(len(used))])
-    fitted, steps = split(_minimise(objective, start))
-    weights = np.zeros(n_columns)
-    weights[used] = fitted
+    start = np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(n_columns)])
+    weights, steps = split(_minimise(objective, start))
     return weights, np.cumsum(steps)
 
 

@@ -41,6 +41,7 @@ _N_STYLE_FEATURES = _N_SHAPES + 2
 _N_WORD_BUCKETS = 1 << 18
 N_FEATURES = _N_STYLE_FEATURES + _N_WORD_BUCKETS
 
+_EXAMPLES_PER_BLOCK = 1000
 _FEATURES = "columns array<int>, values array<float>"
 _RATING = "expected_grade double, tail_probability double"
 
@@ -110,15 +111,18 @@ def fit_quality_model(
     sizes = features.select("draw", F.size("values")).orderBy("draw").limit(max_examples).toArrow()
     draws = sizes[0].to_numpy()[np.cumsum(sizes[1]) <= max_values]
     last_draw = F.lit(int(draws[-1]) if len(draws) else None)
-    examples = features.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+    examples = features.where(F.col("draw") <= last_draw).orderBy("draw").toArrow()
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(N_FEATURES))
-    rows = SparseRows(
-        offsets_of(pc.list_value_length(examples["columns"]).to_numpy()),
-        *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
-    )
-    weights, thresholds = fit_ordinal(rows, levels, N_FEATURES, penalty)
+    blocks = [
+        SparseRows(
+            offsets_of(batch["columns"].value_lengths().to_numpy()),
+            *(batch[name].flatten().to_numpy() for name in ("columns", "values")),
+        )
+        for batch in examples.to_batches(_EXAMPLES_PER_BLOCK)
+    ]
+    weights, thresholds = fit_ordinal(blocks, levels, N_FEATURES, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
