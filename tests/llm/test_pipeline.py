@@ -3,16 +3,21 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, plain_encoder, prose, table
 from wearcast.llm import jobs
+from wearcast.settings import MAX_BROADCAST_ROWS
 from wearcast.sources.staging import stage
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [MAX_BROADCAST_ROWS.default, 0])
+def test_every_stage_takes_effect(spark, tmp_path, limits, broadcast_rows):
+    limits({MAX_BROADCAST_ROWS: broadcast_rows})
     chance = random.Random(0)
     texts = {number: prose(chance, 150) for number in range(60)}
     # Made up for the test: junk, a text in an unknown script, an exact and a near copy.
