@@ -45,6 +45,12 @@ def test_the_word_memo_never_changes_an_id(texts):
     assert encoded(FORGETFUL, texts) == list(map(ENCODE, texts))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.from_regex(r"[A-Za-z]{0,12}[!-/:-@]{0,4}[a-z]?", fullmatch=True)))
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(words):
+    assert encoded(FORGETFUL, words) == list(map(ENCODE, words))
+
+
 def test_a_tokenizer_that_encodes_spaces_sees_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary, texts = Vocabulary.from_file(path, 7), ODD_TEXTS[1:]

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -25,16 +26,16 @@ _STRINGS_PER_CALL = 2048
 # Tokenizer steps under which a word's ids depend on neither its neighbours nor the space around it.
 _CHARACTER_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_LETTERS_APART = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SPACE_DROPPING_SPLITS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTERS_APART)
+
+# Most words are ASCII letters and perhaps some punctuation, which that split just cuts in two.
+_PLAIN_WORD = re.compile(r"([A-Za-z]*)([!\"#$%&()*+,./:;?-]*)")
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._memo = _WordMemo(max_memo_bytes) if _is_wordwise(json.loads(definition)) else None
+        self._model, self._end_id = self._tokenizer.model, end_id
+        steps = json.loads(definition)
+        self._memo = _WordMemo(max_memo_bytes) if _is_wordwise(steps) else None
+        self._knows_plain_words = _is_wordwise(steps) and _only_lowers_and_cuts(steps)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where each text's ids begin."""
@@ -89,12 +92,20 @@ class Encoder:
         ids, counts = [np.zeros(0, np.uint32)], []
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings.slice(start, _STRINGS_PER_CALL).cast(pa.large_string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
+            lists = list(map(self._ids_of, some))
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts += map(len, lists)
         return np.concatenate(ids), np.array(counts, np.int32)
 
+    def _ids_of(self, string: str) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, past its far slower first steps."""
+        if self._knows_plain_words and (plain := _PLAIN_WORD.fullmatch(string)):
+            tokens = self._model.tokenize(plain[1].lower())
+            if plain[2]:
+                tokens += self._model.tokenize(plain[2])
+            return [token.id for token in tokens]
+        return self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+
 
 class _WordMemo:
     """The ids of the words met so far. When it is full, it keeps the more often used half."""
@@ -154,6 +165,18 @@ def _is_wordwise(tokenizer: dict) -> bool:
     )
 
 
+def _only_lowers_and_cuts(tokenizer: dict) -> bool:
+    """Whether that is all that a word-wise tokenizer does to a plain word before its model."""
+    first_split, *byte_levels = _steps(tokenizer["pre_tokenizer"], "pretokenizers")
+    return (
+        {"type": "Lowercase"} in _steps(tokenizer.get("normalizer"), "normalizers")
+        and first_split == _LETTERS_APART
+        and not any(step["add_prefix_space"] for step in byte_levels)
+        and not any(_PLAIN_WORD.fullmatch(one["content"]) for one in tokenizer["added_tokens"])
+        and tokenizer["model"]["type"] == "BPE"
+    )
+
+
 def _steps(component: dict | None, members: str) -> list[dict]:
     if component is None:
         return []
