@@ -14,7 +14,7 @@ from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm.arrays import by_slices, run_sums
@@ -82,13 +82,12 @@ def fit_language_model(
         .select(F.col("lang").cast("string"), whole_text("text").alias("text"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    # Spark applies the limit within each task first, so a common language fills no partition.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = examples.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = stage_lookup(draws.where(F.col("place") <= max_examples), ["lang", "draw"])
+    # The lowest hash in each of so many slots is an aggregate, so no language meets in one task.
+    slots = examples.groupBy("lang", F.pmod("draw", F.lit(max_examples)).alias("slot"))
+    chosen = stage_lookup(slots.agg(F.min("draw").alias("draw")), ["lang", "draw"])
 
     def draw_sample(texts: pa.Table) -> pa.Table:
-        sample = _sample(texts.sort_by("place")["text"], sample_bytes)
+        sample = _sample(texts.sort_by("slot")["text"], sample_bytes)
         return pa.table({"lang": texts["lang"][:1], "sample": [sample]})
 
     samples = (
