@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wearcast.functions.columns import literal, row_bytes
 from wearcast.settings import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
-from wearcast.sources.staging import settle, stage
+from wearcast.sources.staging import settle
 
 
 class Lookup(Protocol):
@@ -87,7 +87,9 @@ class KeyedLookup:
         keys = list(self.keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        hot = F.broadcast(_hot_keys(rows, keys))
+        hot = _hot_keys(rows, keys)
+        if hot is None:
+            return rows.join(self.table, keys, how)
         hot_entries = F.broadcast(self.table.join(hot, keys, "left_semi"))
         hot_rows = join_null_safe(rows, hot, keys, "left_semi").join(hot_entries, keys, how)
         other_rows = join_null_safe(rows, hot, keys, "left_anti").join(self.table, keys, how)
@@ -114,9 +116,11 @@ def _varying_bytes(table: DataFrame) -> Column:
     return sum((F.coalesce(F.sum(size), F.lit(0)) for size in row_bytes(table.schema)[1]), nothing)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would overfill a shuffle partition; they are fewer than the partitions."""
-    sizes = stage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    n_rows = sizes.agg(F.sum("_rows")).first()[0] or 0
-    partition_rows = n_rows / SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    return sizes.where(F.col("_rows") > partition_rows).select(*keys)
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that would overfill a shuffle partition, if any; fewer than the partitions."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes, n_keys, n_rows, most = settle(counted, F.sum("_rows"), F.max("_rows"))
+    partition_rows = (n_rows or 0) / SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    if not n_keys or most <= partition_rows:
+        return None
+    return F.broadcast(sizes.where(F.col("_rows") > partition_rows).select(*keys))
