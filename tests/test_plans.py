@@ -13,6 +13,7 @@ from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.plans.inputs import newest_scorer
 from wearcast.settings import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, Setting
 from wearcast.sources import workbooks
+from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table
 
 NO_BROADCAST = {MAX_BROADCAST_ROWS: 0, Setting("spark.sql.autoBroadcastJoinThreshold", 0): -1}
@@ -98,6 +99,40 @@ def test_a_large_lookup_is_shuffled_except_for_hot_keys(spark, limits, plan_of,
     assert_same_rows(joined, rows.join(entries, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("n_rows", [0, 900])
+def test_without_hot_keys_a_large_lookup_is_one_plain_join(spark, limits, plan_of, how, n_rows):
+    limits(NO_BROADCAST)
+    rows = spark.range(n_rows).selectExpr("id", "nullif(id % 300, 7) AS key")
+    entries = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS value")
+    joined = KeyedLookup.of(entries, ["key"]).attach(rows, how)
+
+    assert "Union" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(entries, "key", how))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_passes"),
+    [
+        ("alert_episodes", 1),
+        ("early_warning_lead", 1),
+        ("frozen_sensor_runs", 1),
+        ("horizon_labels", 2),
+    ],
+)
+def test_crossing_cuts_takes_few_passes(spark, medium_dir, plan_of, monkeypatch, name, n_passes):
+    plans = []
+
+    def watched_stage(table: DataFrame) -> DataFrame:
+        plans.append(plan_of(table))
+        return stage(table)
+
+    monkeypatch.setattr("wearcast.operators.slicing.stage", watched_stage)
+    plans.append(plan_of(jobs()[name](spark, medium_dir)))
+
+    assert len(re.findall(r"FileScan.*readings\.parquet", "".join(plans))) == n_passes
+
+
 @pytest.mark.parametrize(
     "name", ["feature_table", "asset_baseline_features", "alert_episodes", "metrics_by_asset_kind"]
 )

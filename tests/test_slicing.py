@@ -80,6 +80,19 @@ def test_running_aggregates_carry_over_cuts(spark, tight_limits):
     assert_same_rows(found.drop(SLICE), plain)
 
 
+@pytest.mark.parametrize("wanted", ["value < 5", "nullif(value, 1) < 3", "false"])
+def test_a_few_wanted_rows_get_the_aggregates_of_all(spark, tight_limits, wanted):
+    rows = series(spark, SPACINGS["bursts"])
+    value = F.col("value")
+    folds = {"left": total(value), "next_zero": lowest(F.when(value == 0, F.col("seq")))}
+    slicing = Slicing.plan(rows, ["machine"], "seq")
+    found = slicing.running_where(slicing.windowed(rows), folds, F.expr(wanted))
+
+    onward = Window.partitionBy("machine").orderBy(F.desc("seq"))
+    plain = {name: fold.aggregate(fold.value).over(onward) for name, fold in folds.items()}
+    assert_same_rows(found.drop(SLICE), rows.distinct().withColumns(plain).where(wanted))
+
+
 def test_a_machine_with_a_third_of_the_rows_is_spread_evenly(spark):
     machine = "if(id % 3 = 0, -1, id % 999) AS machine"
     rows = spark.range(300_000).selectExpr(machine, "id * id AS seq")

@@ -2,21 +2,25 @@
 
 All functions take sliced, distinct readings. A run may be as long as its series: its rows find
 their run through a running minimum, so no run is ever gathered in one place. Where a condition
-needs only raw columns, pass the raw readings as ``source``; see ``Slicing.running``.
+needs only raw columns, pass the raw readings as ``source``; see ``Slicing.running``. Otherwise the
+rows of the runs are staged, so pass only the columns that are needed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.operators.slicing import Slicing, highest, lowest, total
+from wearcast.operators.lookups import join_null_safe
+from wearcast.operators.slicing import SLICE, Slicing, highest, lowest, total
 
 
 def mark_stretches(
-    rows: DataFrame, slicing: Slicing, ends: Column, source: DataFrame | None = None
+    rows: DataFrame, slicing: Slicing, ends: Column, wanted: Column, source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``ended_by``: the position of the first row from this one on for which ``ends`` holds."""
-    first_end = lowest(F.when(ends, F.col(slicing.order)))
-    return slicing.running(rows, {"ended_by": first_end}, source=source)
+    """The ``wanted`` rows, with ``ended_by``: the first position from each on that ``ends``."""
+    first_end = {"ended_by": lowest(F.when(ends, F.col(slicing.order)))}
+    if source is None:
+        return slicing.running_where(rows, first_end, wanted)
+    return slicing.running(rows, first_end, source=source).where(wanted)
 
 
 def summarise_runs(
@@ -33,8 +37,7 @@ def summarise_runs(
     """
     inside = member.eqNullSafe(True)
     return (
-        mark_stretches(rows, slicing, ~inside, source)
-        .where(inside)
+        mark_stretches(rows, slicing, ~inside, inside, source)
         .groupBy(*slicing.keys, "ended_by")
         .agg(
             F.min(slicing.order).alias("start_seq"),
@@ -50,14 +53,16 @@ def with_distance_to_failure(rows: DataFrame, slicing: Slicing, failing: Column)
 
     The failure is the first one at or after the row; steps count readings, not positions.
     """
-    counted = slicing.running(rows, {"_left": total(F.lit(1))})
-    located = slicing.running(
+    counted = slicing.within_slices(rows, {"_left": total(F.lit(1))})
+    located = slicing.within_slices(
         counted,
         {
             "failure_seq": lowest(F.when(failing, F.col(slicing.order))),
             "_left_at_failure": highest(F.when(failing, F.col("_left"))),
         },
     )
+    if slicing.cuts is not None:
+        located = _look_past_cuts(located, slicing)
     return located.withColumns(
         {
             "steps_to_failure": F.col("_left") - F.col("_left_at_failure"),
@@ -70,3 +75,28 @@ def with_lateness(rows: DataFrame, slicing: Slicing, source: DataFrame | None =
     """Add ``late``: whether a later reading of the same series was received strictly earlier."""
     earliest = slicing.running(rows, {"_earliest": lowest(F.col("received_at"))}, source=source)
     return earliest.withColumn("late", F.expr("_earliest < received_at")).drop("_earliest")
+
+
+def _look_past_cuts(located: DataFrame, slicing: Slicing) -> DataFrame:
+    """Extend the counts and the next failure from a row's slice to the rest of its series."""
+    keys, n_later = [*slicing.keys, SLICE], F.coalesce("_n_later", F.lit(0))
+    later = slicing.across_slices.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    left_at_failure = F.col("_left_at_failure") + n_later
+    beyond = (
+        located.withColumn("_opens", slicing.opens_slice)
+        .where("_opens")
+        .withColumn("_n_later", F.sum("_left").over(later))
+        .select(
+            *keys,
+            "_n_later",
+            F.min("failure_seq").over(later).alias("_later_seq"),
+            F.max(left_at_failure).over(later).alias("_later_left"),
+        )
+    )
+    extended = {
+        "_left": F.col("_left") + n_later,
+        "failure_seq": F.coalesce("failure_seq", "_later_seq"),
+        "_left_at_failure": F.coalesce(left_at_failure, "_later_left"),
+    }
+    joined = join_null_safe(located, F.broadcast(beyond), keys, "left")
+    return joined.withColumns(extended).drop("_n_later", "_later_seq", "_later_left")

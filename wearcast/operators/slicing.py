@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from wearcast.functions.columns import literal, summary_window, with_count_leading
 from wearcast.operators.lookups import join_null_safe
 from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from wearcast.sources.staging import stage
 
 # A row's slice within its group, from 1. Groups that stay whole have slice 0.
 SLICE = "_slice"
@@ -142,6 +143,11 @@ class Slicing:
         """The slices of one group, for a table that has a single row for each slice."""
         return summary_window(self.keys, F.col(SLICE) >= 0)
 
+    @property
+    def opens_slice(self) -> Column:
+        """Whether a row is the first in a slice of a cut group; its onward folds span that slice."""
+        return (F.col(SLICE) > 0) & F.lead(self.order).over(self._in_slice(F.desc)).isNull()
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice column."""
         return self._locate(rows).drop(_FIRST_CUT, _CUT_COUNT)
@@ -193,18 +199,58 @@ class Slicing:
         """
         onward, overall = onward or {}, overall or {}
         far_first = F.asc if backward else F.desc
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(far_first(self.order))
+        within = self.within_slices(rows, onward, overall, backward=backward)
+        if self.cuts is None:
+            return within
+
+        sliced = rows if source is None else self.assign(source)
+        carried = self._carry(sliced, onward, overall, far_first(SLICE))
+        return self._merge(within, carried, onward, overall)
+
+    def running_where(
+        self, rows: DataFrame, onward: Mapping[str, Fold], wanted: Column
+    ) -> DataFrame:
+        """The few ``wanted`` rows of ``running``, computing ``rows`` only once.
+
+        They are staged together with each slice's totals, so pass only the columns needed later.
+        """
+        within = self.within_slices(rows.withColumn("_wanted", wanted), onward)
+        if self.cuts is not None:
+            within = stage(within.withColumn("_opens", self.opens_slice).where("_wanted OR _opens"))
+            totals = {name: fold._replace(value=F.col(name)) for name, fold in onward.items()}
+            carried = self._carry(within.where("_opens"), totals, {}, F.desc(SLICE))
+            within = self._merge(within.drop("_opens"), carried, onward, {})
+        return within.where("_wanted").drop("_wanted")
+
+    def within_slices(
+        self,
+        rows: DataFrame,
+        onward: Mapping[str, Fold],
+        overall: Mapping[str, Fold] | None = None,
+        *,
+        backward: bool = False,
+    ) -> DataFrame:
+        """Like ``running``, but the aggregates stop at the edges of each row's slice."""
+        overall = overall or {}
+        in_slice = self._in_slice(F.asc if backward else F.desc)
         from_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        within = rows.withColumns(
+        return rows.withColumns(
             {name: fold.aggregate(fold.value).over(from_here) for name, fold in onward.items()}
             | {name: fold.aggregate(fold.value).over(whole) for name, fold in overall.items()}
         )
-        if self.cuts is None:
-            return within
 
-        sliced = rows if source is None else self.assign(source)
-        carried = self._carry(sliced, onward, overall, far_first(SLICE))
+    def _in_slice(self, direction: Callable[[str], Column]) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE).orderBy(direction(self.order))
+
+    def _merge(
+        self,
+        within: DataFrame,
+        carried: DataFrame,
+        onward: Mapping[str, Fold],
+        overall: Mapping[str, Fold],
+    ) -> DataFrame:
+        """Complete the aggregates within each slice by those carried over from the others."""
         beyond = F.col("_carried")
         merged = {name: fold.merge(F.col(name), beyond[name]) for name, fold in onward.items()}
         merged |= {name: F.coalesce(beyond[name], name) for name in overall}

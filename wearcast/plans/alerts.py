@@ -9,6 +9,7 @@ from wearcast.operators.features import slice_series, with_sensor_summary, with_
 from wearcast.operators.logistic import TERMS
 from wearcast.operators.runs import mark_stretches, summarise_runs
 from wearcast.operators.scoring import PRED, PROBABILITY, contributions
+from wearcast.operators.slicing import SLICE
 from wearcast.plans.inputs import newest_scorer, with_asset_attribute
 from wearcast.sources.tables import read_table
 
@@ -21,6 +22,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_table(spark, data_dir, "readings")
     scored, slicing = newest_scorer(spark, data_dir).score_sliced(readings)
+    scored = scored.select(*FLEET.key, SLICE, LABEL, PROBABILITY, PRED)
     confirmed = F.when(F.max(LABEL) == 1, True).when(F.count(LABEL) == F.count("*"), False)
     peak = F.max(PROBABILITY).alias("peak_probability")
     alerts = summarise_runs(scored, slicing, F.col(PRED) == 1, peak, confirmed.alias("confirmed"))
@@ -40,6 +42,7 @@ def early_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     slicing = slice_series(readings, FLEET)
     measured = scorer.measure(with_sensor_summary(readings, FLEET))
     scored = scorer.predict(slicing.windowed(measured, derive))
+    scored = scored.select(*FLEET.key, SLICE, FLEET.fail, "fails_next", PRED)
 
     # A stretch ends with an episode or with a quiet reading. One that holds an episode thus
     # consists of that episode and the unbroken warning before it.
@@ -47,8 +50,7 @@ def early_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     lead = F.count_if(~failing)
     outcome = F.when(lead > 0, "warned").when(F.bool_or(alarmed), "detected").otherwise("missed")
     return (
-        mark_stretches(scored, slicing, ends)
-        .where(failing | alarmed)
+        mark_stretches(scored, slicing, ends, failing | alarmed)
         .groupBy("asset_id", "ended_by")
         .agg(
             F.min(F.when(failing, F.col(FLEET.order))).alias("start_seq"),

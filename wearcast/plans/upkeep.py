@@ -81,8 +81,10 @@ def frozen_sensor_runs(
     run_ends = {f"{name}_end": lowest(F.col(f"{name}_last")) for name in FLEET.sensors}
     triples = (part for name in FLEET.sensors for part in (F.lit(name), name, f"{name}_end"))
     per_sensor = F.stack(F.lit(len(FLEET.sensors)), *triples).alias("sensor", "value", "end_seq")
+    lasts = [f"{name}_last" for name in FLEET.sensors]
+    rows = slicing.windowed(values, mark_changes).select(*FLEET.key, SLICE, *FLEET.sensors, *lasts)
     return (
-        slicing.running(slicing.windowed(values, mark_changes), run_ends)
+        slicing.running_where(rows, run_ends, F.greatest(*map(F.isnull, lasts)))
         .select(*FLEET.key, per_sensor)
         # Leaving out the last reading of every run does away with nearly all rows before grouping.
         .where("seq < end_seq")
