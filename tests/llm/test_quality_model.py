@@ -35,6 +35,18 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     np.testing.assert_allclose(found[1], thresholds, atol=0.06)
 
 
+def test_features_of_very_different_sizes_are_all_learnt():
+    chance, sizes = np.random.default_rng(1), np.logspace(-3, 3, 30)
+    x = chance.normal(size=(10_000, len(sizes)))
+    levels = np.searchsorted([-1, 1], 0.5 * x.sum(axis=1) + chance.logistic(size=len(x)))
+    columns = np.tile(np.arange(len(sizes)), len(x))
+    rows = SparseRows(np.arange(0, x.size + 1, len(sizes)), columns, (x * sizes).ravel())
+    weights, thresholds = fit_ordinal([rows], levels, len(sizes) + 1, penalty=0)
+
+    np.testing.assert_allclose(weights[:-1] * sizes, 0.5, atol=0.1)
+    np.testing.assert_allclose([*thresholds, weights[-1]], [-1, 1, 0], atol=0.1)
+
+
 def test_four_grades_are_told_apart_on_unseen_texts(spark):
     chance, grades = random.Random(0), [1, 2, 3, 5]
 

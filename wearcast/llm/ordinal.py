@@ -14,7 +14,10 @@ from wearcast.llm.arrays import run_sums
 
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 8
-_TOLERANCE = 1e-6
+# The fit ends when the remembered steps together gain less log-likelihood than chance would.
+_NEGLIGIBLE_GAIN = 0.5
+# A guess at the curvature of one well-fitted row's loss. It sets the pace, not the optimum.
+_ROW_CURVATURE = 1e-3
 
 
 class SparseRows(NamedTuple):
@@ -31,6 +34,9 @@ class SparseRows(NamedTuple):
         terms = np.repeat(per_row, np.diff(self.offsets)) * self.values
         return np.bincount(self.columns, terms, n_columns)
 
+    def column_squares(self, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, np.square(self.values), n_columns)
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
@@ -64,7 +70,10 @@ def fit_ordinal(
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.log(shares / (1 - shares))
     start = np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(n_columns)])
-    weights, steps = split(_minimise(objective, start))
+    squares = sum(rows.column_squares(n_columns) for rows in blocks)
+    curvatures = penalty + _ROW_CURVATURE * np.append(np.full(n_cuts, len(levels)), squares)
+    paces = np.divide(1, curvatures, np.zeros_like(curvatures), where=curvatures > 0)
+    weights, steps = split(_minimise(objective, start, paces))
     return weights, np.cumsum(steps)
 
 
@@ -84,12 +93,16 @@ def _loss(
     return loss, sigmoid(above) - sigmoid(below), by_bound[1:-1]
 
 
-def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+def _minimise(objective: Callable, point: np.ndarray, paces: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search.
+
+    ``paces`` guesses each parameter's inverse curvature. Without it, the features that every text
+    has would hold the steps down so far that the weights of rare words hardly move.
+    """
     value, slope = objective(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
+    history, gains = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        step = -_newton_guess(slope, history)
+        step = -_newton_guess(slope, history, paces)
         while True:
             with np.errstate(all="ignore"):
                 new_value, new_slope = objective(point + step)
@@ -98,23 +111,23 @@ def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
             step /= 2
         if _dot(step, new_slope - slope) > 0:
             history.append((step, new_slope - slope))
-        gain = value - new_value
+        gains.append(value - new_value)
         point, value, slope = point + step, new_value, new_slope
-        if gain <= _TOLERANCE * max(1, value):
+        if sum(gains) < _NEGLIGIBLE_GAIN:
             break
     return point
 
 
-def _newton_guess(slope: np.ndarray, history: deque) -> np.ndarray:
+def _newton_guess(slope: np.ndarray, history: deque, paces: np.ndarray) -> np.ndarray:
     """The slope times the inverse curvature that the last steps and their effects imply."""
     if not history:
-        return slope / max(1, np.sqrt(_dot(slope, slope)))
+        return paces * slope / max(1, np.abs(paces * slope).max())
     guess, shares = slope.copy(), []
     for step, effect in reversed(history):
         shares.append(_dot(step, guess) / _dot(step, effect))
         guess -= shares[-1] * effect
     step, effect = history[-1]
-    guess *= _dot(step, effect) / _dot(effect, effect)
+    guess *= paces * (_dot(step, effect) / _dot(effect, paces * effect))
     for step, effect in history:
         guess += (shares.pop() - _dot(effect, guess) / _dot(step, effect)) * step
     return guess
