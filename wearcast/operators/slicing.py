@@ -145,7 +145,7 @@ class Slicing:
 
     @property
     def opens_slice(self) -> Column:
-        """Whether a row is the first in a slice of a cut group; its onward folds span that slice."""
+        """Whether a row is the first in a slice of a cut group; its onward folds span it all."""
         return (F.col(SLICE) > 0) & F.lead(self.order).over(self._in_slice(F.desc)).isNull()
 
     def assign(self, rows: DataFrame) -> DataFrame:
