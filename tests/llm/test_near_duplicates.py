@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, by_sql, documents, prose, words_of
 from tests.support.compare import assert_same_rows
 from wearcast.llm import jaccard_verify, jobs
 from wearcast.llm.components import connected_components
-from wearcast.llm.jaccard_index import find_candidates
+from wearcast.llm.jaccard_index import describe_sets, find_candidates, open_seats
 from wearcast.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from wearcast.llm.pigeonhole import Bands
 from wearcast.llm.shingles import exact_sets, hashed_sets, overlaps
@@ -87,6 +87,21 @@ def test_both_ends_of_every_link_probe_a_list_of_the_other(spark, width, percent
     assert n_false_candidates < len(texts) ** 2 / 4
 
 
+def test_copies_leave_a_set_settled_but_a_shared_fingerprint_does_not(spark):
+    chance, bands = random.Random(2), Bands.for_threshold(Fraction(4, 5))
+    copied, original = prose(chance, 300), prose(chance, 300)
+    texts = [copied, original, f"{original} more", copied.upper(), copied, ""]
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id AS row", "text")
+    sets = describe_sets(rows, 5, bands).withColumnRenamed("row", "node")
+
+    def open_nodes(n_nodes: int) -> set:
+        found = open_seats(sets.where(F.col("node") < n_nodes), rows, 5, bands)
+        return {row.node for row in found.collect()}
+
+    assert open_nodes(3) == {1, 2}
+    assert open_nodes(4) == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize(("width", "percent", "count_links"), [(4, 85, False), (2, 80, True)])
 def test_groups_are_those_of_all_pairs(spark, limits, width, percent, count_links):
     limits({jaccard_verify.TILE_SHINGLES: 9000})

@@ -47,26 +47,30 @@ def open_seats(nodes: DataFrame, texts: DataFrame, width: int, bands: Bands) ->
     A seat with H + 1 subsets that nobody else has can spend its whole allowance on empty lists.
     That settles most documents, whose far more numerous one-deletion neighbours are then never
     made.
+
+    ``texts`` may hold copies and is never shuffled: here a seat is named by its set's fingerprint,
+    which copies share. Should two nodes share that name, both stay open, so no link is lost.
     """
-    subsets = texts.select("node", "text").mapInArrow(
-        partial(_subsets, width, bands), "seat bigint, signature bigint"
+    subsets = texts.select("text").mapInArrow(
+        partial(_subsets, width, bands), "name bigint, signature bigint"
     )
-    n_own = (
+    own = (
         subsets.groupBy("signature")
-        .agg(F.min("seat").alias("seat"), F.count("*").alias("n_seats"))
-        .where(F.col("n_seats") == 1)
-        .select("seat", F.lit(-1).cast("long").alias("lacking"))
+        .agg(F.min("name").alias("name"), F.max("name").alias("last_name"))
+        .where(F.col("name") == F.col("last_name"))
+        .groupBy("name")
+        .agg(F.count("*").alias("n_own"))
     )
-    needed = nodes.select("node", F.posexplode("allowances").alias("below", "lacking")).select(
-        (2 * F.col("node") + F.col("below")).alias("seat"), "lacking"
+    seats = (
+        nodes.select("node", "print_1", F.posexplode("allowances").alias("below", "allowance"))
+        .withColumn("name", F.col("print_1").bitwiseXOR(F.col("below")))
+        .withColumn("n_namesakes", F.count("*").over(Window.partitionBy("name")) - 1)
     )
     return (
-        needed.unionByName(n_own)
-        .groupBy("seat")
-        .agg(F.sum("lacking").alias("lacking"))
-        .where(F.col("lacking") > 0)
-        .groupBy(F.shiftright("seat", 1).alias("node"))
-        .agg(F.sum(F.col("seat") % 2 + 1).alias("open"))
+        seats.join(own.hint("merge"), "name", "left")
+        .where((F.coalesce("n_own", F.lit(0)) < F.col("allowance")) | (F.col("n_namesakes") > 0))
+        .groupBy("node")
+        .agg(F.sum(F.col("below") + 1).alias("open"))
     )
 
 
@@ -131,6 +135,10 @@ def _sets(width: int, bands: Bands, batches: Batches) -> Iterator[tuple]:
         yield rows, hashes, offsets, bands.seats(np.diff(offsets))
 
 
+def _fingerprint(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return run_sums(hashes, offsets, np.uint64).view(np.int64)
+
+
 def _describe(width: int, bands: Bands, batches: Batches) -> Iterator[pa.RecordBatch]:
     for rows, hashes, offsets, seats in _sets(width, bands, batches):
         seat_offsets = offsets_of(np.bincount(seats.owner, minlength=rows.num_rows))
@@ -138,8 +146,8 @@ def _describe(width: int, bands: Bands, batches: Batches) -> Iterator[pa.RecordB
             {
                 "row": rows["row"],
                 "size": np.diff(offsets),
-                "print_1": run_sums(hashes, offsets, np.uint64).view(np.int64),
-                "print_2": run_sums(mix(hashes), offsets, np.uint64).view(np.int64),
+                "print_1": _fingerprint(hashes, offsets),
+                "print_2": _fingerprint(mix(hashes), offsets),
                 "allowances": list_array(seats.allowance, seat_offsets),
             }
         )
@@ -148,9 +156,9 @@ def _describe(width: int, bands: Bands, batches: Batches) -> Iterator[pa.RecordB
 def _subsets(width: int, bands: Bands, batches: Batches) -> Iterator[pa.RecordBatch]:
     for rows, hashes, offsets, seats in _sets(width, bands, batches):
         subsets = bands.subsets(hashes, offsets, seats)
-        numbers = 2 * rows["node"].to_numpy()[seats.owner] + seats.below
+        names = _fingerprint(hashes, offsets)[seats.owner] ^ seats.below
         yield pa.record_batch(
-            {"seat": numbers[subsets.seat], "signature": subsets.value.view(np.int64)}
+            {"name": names[subsets.seat], "signature": subsets.value.view(np.int64)}
         )
 
 

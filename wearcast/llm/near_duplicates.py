@@ -105,8 +105,7 @@ def _linked_nodes(
     nodes: DataFrame, texts: DataFrame, width: int, bands: Bands, count_links: bool
 ) -> DataFrame:
     """Each linked ``node``, with its group's ``first`` row key and perhaps ``n_others``."""
-    node_texts = KeyedLookup.of(nodes.select("row", "node"), ["row"]).attach(texts, "inner")
-    unsettled = open_seats(nodes, node_texts, width, bands)
+    unsettled = open_seats(nodes, texts, width, bands)
     open_nodes = stage_lookup(
         nodes.select("row", "node", "size", "copies").join(unsettled, "node"), ["row"]
     )
