@@ -4,13 +4,14 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from wearcast.llm import jobs
 from wearcast.llm.ordinal import SparseRows, fit_ordinal
-from wearcast.llm.quality_model import fit_quality_model
+from wearcast.llm.quality_model import fit_quality_model, hashed_features
 from wearcast.sources.tables import read_table
 
 RATINGS = "doc_id bigint, grade double"
@@ -47,6 +48,36 @@ def test_features_of_very_different_sizes_are_all_learnt():
     np.testing.assert_allclose([*thresholds, weights[-1]], [-1, 1, 0], atol=0.1)
 
 
+def test_the_lasso_finds_the_few_columns_that_matter_among_more_columns_than_rows():
+    chance, n_columns = np.random.default_rng(2), 3000
+    x = chance.normal(size=(1000, n_columns))
+    levels = np.searchsorted([-1, 1], 2 * (x[:, 7] - x[:, 2900]) + chance.logistic(size=len(x)))
+    columns = np.tile(np.arange(n_columns), len(x))
+    rows = SparseRows(np.arange(0, x.size + 1, n_columns), columns, x.ravel())
+    weights, _ = fit_ordinal([rows], levels, n_columns, penalty=0, lasso=60)
+
+    assert np.flatnonzero(weights).tolist() == [7, 2900] and weights[7] > 0 > weights[2900]
+    assert not fit_ordinal([rows], levels, n_columns, penalty=0, lasso=1e6)[0].any()
+
+
+def test_unseen_forms_of_a_few_telling_stems_lower_the_grade(spark):
+    chance = random.Random(3)
+
+    def text(is_toxic: bool) -> str:
+        # Made up for the test: insults with one of two stems, and an ending that never recurs.
+        insults = (chance.choice(["grolk", "snurv"]) + prose(chance, 5) for _ in range(3))
+        harmless = (prose(chance, 6) for _ in range(3))
+        ending = (word.replace(" ", "") for word in (insults if is_toxic else harmless))
+        return " ".join([prose(chance, chance.randint(30, 1500)), *ending])
+
+    rows = documents(spark, [(number, text(number % 5 == 0)) for number in range(400)])
+    marks = [(number, 1, int(number % 5 == 0)) for number in range(300)]
+    model = jobs.quality_model(rows, table(spark, marks, "doc_id bigint, quality int, toxic int"))
+    kept = model.select(rows.where("doc_id >= 300"), jobs.CLEAN, jobs.MIN_CLEAN_PROBABILITY)
+
+    assert [row.doc_id for row in kept.collect()] == [n for n in range(300, 400) if n % 5]
+
+
 def test_four_grades_are_told_apart_on_unseen_texts(spark):
     chance, grades = random.Random(0), [1, 2, 3, 5]
 
@@ -73,11 +104,12 @@ def test_four_grades_are_told_apart_on_unseen_texts(spark):
 
 def test_long_texts_make_the_sample_smaller(spark):
     chance = random.Random(1)
-    rows = documents(spark, [(number, prose(chance, 3000)) for number in range(12)])
+    texts = [prose(chance, 3000) for _ in range(12)]
+    rows, per_text = documents(spark, enumerate(texts)), hashed_features(pa.array(texts)).offsets[1]
     ratings = table(spark, [(number, number) for number in range(12)], RATINGS)
 
     assert len(fit_quality_model(rows, ratings, max_examples=5).grades) == 5
-    assert len(fit_quality_model(rows, ratings, max_values=3500).grades) == 3
+    assert len(fit_quality_model(rows, ratings, max_values=7 * per_text // 2).grades) == 3
 
 
 @pytest.mark.parametrize(("ratings", "expected"), [([], (None, 1.0)), ([(1, 0.0)], (0.0, 0.0))])

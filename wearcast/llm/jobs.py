@@ -24,6 +24,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 # The scale of grades that the two marks in ``labels`` make.
 JUNK, READABLE_BUT_TOXIC, CLEAN = range(3)
+# Losing a clean document is taken to cost three times as much as keeping a bad one.
+MIN_CLEAN_PROBABILITY = 0.25
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_PER_WORD = 1.5
@@ -31,12 +33,12 @@ MAX_PASSES = 2
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, the chance that it is better than junk, and if it is kept."""
+    """Each document's expected grade, the chance that it is clean, and whether it is kept."""
     documents = _read(spark, data_dir, "documents")
     model = quality_model(documents, _read(spark, data_dir, "labels"))
-    rating = model.rate(spark, "text", min_grade=READABLE_BUT_TOXIC)
+    rating = model.rate(spark, "text", min_grade=CLEAN)
     rated = documents.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
-    return rated.withColumn("kept", F.col("tail_probability") >= 0.5)
+    return rated.withColumn("kept", F.col("tail_probability") >= MIN_CLEAN_PROBABILITY)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

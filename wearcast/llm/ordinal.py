@@ -6,12 +6,15 @@ the k-th is ``sigmoid(score - thresholds[k])``. The thresholds rise, so these ch
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from wearcast.llm.arrays import run_sums
+from wearcast.llm.arrays import offsets_of, run_sums
 
+_MAX_PASSES = 12
+_NEW_COLUMNS_PER_PASS = 256
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 8
 # The fit ends when the remembered steps together gain less log-likelihood than chance would.
@@ -37,44 +40,84 @@ class SparseRows(NamedTuple):
     def column_squares(self, n_columns: int) -> np.ndarray:
         return np.bincount(self.columns, np.square(self.values), n_columns)
 
+    def only(self, chosen: np.ndarray) -> "SparseRows":
+        """The matrix of just the chosen columns."""
+        kept = chosen[self.columns]
+        columns = np.searchsorted(np.flatnonzero(chosen), self.columns[kept])
+        return SparseRows(offsets_of(run_sums(kept, self.offsets)), columns, self.values[kept])
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
 def fit_ordinal(
-    blocks: Sequence[SparseRows], levels: np.ndarray, n_columns: int, penalty: float
+    blocks: Sequence[SparseRows],
+    levels: np.ndarray,
+    n_columns: int,
+    penalty: float,
+    lasso: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of highest likelihood under a ridge penalty on the weights.
+    """The weights and thresholds of highest likelihood under a ridge ``penalty`` on the weights.
+
+    ``lasso`` adds a price on each weight's size, which leaves those of little use at 0. So each
+    pass solves for just the columns in use and a few more, whose slopes most exceed their price.
 
     The rows come in blocks, which keeps the working arrays small. ``levels`` numbers their grades
     from 0, leaving none out. The solver sees the first threshold and the logarithms of the gaps
     after it, which keeps the thresholds in order.
     """
-    n_cuts, block_ends = int(levels.max()), np.cumsum([len(rows.offsets) - 1 for rows in blocks])
-
-    def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        steps = np.append(parameters[0], np.exp(parameters[1:n_cuts]))
-        return parameters[n_cuts:], steps
-
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, steps = split(parameters)
-        scores = np.concatenate([rows.times(weights) for rows in blocks])
-        loss, by_score, by_cut = _loss(scores, steps, levels)
-        by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
-        by_weight = penalty * weights
-        for rows, own in zip(blocks, np.split(by_score, block_ends)):
-            by_weight += rows.transposed_times(own, n_columns)
-        return loss + penalty / 2 * _dot(weights, weights), np.concatenate([by_step, by_weight])
-
+    n_cuts = int(levels.max())
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     cuts = np.log(shares / (1 - shares))
-    start = np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(n_columns)])
+    point = np.concatenate([cuts[:1], np.log(np.diff(cuts)), np.zeros(n_columns)])
+    prices = np.append(np.zeros(n_cuts), np.broadcast_to(lasso, n_columns))
+    in_use = prices == 0
+    for _ in range(_MAX_PASSES):
+        narrow = [rows.only(in_use[n_cuts:]) for rows in blocks]
+        paces = _paces(narrow, levels, np.count_nonzero(in_use) - n_cuts, penalty)
+        objective = partial(_objective, narrow, levels, penalty)
+        point[in_use] = _minimise(objective, point[in_use], paces, prices[in_use])
+
+        excess = np.abs(_objective(blocks, levels, penalty, point)[1]) - prices
+        wanted = np.flatnonzero(~in_use & (excess > 0))
+        if not len(wanted):
+            break
+        in_use = (prices == 0) | (point != 0)
+        in_use[wanted[np.argsort(-excess[wanted], kind="stable")[:_NEW_COLUMNS_PER_PASS]]] = True
+    return point[n_cuts:], np.cumsum(_steps(point[:n_cuts]))
+
+
+def _steps(parameters: np.ndarray) -> np.ndarray:
+    """The first threshold and the gaps after it."""
+    return np.append(parameters[0], np.exp(parameters[1:]))
+
+
+def _paces(
+    blocks: Sequence[SparseRows], levels: np.ndarray, n_columns: int, penalty: float
+) -> np.ndarray:
+    """A guess at each parameter's inverse curvature.
+
+    Without it, the features that every text has would hold the solver's steps down so far that the
+    weights of rare words hardly move.
+    """
     squares = sum(rows.column_squares(n_columns) for rows in blocks)
-    curvatures = penalty + _ROW_CURVATURE * np.append(np.full(n_cuts, len(levels)), squares)
-    paces = np.divide(1, curvatures, np.zeros_like(curvatures), where=curvatures > 0)
-    weights, steps = split(_minimise(objective, start, paces))
-    return weights, np.cumsum(steps)
+    curvatures = penalty + _ROW_CURVATURE * np.append(np.full(levels.max(), len(levels)), squares)
+    return np.divide(1, curvatures, np.zeros_like(curvatures), where=curvatures > 0)
+
+
+def _objective(
+    blocks: Sequence[SparseRows], levels: np.ndarray, penalty: float, point: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss with its ridge penalty, and its slope by each parameter."""
+    steps, weights = _steps(point[: levels.max()]), point[levels.max() :]
+    scores = [rows.times(weights) for rows in blocks]
+    loss, by_score, by_cut = _loss(np.concatenate(scores), steps, levels)
+    by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
+    by_weight = penalty * weights
+    for rows, own in zip(blocks, np.split(by_score, np.cumsum(list(map(len, scores))))):
+        by_weight += rows.transposed_times(own, len(weights))
+    return loss + penalty / 2 * _dot(weights, weights), np.concatenate([by_step, by_weight])
 
 
 def _loss(
@@ -93,26 +136,38 @@ def _loss(
     return loss, sigmoid(above) - sigmoid(below), by_bound[1:-1]
 
 
-def _minimise(objective: Callable, point: np.ndarray, paces: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search.
+def _minimise(
+    objective: Callable, point: np.ndarray, paces: np.ndarray, prices: np.ndarray
+) -> np.ndarray:
+    """Limited-memory BFGS on a smooth objective plus ``prices`` times the parameters' sizes.
 
-    ``paces`` guesses each parameter's inverse curvature. Without it, the features that every text
-    has would hold the steps down so far that the weights of rare words hardly move.
+    The sum has a kink where a priced parameter is 0, so such a parameter stops there instead of
+    changing its sign, and leaves only downhill (Andrew and Gao, 2007).
     """
-    value, slope = objective(point)
+
+    def priced(at: np.ndarray) -> tuple[float, np.ndarray]:
+        with np.errstate(all="ignore"):
+            smooth, smooth_slope = objective(at)
+        return smooth + _dot(prices, np.abs(at)), smooth_slope
+
+    value, slope = priced(point)
     history, gains = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        step = -_newton_guess(slope, history, paces)
+        at_kink = (prices > 0) & (point == 0)
+        uphill = slope + np.where(at_kink, -slope.clip(-prices, prices), prices * np.sign(point))
+        step = -_newton_guess(uphill, history, paces)
+        step[at_kink & (step * uphill >= 0)] = 0
         while True:
-            with np.errstate(all="ignore"):
-                new_value, new_slope = objective(point + step)
-            if new_value <= value + 1e-4 * _dot(slope, step):
+            move = np.where((prices > 0) & (point * (point + step) < 0), -point, step)
+            new_value, new_slope = priced(point + move)
+            if new_value <= value + 1e-4 * _dot(uphill, move):
                 break
             step /= 2
-        if _dot(step, new_slope - slope) > 0:
-            history.append((step, new_slope - slope))
+        effect = np.where(move != 0, new_slope - slope, 0)
+        if _dot(move, effect) > 0:
+            history.append((move, effect))
         gains.append(value - new_value)
-        point, value, slope = point + step, new_value, new_slope
+        point, value, slope = point + move, new_value, new_slope
         if sum(gains) < _NEGLIGIBLE_GAIN:
             break
     return point

@@ -24,6 +24,10 @@ from wearcast.sources.staging import stage, staging_scope
 MAX_EXAMPLES = 10_000
 MAX_VALUES = 10_000_000
 PENALTY = 0.003
+# Few words bear on a grade. Without this price on their weights, the many others drown them.
+WORD_LASSO = 0.125
+# A word also counts as its first so many bytes, which its inflected and punctuated forms share.
+STEM_BYTES = (4, 5, 6, 7)
 
 # A word's shape is the set of these kinds of bytes in it, together with its length class.
 _BYTE_KINDS = (
@@ -36,9 +40,11 @@ _BYTE_KINDS = (
 )
 _KIND_BITS = sum(byte_class(test) << bit for bit, test in enumerate(_BYTE_KINDS)).astype(np.uint8)
 _LENGTH_CLASSES = 4
+# Shares are taken as if a text had this many more words, so that one odd word decides nothing.
+_PRIOR_WORDS = 32
 _N_SHAPES = _LENGTH_CLASSES << len(_BYTE_KINDS)
 _N_STYLE_FEATURES = _N_SHAPES + 2
-_N_WORD_BUCKETS = 1 << 18
+_N_WORD_BUCKETS = 1 << 20
 N_FEATURES = _N_STYLE_FEATURES + _N_WORD_BUCKETS
 
 _EXAMPLES_PER_BLOCK = 1000
@@ -84,6 +90,7 @@ def fit_quality_model(
     max_examples: int = MAX_EXAMPLES,
     max_values: int = MAX_VALUES,
     penalty: float = PENALTY,
+    word_lasso: float = WORD_LASSO,
 ) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, numeric ``grade``) of some of the documents.
 
@@ -122,21 +129,25 @@ def fit_quality_model(
         )
         for batch in examples.to_batches(_EXAMPLES_PER_BLOCK)
     ]
-    weights, thresholds = fit_ordinal(blocks, levels, N_FEATURES, penalty)
+    lasso = np.repeat([0, word_lasso], [_N_STYLE_FEATURES, _N_WORD_BUCKETS])
+    weights, thresholds = fit_ordinal(blocks, levels, N_FEATURES, penalty, lasso)
     return QualityModel(grades, thresholds, weights)
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """A row for each text: which words it has, the shares of its word shapes, how much it repeats.
+    """A row for each text: its words and stems, the shares of its word shapes, how much it repeats.
 
-    The words are hashed in lower case and scaled to unit length. A text without words has no entry.
+    Words and stems are hashed in lower case. Their value falls with only the fourth root of their
+    number, so that a few telling ones count in a long text too. A text without words has no entry.
     """
-    words = Words(texts)
-    hashes = Words(pc.ascii_lower(texts)).hashes()
+    words, lowered = Words(texts), Words(pc.ascii_lower(texts))
+    hashes = lowered.hashes()
+    forms = [_bucket(hashes), *(_bucket(lowered.stem_hashes(size)) for size in STEM_BYTES)]
     buckets, bucket_offsets = distinct_in_runs(
-        (mix(hashes) % np.uint64(_N_WORD_BUCKETS)).astype(np.int32), words.offsets
+        np.column_stack(forms).ravel(), len(forms) * words.offsets
     )
     n_buckets = np.diff(bucket_offsets)
+    n_distinct = np.diff(distinct_in_runs(hashes, words.offsets)[1])
 
     before = np.roll(hashes, 1)
     before[words.offsets[:-1][words.counts > 0]] = 0
@@ -145,20 +156,24 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     length_class = np.minimum((words.ends - words.starts) // 3, _LENGTH_CLASSES - 1)
     shapes = words.flags(_KIND_BITS).astype(np.int64) * _LENGTH_CLASSES + length_class
     n_shapes = np.bincount(words.text_of_word() * _N_SHAPES + shapes, None, len(texts) * _N_SHAPES)
-    repeats = (words.counts - n_buckets, words.counts - n_pairs)
+    repeats = (words.counts - n_distinct, words.counts - n_pairs)
     style = np.column_stack([n_shapes.reshape(-1, _N_SHAPES), *repeats])
     style_row, style_column = np.nonzero(style)
 
     word_row = owners(n_buckets)
     rows = np.concatenate([style_row, word_row])
     columns = np.concatenate([style_column, _N_STYLE_FEATURES + buckets])
-    shares = style[style_row, style_column] / words.counts[style_row]
-    values = np.concatenate([shares, 1 / np.sqrt(n_buckets[word_row])])
+    shares = style[style_row, style_column] / (words.counts[style_row] + _PRIOR_WORDS)
+    values = np.concatenate([shares, n_buckets[word_row] ** -0.25])
     by_row = np.argsort(rows, kind="stable")
     offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
     return SparseRows(offsets, columns[by_row], values[by_row].astype(np.float32))
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) % np.uint64(_N_WORD_BUCKETS)).astype(np.int32)
+
+
 def _features(text: str) -> Column:
     def as_lists(texts: pa.Array) -> dict:
         offsets, columns, values = hashed_features(texts)

@@ -56,17 +56,23 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every task."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
-        def chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)])
-
         lengths = self.ends - self.starts
-        hashes = chunks(self.starts, self.ends) + lengths.astype(np.uint64)
+        hashes = self.stem_hashes(8) + np.maximum(lengths - 8, 0).astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         word, place = np.repeat(long, n_more), ranges(1, n_more)
-        more = mix(chunks(self.starts[word] + 8 * place, self.ends[word]) + place.astype(np.uint64))
+        chunks = self._chunks(self.starts[word] + 8 * place, lengths[word] - 8 * place)
+        more = mix(chunks + place.astype(np.uint64))
         hashes[long] += run_sums(more, offsets_of(n_more), np.uint64)
         return hashes
+
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """The hash that each word would have if it ended after ``n_bytes``, at most 8."""
+        lengths = np.minimum(self.ends - self.starts, n_bytes)
+        return self._chunks(self.starts, lengths) + lengths.astype(np.uint64)
+
+    def _chunks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A hash of the first eight bytes, or fewer, of each of these spans."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        return mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
