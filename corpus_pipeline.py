@@ -16,11 +16,11 @@ from wearcast.sources.staging import stage
 from wearcast.sources.tables import read_table
 
 
-def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on ``labels`` grades above junk. Texts without words go."""
+def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what a classifier trained on ``labels`` grades as junk or toxic, and wordless texts."""
     use_small_batches(spark)
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return model.select(docs, min_grade=jobs.READABLE_BUT_TOXIC)
+    return model.select(docs, jobs.CLEAN, jobs.MIN_CLEAN_PROBABILITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("quality_classifier", drop_junk),
+    ("quality_classifier", keep_clean),
     ("language_id", keep_known_languages),
     ("near_duplicates", deduplicate),
     ("source_mixing", mix_sources),
