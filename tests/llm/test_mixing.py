@@ -42,7 +42,7 @@ def test_what_a_full_source_cannot_take_goes_to_the_others(spark, budget, target
 def test_thresholds_take_the_nearest_prefix_in_hash_order_and_nest(spark):
     rows = table(spark, corpus(), DOCUMENTS)
     census, taken_before = Census.of(rows), Counter()
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "fingerprint"), 4)
     for passes in (0.3, 0.65, 2.5):
         targets = census.sources.withColumn("target", F.col("source_size") * passes)
         mixture = plan_mixture(census, targets, bucket_bits=4)
@@ -80,6 +80,16 @@ def test_the_job_on_odd_rows(spark, tmp_path):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(size for _, size in sizes))
 
 
+def test_sources_without_distinct_ids_still_meet_their_targets(spark):
+    ids = {"nameless": None, "one id": 7}
+    rows = [(ids[source], source, f"text {number}") for source in ids for number in range(100)]
+    given = table(spark, rows, DOCUMENTS)
+    census = Census.of(given)
+    mixed = plan_mixture(census, census.sources.withColumn("target", F.lit(260.0))).apply(given)
+
+    assert Counter(row.source for row in mixed.collect()) == dict.fromkeys(ids, 130)
+
+
 def test_no_documents_give_an_empty_mix(spark):
     nothing = table(spark, [], DOCUMENTS)
 

@@ -31,7 +31,7 @@ class Census:
     """The sizes of a corpus, measured once.
 
     Attributes:
-        documents: ``doc_id``, ``source`` and ``size`` of every row.
+        documents: every row's ``doc_id``, ``source``, ``size``, and ``fingerprint`` of id and text.
         sources: ``source`` and ``source_size``. Null is a source like any other.
     """
 
@@ -42,8 +42,8 @@ class Census:
     def of(cls, documents: DataFrame, size: Column | None = None) -> "Census":
         """Measure in words, or by another ``size`` such as tokens. Null or negative counts as 0."""
         size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-        source = F.col("source").cast("string")
-        sized = stage(documents.select(F.col("doc_id").cast("long"), source, size.alias("size")))
+        doc_id, source = F.col("doc_id").cast("long"), F.col("source").cast("string")
+        sized = stage(documents.select(doc_id, source, size.alias("size"), _fingerprint()))
         return cls(sized, stage(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
 
 
@@ -56,17 +56,18 @@ class Mixture:
 
     def report(self, census: Census) -> DataFrame:
         """Each row's size and number of ``copies``, with its source's size and ``target``."""
-        return self._with_copies(census.documents).select(
+        return self._with_copies(census.documents, F.col("fingerprint")).select(
             "row.*", "source_size", "target", "copies"
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mix: every row, with all its columns, as many times as it is taken."""
         repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return self._with_copies(documents).select("row", repeats).select("row.*")
+        return self._with_copies(documents, _fingerprint()).select("row", repeats).select("row.*")
 
-    def _with_copies(self, documents: DataFrame) -> DataFrame:
-        rows = documents.select(F.struct("*").alias("row"), _source_key(), _draw(self.seed))
+    def _with_copies(self, documents: DataFrame, fingerprint: Column) -> DataFrame:
+        draw = _draw(self.seed, fingerprint)
+        rows = documents.select(F.struct("*").alias("row"), _source_key(), draw)
         extra = (F.col("draw") < F.col("threshold")).cast("long")
         copies = F.coalesce(F.col("passes") + extra, F.lit(0))
         return self.quotas.attach(rows).withColumn("copies", copies)
@@ -106,7 +107,7 @@ def plan_mixture(
     """Find the thresholds for ``targets``, which has a ``source_size`` and ``target`` per source.
 
     A source misses its target by at most half the size of the document on its threshold. Rows of a
-    source that share a ``doc_id``, null included, share their hash and count as one such document.
+    source that are equal in both ``doc_id`` and text share a hash and count as one such document.
     A source of size 0 or without a target gives nothing. Reruns agree, whatever the partitioning.
     """
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -121,7 +122,7 @@ def plan_mixture(
             }
         )
     )
-    documents = census.documents.select(_source_key(), _draw(seed), "size")
+    documents = census.documents.select(_source_key(), _draw(seed, F.col("fingerprint")), "size")
     is_open = (F.col("rest") > 0) & (F.col("size") > 0) & (F.col("low") < F.col("high"))
     shift = _HASH_BITS
     while n_open := search.where(is_open).count():
@@ -158,6 +159,11 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit("")).alias("key")
 
 
-def _draw(seed: int) -> Column:
-    hashed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+def _fingerprint() -> Column:
+    """The text counts too, or all rows with a null or shared id would be taken or left together."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("fingerprint")
+
+
+def _draw(seed: int, fingerprint: Column) -> Column:
+    hashed = F.xxhash64(F.lit(seed), fingerprint)
     return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).alias("draw")
