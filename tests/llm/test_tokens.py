@@ -142,6 +142,15 @@ def test_token_files_come_back_in_the_order_of_their_ids(spark, tmp_path):
         write_token_files(documents(spark, rows), VOCABULARY, str(path))
 
 
+def test_a_flood_of_equal_rows_is_written_by_many_tasks(spark, tmp_path):
+    flood = spark.range(0, 6000, 1, 6).selectExpr("7L AS doc_id", "'one two' AS text")
+    manifest = write_token_files(flood, VOCABULARY, str(tmp_path))
+    starts = [row.start for row in read_token_files(spark, str(tmp_path)).collect()]
+
+    assert max(row.n_documents for row in manifest.collect()) <= 2000
+    assert sorted(starts) == list(range(0, 18_000, 3))
+
+
 def test_the_token_file_job_gives_checksums_of_the_documents(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").orderBy("doc_id").collect()
     ids = list(map(plain_encoder(jobs.vocabulary(end_id=2)), (row.text for row in rows)))

@@ -54,9 +54,11 @@ def write_token_files(
         _write, vocabulary.encoder(spark), vocabulary.bits(), _uri(folder / "tokens"), ids_per_file
     )
     order = [F.col("doc_id"), F.xxhash64("text")]
+    # Equal rows are parted by where they come from, so that a flood of them fills no single task.
     files = stage(
         ids_and_texts(documents)
-        .repartitionByRange(SHUFFLE_PARTITIONS.get(spark), *order)
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(SHUFFLE_PARTITIONS.get(spark), *order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(write, _FILES)
         .withColumn("part", F.spark_partition_id())
