@@ -12,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table
 from wearcast.llm import jobs
 from wearcast.llm.ordinal import SparseRows, fit_ordinal
 from wearcast.llm.quality_model import fit_quality_model, hashed_features
+from wearcast.settings import Setting
 from wearcast.sources.tables import read_table
 
 RATINGS = "doc_id bigint, grade double"
@@ -102,6 +103,18 @@ def test_four_grades_are_told_apart_on_unseen_texts(spark):
     assert all(0.999 < grade < 5.001 and 0 <= tail <= 1 for grade, tail in odd)
 
 
+def test_the_fit_does_not_depend_on_partitions_or_batches(spark, limits):
+    chance = random.Random(4)
+    rows = documents(spark, [(number, prose(chance, 80)) for number in range(90)])
+    ratings = table(spark, [(number, number % 3) for number in range(90)], RATINGS)
+    first = fit_quality_model(rows, ratings)
+    limits({Setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000): 7})
+    second = fit_quality_model(rows.repartition(5), ratings)
+
+    assert np.array_equal(first.weights, second.weights)
+    assert np.array_equal(first.thresholds, second.thresholds)
+
+
 def test_long_texts_make_the_sample_smaller(spark):
     chance = random.Random(1)
     texts = [prose(chance, 3000) for _ in range(12)]

@@ -122,15 +122,8 @@ def fit_quality_model(
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(N_FEATURES))
-    blocks = [
-        SparseRows(
-            offsets_of(batch["columns"].value_lengths().to_numpy()),
-            *(batch[name].flatten().to_numpy() for name in ("columns", "values")),
-        )
-        for batch in examples.to_batches(_EXAMPLES_PER_BLOCK)
-    ]
     lasso = np.repeat([0, word_lasso], [_N_STYLE_FEATURES, _N_WORD_BUCKETS])
-    weights, thresholds = fit_ordinal(blocks, levels, N_FEATURES, penalty, lasso)
+    weights, thresholds = fit_ordinal(_blocks(examples), levels, N_FEATURES, penalty, lasso)
     return QualityModel(grades, thresholds, weights)
 
 
@@ -170,6 +163,16 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return SparseRows(offsets, columns[by_row], values[by_row].astype(np.float32))
 
 
+def _blocks(examples: pa.Table) -> list[SparseRows]:
+    """Blocks of a fixed size. Spark's own batches vary by run, and so would the fit's rounding."""
+    blocks = []
+    for start in range(0, examples.num_rows, _EXAMPLES_PER_BLOCK):
+        (batch,) = examples.slice(start, _EXAMPLES_PER_BLOCK).combine_chunks().to_batches()
+        columns, values = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
+        blocks.append(SparseRows(offsets_of(batch["columns"].value_lengths()), columns, values))
+    return blocks
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) % np.uint64(_N_WORD_BUCKETS)).astype(np.int32)
 
