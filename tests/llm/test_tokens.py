@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, plain_encoder, prose
-from wearcast.llm import jobs
+from wearcast.llm import encoding, jobs
 from wearcast.llm.encoding import Encoder, Vocabulary
 from wearcast.llm.packing import pack, sequences
 from wearcast.llm.token_files import read_token_files, write_token_files
@@ -51,6 +51,29 @@ def test_plain_words_get_the_ids_of_the_whole_tokenizer(words):
     assert encoded(FORGETFUL, words) == list(map(ENCODE, words))
 
 
+def test_all_spellings_of_a_word_share_one_entry_of_the_memo():
+    encoder = Encoder(VOCABULARY.definition, 1)
+    words = [word + mark for word in ("été", "Été", "ÉTÉ") for mark in ("", ",", "!!")]
+
+    assert encoded(encoder, words) == encoded(encoder, words) == list(map(ENCODE, words))
+    assert sorted(encoder._memo._words.to_pylist()) == ["", "!!", ",", "été"]
+
+
+def test_letters_of_many_scripts_get_the_ids_of_the_whole_tokenizer():
+    letters = map(chr, (*range(0x530), *range(0x4E00, 0xA000)))
+    words = [f"{letter} A{letter}{letter}' {letter}s." for letter in letters]
+
+    assert encoded(FORGETFUL, words) == list(map(ENCODE, words))
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(encoding, "_hashes", lambda words: np.zeros(len(words), np.uint64))
+    encoder = Encoder(VOCABULARY.definition, 1)
+
+    for text in ("one two", "two three", "three, one"):
+        assert encoded(encoder, [text]) == [ENCODE(text)]
+
+
 def test_a_tokenizer_that_encodes_spaces_sees_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary, texts = Vocabulary.from_file(path, 7), ODD_TEXTS[1:]

@@ -4,8 +4,11 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, pairwise
+from operator import attrgetter
 from pathlib import Path
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wearcast.llm.arrays import offsets_of, ranges
+from wearcast.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 from wearcast.llm.frames import PerWorker
 from wearcast.llm.words import Words
 
@@ -34,8 +37,17 @@ _LETTERS_APART = {
 }
 _SPACE_DROPPING_SPLITS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTERS_APART)
 
-# Most words are ASCII letters and perhaps some punctuation, which that split just cuts in two.
-_PLAIN_WORD = re.compile(r"([A-Za-z]*)([!\"#$%&()*+,./:;?-]*)")
+# Most words are letters and perhaps some punctuation, which that split just cuts in two. These
+# Latin, Greek, Cyrillic and Han letters never combine, and have one of their own as lower case.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωά-ώЀ-џ一-龥]"
+_MARK = r"[!-/:-@\[-`{-~]"
+_PLAIN_WORD = f"^{_LETTER}*{_MARK}*$"
+_PLAIN_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, _SQUEEZE_SPACE)
+
+# A byte-level model spells the bytes that Latin-1 cannot print with the characters from 256 on.
+_UNPRINTABLE = (*range(33), *range(127, 161), 173)
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[list(_UNPRINTABLE)] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 @dataclass(frozen=True)
@@ -84,10 +96,46 @@ class Encoder:
             offsets = offsets_of(counts)
         else:
             words = Words(texts)
-            ids, counts = self._memo.ids(*words.coded(), self._tokenize)
+            codes, distinct = words.coded()
+            ids, counts = _gather(*self._word_ids(distinct), codes)
             offsets = offsets_of(counts)[words.offsets]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
+    def _word_ids(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, and where each word's ids begin.
+
+        A plain word is looked up as its letters in lower case and its punctuation, so that all its
+        spellings share one entry of the memo.
+        """
+        words = distinct.cast(pa.large_string())
+        if not self._knows_plain_words:
+            ids, counts = self._memo.ids(np.arange(len(words)), words, self._tokenize)
+            return ids, offsets_of(counts)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = pc.if_else(plain, pc.ascii_rtrim(words, punctuation), words)
+        data, bounds = bytes_of(words)
+        n_marks = np.diff(bounds) - pc.binary_length(letters).to_numpy()
+        marks = binary_array(data[ranges(bounds[1:] - n_marks, n_marks)], offsets_of(n_marks))
+        lowered = pc.if_else(plain, pc.utf8_lower(letters), words)
+        pieces = pa.concat_arrays([lowered, marks.cast(pa.large_string())]).dictionary_encode()
+        in_turn = pieces.indices.to_numpy().reshape(2, len(words)).T.ravel()
+        ids, counts = self._memo.ids(in_turn, pieces.dictionary, self._tokenize_pieces)
+        return ids, offsets_of(counts)[::2].copy()
+
+    def _tokenize_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A plain piece goes straight to the tokenizer's model, past its far slower first steps."""
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = bytes_of(pieces.filter(plain))
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        strings = (spelled[start:end] for start, end in pairwise(bounds.tolist()))
+        other_ids, other_counts = self._tokenize(pieces.filter(~plain))
+        ids, counts = [other_ids], other_counts.tolist()
+        for tokens in batched(map(self._model.tokenize, strings), _STRINGS_PER_CALL):
+            ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32))
+            counts += map(len, tokens)
+        places = np.where(plain, len(other_counts) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return _gather(np.concatenate(ids), offsets_of(np.array(counts, np.int32)), places)
+
     def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], []
         for start in range(0, len(strings), _STRINGS_PER_CALL):
@@ -98,57 +146,81 @@ class Encoder:
         return np.concatenate(ids), np.array(counts, np.int32)
 
     def _ids_of(self, string: str) -> list[int]:
-        """A plain word goes straight to the tokenizer's model, past its far slower first steps."""
-        if self._knows_plain_words and (plain := _PLAIN_WORD.fullmatch(string)):
-            tokens = self._model.tokenize(plain[1].lower())
-            if plain[2]:
-                tokens += self._model.tokenize(plain[2])
-            return [token.id for token in tokens]
         return self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
 
 
 class _WordMemo:
-    """The ids of the words met so far. When it is full, it keeps the more often used half."""
+    """The ids of the words met so far. When it is full, it keeps the more often used half.
+
+    A word is found by binary search for its hash, and then compared in full.
+    """
 
     def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.large_binary())
+        self._words = pa.array([], pa.large_string())
         self._ids = np.zeros(0, np.uint32)
-        self._counts = np.zeros(0, np.int32)
+        self._offsets = np.zeros(1, np.int32)
         self._uses = np.zeros(0, np.int32)
+        self._hashes = np.zeros(0, np.uint64)
+        self._hashed_entries = np.zeros(0, np.int32)
 
     def ids(self, codes: np.ndarray, distinct: pa.Array, tokenize) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words ``distinct[codes]`` in one array, and how many each word has."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget_rare_words()
-        return self._gather(self._entries(distinct, tokenize)[codes])
+        entries = self._entries(distinct, tokenize)
+        return _gather(self._ids, self._offsets, entries[codes])
 
     def _entries(self, distinct: pa.Array, tokenize) -> np.ndarray:
-        # The hash table is built on the few asked words, not on the whole memo.
-        asked = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        self._uses[known] += 1
+        hashes = _hashes(distinct)
+        rising = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[rising])
         entries = np.full(len(distinct), -1)
-        entries[asked[known]] = known
-
-        new = np.flatnonzero(entries < 0)
+        if len(self._hashes):
+            entries[rising] = self._hashed_entries.take(places, mode="clip")
+            same = pc.equal(self._words.take(entries), distinct).to_numpy(zero_copy_only=False)
+            self._uses[entries[same]] += 1
+            entries[~same] = -1
+
+        is_new = entries[rising] < 0
+        new, places = rising[is_new], places[is_new]
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
         ids, counts = tokenize(new_words)
+        ends = len(self._ids) + np.cumsum(counts, dtype=np.int32)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = np.concatenate([self._ids, ids])
-        self._counts = np.concatenate([self._counts, counts])
-        self._uses = np.concatenate([self._uses, np.ones_like(counts)])
+        self._offsets = np.concatenate([self._offsets, ends])
+        self._uses = np.concatenate([self._uses, np.ones_like(ends)])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._hashed_entries = np.insert(self._hashed_entries, places, entries[new])
         return entries
 
-    def _gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._counts[entries]
-        return self._ids[ranges(offsets_of(self._counts)[entries], counts)], counts
-
     def _forget_rare_words(self) -> None:
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
-        self._ids, self._counts = self._gather(kept)
+        is_kept = np.zeros(len(self._uses), bool)
+        is_kept[np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]] = True
+        kept, listed = np.flatnonzero(is_kept), is_kept[self._hashed_entries]
+        self._ids, counts = _gather(self._ids, self._offsets, kept)
+        self._offsets = offsets_of(counts).astype(np.int32)
         self._words, self._uses = self._words.take(kept), self._uses[kept]
+        self._hashes = self._hashes[listed]
+        self._hashed_entries = np.cumsum(is_kept, dtype=np.int32)[self._hashed_entries[listed]] - 1
+
+
+def _gather(
+    ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ids, one after another, and their lengths."""
+    starts = offsets[chosen]
+    counts = offsets[1:][chosen] - starts
+    return ids[ranges(starts, counts)], counts
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each string, which is one word or empty."""
+    words, hashes = Words(strings), np.zeros(len(strings), np.uint64)
+    hashes[words.counts > 0] = words.hashes()
+    return hashes
 
 
 def _is_wordwise(tokenizer: dict) -> bool:
@@ -168,11 +240,14 @@ def _is_wordwise(tokenizer: dict) -> bool:
 def _only_lowers_and_cuts(tokenizer: dict) -> bool:
     """Whether that is all that a word-wise tokenizer does to a plain word before its model."""
     first_split, *byte_levels = _steps(tokenizer["pre_tokenizer"], "pretokenizers")
+    normalizers = _steps(tokenizer.get("normalizer"), "normalizers")
+    added = (normalize("NFC", token["content"]) for token in tokenizer["added_tokens"])
     return (
-        {"type": "Lowercase"} in _steps(tokenizer.get("normalizer"), "normalizers")
+        {"type": "Lowercase"} in normalizers
+        and all(one in _PLAIN_NORMALIZERS for one in normalizers)
         and first_split == _LETTERS_APART
-        and not any(step["add_prefix_space"] for step in byte_levels)
-        and not any(_PLAIN_WORD.fullmatch(one["content"]) for one in tokenizer["added_tokens"])
+        and [step["add_prefix_space"] for step in byte_levels] == [False]
+        and not any(re.match(_PLAIN_WORD, content.lower()) for content in added)
         and tokenizer["model"]["type"] == "BPE"
     )
 
