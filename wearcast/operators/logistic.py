@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators import block_tasks, newton
-from wearcast.session import without_replanning
+from wearcast.session import at_most, with_short_methods, without_replanning
+from wearcast.sources.staging import ROW_GROUP_BYTES
 
 # A fitted model on a row: an array of the intercept and then the coefficients in input order.
 TERMS = "_terms"
@@ -102,10 +103,16 @@ class TrainingSet:
             *inputs,
         )
         self._blocks = rows.mapInArrow(block_tasks.pack, block_tasks.BLOCK_SCHEMA)
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        sizes = self._blocks.groupBy("part", "label").agg(F.sum("n_rows")).collect()
+        spark = rows.sparkSession
+        with (
+            # Blocks are several times the size of their files, and a task reads its share whole.
+            at_most(spark, "spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES),
+            with_short_methods(spark),
+        ):
+            self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            sizes = self._blocks.groupBy("part", "label").agg(F.sum("n_rows")).collect()
+            self._n_tasks = self._blocks.rdd.getNumPartitions()
         self._sizes = {(part, label): size for part, label, size in sizes}
-        self._n_tasks = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> TrainingSet:
         return self

@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The longest method that the JVM compiles.
+MAX_COMPILED_BYTES = 8000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +45,32 @@ def without_replanning(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def at_most(spark: SparkSession, key: str, size: int) -> AbstractContextManager:
+    """Lower a size setting for the queries of a block. A size that is already lower stays."""
+    amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    is_lower = 0 < int(amount) * 1024 ** "bkmgtp".index(unit) <= size
+    return nullcontext() if is_lower else overridden(spark, key, size)
+
+
+def with_short_methods(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark split wide projections, since the JVM only interprets very long methods."""
+    return at_most(spark, "spark.sql.codegen.hugeMethodLimit", MAX_COMPILED_BYTES)
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a setting for the queries of a block, and then leave it as it was, set or not."""
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at once so that one's last tasks leave no core idle."""
     bound = [inheritable_thread_target(spark)(step) for step in steps]

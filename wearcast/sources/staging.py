@@ -18,6 +18,9 @@ from wearcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A staged table can be read in splits of this size, however large the tasks that wrote it.
+ROW_GROUP_BYTES = 32 << 20
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -40,7 +43,8 @@ def stage(
     if staged is not None:
         staged.append(Folder(spark, path))
     # Trying a dictionary for measurements doubles the cost of writing them.
-    table.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
+    writer = table.write.option("parquet.enable.dictionary", False)
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
