@@ -73,6 +73,8 @@ def summarise_scores(
     rows = slicing.assign(_with_class_sizes(scored).withColumns(sums))
     if slicing.crowded:
         rows = slicing.tally(rows, *_sums(*CLASS_SIZES, *sums))
+    else:
+        rows = slicing.deal(rows)
 
     # A pair gives +1 if the positive scores higher, -1 if the negative does, and 0 if they tie.
     def balance(rising: WindowSpec) -> Column:

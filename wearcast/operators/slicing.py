@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from wearcast.functions.columns import literal, summary_window, with_count_leading
 from wearcast.operators.lookups import join_null_safe
-from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from wearcast.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS, task_count
 from wearcast.sources.staging import stage
 
 # A row's slice within its group, from 1. Groups that stay whole have slice 0.
@@ -98,12 +98,14 @@ class Slicing:
         cuts: None if no group is long.
         crowded: whether so many rows share a position that they must be merged before they are
             shuffled to their slices.
+        n_tasks: how many tasks share the slices; 1 leaves that to Spark.
     """
 
     keys: tuple[str, ...]
     order: str
     cuts: Cuts | None = None
     crowded: bool = False
+    n_tasks: int = 1
 
     @classmethod
     def plan(
@@ -123,7 +125,9 @@ class Slicing:
         """
         spark, keys = rows.sparkSession, tuple(keys)
         n_rows = rows.count() if n_rows is None else n_rows
-        n_slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_SLICES)
+        n_tasks = task_count(spark, n_rows)
+        n_partitions = max(SHUFFLE_PARTITIONS.get(spark), n_tasks)
+        n_slices = min(SLICES_PER_PARTITION * n_partitions, MAX_SLICES)
         slice_rows = max(n_rows // n_slices, MIN_SLICE_ROWS.get(spark), before + after, 1)
         if n_rows <= slice_rows:
             return cls(keys, order)
@@ -131,7 +135,7 @@ class Slicing:
         outline = _outline_groups(rows, keys, order, slice_rows, before, after)
         found = outline.toArrow()
         crowded = any(found["_crowded"].to_pylist())
-        return cls(keys, order, _gather_cuts(outline, found, keys), crowded)
+        return cls(keys, order, _gather_cuts(outline, found, keys), crowded, n_tasks)
 
     @property
     def window(self) -> WindowSpec:
@@ -152,11 +156,21 @@ class Slicing:
         """Add the slice column."""
         return self._locate(rows).drop(_FIRST_CUT, _CUT_COUNT)
 
+    def deal(self, rows: DataFrame, *apart: str) -> DataFrame:
+        """Shuffle sliced rows to tasks of bounded size. Columns ``apart`` subdivide a slice."""
+        count = [self.n_tasks] if self.n_tasks > 1 else []
+        return rows.repartition(*count, *self.keys, SLICE, *apart)
+
     def tally(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Merge the sliced rows that share a position, with a single shuffle where that is safe."""
-        if not self.crowded:
-            rows = rows.repartition(*self.keys, SLICE)
-        return rows.groupBy(*self.keys, SLICE, self.order).agg(*aggregates)
+        """Merge the sliced rows that share a position, with a single shuffle where that is safe.
+
+        The aggregates must also be able to merge their own results, as a sum under its name does.
+        """
+        position = [*self.keys, SLICE, self.order]
+        if self.crowded:
+            rows = self.deal(rows.withColumn("_origin", F.spark_partition_id()), "_origin")
+            rows = rows.groupBy(*position, "_origin").agg(*aggregates)
+        return self.deal(rows).groupBy(*position).agg(*aggregates)
 
     def windowed(
         self,
@@ -172,10 +186,11 @@ class Slicing:
         if merge:
             rows = self.tally(self._overlap(rows), F.first(_HOME).alias(_HOME), *merge)
         elif self.crowded:
-            rows = self._overlap(rows.dropDuplicates([*self.keys, self.order]))
+            rows = self.deal(self._overlap(rows.dropDuplicates([*self.keys, self.order])))
         else:
             is_copy = F.lag(self.order).over(self.window).eqNullSafe(F.col(self.order))
-            rows = self._overlap(rows).withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+            rows = self.deal(self._overlap(rows))
+            rows = rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
         if derive is not None:
             rows = derive(rows, self.window)
         return rows.where(f"{SLICE} = {_HOME}").drop(_HOME)

@@ -1,5 +1,6 @@
 """Size limits, read from the Spark session. They shape the work but never change a result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,17 @@ MAX_BROADCAST_BYTES = Setting("spark.wearcast.maxBroadcastBytes", 64 * 2**20)
 # A group with more rows than this is never sorted in the memory of one task.
 MAX_GROUP_ROWS = Setting("spark.wearcast.maxGroupRows", 50_000)
 
+# About the most rows that one task sorts or merges. Spark sizes tasks by their compressed bytes,
+# which says little about the memory that narrow rows need.
+MAX_TASK_ROWS = Setting("spark.wearcast.maxTaskRows", 400_000)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share ``n_rows`` rows; if several, equally many for each core."""
+    needed = math.ceil(n_rows / MAX_TASK_ROWS.get(spark))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else 1
+
 
 def in_memory_limit(spark: SparkSession, n_rows: int, scale: int = 1) -> int:
     """The size up to which a group in a table of ``n_rows`` rows is left to a single task.
