@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import column
 from wearcast.functions.rowwise import count_true, is_high
 from wearcast.layout import (
     DEFAULT_FEATURES,
@@ -18,14 +19,14 @@ from wearcast.layout import (
     SUM,
     Layout,
 )
-from wearcast.operators.lookups import Constants, KeyedLookup, Lookup
+from wearcast.operators.lookups import Constants, KeyedLookup, Lookup, stage_lookup
 from wearcast.operators.quantiles import (
     Pooling,
     estimated_quantiles,
     exact_quantiles,
     sorted_quantile,
 )
-from wearcast.settings import in_memory_limit
+from wearcast.settings import in_memory_limit, task_count
 from wearcast.sources.staging import settle, stage
 
 # By default, a sensor is high from this quantile of its values on.
@@ -45,36 +46,29 @@ class Baselines:
     Attributes:
         overall: gives the median sum and the sensors' high limits.
         regimes: gives the median sum of the reading's regime.
+        measured: the rows that were fitted on, already measured, if the fit was asked to keep them.
     """
 
     overall: Lookup
     regimes: KeyedLookup
+    measured: DataFrame | None = None
 
     def deviations(self, rows: DataFrame) -> DataFrame:
         """Add the statistics and the sum's distance from both medians.
 
         The regime's median and distance are null if a preset is null or the regime was not seen.
         """
-        return self.regimes.attach(self.overall.attach(rows)).withColumns(
-            {
-                DEVIATION: F.expr(f"{SUM} - {MEDIAN}"),
-                REGIME_DEVIATION: F.expr(f"{SUM} - {REGIME_MEDIAN}"),
-            }
-        )
+        return _with_deviations(self._attach(rows))
 
     def measure(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add the deviations, a high-value flag for each sensor and the number of flags set."""
+        return _with_flags(self.deviations(rows), layout).drop(THRESHOLDS)
 
-        def flag(value: Column, place: Column | int) -> Column:
-            return is_high(value, F.get(THRESHOLDS, place))
-
-        if layout.is_wide:
-            flags = F.transform(layout.sensor_array, flag)
-            derived = {FLAG_ARRAY: flags, HIGH_COUNT: F.size(F.array_remove(flags, False))}
-        else:
-            flags = [flag(value, place) for place, value in enumerate(layout.sensor_values)]
-            derived = dict(zip(layout.flags, flags)) | {HIGH_COUNT: count_true(flags)}
-        return self.deviations(rows).withColumns(derived).drop(THRESHOLDS)
+    def _attach(self, rows: DataFrame) -> DataFrame:
+        if isinstance(self.overall, KeyedLookup) and not self.regimes.is_small:
+            # The rows are shuffled to their regimes before the arrays make them wide.
+            return self.overall.attach(self.regimes.attach(rows))
+        return self.regimes.attach(self.overall.attach(rows))
 
 
 def fit_baselines(rows: DataFrame, layout: Layout, pooling: Pooling | None = None) -> Baselines:
@@ -97,26 +91,64 @@ def estimate_baselines(rows: DataFrame, layout: Layout) -> Baselines:
 
 
 def fit_series_baselines(
-    rows: DataFrame, layout: Layout, sensors: Column | None = None
+    rows: DataFrame, layout: Layout, sensors: Column | None = None, keep: Sequence[str] = ()
 ) -> Baselines:
     """Exact statistics for each series on its own.
 
     Short series, usually nearly all, are sorted in memory after one shuffle; long ones are searched
     like a whole table. ``sensors`` is an array of values to use in place of the layout's sensors.
+
+    With ``keep``, the result's ``measured`` holds the key and those columns of ``measure(rows)``.
+    Short series are then measured where they are sorted, which spares joining their statistics.
     """
-    scope = list(layout.series)
-    limit = in_memory_limit(rows.sparkSession, rows.count())
+    spark, scope, n_rows = rows.sparkSession, list(layout.series), rows.count()
+    limit, n_tasks = in_memory_limit(spark, n_rows), task_count(spark, n_rows)
     long, n_long = settle(rows.groupBy(*scope).count().where(F.col("count") > limit))
     long_series = KeyedLookup(long, scope, n_long)
 
-    short = stage(_sort_in_memory(long_series.attach(rows, "left_anti"), layout, sensors))
-    overall = KeyedLookup.of(short.drop("_regimes"), scope)
-    regimes = KeyedLookup.of(short.select(*scope, F.inline("_regimes")), [*scope, *layout.regime])
+    dealt = long_series.attach(rows, "left_anti")
+    dealt = dealt.repartition(n_tasks, *scope) if n_tasks > 1 else dealt.repartition(*scope)
+    if keep:
+        short = _measure_in_memory(dealt, layout, sensors, keep)
+    else:
+        statistics = stage(_sort_in_memory(dealt, layout, sensors))
+        regimes = statistics.select(*scope, F.inline("_regimes"))
+        short = Baselines(
+            KeyedLookup.of(statistics.drop("_regimes"), scope),
+            KeyedLookup.of(regimes, [*scope, *layout.regime]),
+        )
     if not n_long:
-        return Baselines(overall, regimes)
-    values = _values(long_series.attach(rows, "left_semi"), layout, scope, sensors)
+        return short
+    long_rows, measured = long_series.attach(rows, "left_semi"), None
+    values = _values(long_rows, layout, scope, sensors)
     searched = _gather(_exact(values, layout, scope), layout, scope)
-    return Baselines(overall.union(searched.overall), regimes.union(searched.regimes))
+    if keep:
+        measured = stage(searched.measure(long_rows, layout).select(*layout.key, *keep))
+        measured = short.measured.unionByName(measured)
+    overall, regimes = short.overall.union(searched.overall), short.regimes.union(searched.regimes)
+    return Baselines(overall, regimes, measured)
+
+
+def _with_deviations(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            DEVIATION: F.expr(f"{SUM} - {MEDIAN}"),
+            REGIME_DEVIATION: F.expr(f"{SUM} - {REGIME_MEDIAN}"),
+        }
+    )
+
+
+def _with_flags(rows: DataFrame, layout: Layout) -> DataFrame:
+    def flag(value: Column, place: Column | int) -> Column:
+        return is_high(value, F.get(THRESHOLDS, place))
+
+    if layout.is_wide:
+        flags = F.transform(layout.sensor_array, flag)
+        derived = {FLAG_ARRAY: flags, HIGH_COUNT: F.size(F.array_remove(flags, False))}
+    else:
+        flags = [flag(value, place) for place, value in enumerate(layout.sensor_values)]
+        derived = dict(zip(layout.flags, flags)) | {HIGH_COUNT: count_true(flags)}
+    return rows.withColumns(derived)
 
 
 def _values(
@@ -164,8 +196,45 @@ def _gather(quantiles: DataFrame, layout: Layout, scope: list[str]) -> Baselines
     )
 
 
-def _sort_in_memory(rows: DataFrame, layout: Layout, sensors: Column | None) -> DataFrame:
-    """One row of statistics for each series. The series must be of bounded length."""
+def _measure_in_memory(
+    rows: DataFrame, layout: Layout, sensors: Column | None, keep: Sequence[str]
+) -> Baselines:
+    """Stage the measured rows; the first of each series and regime also holds its statistics."""
+    scope, regime_keys = list(layout.series), [*layout.series, *layout.regime]
+    carry = [name for name in rows.columns if name not in regime_keys]
+    known = count_true([column(name).isNull() for name in layout.regime]) == 0
+    spread = (
+        _sort_in_memory(rows, layout, sensors, carry)
+        .select(*scope, MEDIAN, THRESHOLDS, F.posexplode_outer("_regimes").alias("_nth", "_regime"))
+        .select(*scope, MEDIAN, THRESHOLDS, "_nth", "_regime.*")
+        .withColumn(REGIME_MEDIAN, F.when(known, F.col(REGIME_MEDIAN)))
+        .select("*", F.posexplode_outer("_rows").alias("_place", "_row"))
+        .select("*", "_row.*")
+    )
+    opens_regime = F.col("_place") == 0
+    staged = stage(
+        _with_flags(_with_deviations(spread), layout).select(
+            *layout.key,
+            *keep,
+            F.when(opens_regime & (F.col("_nth") == 0), F.struct(MEDIAN, THRESHOLDS)).alias("_all"),
+            F.when(opens_regime, F.struct(*layout.regime, REGIME_MEDIAN)).alias("_regime"),
+        )
+    )
+
+    def lookup(name: str, keys: list[str]) -> KeyedLookup:
+        return stage_lookup(staged.where(F.isnotnull(name)).select(*scope, f"{name}.*"), keys)
+
+    measured = staged.drop("_all", "_regime")
+    return Baselines(lookup("_all", scope), lookup("_regime", regime_keys), measured)
+
+
+def _sort_in_memory(
+    rows: DataFrame, layout: Layout, sensors: Column | None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row of statistics for each series; each regime has the ``carry`` of its ``_rows``.
+
+    The rows must be partitioned by series, and the series be of bounded length.
+    """
     if sensors is None:
         sensors = layout.sensor_array
 
@@ -173,17 +242,18 @@ def _sort_in_memory(rows: DataFrame, layout: Layout, sensors: Column | None) ->
         return F.sort_array(F.array_compact(F.transform("_sensors", lambda row: row[place])))
 
     median, high = sorted_quantile(F.col("_sums"), 0.5), layout.features.high_quantile
+    carried = {"_rows": F.struct(*map(column, carry))} if carry else {}
+    regime = F.struct(*layout.regime, median.alias(REGIME_MEDIAN), *carried)
     return (
-        rows.select(*layout.series, *layout.regime, SUM, sensors.alias("_sensors"))
-        .repartition(*layout.series)
-        .groupBy(*layout.series, *layout.regime)
+        rows.groupBy(*layout.series, *layout.regime)
         .agg(
             F.sort_array(F.collect_list(SUM)).alias("_sums"),
-            F.collect_list("_sensors").alias("_sensors"),
+            F.collect_list(sensors).alias("_sensors"),
+            *(F.collect_list(value).alias(name) for name, value in carried.items()),
         )
         .groupBy(*layout.series)
         .agg(
-            F.collect_list(F.struct(*layout.regime, median.alias(REGIME_MEDIAN))).alias("_regimes"),
+            F.collect_list(regime).alias("_regimes"),
             F.sort_array(F.flatten(F.collect_list("_sums"))).alias("_sums"),
             F.flatten(F.collect_list("_sensors")).alias("_sensors"),
         )

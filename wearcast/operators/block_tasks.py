@@ -74,6 +74,20 @@ def sum_positives(
     yield _as_cells(sums)
 
 
+def examples_of_groups(keys: list[str], examples: pa.Table, groups: pa.Table) -> pa.Table:
+    """The examples of the listed groups; standardised if means and scales follow their keys."""
+    label, *inputs = examples.column_names[len(keys) :]
+    numbered = groups.select(keys).append_column("_group", pa.array(np.arange(groups.num_rows)))
+    examples = examples.join(numbered, keys, join_type="inner", use_threads=False)
+    columns = {name: examples[name] for name in (*keys, label, *inputs)}
+    if statistics := groups.columns[len(keys) :]:
+        means, scales = (np.array(values.to_pylist()).T for values in statistics)
+        group = examples["_group"].to_numpy()
+        for name, mean, scale in zip(inputs, means, scales):
+            columns[name] = (columns[name].to_numpy() - mean[group]) / scale[group]
+    return pa.table(columns)
+
+
 def fit_groups(
     keys: list[str], weights: tuple[float, float], penalty: Penalties, examples: pa.Table
 ) -> pa.Table:

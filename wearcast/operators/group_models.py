@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearcast.operators.block_tasks import fit_groups
+from wearcast.operators.block_tasks import examples_of_groups, fit_groups
 from wearcast.operators.logistic import (
     DEFAULT_OBJECTIVE,
     TERMS,
@@ -19,7 +19,8 @@ from wearcast.operators.logistic import (
     ridge_penalties,
 )
 from wearcast.operators.lookups import KeyedLookup, stage_lookup
-from wearcast.settings import SHUFFLE_PARTITIONS, in_memory_limit
+from wearcast.operators.scaling import MEANS, SCALES, standardise
+from wearcast.settings import SHUFFLE_PARTITIONS, in_memory_limit, task_count
 from wearcast.sources.outputs import AppendTable
 from wearcast.sources.staging import scratch_path, settle, stage
 from wearcast.sources.tables import small_table
@@ -39,30 +40,39 @@ def fit_by_group(
     inputs: Sequence[str],
     label: str,
     objective: Objective = DEFAULT_OBJECTIVE,
+    scaler: KeyedLookup | None = None,
 ) -> DataFrame:
     """Fit one model for each group that holds both labels; returns the keys and ``TERMS``.
 
     Small groups are fitted inside single tasks, many at a time. Large ones stay spread over the
     cluster and share their scans. ``examples`` is read more than once, and keys are never null.
+    A ``scaler`` by the same keys standardises the inputs first, without a shuffle of its own.
     """
     if not all(objective.weights):
         raise ValueError("Fitting by group needs a positive weight for both labels")
     spark, fitter = examples.sparkSession, _GroupFitter(examples, keys, inputs, label, objective)
-    sizes, n_groups, n_rows, smallest, largest = settle(
-        examples.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.sum(label).alias("_positives"))
-        .where("_positives BETWEEN 1 AND _size - 1"),
-        *(measure("_size") for measure in (F.sum, F.min, F.max)),
+    is_mixed = F.expr("_positives BETWEEN 1 AND _size - 1")
+    sizes, _, n_examples, n_groups, n_rows, smallest, largest = settle(
+        examples.groupBy(*keys).agg(F.count("*").alias("_size"), F.sum(label).alias("_positives")),
+        F.sum("_size"),
+        *(measure(F.when(is_mixed, F.col("_size"))) for measure in (F.count, F.sum, F.min, F.max)),
     )
     if not n_groups:
         return small_table(spark, [], fitter.schema)
 
     limit, fitted = in_memory_limit(spark, n_rows, DENSE_ROWS_PER_GROUP_ROW), []
+    is_large = F.col("_size") > limit
     if largest > limit:
-        fitted.append(fitter.across_tasks(sizes.where(F.col("_size") > limit).select(*keys)))
+        fitted.append(fitter.across_tasks(sizes.where(is_mixed & is_large).select(*keys), scaler))
     if smallest <= limit:
-        small = KeyedLookup(sizes.where(F.col("_size") <= limit), keys, n_groups)
-        fitted.append(fitter.within_tasks(small, math.ceil(n_rows / limit)))
+        small = KeyedLookup(sizes.where(is_mixed & ~is_large).select(*keys), keys, n_groups)
+        if small.is_small:
+            rows = small.attach(fitter.examples, "left_semi")
+        else:
+            # Picking the wanted groups would take a shuffle, so the tasks pass over the others.
+            large = KeyedLookup(sizes.where(is_large), keys, n_examples // limit)
+            rows, n_rows = large.attach(fitter.examples, "left_anti"), n_examples
+        fitted.append(fitter.within_tasks(rows, small.table, scaler, n_rows, limit))
     return reduce(DataFrame.unionByName, fitted)
 
 
@@ -80,13 +90,16 @@ class _GroupFitter:
         self.key_schema = StructType([examples.schema[key] for key in keys]).toNullable().toDDL()
         self.schema = f"{self.key_schema}, {TERMS} array<double>"
 
-    def across_tasks(self, groups: DataFrame) -> DataFrame:
+    def across_tasks(self, groups: DataFrame, scaler: KeyedLookup | None) -> DataFrame:
         """Fit large groups in batches, each of which reads only its own examples."""
         spark, n_batches = groups.sparkSession, math.ceil(groups.count() / GROUPS_PER_BATCH)
         dealt = groups.withColumn("_batch", F.pmod(F.xxhash64(*self.keys), F.lit(n_batches)))
         number = F.row_number().over(Window.partitionBy("_batch").orderBy(*self.keys))
         numbered = stage_lookup(dealt.withColumn("_group", number), self.keys)
         rows = numbered.attach(self.examples, "inner")
+        if scaler:
+            own_scaler = stage_lookup(numbered.attach(scaler.table, "left_semi"), self.keys)
+            rows = standardise(rows, own_scaler, self.inputs)
         if n_batches > 1:
             rows = stage(rows.hint("rebalance", "_batch"), partition_by=["_batch"])
 
@@ -103,20 +116,34 @@ class _GroupFitter:
             models.append(small_table(spark, records, schema).coalesce(1), batch)
         return numbered.table.join(models.read(), ["_batch", "_group"]).select(*self.keys, TERMS)
 
-    def within_tasks(self, groups: KeyedLookup, min_buckets: int) -> DataFrame:
+    def within_tasks(
+        self,
+        rows: DataFrame,
+        groups: DataFrame,
+        scaler: KeyedLookup | None,
+        n_rows: int,
+        bucket_rows: int,
+    ) -> DataFrame:
         """Hash the groups into buckets that fit in memory, and fit each bucket's side by side."""
-        keys, weights = self.keys, self.objective.weights
+        spark, keys, weights = rows.sparkSession, self.keys, self.objective.weights
         penalty = ridge_penalties([self.objective], len(self.inputs) + 1)
-
-        def fit_bucket(bucket: pa.Table) -> pa.Table:
-            return fit_groups(keys, weights, penalty, bucket.drop_columns("_bucket"))
-
-        partitions = SHUFFLE_PARTITIONS.get(self.examples.sparkSession)
-        n_buckets = max(min_buckets, BUCKETS_PER_PARTITION * partitions)
-        return (
-            groups.attach(self.examples, "left_semi")
-            .withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-            .repartition(partitions, "_bucket")
-            .groupBy("_bucket")
-            .applyInArrow(fit_bucket, self.schema)
-        )
+        if scaler:
+            groups = groups.join(scaler.table.select(*keys, MEANS, SCALES), keys)
+
+        def fit_bucket(bucket: pa.Table, wanted: pa.Table) -> pa.Table:
+            if not wanted.num_rows:
+                no_terms = pa.array([], pa.list_(pa.float64()))
+                return wanted.select(keys).append_column(TERMS, no_terms)
+            bucket, wanted = bucket.drop_columns("_bucket"), wanted.drop_columns("_bucket")
+            return fit_groups(keys, weights, penalty, examples_of_groups(keys, bucket, wanted))
+
+        partitions = max(SHUFFLE_PARTITIONS.get(spark), task_count(spark, n_rows))
+        n_buckets = max(math.ceil(n_rows / bucket_rows), BUCKETS_PER_PARTITION * partitions)
+
+        def by_bucket(table: DataFrame) -> GroupedData:
+            numbered = table.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+            dealt = numbered.repartition(partitions, "_bucket")
+            # Both sides may stem from one table, and Spark must tell their columns apart.
+            return dealt.toDF(*dealt.columns).groupBy("_bucket")
+
+        return by_bucket(rows).cogroup(by_bucket(groups)).applyInArrow(fit_bucket, self.schema)

@@ -39,9 +39,8 @@ def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading measured against its own machine's medians and high limits, not the fleet's."""
-    readings = sensor_levels(spark, data_dir)
-    measured = fit_series_baselines(readings, FLEET).measure(readings, FLEET)
-    return measured.select(*FLEET.key, DEVIATION, REGIME_DEVIATION, HIGH_COUNT)
+    features = (DEVIATION, REGIME_DEVIATION, HIGH_COUNT)
+    return fit_series_baselines(sensor_levels(spark, data_dir), FLEET, keep=features).measured
 
 
 def point_in_time_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wearcast.operators.features import fill_model_inputs, input_sources, is_usa
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import TERMS
 from wearcast.operators.lookups import KeyedLookup
-from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler, standardise
+from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import labelled_readings, newest_scorer, output_folder
 from wearcast.sources.models import REGIME_TABLE, read_regime_table, with_regime_table
@@ -66,12 +66,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_save(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Each machine's terms, scaling and baselines in one row, shaped like a saved model."""
-    baselines = fit_series_baselines(rows, FLEET)
-    inputs = fill_model_inputs(baselines.measure(rows.where(is_usable()), FLEET))
-    inputs = stage(inputs.select(*FLEET.key, LABEL, *MODEL_INPUTS))
+    baselines = fit_series_baselines(rows, FLEET, keep=(LABEL, *MODEL_INPUTS))
+    inputs = fill_model_inputs(baselines.measured.where(is_usable()))
     scaler = learn_scaler(inputs, SCOPE)
     models = (
-        fit_by_group(standardise(inputs, scaler), SCOPE, MODEL_INPUTS, LABEL)
+        fit_by_group(inputs, SCOPE, MODEL_INPUTS, LABEL, scaler=scaler)
         .join(scaler.table, SCOPE)
         .join(baselines.overall.table, SCOPE)
         .join(inputs.groupBy(*SCOPE).agg(F.max(FLEET.order).alias("last_fitted_seq")), SCOPE)
