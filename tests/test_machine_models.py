@@ -31,3 +31,12 @@ def test_machines_are_measured_without_joining_their_statistics(spark, awkward_d
 
     assert "Join" not in capsys.readouterr().out
     assert_same_rows(measured, joined.select(*FLEET.key, *features))
+
+
+def test_a_large_fleet_is_scored_in_one_pass(spark, awkward_dir, scores, limits, capsys):
+    limits(LARGE_FLEET)
+    found = score_per_asset(spark, awkward_dir)
+    found.explain("formatted")
+
+    assert len(re.findall("ReadSchema: .*temperature", capsys.readouterr().out)) == 1
+    assert_same_rows(found, scores)

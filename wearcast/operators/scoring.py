@@ -71,20 +71,34 @@ class Scorer:
 
     @classmethod
     def by_key(
-        cls, models: DataFrame, regime_medians: DataFrame, key: Sequence[str], layout: Layout
+        cls,
+        models: DataFrame,
+        regime_medians: DataFrame,
+        key: Sequence[str],
+        layout: Layout,
+        carry: Sequence[str] = (),
     ) -> "Scorer":
-        """A scorer for a table of models that share the layout. Rows without a model get nulls."""
-        overall = models.selectExpr(*key, f"median_sum AS {MEDIAN}", f"thresholds AS {THRESHOLDS}")
-        medians = regime_medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
-        weights = models.selectExpr(
-            *key,
+        """A scorer for a table of models that share the layout. Rows without a model get nulls.
+
+        With ``carry``, ``measure`` adds those columns of the models, and the weights in the same
+        join. That suits models too many to broadcast, for which each join shuffles the rows.
+        """
+        overall = [f"median_sum AS {MEDIAN}", f"thresholds AS {THRESHOLDS}"]
+        weights = [
             f"concat(array(intercept), coefficients) AS {TERMS}",
             f"means AS {MEANS}",
             f"scales AS {SCALES}",
-        )
+        ]
+
+        def lookup(*columns: str) -> KeyedLookup:
+            return KeyedLookup.of(models.selectExpr(*key, *columns), key)
+
+        medians = regime_medians.withColumnRenamed("median_sum", REGIME_MEDIAN)
         regimes = KeyedLookup.of(medians, [*key, *layout.regime])
-        baselines = Baselines(KeyedLookup.of(overall, key), regimes)
-        return cls(layout, baselines, KeyedLookup.of(weights, key))
+        if carry:
+            whole = Baselines(lookup(*overall, *weights, *carry), regimes)
+            return cls(layout, whole, Constants({}, _WEIGHTS))
+        return cls(layout, Baselines(lookup(*overall), regimes), lookup(*weights))
 
     @classmethod
     def by_id(cls, spark: SparkSession, path: str, layout: Layout) -> "Scorer":

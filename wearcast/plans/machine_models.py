@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.layout import FLEET, LABEL, MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, TERM_NAMES
+from wearcast.layout import (
+    FLEET,
+    LABEL,
+    MEDIAN,
+    MODEL_INPUTS,
+    REGIME_MEDIAN,
+    SUM_MEAN,
+    SUM_STD,
+    TERM_NAMES,
+)
 from wearcast.operators.baselines import THRESHOLDS, fit_series_baselines
 from wearcast.operators.features import fill_model_inputs, input_sources, is_usable
 from wearcast.operators.group_models import fit_by_group
 from wearcast.operators.logistic import TERMS
-from wearcast.operators.lookups import KeyedLookup
 from wearcast.operators.scaling import FITTED_ROWS, MEANS, SCALES, learn_scaler
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.plans.inputs import labelled_readings, newest_scorer, output_folder
@@ -43,17 +51,27 @@ def score_per_asset(spark: SparkSession, data_dir: str, output_dir: str | None =
     fleet_scorer = newest_scorer(spark, data_dir)
     table, rows = _model_table(spark, output_dir), _features(spark, data_dir)
     models = _fit_and_save(rows, table) if table.version() is None else table.read()
-    rows = KeyedLookup.of(models.select(*SCOPE, "last_fitted_seq"), SCOPE).attach(rows)
-    has_model = F.col("last_fitted_seq").isNotNull()
-    in_sample = (has_model & (F.col(FLEET.order) <= F.col("last_fitted_seq"))).alias("in_sample")
-    columns = (*FLEET.key, has_model.alias("own_model"), PROBABILITY, PRED, in_sample)
-
-    scored = fleet_scorer.score_features(rows.where(~has_model)).select(*columns)
     if any_model := models.select(REGIME_TABLE).first():
         medians = read_regime_table(spark, table.folder.path, any_model[REGIME_TABLE])
-        own = Scorer.by_key(models, medians, SCOPE, FLEET).score_features(rows.where(has_model))
-        scored = own.select(*columns).unionByName(scored)
-    return scored
+        own = Scorer.by_key(models, medians, SCOPE, FLEET, carry=["last_fitted_seq"])
+        # The fleet's model may fill the warm-up in another way, so it gets the values unfilled.
+        measured = own.measure(rows).withColumn("_trend", F.struct(SUM_MEAN, SUM_STD))
+        verdict = F.struct("last_fitted_seq", PROBABILITY, PRED).alias("_own")
+        others = rows.drop(SUM_MEAN, SUM_STD).columns
+        rows = own.predict(measured).select(*others, "_trend.*", verdict)
+    else:
+        verdict = f"struct<last_fitted_seq: bigint, {PROBABILITY}: double, {PRED}: int>"
+        rows = rows.withColumn("_own", F.lit(None).cast(verdict))
+
+    last_fitted = F.col("_own.last_fitted_seq")
+    has_model = last_fitted.isNotNull()
+    predictions = (
+        F.when(has_model, F.col("_own")[name]).otherwise(F.col(name)).alias(name)
+        for name in (PROBABILITY, PRED)
+    )
+    in_sample = (has_model & (F.col(FLEET.order) <= last_fitted)).alias("in_sample")
+    scored = fleet_scorer.score_features(rows)
+    return scored.select(*FLEET.key, has_model.alias("own_model"), *predictions, in_sample)
 
 
 def _model_table(spark: SparkSession, output_dir: str | None) -> VersionedTable:
