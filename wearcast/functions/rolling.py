@@ -69,9 +69,17 @@ def rolling_std(
 ) -> Column:
     """The sample standard deviation over a rolling window.
 
-    It is computed from the gaps between every two values, so equal values give exactly 0.
+    It is computed from the gaps between every two values, so equal values give exactly 0. In a long
+    window, the sum of their squares follows from the distances to the latest value.
     """
     window = recent[-size:]
     present = count_present(window)
-    squares = row_sum([F.pow(later - earlier, 2) for earlier, later in combinations(window, 2)])
+    if size <= SPREAD_ROWS:
+        gaps = (later - earlier for earlier, later in combinations(window, 2))
+        squares = row_sum([F.pow(gap, 2) for gap in gaps])
+    else:
+        latest = F.coalesce(*reversed(window))
+        distances = [value - latest for value in window]
+        squares = present * row_sum([F.pow(distance, 2) for distance in distances])
+        squares -= F.pow(row_sum(distances), 2)
     return F.when(present >= min_values, F.sqrt(F.try_divide(squares, present * (present - 1))))

@@ -36,7 +36,7 @@ from wearcast.operators.scoring import PROBABILITY
 from wearcast.operators.slicing import Slicing
 from wearcast.operators.splits import SPLIT, TEST, TRAIN
 from wearcast.operators.training import bundle, split_examples
-from wearcast.session import side_by_side
+from wearcast.session import side_by_side, with_short_methods
 from wearcast.sources.models import FailureModel
 from wearcast.sources.staging import stage
 
@@ -141,7 +141,9 @@ def _examples(
 
     slicing = Slicing.plan(readings, layout.series, layout.order, before=reach, after=1)
     rows = slicing.windowed(with_sensor_summary(readings, layout), derive)
-    return split_examples(rows.where(is_usable()).withColumns(trends), layout, holdout, *trends)
+    usable = rows.where(is_usable()).withColumns(trends)
+    with with_short_methods(readings.sparkSession):
+        return split_examples(usable, layout, holdout, *trends)
 
 
 def _high_limits(
