@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from wearcast.errors import ModelError
-from wearcast.functions.columns import count_reached, literal
+from wearcast.functions.columns import column, count_reached, literal
 from wearcast.functions.metrics import decide, sigmoid
 from wearcast.functions.rowwise import add_up
 from wearcast.layout import MEDIAN, MODEL_INPUTS, REGIME_MEDIAN, FeatureSettings, Layout
@@ -124,20 +124,28 @@ class Scorer:
         """Score rows that already carry their ``series_features``; this needs no shuffle."""
         return self.predict(self.measure(rows))
 
-    def score_sliced(self, readings: DataFrame) -> tuple[DataFrame, Slicing]:
+    def score_sliced(
+        self, readings: DataFrame, *, all_used: bool = False
+    ) -> tuple[DataFrame, Slicing]:
         """Like ``score``, but the rows stay sliced for ordered work without a new shuffle."""
         self.layout.check(readings, labelled=False)
         slicing = slice_series(readings, self.layout)
+        summarised = with_sensor_summary(readings, self.layout)
         # Measuring first means that sensors which the caller drops are never shuffled.
-        measured = self.measure(with_sensor_summary(readings, self.layout))
-        return self.predict(with_history(measured, self.layout, slicing)), slicing
-
-    def score(self, readings: DataFrame) -> DataFrame:
+        features = with_history(self.measure(summarised), self.layout, slicing)
+        if all_used:
+            # The sensors travel anyway, so their flags and deviations need not.
+            measured = self.measure(with_history(summarised, self.layout, slicing))
+            features = measured.select(*map(column, features.columns))
+        return self.predict(features), slicing
+
+    def score(self, readings: DataFrame, *, all_used: bool = False) -> DataFrame:
         """The distinct readings with all their columns, features and predictions.
 
-        The label is added if failures are recorded, but never affects a prediction.
+        The label is added if failures are recorded, but never affects a prediction. ``all_used``
+        says that the caller keeps every column, which changes the plan and not the result.
         """
-        return self.score_sliced(readings)[0].drop(SLICE)
+        return self.score_sliced(readings, all_used=all_used)[0].drop(SLICE)
 
 
 def model_in_force(models: Sequence[FailureModel], instant: Column) -> Column:

@@ -33,7 +33,7 @@ _CALENDAR_SCHEMA = "run_date date, n_rows bigint, checksum bigint, stale boolean
 def write_predictions(readings: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
     """Score readings and replace the table ``predictions`` with all input and derived columns."""
     table = VersionedTable(readings.sparkSession, f"{output_dir}/predictions")
-    scored = finish_features(scorer.score(readings), scorer.layout)
+    scored = finish_features(scorer.score(readings, all_used=True), scorer.layout)
     inputs_first = dict.fromkeys([*readings.columns, *scored.columns])
     return table.replace(scored.select(*map(column, inputs_first)))
 

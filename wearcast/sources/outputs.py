@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import continuous_columns
 from wearcast.sources.folders import Folder
 from wearcast.sources.staging import settle, staging_scope
 
@@ -45,7 +46,10 @@ class _Table:
 
     def _write_hidden(self, rows: DataFrame, *partition_by: str) -> Folder:
         pending = self.folder / "_pending" / uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(pending.path)
+        # Measurements seldom repeat enough to repay the search in a dictionary.
+        measurements = continuous_columns(rows)
+        plain = {f"parquet.enable.dictionary#{name}": False for name in measurements}
+        rows.write.options(**plain).partitionBy(*partition_by).parquet(pending.path)
         return pending
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
