@@ -29,6 +29,11 @@ _DAMPING = 1e-11
 # Rows times models worked on at a time; small enough to stay in the processor's cache.
 _CELLS_PER_CHUNK = 32_768
 
+# This many examples share one logarithm. Beyond that error in the log-odds the loss is linear to
+# the last digit, and up to it the product of their odds cannot overflow.
+_ROWS_PER_LOGARITHM = 16
+_LINEAR_FROM = 40.0
+
 
 @dataclass(frozen=True)
 class Penalties:
@@ -56,14 +61,23 @@ def loss_terms(signed: np.ndarray, guesses: np.ndarray) -> np.ndarray:
 
     ``signed`` has a row for each example: 1 and its inputs, negated if its label is 0.
     """
-    width = signed.shape[1]
-    terms = np.zeros((len(guesses), n_loss_terms(width)))
-    for chunk in _chunks(signed, len(guesses)):
-        loss, pull, bend = _pointwise(guesses @ chunk.T)
-        terms[:, 0] += loss.sum(axis=1)
-        terms[:, 1 : 1 + width] -= pull @ chunk
-        terms[:, 1 + width :] += bend @ _products(chunk)
-    return terms
+    width, against = signed.shape[1], np.ascontiguousarray(-guesses.T)
+    terms = np.zeros((n_loss_terms(width), len(guesses)))
+    chunks = _chunks(signed, len(guesses))
+    scratch = np.empty((2, max(map(len, chunks), default=0), len(guesses)))
+    for chunk in chunks:
+        error, spare = scratch[:, : len(chunk)]
+        np.matmul(chunk, against, out=error)
+        if error.max(initial=0) > _LINEAR_FROM:
+            terms[0] += np.maximum(error - _LINEAR_FROM, 0).sum(axis=0)
+            np.minimum(error, _LINEAR_FROM, out=error)
+        odds = np.exp(error, out=error)
+        terms[0] += _sum_log1p(odds)
+        share = np.divide(1, np.add(odds, 1, out=spare), out=spare)
+        pull = np.multiply(odds, share, out=odds)
+        terms[1 : 1 + width] -= chunk.T @ pull
+        terms[1 + width :] += _curvatures(chunk, np.multiply(pull, share, out=share))
+    return terms.T
 
 
 def grouped_loss_terms(signed: np.ndarray, sizes: np.ndarray, guesses: np.ndarray) -> np.ndarray:
@@ -152,12 +166,37 @@ def _pointwise(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return loss, np.where(margin > 0, smaller, share), smaller * share
 
 
+def _sum_log1p(odds: np.ndarray) -> np.ndarray:
+    """The sum of ``log(1 + odds)`` in each column, with few logarithms and no loss of tiny odds."""
+    for _ in range(_ROWS_PER_LOGARITHM.bit_length() - 1):
+        if len(odds) % 2:
+            break
+        first, second = odds[: len(odds) // 2], odds[len(odds) // 2 :]
+        odds = first * second
+        odds += first
+        odds += second
+    return np.log1p(odds).sum(axis=0)
+
+
+def _curvatures(rows: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """The ``_products`` of the rows, summed with each column of ``bend`` as weights."""
+    if bend.shape[1] != 1:
+        return _products(rows).T @ bend
+    places = np.arange(rows.shape[1])
+    return ((rows * bend).T @ rows)[places[:, None] <= places, None]
+
+
 def _products(rows: np.ndarray) -> np.ndarray:
     """The products of every two columns, in the order of a matrix's upper triangle."""
-    columns = np.ascontiguousarray(rows.T)
-    return np.concatenate([column * columns[place:] for place, column in enumerate(columns)]).T
+    columns, width = np.ascontiguousarray(rows.T), rows.shape[1]
+    products, done = np.empty((width * (width + 1) // 2, len(rows))), 0
+    for place, column in enumerate(columns):
+        np.multiply(column, columns[place:], out=products[done : done + width - place])
+        done += width - place
+    return products.T
 
 
 def _chunks(rows: np.ndarray, n_models: int) -> list[np.ndarray]:
     size = min(max(_CELLS_PER_CHUNK // max(n_models, 1), 32), 2048)
+    size -= size % _ROWS_PER_LOGARITHM
     return [rows[first : first + size] for first in range(0, len(rows), size)]
