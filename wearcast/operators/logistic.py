@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import block_tasks, newton
-from wearcast.session import at_most, with_short_methods, without_replanning
+from wearcast.session import at_most, overridden, with_short_methods, without_replanning
 from wearcast.sources.staging import ROW_GROUP_BYTES
 
 # A fitted model on a row: an array of the intercept and then the coefficients in input order.
@@ -108,6 +109,7 @@ class TrainingSet:
             # Blocks are several times the size of their files, and a task reads its share whole.
             at_most(spark, "spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES),
             with_short_methods(spark),
+            _batches_by_count(spark),
         ):
             self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             sizes = self._blocks.groupBy("part", "label").agg(F.sum("n_rows")).collect()
@@ -202,6 +204,19 @@ class TrainingSet:
         return sums
 
 
+@contextmanager
+def _batches_by_count(spark: SparkSession) -> Iterator[None]:
+    """Bound batches of fixed-width rows by their count alone.
+
+    Under a limit in bytes, Spark measures all columns anew after each row that it hands to Python.
+    """
+    with (
+        at_most(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 10_000),
+        overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1),
+    ):
+        yield
+
+
 def _users(parts: Sequence[tuple[int, ...]]) -> dict[int, np.ndarray]:
     """For each part, the indexes of the entries that name it."""
     users = defaultdict(list)
