@@ -20,3 +20,16 @@ def test_a_large_staged_file_is_cached_by_several_tasks(spark, limits):
         assert training.class_sizes().sum() == 400_000
         assert np.count_nonzero(training._blocks.rdd.glom().map(len).collect()) > 1
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_scan_hands_python_only_a_few_blocks_at_a_time(spark, limits):
+    batch_bytes = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 0)
+    limits({batch_bytes: 64 << 20})
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id % 2 AS y", "sin(id) AS x")
+
+    def largest_batch(batches):
+        yield pa.record_batch({"cell": [0], "value": [float(max(one.nbytes for one in batches))]})
+
+    with TrainingSet(rows, ["x"], "y") as training:
+        assert 0 < training._add_up(largest_batch, (1, 1))[0, 0] < 3 << 20
+    assert batch_bytes.get(spark) == 64 << 20

@@ -32,6 +32,9 @@ CERTAIN_LOG_ODDS = 40.0
 
 _SUMS_PER_TASK = 250_000
 
+# Blocks reach Python in batches of about this size, so its memory does not follow a task's share.
+_BATCH_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -197,7 +200,8 @@ class TrainingSet:
         partial_sums = self._blocks.mapInArrow(task, block_tasks.SUMS_SCHEMA)
         n_adders = 1 + math.prod(shape) * self._n_tasks // _SUMS_PER_TASK
         totals = partial_sums.repartition(n_adders, "cell").groupBy("cell").sum("value")
-        with without_replanning(totals.sparkSession):
+        spark, batch_size = totals.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+        with without_replanning(spark), at_most(spark, batch_size, _BATCH_BYTES):
             cells, values = totals.toArrow().columns
         sums = np.zeros(shape)
         sums.flat[cells.to_numpy()] = values.to_numpy()
