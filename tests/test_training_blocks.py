@@ -33,3 +33,20 @@ def test_a_scan_hands_python_only_a_few_blocks_at_a_time(spark, limits):
     with TrainingSet(rows, ["x"], "y") as training:
         assert 0 < training._add_up(largest_batch, (1, 1))[0, 0] < 3 << 20
     assert batch_bytes.get(spark) == 64 << 20
+
+
+def test_blocks_are_packed_and_read_without_further_copies():
+    row = np.arange(50_000, dtype=np.int32)
+    inputs = {f"x{place}": row / (place + 1) for place in range(7)}
+    batch = pa.record_batch({"part": 0 * row, "label": row % 2, **inputs})
+    list(block_tasks.pack([batch[:2]]))
+
+    tracemalloc.start()
+    blocks = list(block_tasks._unpack(block_tasks.pack([batch]), {0}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    expected = np.column_stack([np.ones(len(row)), *inputs.values()])
+    assert [label for _, label, _ in blocks] == [0, 1]
+    assert all(np.array_equal(block, expected[label::2]) for _, label, block in blocks)
+    assert peak < 1.6 * expected.nbytes

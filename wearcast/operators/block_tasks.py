@@ -33,9 +33,13 @@ def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         part, label, *inputs = (values.to_numpy() for values in batch.columns)
         kinds = 2 * part + label
         by_kind = np.argsort(kinds, kind="stable")
-        matrix = np.column_stack([np.ones(batch.num_rows), *inputs])[by_kind]
+        matrix = np.ones((batch.num_rows, 1 + len(inputs)))
+        for place, values in enumerate(inputs, start=1):
+            matrix[:, place] = values[by_kind]
         found, sizes = np.unique(kinds, return_counts=True)
-        blocks = [block.tobytes() for block in np.split(matrix, np.cumsum(sizes)[:-1])]
+        bounds = pa.array(np.append(0, np.cumsum(sizes)) * matrix[0].nbytes, pa.int32())
+        buffers = [None, bounds.buffers()[1], pa.py_buffer(matrix)]
+        blocks = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
         yield pa.record_batch(
             {"part": found // 2, "label": found % 2, "n_rows": sizes, "inputs": blocks}
         )
@@ -119,7 +123,7 @@ def _unpack(batches: Batches, wanted: Container[int]) -> Iterator[tuple[int, int
         about = (batch[name].to_pylist() for name in ("part", "label", "n_rows"))
         for part, label, n_rows, block in zip(*about, batch["inputs"]):
             if part in wanted:
-                yield part, label, np.frombuffer(block.as_py()).reshape(n_rows, -1)
+                yield part, label, np.frombuffer(block.as_buffer()).reshape(n_rows, -1)
 
 
 def _as_cells(sums: np.ndarray) -> pa.RecordBatch:
