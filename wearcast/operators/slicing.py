@@ -329,6 +329,19 @@ class Slicing:
         return rows.withColumn(SLICE, F.explode(slices)).drop(_FIRST_CUT, _CUT_COUNT)
 
 
+def distinct_positions(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One of the rows at each position of each group.
+
+    Dropping copies before the shuffle holds a whole input split in memory, so a large table is
+    first dealt to tasks of bounded size. Only floods of copies are thinned out where they lie.
+    """
+    n_rows = rows.count()
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    if n_tasks > 1 and not Slicing.plan(rows, keys, order, n_rows=n_rows).crowded:
+        rows = rows.repartition(n_tasks, *keys, order)
+    return rows.dropDuplicates([*keys, order])
+
+
 def _outline_groups(
     rows: DataFrame, keys: tuple[str, ...], order: str, slice_rows: int, before: int, after: int
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from wearcast.operators.features import (
 )
 from wearcast.operators.lookups import KeyedLookup
 from wearcast.operators.scoring import PROBABILITY, Scorer
+from wearcast.operators.slicing import distinct_positions
 from wearcast.sources.models import FailureModel, load_model
 from wearcast.sources.staging import scratch_path, stage
 from wearcast.sources.tables import read_table, table_path
@@ -33,7 +34,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each reading, with its sensor sum."""
     readings = with_sensor_summary(read_table(spark, data_dir, "readings"), FLEET)
-    return readings.dropDuplicates(list(FLEET.key))
+    return distinct_positions(readings, FLEET.series, FLEET.order)
 
 
 def sensor_levels(spark: SparkSession, data_dir: str, *carry: Column | str) -> DataFrame:
