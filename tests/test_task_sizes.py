@@ -1,10 +1,13 @@
 """A larger table makes more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
-from wearcast.operators.evaluation import score_steps
+from tests.support.compare import assert_same_rows, by_sql
+from wearcast.operators.evaluation import score_steps, summarise_scores
+from wearcast.plans import model_checks
 from wearcast.settings import MAX_TASK_ROWS, MIN_SLICE_ROWS
 
 
@@ -20,3 +23,49 @@ def test_scores_are_tallied_in_tasks_of_bounded_size(spark, limits, n_tied):
     tasks = steps.select("*", F.spark_partition_id().alias("task")).toPandas()["task"]
     assert tasks.value_counts().max() <= 1200
     assert_same_rows(steps.drop("_slice"), expected)
+
+
+def test_models_are_compared_in_tasks_of_bounded_size(spark, awkward_dir, limits, monkeypatch):
+    sizes = []
+
+    def watched_summary(scores, *arguments):
+        sizes.extend(scores.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+        return summarise_scores(scores, *arguments)
+
+    monkeypatch.setattr(model_checks, "summarise_scores", watched_summary)
+    limits({MAX_TASK_ROWS: 100, MIN_SLICE_ROWS: 8})
+    session_settings = spark.conf.getAll
+    found = model_checks.compare_models(spark, awkward_dir)
+
+    assert max(sizes) <= 100
+    assert spark.conf.getAll == session_settings
+    assert_same_rows(found, by_sql("compare_models", awkward_dir))
+
+
+def test_scores_are_shuffled_and_sorted_without_spare_columns(spark, tight_limits, capsys):
+    scores = spark.range(100).selectExpr(
+        "id % 2 AS model", "id / 100D AS probability", "int(id % 3 = 0) AS target"
+    )
+    summarise_scores(scores, ["model"]).explain("formatted")
+    plan = capsys.readouterr().out
+
+    def held_by(operator: str) -> set[str]:
+        inputs = re.findall(rf"\) {operator}\nInput .*probability.*", plan)
+        return set(re.findall(r"(\w+)#", "".join(inputs))) - {"model", "_slice", "probability"}
+
+    assert held_by("Exchange") == {"target"}
+    assert held_by("Sort") == {"n_positive", "n_negative"}
+
+
+@pytest.mark.parametrize("n_copies", [1, 300])
+def test_a_summary_counts_null_groups_ties_and_repeats(spark, tight_limits, n_copies):
+    cases = "(NULL, 0.2D, 0), (NULL, 0.7D, 0), (NULL, 0.7D, 1), (1, 0.9D, 1)"
+    scores = spark.sql(f"FROM VALUES {cases} AS t(model, probability, target), range({n_copies})")
+
+    def summary(rows) -> set[tuple]:
+        found = summarise_scores(rows, ["model"]).select("model", "tn", "fp", "fn", "tp", "auc")
+        return set(map(tuple, found.collect()))
+
+    n = n_copies
+    assert summary(scores) == {(None, n, n, 0, n, 0.75), (1, 0, 0, 0, n, None)}
+    assert summary(scores.where("id < 0")) == set()

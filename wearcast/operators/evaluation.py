@@ -70,15 +70,17 @@ def summarise_scores(
     """
     sums = sums or {}
     slicing = Slicing.plan(scored, by, PROBABILITY)
-    rows = slicing.assign(_with_class_sizes(scored).withColumns(sums))
+    rows = slicing.assign(scored.withColumns(sums))
     if slicing.crowded:
-        rows = slicing.tally(rows, *_sums(*CLASS_SIZES, *sums))
+        rows = slicing.tally(_with_class_sizes(rows), *_sums(*CLASS_SIZES, *sums))
     else:
-        rows = slicing.deal(rows)
+        rows = _with_class_sizes(slicing.deal(rows))
 
     # A pair gives +1 if the positive scores higher, -1 if the negative does, and 0 if they tie.
     def balance(rising: WindowSpec) -> Column:
-        return positives * F.sum(negatives).over(rising) - negatives * F.sum(positives).over(rising)
+        # A cast inside the sums would add a column to every row that is sorted.
+        positives_so_far, negatives_so_far = (F.sum(name).over(rising) for name in CLASS_SIZES)
+        return positives * negatives_so_far - negatives * positives_so_far
 
     positives, negatives = (F.col(name).cast("double") for name in CLASS_SIZES)
     flagged = decide(F.col(PROBABILITY))
@@ -86,7 +88,8 @@ def summarise_scores(
     totals = _sums(*CLASS_SIZES, *outcomes, "_balance", *sums)
     between_slices = balance(slicing.across_slices.orderBy(SLICE))
     groups = (
-        rows.withColumns(outcomes | {"_balance": balance(slicing.window)})
+        rows.withColumn("_balance", balance(slicing.window))
+        .withColumns(outcomes)
         .groupBy(*by, SLICE)
         .agg(*totals)
         .withColumn("_balance", F.col("_balance") + between_slices)

@@ -21,7 +21,7 @@ from wearcast.operators.validation import validate_by_part
 from wearcast.plans.inputs import labelled_readings, with_asset_attribute
 from wearcast.plans.preparation import apply_scaler
 from wearcast.sources.models import load_models
-from wearcast.sources.staging import settle, stage
+from wearcast.sources.staging import settle, stage, with_bounded_splits
 from wearcast.sources.tables import table_path
 
 
@@ -41,15 +41,16 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.explode(literal([model.model_id for model in models], "array<bigint>"))
     scored = Scorer.by_id(spark, path, FLEET).score_features(examples.withColumn(MODEL_ID, ids))
     disagrees = (F.col(PRED) != F.col("newest")).alias("disagrees")
-    scores = stage(scored.select(MODEL_ID, PROBABILITY, F.col(LABEL).alias(TARGET), disagrees))
-    summary = summarise_scores(scores, [MODEL_ID], {"n_disagree": F.col("disagrees").cast("int")})
-    results, _ = settle(
-        spark.range(1, numPartitions=1)
-        .select(ids.alias(MODEL_ID))
-        .join(summary, MODEL_ID, "left")
-        .fillna(0, [*CONFUSION_CELLS, "n_disagree"])
-        .select(MODEL_ID, *CONFUSION_CELLS, *rates("f1"), "auc", "n_disagree")
-    )
+    sums = {"n_disagree": F.col("disagrees").cast("int")}
+    with with_bounded_splits(spark):
+        scores = stage(scored.select(MODEL_ID, PROBABILITY, F.col(LABEL).alias(TARGET), disagrees))
+        results, _ = settle(
+            spark.range(1, numPartitions=1)
+            .select(ids.alias(MODEL_ID))
+            .join(summarise_scores(scores, [MODEL_ID], sums), MODEL_ID, "left")
+            .fillna(0, [*CONFUSION_CELLS, "n_disagree"])
+            .select(MODEL_ID, *CONFUSION_CELLS, *rates("f1"), "auc", "n_disagree")
+        )
     standing = F.struct(-F.coalesce("f1", F.lit(0.0)), MODEL_ID)
     winner = Constants.of(results.agg(F.min_by(MODEL_ID, standing).alias("best")))
     return winner.attach(results).withColumn("best", F.col("best") == F.col(MODEL_ID))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.errors import WearcastError
+from wearcast.session import at_most, overridden
+from wearcast.settings import MAX_TASK_ROWS
 from wearcast.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,6 +58,22 @@ def settle(table: DataFrame, *aggregates: Column) -> tuple:
     return staged, *(seen.get[f"_{index}"] for index in range(1 + len(aggregates)))
 
 
+@contextmanager
+def with_bounded_splits(spark: SparkSession) -> Iterator[None]:
+    """Give a task at most ``MAX_TASK_ROWS`` rows of a table that a block stages and reads.
+
+    Spark sizes splits by their compressed bytes. That makes millions of narrow rows, which a task
+    holds all at once if it shuffles them to many partitions.
+    """
+    with (
+        overridden(spark, "spark.sql.files.maxRecordsPerFile", MAX_TASK_ROWS.get(spark)),
+        # Each file counts as a full split, so no two are packed into one task.
+        at_most(spark, "spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES),
+        overridden(spark, "spark.sql.files.openCostInBytes", ROW_GROUP_BYTES),
+    ):
+        yield
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables staged inside a block or function as it ends.
