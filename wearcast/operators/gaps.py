Rescore only the readings near a gap in repair_sensor_gaps

Symptom: repair_sensor_gaps counted, sampled, shuffled and scored the whole table a second time after filling the gaps, although a repair changes only the few predictions whose window holds a missing value.
Evidence: On 3M readings it read 26.9M rows, nine passes, and shuffled 333 MB, of which 153 MB were for the second scoring.
Fix: Stage the readings near a gap apart and score only those again, on the cuts of the first scoring. The others keep their first prediction. Scorer.score accepts an existing slicing for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 786 s, shuffle 3.26 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.11 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5125 -> 2790 s, shuffle 19.25 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 18.62 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 753 -> 771 s, shuffle 3.26 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,6 +1,10 @@
 """Filling missing sensor values from a machine's own past."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.rowwise import count_present
@@ -8,27 +12,56 @@ from wearcast.layout import Layout
 from wearcast.operators.features import by_sensor
 from wearcast.operators.quantiles import exact_quantiles
 from wearcast.operators.slicing import SLICE, Slicing, highest
-from wearcast.sources.staging import stage
+from wearcast.sources.staging import stage_apart
+
+AFTER_GAP, NEAR_GAP = "_after_gap", "_near_gap"
+
+
+def mark_near_gaps(rows: DataFrame, layout: Layout, slicing: Slicing, reach: int) -> DataFrame:
+    """Mark the sliced, distinct readings for which filling the gaps can matter.
+
+    ``AFTER_GAP``: a value may be missing in the reading or in one of the ``reach`` before it.
+    ``NEAR_GAP``: those readings, and the ``reach`` before each of them.
+    """
+    is_cut = F.col(SLICE) > 0
+
+    def any_gap(neighbour: Callable[[str, int], Column]) -> Column:
+        gaps = (neighbour("_gap", step).over(slicing.window) for step in range(1, reach + 1))
+        # What lies beyond the edge of a slice is unknown, so it counts as a gap.
+        return reduce(or_, (F.coalesce(gap, is_cut) for gap in gaps), F.col("_gap"))
+
+    return (
+        rows.withColumn("_gap", reduce(or_, map(F.isnull, layout.sensor_values)))
+        .withColumns({AFTER_GAP: any_gap(F.lag), "_before_gap": any_gap(F.lead)})
+        .withColumn(NEAR_GAP, F.col(AFTER_GAP) | F.col("_before_gap"))
+        .drop("_gap", "_before_gap")
+    )
 
 
 def fill_gaps(
-    rows: DataFrame, layout: Layout, slicing: Slicing, source: DataFrame | None = None
+    rows: DataFrame,
+    layout: Layout,
+    slicing: Slicing,
+    source: DataFrame | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the missing sensor values of sliced, distinct readings.
 
     A value is taken from the nearest earlier reading of its series that has one, however far back,
     or else from the sensor's exact median over all rows. ``n_carried`` and ``n_from_median`` count
-    the two kinds. ``source`` is as in ``Slicing.running``.
+    the two kinds. ``source`` is as in ``Slicing.running``. The rows are staged in parts by the
+    columns ``apart``.
     """
     present = layout.sensor_values
     dated = (F.when(one.isNotNull(), F.struct(layout.order, one.alias("value"))) for one in present)
     latest = {f"_latest_{place}": highest(entry) for place, entry in enumerate(dated)}
     found = slicing.running(rows, latest, source=source, backward=True)
-    found = stage(found.withColumns({name: F.col(name)["value"] for name in latest}).drop(SLICE))
+    fills = {name: F.when(own.isNull(), F.col(name)["value"]) for name, own in zip(latest, present)}
+    found = stage_apart(found.withColumns(fills).drop(SLICE), apart)
 
     quantiles = exact_quantiles(by_sensor(found, layout), ["place"], "value", {"median": 0.5})
     medians = dict(quantiles.select("place", "median").collect())
-    carried = [F.col(name) for name in latest]
+    carried = [F.coalesce(own, name) for name, own in zip(latest, present)]
     filled = [F.coalesce(value, F.lit(medians.get(place))) for place, value in enumerate(carried)]
     counts = {
         "n_carried": (count_present(carried) - count_present(present)).cast("int"),

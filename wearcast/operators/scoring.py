@@ -125,11 +125,11 @@ class Scorer:
         return self.predict(self.measure(rows))
 
     def score_sliced(
-        self, readings: DataFrame, *, all_used: bool = False
+        self, readings: DataFrame, *, all_used: bool = False, slicing: Slicing | None = None
     ) -> tuple[DataFrame, Slicing]:
         """Like ``score``, but the rows stay sliced for ordered work without a new shuffle."""
         self.layout.check(readings, labelled=False)
-        slicing = slice_series(readings, self.layout)
+        slicing = slicing or slice_series(readings, self.layout)
         summarised = with_sensor_summary(readings, self.layout)
         # Measuring first means that sensors which the caller drops are never shuffled.
         features = with_history(self.measure(summarised), self.layout, slicing)
@@ -139,13 +139,17 @@ class Scorer:
             features = measured.select(*map(column, features.columns))
         return self.predict(features), slicing
 
-    def score(self, readings: DataFrame, *, all_used: bool = False) -> DataFrame:
+    def score(
+        self, readings: DataFrame, *, all_used: bool = False, slicing: Slicing | None = None
+    ) -> DataFrame:
         """The distinct readings with all their columns, features and predictions.
 
         The label is added if failures are recorded, but never affects a prediction. ``all_used``
         says that the caller keeps every column, which changes the plan and not the result.
+        ``slicing`` spares the two scans of ``slice_series``; it must lend each slice the earlier
+        readings that its windows need.
         """
-        return self.score_sliced(readings, all_used=all_used)[0].drop(SLICE)
+        return self.score_sliced(readings, all_used=all_used, slicing=slicing)[0].drop(SLICE)
 
 
 def model_in_force(models: Sequence[FailureModel], instant: Column) -> Column:

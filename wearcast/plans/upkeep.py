@@ -1,5 +1,7 @@
 """Checking the raw readings, and keeping stored tables in step with later corrections."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wearcast.operators.corrections import (
     rescore,
     unapplied_corrections,
 )
-from wearcast.operators.gaps import fill_gaps
+from wearcast.operators.gaps import AFTER_GAP, NEAR_GAP, fill_gaps, mark_near_gaps
 from wearcast.operators.runs import with_lateness
 from wearcast.operators.scoring import PRED, PROBABILITY, Scorer
 from wearcast.operators.slicing import SLICE, Slicing, lowest
@@ -98,13 +100,25 @@ def frozen_sensor_runs(
 def repair_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with missing sensor values filled in, and their predictions after and before.
 
-    A dropped sensor lowers the sensor sum, and so can hide a failure from the model.
+    A dropped sensor lowers the sensor sum, and so can hide a failure from the model. Only the
+    readings within reach of a missing value are scored a second time.
     """
     scorer, readings = newest_scorer(spark, data_dir), read_table(spark, data_dir, "readings")
     scored, slicing = scorer.score_sliced(readings)
-    raw_pred = F.col(PRED).alias("raw_pred")
-    raw = scored.select(*FLEET.key, SLICE, *FLEET.regime, *FLEET.sensors, raw_pred)
-    return scorer.score(fill_gaps(raw, FLEET, slicing, readings)).select(
+    raw_names = {name: f"raw_{name}" for name in (PROBABILITY, PRED)}
+    raw = scored.select(*FLEET.key, SLICE, *FLEET.regime, *FLEET.sensors, *raw_names)
+    marked = mark_near_gaps(raw, FLEET, slicing, scorer.layout.features.reach)
+    repaired = fill_gaps(marked.withColumnsRenamed(raw_names), FLEET, slicing, readings, [NEAR_GAP])
+
+    # Copies are gone by now. The cuts still hold for the readings after a gap, whose windows are
+    # whole; the other readings near it only fill those windows, and keep their first prediction.
+    rescored = scorer.score(repaired.where(NEAR_GAP), slicing=replace(slicing, crowded=False))
+    rows = rescored.unionByName(repaired.where(~F.col(NEAR_GAP)), allowMissingColumns=True)
+    predictions = {
+        name: F.when(F.col(AFTER_GAP), F.col(name)).otherwise(F.col(raw_name))
+        for name, raw_name in raw_names.items()
+    }
+    return rows.withColumns(predictions).select(
         *FLEET.key, *FLEET.sensors, "n_carried", "n_from_median", PROBABILITY, PRED, "raw_pred"
     )
 

@@ -23,6 +23,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A staged table can be read in splits of this size, however large the tasks that wrote it.
 ROW_GROUP_BYTES = 32 << 20
 
+# A task that writes to more folders than this sorts its rows first.
+MAX_OPEN_FILES = 8
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _staged_in_scope: ContextVar[list[Folder] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -50,6 +53,12 @@ def stage(
     return spark.read.schema(table.schema).parquet(path)
 
 
+def stage_apart(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Stage a table in a few parts, without a sort. A filter on ``by`` reads only its own rows."""
+    with overridden(table.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        return stage(table, partition_by=by)
+
+
 def settle(table: DataFrame, *aggregates: Column) -> tuple:
     """Stage a table; returns it, its row count and any aggregates, taken as it is written."""
     seen = Observation()
