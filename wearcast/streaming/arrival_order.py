Read each staged batch once in score_incremental

Symptom: score_incremental read its whole staged batch five times: to count it, sample it for cuts, pick the late readings, score it and find each machine's last readings.
Evidence: On 300,000 readings it read 3.28M rows, eleven passes, five of them over the staged batch.
Fix: Stage the batch in parts (late, last, busy machines, other). Only the scoring reads all on-time readings; the other steps read their own part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 859 -> 875 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.47 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 3037 -> 3042 s, shuffle 24.34 -> 24.34 GB, spill 0.26 -> 0.00 GB, read 26.78 -> 14.79 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 858 -> 882 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -1,18 +1,20 @@
 """Jobs that take readings in the order of their arrival, equal times arriving together."""
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.layout import FLEET
+from wearcast.layout import FLEET, Layout
+from wearcast.operators.features import slice_series
 from wearcast.operators.lookups import KeyedLookup, stage_lookup
 from wearcast.operators.neighbours import AGE, last_readings
 from wearcast.operators.runs import with_lateness
-from wearcast.operators.slicing import SLICE, Slicing
+from wearcast.operators.slicing import SLICE, Slicing, total
+from wearcast.settings import task_count
 from wearcast.sources.outputs import KeyedTable
-from wearcast.sources.staging import settle, stage
+from wearcast.sources.staging import settle, stage, stage_apart
 from wearcast.streaming.deliveries import READINGS, Delivery, DeliveryJob
 
 
@@ -24,13 +26,25 @@ class Arrivals:
         in_order: the distinct readings that extend their machine's series, with ``AGE`` 0, together
             with the last readings those machines had before, with ``AGE`` 1 for the very last.
         late: the other distinct readings that no earlier batch had.
-        replayed: the machines that start afresh, if any. The two tables hold all their readings.
+        last: a part of ``in_order`` that includes the last readings of each machine.
+        busy: the rest of ``in_order`` for the machines whose series are long enough to be cut.
+        max_rows: an upper bound of the row count of ``in_order``.
+        replayed: the machines that start afresh, if any. All their readings are in ``in_order`` or
+            ``late``.
     """
 
     in_order: DataFrame
     late: DataFrame
+    last: DataFrame
+    busy: DataFrame
+    max_rows: int
     replayed: KeyedLookup | None = None
 
+    def slicing(self, layout: Layout) -> Slicing:
+        """Cut the series of ``in_order``, reading only those of the busy machines."""
+        n_tasks = task_count(self.busy.sparkSession, self.max_rows)
+        return replace(slice_series(self.busy, layout), n_tasks=n_tasks)
+
 
 class ArrivalOrderJob(DeliveryJob):
     """A job that follows each machine's series and sets late readings aside.
@@ -62,14 +76,33 @@ class ArrivalOrderJob(DeliveryJob):
         tails = self._tails.read(before=number)
         arrivals = self._sort_out(delivery.rows) if tails is None else self._resume(delivery, tails)
         self.extend(arrivals, number)
-        self._tails.upsert(last_readings(arrivals.in_order, FLEET, self._look_back), number)
+        self._tails.upsert(last_readings(arrivals.last, FLEET, self._look_back), number)
 
     def _sort_out(self, readings: DataFrame) -> Arrivals:
+        """Stage the distinct readings in parts, so that each later step reads only its own."""
         rows = readings.select(*self.columns)
-        slicing = Slicing.plan(rows, FLEET.series, FLEET.order)
-        judged = stage(with_lateness(slicing.windowed(rows), slicing, rows).drop(SLICE))
-        on_time = judged.where("NOT late").drop("late").withColumn(AGE, F.lit(0))
-        return Arrivals(on_time, judged.where("late").drop("late"))
+        n_rows = rows.count()
+        slicing = Slicing.plan(rows, FLEET.series, FLEET.order, n_rows=n_rows)
+        judged = with_lateness(slicing.windowed(rows), slicing, rows).where("late IS NOT NULL")
+        counted = slicing.within_slices(judged, {"_from_end": total(F.expr("int(NOT late)"))})
+        part = (
+            F.when(F.col("late"), "late")
+            .when(F.col("_from_end") <= self._look_back, "last")
+            .when(F.col(SLICE) > 0, "busy")
+            .otherwise("other")
+        )
+        staged = stage_apart(counted.select(*rows.columns, part.alias("_part")), ["_part"])
+
+        def parts(*names: str) -> DataFrame:
+            return staged.where(F.col("_part").isin(*names)).drop("_part")
+
+        return Arrivals(
+            in_order=parts("last", "busy", "other").withColumn(AGE, F.lit(0)),
+            late=parts("late"),
+            last=parts("last").withColumn(AGE, F.lit(0)),
+            busy=parts("busy"),
+            max_rows=n_rows,
+        )
 
     def _resume(self, delivery: Delivery, tails: DataFrame) -> Arrivals:
         touched = delivery.rows.select("asset_id").distinct()
@@ -92,5 +125,11 @@ class ArrivalOrderJob(DeliveryJob):
             )
             ahead = ahead.unionByName(replayed.attach(delivery.everything(), "left_semi"))
         fresh = self._sort_out(ahead)
-        late = fresh.late.unionByName(behind.select(*fresh.late.columns))
-        return Arrivals(fresh.in_order.unionByName(carried), late, replayed)
+        return Arrivals(
+            in_order=fresh.in_order.unionByName(carried),
+            late=fresh.late.unionByName(behind.select(*fresh.late.columns)),
+            last=fresh.last.unionByName(carried),
+            busy=fresh.busy,
+            max_rows=fresh.max_rows + n_carried,
+            replayed=replayed,
+        )

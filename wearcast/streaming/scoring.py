@@ -33,8 +33,10 @@ class IncrementalScoring(ArrivalOrderJob):
         self.revisions = KeyedTable(spark, f"{folder}/revisions", FLEET.key)
 
     def extend(self, arrivals: Arrivals, number: int) -> None:
+        slicing = arrivals.slicing(self._scorer.layout)
+        scored = self._scorer.score(arrivals.in_order, slicing=slicing)
         # A label needs the next reading, which a stored row cannot wait for.
-        scored = self._scorer.score(arrivals.in_order).where(F.col(AGE) == 0).drop(AGE, LABEL)
+        scored = scored.where(F.col(AGE) == 0).drop(AGE, LABEL)
         late, key = arrivals.late, list(FLEET.key)
         if arrivals.replayed:
             scored = stage(scored)
